@@ -1,4 +1,4 @@
-"""The reporting calendar that jobs use when the caller names no dates.
+"""The parameters that jobs use when the caller names none.
 
 Jobs never read the clock, so a run can be repeated with the same result.
 """
@@ -9,4 +9,15 @@ RUN_DATE = date(2025, 9, 15)
 
 # The summer study of clients, appeals and tickets.
 STUDY_START = date(2025, 6, 1)
+STUDY_MIDWAY = date(2025, 7, 15)
 STUDY_END = date(2025, 8, 31)
+
+# The order history that is looked up most: unregistered payers at the largest client.
+HISTORY_PAYER = "guest"
+HISTORY_CLIENT = "Amber Lanternworks"
+
+# The dates on which the models stop learning and start predicting.
+PAYIN_SCORING_START = date(2025, 8, 1)
+APPEAL_SCORING_START = date(2025, 7, 1)
+CHURN_DATE = date(2025, 8, 16)
+FORECAST_START = date(2025, 9, 1)

@@ -13,6 +13,12 @@ _STRICT = {
     "columnNameOfCorruptRecord": "damage",
 }
 
+_JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+)"'
+_STRING_MARK = "s"
+
+# The types of JSON values by their first character; any other begins a number.
+_VALUE_TYPES = {_STRING_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
+
 
 def _envelope(document: Column, body_type: str) -> Column:
     """Parse the document inside a wrapper, as ``from_json`` alone ignores trailing text."""
@@ -40,6 +46,33 @@ def is_valid_json(document: Column) -> Column:
     return F.coalesce(F.exists(F.array(_envelope(document, "string")), _is_intact), F.lit(False))
 
 
+def with_members(rows: DataFrame, name: str, document: Column, nested: bool = False) -> DataFrame:
+    """Add column ``name``: the object's members as ``key`` and ``value``, or null if it is none.
+
+    Read as text, "12" and 12 would look alike, so every string first gets a mark behind its opening
+    quote. Values keep their marks; pass one with ``nested`` to read the object inside it.
+    """
+    marked = document if nested else F.regexp_replace(document, _JSON_STRING, f'"{_STRING_MARK}$1"')
+    keys = F.map_keys(name)
+
+    def is_last_of_key(member: Column, place: Column) -> Column:
+        return F.array_position(F.reverse(keys), member["key"]) == F.size(keys) - place
+
+    members = F.transform(
+        F.filter(F.map_entries(name), is_last_of_key),
+        lambda member: member.withField("key", F.substr(member["key"], F.lit(2))),
+    )
+    return with_parsed(rows, name, marked, "map<string, string>").withColumn(name, members)
+
+
+def member_type(member: Column) -> Column:
+    """The JSON type of a member that ``with_members`` has given."""
+    value_type = F.when(member["value"].isNull(), "null")
+    for first, name in _VALUE_TYPES.items():
+        value_type = value_type.when(member["value"].startswith(first), name)
+    return value_type.otherwise("number")
+
+
 def integer_of(text: Column) -> Column:
     """The 64-bit integer written with optional sign, leading zeros and outer spaces, or null."""
     return F.when(text.rlike(r"\A *[+-]?[0-9]+ *\z"), text.try_cast("bigint"))

@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 MONEY = "decimal(28,2)"
@@ -35,6 +35,11 @@ def ratio(part: Column | str, whole: Column | str) -> Column:
     return F.try_divide(part.cast("double"), whole.cast("double"))
 
 
+def share_of(count: str, *keys: str) -> Column:
+    """A count's share of its sum over the rows with equal keys, for groups of a few totals."""
+    return ratio(count, F.sum(count).over(Window.partitionBy(*keys)))
+
+
 def payment_conversion(successes: str, issued: str, infinite: bool = True) -> Column:
     """Successes per issued order. Successes with nothing issued give Infinity, or else null."""
     without_issued = F.when(F.lit(infinite) & (F.col(successes) > 0), float("inf"))

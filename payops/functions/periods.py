@@ -5,7 +5,7 @@ import re
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payops.functions.timestamps import day_of, last_second, midnight
@@ -78,6 +78,16 @@ class Period:
         """Every day of the period, in order."""
         return [self.start + timedelta(n) for n in range((self.end - self.start).days + 1)]
 
+    def calendar(self, spark: SparkSession, name: str) -> DataFrame:
+        """Every day of the period, as a column of that name."""
+        offsets = spark.range(0, len(self.days()), numPartitions=1)
+        return offsets.select(F.date_add(F.lit(self.start), F.col("id").cast("int")).alias(name))
+
+    def last_full_tile(self) -> "Period":
+        """The latest tile of full length that ends within the period, or else just before it."""
+        end = self.end - timedelta(len(self.days()) % TILE_DAYS)
+        return Period(end - timedelta(TILE_DAYS - 1), end, self.whole_days)
+
     def _is_by(self, time: str, last_day: Column) -> Column:
         if self.whole_days:
             return F.col(time) < midnight(F.date_add(last_day, 1))

@@ -23,11 +23,26 @@ def day_of(time: str) -> Column:
     return F.col(time).cast("date")
 
 
+def week_of(time: str) -> Column:
+    """The Monday on or before the day of a timestamp column."""
+    return F.trunc(day_of(time), "week")
+
+
 def month_of(time: str) -> Column:
     """The first day of the month of a timestamp or date column."""
     return F.trunc(day_of(time), "month")
 
 
+def days_before(day: date, days: int) -> date:
+    """The day that lies a number of days earlier."""
+    return day - timedelta(days=days)
+
+
+def day_after(day: date) -> date:
+    """The next day."""
+    return day + timedelta(days=1)
+
+
 def micros(span: timedelta) -> int:
     """A span of time in microseconds."""
     return span // timedelta(microseconds=1)

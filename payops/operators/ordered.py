@@ -58,14 +58,22 @@ class OrderedGroups:
     cuts: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        *,
+        like: DataFrame | None = None,
+    ) -> "OrderedGroups":
         """Group by ``keys`` (none for a single group) and sort by ``order``, nulls first.
 
-        ``order`` must tell the rows of a group apart. ``rows`` is read several times, so it should
-        be a scan or a materialised step.
+        ``order`` must tell the rows of a group apart. The cuts are chosen by reading ``like``,
+        cheaper rows that are spread in the same way, or else ``rows``, which should then be a scan
+        or a materialised step.
         """
         keys, order = list(keys), list(order)
-        sampled = sample_slices(rows.select(*keys, *order))
+        sampled = sample_slices((rows if like is None else like).select(*keys, *order))
         if sampled is None:
             return cls(rows, keys, order, None)
         sample, per_slice = sampled

@@ -28,13 +28,14 @@ def equal_keys(keys: Sequence[str], prefix: str) -> Column:
     return reduce(Column.__and__, (F.col(key).eqNullSafe(F.col(prefix + key)) for key in keys))
 
 
-def sample_slices(rows: DataFrame) -> tuple[DataFrame, int] | None:
+def sample_slices(rows: DataFrame, count: int | None = None) -> tuple[DataFrame, int] | None:
     """A sample and the number of its rows that stand for a slice; None if all fit in one slice.
 
-    The sample only decides how work is divided. It never decides a result.
+    The sample only decides how work is divided. It never decides a result. The rows are counted
+    unless their ``count`` is given.
     """
     smallest = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    count = rows.count()
+    count = rows.count() if count is None else count
     if count <= smallest:
         return None
     slice_rows = max(smallest, count // MAX_SLICES + 1)
@@ -45,7 +46,7 @@ def sample_slices(rows: DataFrame) -> tuple[DataFrame, int] | None:
 def pinned(per_slice_rows: DataFrame) -> tuple[DataFrame, int]:
     """Fix rows drawn from a sample, at most one per slice, so that every use sees the same ones."""
     table = per_slice_rows.toArrow()
-    return per_slice_rows.sparkSession.createDataFrame(table), table.num_rows
+    return per_slice_rows.sparkSession.createDataFrame(table, per_slice_rows.schema), table.num_rows
 
 
 @dataclass(frozen=True)
@@ -56,21 +57,27 @@ class HotKeys:
     salts: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Find the hot keys of the rows, reading their key columns up to twice."""
+    def of(cls, rows: DataFrame, keys: Sequence[str], count: int | None = None) -> "HotKeys":
+        """Find the hot keys, reading the key columns up to twice, or once given the row count."""
         keys = list(keys)
-        sampled = sample_slices(rows.select(*keys))
+        sampled = sample_slices(rows.select(*keys), count)
         if sampled is None:
             return cls(keys, None)
         sample, per_slice = sampled
         sizes = sample.groupBy(*keys).agg(F.ceil(F.count("*") / per_slice).alias("salts"))
-        salts, count = pinned(sizes.where(F.col("salts") > 1))
-        return cls(keys, salts if count else None)
+        salts, found = pinned(sizes.where(F.col("salts") > 1))
+        return cls(keys, salts if found else None)
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of ordinary keys, and those of hot keys if there are any."""
+        if self.salts is None:
+            return rows, None
+        return self._join_salts(rows, "left_anti"), self._join_salts(rows, "left_semi")
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """Join rows to a lookup with one row per key, as an inner, left, semi or anti join.
+        """Join rows to a lookup with few rows per key, as an inner, left, semi or anti join.
 
-        The rows of a hot key are dealt out over its salts, and its lookup row is copied to each.
+        The rows of a hot key are dealt out over its salts, and its lookup rows are copied to each.
         """
         if self.salts is None:
             return rows.join(lookup, self.keys, how)
@@ -82,15 +89,17 @@ class HotKeys:
         return salted.join(copied, [*self.keys, "_salt"], how).drop("_salt")
 
     def _with_salt(self, rows: DataFrame, salt: Column) -> DataFrame:
+        return self._join_salts(rows, "left").select(*rows.columns, salt.alias("_salt"))
+
+    def _join_salts(self, rows: DataFrame, how: str) -> DataFrame:
         hot = F.broadcast(prefixed(self.salts, "_hot_"))
-        marked = rows.join(hot, equal_keys(self.keys, "_hot_"), "left")
-        return marked.select(*rows.columns, salt.alias("_salt"))
+        return rows.join(hot, equal_keys(self.keys, "_hot_"), how)
 
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows to a lookup of any size with one row per key, salting the rows' hot keys.
+    """Join rows to a lookup of any size with few rows per key, salting the rows' hot keys.
 
     ``rows`` is read up to three times, so it should be a scan or a materialised step.
     """

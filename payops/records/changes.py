@@ -26,6 +26,13 @@ def final_changes(log: DataFrame, *fields: str) -> DataFrame:
     return latest_per_key(changes, ["invoice_id"], [F.col("change_id")])
 
 
+def with_changes(invoice: DataFrame, changes: DataFrame) -> DataFrame:
+    """The invoices that exist after the final changes; fields that these lack become null."""
+    changes = changes.withColumnRenamed("invoice_id", "id")
+    changed = changes.where(~is_delete()).drop("change_id", "op")
+    return invoice.join(changes, "id", "left_anti").unionByName(changed, allowMissingColumns=True)
+
+
 def newer_than(changes: DataFrame, applied: DataFrame) -> DataFrame:
     """The final changes that are later than the one already applied to their invoice."""
     known = applied.select(

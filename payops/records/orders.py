@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from payops.functions.documents import with_parsed
 from payops.functions.measures import filled, money_total
+from payops.functions.periods import Period
 from payops.sources.tables import Tables
 
 PAYIN = "payin"
@@ -67,9 +68,29 @@ def unite(payin_rows: DataFrame, payout_rows: DataFrame) -> DataFrame:
     return payin_rows.unionByName(payout_rows, allowMissingColumns=True)
 
 
-def all_orders(tables: Tables, payers: bool = True) -> DataFrame:
-    """Every payin and payout. With ``payers=False`` there is no ``payer_id``."""
-    orders = unite(payins(tables.read("invoice")), payouts(tables.read("withdraw"), payers))
+def is_payin() -> Column:
+    """Whether an order is a payin."""
+    return F.col("order_type") == PAYIN
+
+
+def succeeded_at() -> Column:
+    """An order's creation time if it is successful, else null."""
+    return F.when(F.col("is_success"), F.col("created_at"))
+
+
+def all_payins(tables: Tables, *required: str) -> DataFrame:
+    """Every payin in which the ``required`` columns are not null."""
+    rows = payins(tables.read("invoice"))
+    return rows.where(filled(*required)) if required else rows
+
+
+def all_orders(tables: Tables, period: Period | None = None, payers: bool = True) -> DataFrame:
+    """Every order, or those created in a period. With ``payers=False`` they have no payer."""
+    days = (period.start, period.end) if period else ()
+    invoice, withdraw = tables.read("invoice", *days), tables.read("withdraw", *days)
+    orders = unite(payins(invoice), payouts(withdraw, payers))
+    if period:
+        orders = orders.where(period.covers("created_at"))
     return orders if payers else orders.drop("payer_id")
 
 
@@ -88,10 +109,10 @@ def with_status_name(orders: DataFrame, tables: Tables, how: str = "inner") -> D
     """Add ``status`` from the status list of each order's own type, and ``is_status_listed``."""
     payin_statuses = tables.lookup("invoice_status_list").toDF("_payin_id", "_payin_name")
     payout_statuses = tables.lookup("withdraw_status_list").toDF("_payout_id", "_payout_name")
-    status_id, is_payin = F.col("status_id"), F.col("order_type") == PAYIN
+    status_id = F.col("status_id")
     named = (
-        orders.join(payin_statuses, is_payin & (status_id == F.col("_payin_id")), "left")
-        .join(payout_statuses, ~is_payin & (status_id == F.col("_payout_id")), "left")
+        orders.join(payin_statuses, is_payin() & (status_id == F.col("_payin_id")), "left")
+        .join(payout_statuses, ~is_payin() & (status_id == F.col("_payout_id")), "left")
         .select(
             *orders.columns,
             F.coalesce("_payin_name", "_payout_name").alias("status"),
@@ -106,12 +127,27 @@ def in_payer_groups(orders: DataFrame, tables: Tables) -> DataFrame:
     return with_names(orders, tables).where(filled(*PAYER_GROUP))
 
 
+def successes() -> Column:
+    """The aggregate ``successes``: the number of successful orders."""
+    return F.count_if("is_success").alias("successes")
+
+
+def issued() -> Column:
+    """The aggregate ``issued``: the number of issued orders."""
+    return F.count_if("is_issued").alias("issued")
+
+
+def amount_success() -> Column:
+    """The aggregate ``amount_success``: the total of the successful orders."""
+    return money_total("amount", where=F.col("is_success")).alias("amount_success")
+
+
 def order_totals() -> list[Column]:
     """The order figures of the payer reports, as aggregates over orders."""
     return [
         F.count("order_id").alias("total_orders"),
         F.count_if("is_success").alias("success_orders"),
-        money_total("amount", where=F.col("is_success")).alias("amount_success"),
+        amount_success(),
         F.count_if("is_issued").alias("banking_details_issued_count"),
         F.max("created_at").alias("last_order_date"),
         F.min("created_at").alias("first_order_date"),

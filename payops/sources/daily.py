@@ -1,4 +1,4 @@
-"""Parquet tables divided by day, of which single days can be rewritten."""
+"""Parquet tables of daily figures, of which single days can be rewritten."""
 
 from collections.abc import Collection
 from datetime import date
@@ -18,6 +18,10 @@ class DailyTable:
         self.path = files.child(folder, name)
         self.day_column = day_column
 
+    def exists(self) -> bool:
+        """Whether any day has been stored."""
+        return files.last_match(self.spark, self._day_folder("*")) is not None
+
     def read(self, schema: StructType) -> DataFrame:
         """All stored days."""
         if not files.exists(self.spark, self.path):
@@ -26,7 +30,9 @@ class DailyTable:
 
     def write_days(self, rows: DataFrame) -> None:
         """Replace the days that occur in ``rows`` and leave all others as they are."""
-        writer = rows.hint("rebalance", self.day_column).write.partitionBy(self.day_column)
+        # A day of figures is small: it becomes one file, and the days are written side by side.
+        by_day = rows.repartition(self.spark.sparkContext.defaultParallelism, self.day_column)
+        writer = by_day.write.partitionBy(self.day_column)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
 
     def replace_days(self, days: Collection[date], rows: DataFrame) -> None:
@@ -35,6 +41,9 @@ class DailyTable:
         self.write_days(rows)
         written = {day for (day,) in rows.select(self.day_column).distinct().collect()}
         for day in sorted(set(days) - written):
-            folder = files.child(self.path, f"{self.day_column}={day.isoformat()}")
+            folder = self._day_folder(day.isoformat())
             if files.exists(self.spark, folder):
                 rows.drop(self.day_column).limit(0).write.parquet(folder, mode="overwrite")
+
+    def _day_folder(self, day: str) -> str:
+        return files.child(self.path, f"{self.day_column}={day}")

@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, not a folder, at the path."""
+    system, location = _locate(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isFile()
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything in a folder."""
     system, location = _locate(spark, path)
@@ -58,7 +64,10 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
-def discard_at_exit(spark: SparkSession, path: str) -> None:
-    """Have a folder that this run has made removed when the application ends."""
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Make a new, uniquely named folder in ``parent`` that lasts until the application ends."""
+    path = child(parent, prefix + uuid4().hex)
     system, location = _locate(spark, path)
+    system.mkdirs(location)
     system.deleteOnExit(location)
+    return path

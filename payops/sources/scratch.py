@@ -2,9 +2,8 @@
 
 import re
 import tempfile
-from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from payops.sources import files
 
@@ -21,13 +20,11 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _new_folder(spark: SparkSession, purpose: str) -> str:
-    return files.child(shared_folder(spark), f"payops-{purpose}-{uuid4().hex}")
-
-
 def output_folder(spark: SparkSession, output: str | None) -> str:
-    """Where a job keeps its tables: the caller's folder, or a new one for a one-off run."""
-    return _new_folder(spark, "output") if output is None else str(output)
+    """Where a job keeps its tables: the caller's folder, or a temporary one for a one-off run."""
+    if output is not None:
+        return str(output)
+    return files.temporary_folder(spark, shared_folder(spark), "payops-output-")
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -38,7 +35,12 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     defaults to the session of the rows.
     """
     spark = spark or rows.sparkSession
-    folder = _new_folder(spark, "step")
-    rows.write.parquet(folder)
-    files.discard_at_exit(spark, folder)
+    folder = files.temporary_folder(spark, shared_folder(spark), "payops-step-")
+    rows.write.parquet(folder, mode="append")
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_counted(rows: DataFrame, counted: Column | None = None) -> tuple[DataFrame, int]:
+    """``materialize``, and count the rows, or those for which ``counted`` holds."""
+    stored = materialize(rows)
+    return stored, (stored if counted is None else stored.where(counted)).count()

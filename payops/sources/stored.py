@@ -8,6 +8,7 @@ writer at a time.
 
 import json
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from uuid import uuid4
 
@@ -15,13 +16,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from payops.operators.latest import latest_per_key
 from payops.operators.skew import equal_keys, prefixed
 from payops.sources import files
 
 MAX_PENDING_MERGES = 16
 
-_NO_VERSION = {"number": 0, "marks": {}}
+
+@dataclass(frozen=True)
+class _Version:
+    """The content of a table: the rows of its ``parts``, with its ``merges`` laid over in turn."""
+
+    number: int = 0
+    marks: dict = field(default_factory=dict)
+    schema: dict | None = None
+    partition_by: str | None = None
+    parts: list[str] = field(default_factory=list)
+    merges: list[str] = field(default_factory=list)
 
 
 class StoredTable:
@@ -36,56 +46,76 @@ class StoredTable:
         self.path = files.child(folder, name)
         self.key = list(key)
 
-    def _current(self) -> dict:
-        newest = files.last_match(self.spark, files.child(self.path, "versions", "*.json"))
-        return json.loads(files.read_text(self.spark, newest)) if newest else _NO_VERSION
-
     @property
     def version(self) -> int:
         """How often the table has been written; 0 if it does not exist."""
-        return self._current()["number"]
+        return self._current().number
 
     @property
     def marks(self) -> dict:
         """The marks of the last write."""
-        return self._current()["marks"]
+        return self._current().marks
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        return self._rows(self._current())
+        current = self._current()
+        if not current.number:
+            raise FileNotFoundError(f"table {self.path} has not been written yet")
+        return self._rows(current)
+
+    def read_or(self, initial: DataFrame) -> DataFrame:
+        """The table's current rows, or ``initial`` if it has not been written yet."""
+        current = self._current()
+        return self._rows(current) if current.number else initial
 
     def replace(
         self, rows: DataFrame, *, partition_by: str | None = None, marks: dict | None = None
     ) -> None:
         """Make ``rows`` the whole content of the table."""
-        layout = {"schema": rows.schema.jsonValue(), "partition_by": partition_by, "merges": []}
-        previous = self._current()
-        self._commit(previous, {**layout, "base": self._write(rows, partition_by)}, marks)
+        empty = _Version(self.version, schema=rows.schema.jsonValue(), partition_by=partition_by)
+        self._commit(replace(empty, parts=[self._write(rows, partition_by)]), marks)
+
+    def append(self, rows: DataFrame, *, marks: dict | None = None) -> None:
+        """Add rows to a table that has neither a key nor partitions."""
+        current = self._current()
+        if self.key or current.partition_by:
+            raise ValueError(f"{self.path} has a key or partitions, so it takes no appends")
+        parts = [*current.parts, self._write(rows)]
+        self._commit(replace(current, schema=rows.schema.jsonValue(), parts=parts), marks)
 
     def merge(
         self, upserts: DataFrame, deletes: DataFrame | None = None, *, marks: dict | None = None
     ) -> None:
-        """Insert or update ``upserts`` and remove the keys of ``deletes``; a key may come once.
+        """Remove the rows with the keys of ``upserts`` and ``deletes``, and add ``upserts``.
 
         Only the changed rows are written. Reads lay them over the rest until enough merges are
         pending to be worth rewriting the table.
         """
         if not self.key:
             raise ValueError(f"{self.path} needs a key to be merged into")
-        previous = self._current()
-        if not previous["number"]:
+        current = self._current()
+        if not current.number:
             self.replace(upserts, marks=marks)
             return
-        columns = StructType.fromJson(previous["schema"]).names
+        columns = StructType.fromJson(current.schema).names
         changes = upserts.select(*columns, F.lit(False).alias("_deleted"))
         if deletes is not None:
             removals = deletes.select(*self.key, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        content = {**previous, "merges": [*previous["merges"], self._write(changes)]}
-        if len(content["merges"]) > MAX_PENDING_MERGES:
-            base = self._write(self._rows(content), content["partition_by"])
-            content = {**content, "base": base, "merges": []}
-        self._commit(previous, content, marks)
+        merged = replace(current, merges=[*current.merges, self._write(changes)])
+        if len(merged.merges) > MAX_PENDING_MERGES:
+            whole = self._write(self._rows(merged), merged.partition_by)
+            merged = replace(merged, parts=[whole], merges=[])
+        self._commit(merged, marks)
+
+    def _current(self) -> _Version:
+        newest = files.last_match(self.spark, files.child(self.path, "versions", "*.json"))
+        return _Version(**json.loads(files.read_text(self.spark, newest))) if newest else _Version()
+
+    def _commit(self, content: _Version, marks: dict | None) -> None:
+        version = replace(content, number=content.number + 1, marks=marks or {})
+        path = files.child(self.path, "versions", f"{version.number:010d}.json")
+        files.create_text(self.spark, path, json.dumps(asdict(version)))
 
     def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
         name = uuid4().hex
@@ -97,32 +127,25 @@ class StoredTable:
         writer.parquet(files.child(self.path, "data", name))
         return name
 
-    def _commit(self, previous: dict, content: dict, marks: dict | None) -> None:
-        number = previous["number"] + 1
-        record = json.dumps({**content, "number": number, "marks": marks or {}})
-        files.create_text(
-            self.spark, files.child(self.path, "versions", f"{number:010d}.json"), record
-        )
-
-    def _load(self, name: str, schema: StructType) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(files.child(self.path, "data", name))
-        return rows.select(*schema.names)
+    def _load(self, names: Sequence[str], schema: StructType) -> DataFrame:
+        folders = [files.child(self.path, "data", name) for name in names]
+        return self.spark.read.schema(schema).parquet(*folders).select(*schema.names)
 
-    def _rows(self, content: dict) -> DataFrame:
-        if not content["number"]:
-            raise FileNotFoundError(f"table {self.path} has not been written yet")
-        schema = StructType.fromJson(content["schema"])
-        base = self._load(content["base"], schema)
-        if not content["merges"]:
+    def _rows(self, content: _Version) -> DataFrame:
+        schema = StructType.fromJson(content.schema)
+        base = self._load(content.parts, schema)
+        if not content.merges:
             return base
         change_schema = StructType(list(schema)).add("_deleted", "boolean")
         merges = [
-            self._load(name, change_schema).withColumn("_merge", F.lit(number))
-            for number, name in enumerate(content["merges"])
+            self._load([name], change_schema).withColumn("_merge", F.lit(number))
+            for number, name in enumerate(content.merges)
         ]
         changes = reduce(DataFrame.unionByName, merges)
-        changed_keys = prefixed(changes.select(*self.key), "_changed_")
-        untouched = base.join(changed_keys, equal_keys(self.key, "_changed_"), "left_anti")
+        changed = prefixed(changes.select(*self.key, "_merge"), "_changed")
+        same_key = equal_keys(self.key, "_changed")
         if len(merges) > 1:
-            changes = latest_per_key(changes, self.key, [F.col("_merge")])
-        return untouched.unionByName(changes.where(~F.col("_deleted")).select(*schema.names))
+            is_superseded = same_key & (F.col("_merge") < F.col("_changed_merge"))
+            changes = changes.join(changed.distinct(), is_superseded, "left_anti")
+        upserts = changes.where(~F.col("_deleted")).select(*schema.names)
+        return base.join(changed, same_key, "left_anti").unionByName(upserts)

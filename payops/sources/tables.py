@@ -1,6 +1,7 @@
-"""The source tables, read with their declared schemas from Parquet files or the catalog."""
+"""The source tables, read with their declared schemas from files or the catalog."""
 
 from abc import ABC, abstractmethod
+from datetime import date
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,14 +9,20 @@ from pyspark.sql import functions as F
 
 from payops.sources import files
 from payops.sources.schemas import SCHEMAS, check_schema
+from payops.sources.stored import StoredTable
 
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_FILE_BYTES = 4 * 1024 * 1024
 
+# A store may divide a table by this column, the date of ``created_at``.
+DAY_COLUMN = "created_day"
 
-def as_declared(rows: DataFrame, name: str) -> DataFrame:
+
+def _as_declared(rows: DataFrame, name: str) -> DataFrame:
     """The table's declared columns, cast to their declared types."""
-    return rows.select(*(F.col(field.name).cast(field.dataType) for field in SCHEMAS[name]))
+    return rows.selectExpr(
+        *(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in SCHEMAS[name])
+    )
 
 
 class Tables(ABC):
@@ -28,12 +35,24 @@ class Tables(ABC):
     def _as_stored(self, name: str) -> DataFrame:
         """The table under the schema that its store reports."""
 
+    def _scan(self, name: str) -> DataFrame:
+        return self._as_stored(name)
+
     def _is_small(self, name: str) -> bool:
         return self.read(name).limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
 
-    def read(self, name: str) -> DataFrame:
-        """The table under its declared schema."""
-        return as_declared(self._as_stored(name), name)
+    def read(self, name: str, since: date | None = None, through: date | None = None) -> DataFrame:
+        """The table under its declared schema.
+
+        ``since`` and ``through`` name the creation days that the caller needs. A table that is
+        divided by day skips the others; any other table is read whole, so callers still filter.
+        """
+        rows = self._scan(name)
+        if since and DAY_COLUMN in rows.columns:
+            rows = rows.where(F.col(DAY_COLUMN) >= since)
+        if through and DAY_COLUMN in rows.columns:
+            rows = rows.where(F.col(DAY_COLUMN) <= through)
+        return _as_declared(rows, name)
 
     def lookup(self, name: str) -> DataFrame:
         """A list table to join to: broadcast if a check finds it small, else shuffled."""
@@ -67,19 +86,21 @@ class ParquetTables(Tables):
     def _as_stored(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self._path(name))
 
+    def _scan(self, name: str) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+
     def _is_small(self, name: str) -> bool:
         return files.size_in_bytes(self.spark, self._path(name)) <= MAX_BROADCAST_FILE_BYTES
 
-    def read(self, name: str) -> DataFrame:
-        schema = SCHEMAS[name]
-        return self.spark.read.schema(schema).parquet(self._path(name)).select(*schema.names)
-
     def stream(self, name: str) -> DataFrame:
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        # The file source takes a lone file only through a glob, hence the braces.
-        return reader.parquet(files.child(self.folder, f"{{{name}.parquet}}"))
+        path = self._path(name)
+        if files.is_file(self.spark, path):
+            # The file source takes a lone file only through a glob, hence the braces.
+            path = files.child(self.folder, f"{{{name}.parquet}}")
+        return _as_declared(reader.parquet(path), name)
 
 
 class CatalogTables(Tables):
@@ -93,7 +114,18 @@ class CatalogTables(Tables):
         return self.spark.table(self.names.get(name, name))
 
     def stream(self, name: str) -> DataFrame:
-        return as_declared(self.spark.readStream.table(self.names.get(name, name)), name)
+        return _as_declared(self.spark.readStream.table(self.names.get(name, name)), name)
+
+
+class ExtractedTables(Tables):
+    """The copies that the extract jobs have stored in a folder."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark)
+        self.folder = str(folder)
+
+    def _as_stored(self, name: str) -> DataFrame:
+        return StoredTable(self.spark, self.folder, name).read()
 
 
 Source = str | PathLike | Tables
