@@ -24,6 +24,11 @@ def _needed(name: str) -> list[str]:
     return list(dict.fromkeys([*(part for other in used for part in _needed(other)), name]))
 
 
+def defined_names() -> set[str]:
+    """The names of all definitions."""
+    return set(_texts())
+
+
 def sql_definition(name: str) -> str:
     """One self-contained statement that computes the named definition."""
     parts = ",\n".join(f"{part} AS (\n{_texts()[part]})" for part in _needed(name))

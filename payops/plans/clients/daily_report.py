@@ -74,7 +74,7 @@ def client_daily_appeals_export(
     dated = report.withColumn("processing_date", F.col("processing_day").cast("string"))
     headed = materialize(dated.drop("processing_day")).withColumnsRenamed(REASON_HEADINGS)
     folder = files.child(output_folder(spark, output), EXPORT)
-    write_csv(headed, folder)
+    write_csv(headed, folder, mode="overwrite")
     exported = read_csv(spark, folder, headed.schema)
     return exported.withColumnsRenamed({text: name for name, text in REASON_HEADINGS.items()})
 

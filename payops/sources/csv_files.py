@@ -20,9 +20,9 @@ _FORMAT = {
 _UNUSED_NULL_MARKER = "\0null\0"
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write the rows as a folder of CSV files, replacing an earlier export."""
-    rows.write.options(**_FORMAT).csv(folder, mode="overwrite")
+def write_csv(rows: DataFrame, folder: str, mode: str = "errorifexists") -> None:
+    """Write the rows as a folder of CSV files, with one of Spark's save modes."""
+    rows.write.options(**_FORMAT).csv(folder, mode=mode)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
