@@ -4,6 +4,9 @@ A field is read as text: a string gives its content and any other value its JSON
 missing key and an invalid document give null. Of a repeated key the last one counts.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,11 +16,11 @@ _STRICT = {
     "columnNameOfCorruptRecord": "damage",
 }
 
-_JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+)"'
-_STRING_MARK = "s"
+_STRING_CONTENT = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
+_FRACTION = r"-?(?:0|[1-9][0-9]*)\.[0-9]+(?:[eE][+-]?[0-9]+)?"
 
 # The types of JSON values by their first character; any other begins a number.
-_VALUE_TYPES = {_STRING_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
+_VALUE_TYPES = {"{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
 
 def _envelope(document: Column, body_type: str) -> Column:
@@ -30,6 +33,12 @@ def _is_intact(envelope: Column) -> Column:
     return envelope["closed"] & envelope["damage"].isNull() & (F.size(envelope["body"]) == 1)
 
 
+def text_fields(keys: Sequence[str]) -> str:
+    """The type of an object of which these keys are read as text."""
+    fields = ", ".join(f"{key}: string" for key in keys)
+    return f"struct<{fields}>"
+
+
 def with_parsed(rows: DataFrame, name: str, document: Column, data_type: str) -> DataFrame:
     """Add column ``name``: the document as ``data_type``, or null if it does not fit.
 
@@ -46,30 +55,52 @@ def is_valid_json(document: Column) -> Column:
     return F.coalesce(F.exists(F.array(_envelope(document, "string")), _is_intact), F.lit(False))
 
 
-def with_members(rows: DataFrame, name: str, document: Column, nested: bool = False) -> DataFrame:
-    """Add column ``name``: the object's members as ``key`` and ``value``, or null if it is none.
+def fractions_quoted(document: Column, keys: Sequence[str]) -> Column:
+    """The document with the keys' fractional numbers as strings, so that they keep their digits.
 
-    Read as text, "12" and 12 would look alike, so every string first gets a mark behind its opening
-    quote. Values keep their marks; pass one with ``nested`` to read the object inside it.
+    Spark would pass such a number through a double, and read 5000000124.0 as '5.000000124E9'.
     """
-    marked = document if nested else F.regexp_replace(document, _JSON_STRING, f'"{_STRING_MARK}$1"')
+    names = "|".join(map(re.escape, keys))
+    quoted = F.regexp_replace(document, rf'("(?:{names})"\s*:\s*)({_FRACTION})', '$1"$2"')
+    return F.when(document.contains("."), quoted).otherwise(document)
+
+
+def may_hold(document: Column, text: str) -> Column:
+    """A quick test that rules out most documents in which no field reads as this text."""
+    if not re.fullmatch(r"[\w@+-]*|[\w.+-]*@[\w.-]*", text):
+        return F.lit(True)
+    return document.contains(text) | document.contains("\\")
+
+
+def outline(document: Column) -> Column:
+    """The document with its strings emptied and its numbers shortened; keys stay as they are.
+
+    Documents of one build share an outline, and an outline is valid only if its document is: the
+    tokens are taken one after the other, and all that follows a malformed string is left alone.
+    """
+    key = rf'("{_STRING_CONTENT}"\s*+:)'
+    string = f'("){_STRING_CONTENT}(")'
+    digits = "([1-9])[0-9]*+"
+    return F.regexp_replace(document, rf'\G([^"1-9]*+)(?:{key}|{string}|{digits})', "$1$2$3$4$5")
+
+
+def with_members(rows: DataFrame, name: str, document: Column) -> DataFrame:
+    """Add column ``name``: the object's members as ``key`` and ``value``, or null if it is none."""
     keys = F.map_keys(name)
 
     def is_last_of_key(member: Column, place: Column) -> Column:
         return F.array_position(F.reverse(keys), member["key"]) == F.size(keys) - place
 
-    members = F.transform(
-        F.filter(F.map_entries(name), is_last_of_key),
-        lambda member: member.withField("key", F.substr(member["key"], F.lit(2))),
-    )
-    return with_parsed(rows, name, marked, "map<string, string>").withColumn(name, members)
+    members = F.filter(F.map_entries(name), is_last_of_key)
+    return with_parsed(rows, name, document, "map<string, string>").withColumn(name, members)
 
 
 def member_type(member: Column) -> Column:
-    """The JSON type of a member that ``with_members`` has given."""
-    value_type = F.when(member["value"].isNull(), "null")
+    """The JSON type of a member of an ``outline``."""
+    value = member["value"]
+    value_type = F.when(value.isNull(), "null").when(value == "", "string")
     for first, name in _VALUE_TYPES.items():
-        value_type = value_type.when(member["value"].startswith(first), name)
+        value_type = value_type.when(value.startswith(first), name)
     return value_type.otherwise("number")
 
 

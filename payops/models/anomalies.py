@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from payops.functions.measures import filled, holds, total
 from payops.functions.timestamps import day_of
 from payops.jobs import job
-from payops.operators.ordered import OrderedGroups
+from payops.operators.ordered import numbered
 from payops.records.appeals import latest_appeals
 from payops.records.orders import all_orders, is_payin
 from payops.records.tickets import latest_tickets
@@ -116,6 +116,6 @@ def payer_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
             "_normality": -score,
         }
     )
-    ranking = OrderedGroups.of(scored, [], ["_normality", "payer_id"])
-    ranked = ranking.running_sum(anomaly_rank=F.lit(1)).rows
-    return ranked.select("anomaly_rank", "payer_id", "anomaly_score", "main_reason", "orders", *traits)
+    return numbered(materialize(scored), ["_normality", "payer_id"], "anomaly_rank").select(
+        "anomaly_rank", "payer_id", "anomaly_score", "main_reason", "orders", *traits
+    )

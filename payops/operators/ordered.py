@@ -2,8 +2,8 @@
 
 A window sends each group to one task, which a payer such as 'guest' would overwhelm. Here a large
 group is cut, along its order, into slices of even size. Each slice gets a window of its own, and
-what it needs from the others is carried in from one summary row per slice. Without a large group
-the plan is a plain window.
+what it needs from the others is carried in from one summary row per slice. If a check finds no
+large group, the plan is a plain window.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,40 +12,41 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from payops.operators.skew import equal_keys, pinned, prefixed, sample_slices
+from payops.operators.skew import HotKeys, equal_keys, prefixed, rows_per_slice, sample_slices
+from payops.operators.slices import GROUP, SLICE, with_slices
 
-_SLICE = "_slice"
 _CARRIED = "_carried_"
 
-Aggregate = Callable[[Column], Column]
-
-
-def _last_present(value: Column) -> Column:
-    return F.last(value, ignorenulls=True)
-
-
-def _through_current(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
+_THROUGH_CURRENT = (Window.unboundedPreceding, Window.currentRow)
+_BEFORE_CURRENT = (Window.unboundedPreceding, -1)
+_WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 
-def _before_current(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+Aggregate = Callable[[Column], Column]
 
 
-def _whole(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Sort all rows by ``order``, nulls first, and add their position from 1 as ``name``.
 
+    ``order`` must tell the rows apart. ``rows`` should be a scan or a materialised step.
+    """
+    count = rows.count()
+    slice_rows = rows_per_slice(rows.sparkSession, count)
+    if count <= slice_rows:
+        position = F.row_number().over(Window.orderBy(*order)).cast("bigint")
+        return rows.withColumn(name, position).orderBy(*order)
 
-def _with_slice(rows: DataFrame, cuts: DataFrame, count: int) -> DataFrame:
-    """Number each row's slice: how many cuts are at or before it, found by binary search."""
-    place = F.struct(*cuts.columns)
-    places = cuts.agg(F.sort_array(F.collect_list(place))).scalar()
-    rows = rows.withColumn(_SLICE, F.lit(0))
-    for power in reversed(range(count.bit_length())):
-        ahead = F.col(_SLICE) + 2**power
-        is_passed = F.try_element_at(places, ahead) <= place
-        rows = rows.withColumn(_SLICE, F.when(is_passed, ahead).otherwise(F.col(_SLICE)))
-    return rows
+    sliced = with_slices(rows, [], order, *sample_slices(rows.select(*order), slice_rows))
+    # There is one offset per slice, which bounds both its window and its broadcast.
+    offset = F.sum("count").over(Window.orderBy(SLICE)) - F.col("count")
+    offsets = sliced.groupBy(SLICE).count().select(SLICE, offset.alias("_offset"))
+    # Slices that are shuffled by range are already in order, so the final sort moves no rows.
+    return (
+        sliced.repartitionByRange(SLICE)
+        .withColumn(name, F.row_number().over(Window.partitionBy(SLICE).orderBy(*order)))
+        .join(F.broadcast(offsets), SLICE, "left")
+        .orderBy(SLICE, *order)
+        .select(*rows.columns, (F.col("_offset") + F.col(name)).alias(name))
+    )
 
 
 @dataclass(frozen=True)
@@ -55,47 +56,47 @@ class OrderedGroups:
     sliced: DataFrame
     keys: list[str]
     order: list[str]
-    cuts: DataFrame | None
 
     @classmethod
     def of(
         cls,
         rows: DataFrame,
-        keys: Sequence[str],
+        keys: Sequence[str] | HotKeys,
         order: Sequence[str],
         *,
         like: DataFrame | None = None,
     ) -> "OrderedGroups":
-        """Group by ``keys`` (none for a single group) and sort by ``order``, nulls first.
+        """Group by ``keys``, whose hot values may be known, and sort by ``order``, nulls first.
 
         ``order`` must tell the rows of a group apart. The cuts are chosen by reading ``like``,
         cheaper rows that are spread in the same way, or else ``rows``, which should then be a scan
         or a materialised step.
         """
-        keys, order = list(keys), list(order)
-        sampled = sample_slices((rows if like is None else like).select(*keys, *order))
-        if sampled is None:
-            return cls(rows, keys, order, None)
-        sample, per_slice = sampled
-        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-        marked = sample.withColumn("_is_cut", place % per_slice == 0)
-        cuts, count = pinned(marked.where("_is_cut").drop("_is_cut"))
-        if not count:
-            return cls(rows, keys, order, None)
-        return cls(_with_slice(rows, cuts, count), keys, order, cuts)
+        like = rows if like is None else like
+        hot = keys if isinstance(keys, HotKeys) else HotKeys.of(like, keys)
+        sample, per_slice = sample_slices(like.select(*hot.keys, *order), hot.slice_rows)
+        _, crowded = hot.split(sample)
+        if crowded is not None:
+            rows = with_slices(rows, hot.keys, order, crowded, per_slice)
+        return cls(rows, hot.keys, list(order))
 
     @property
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self.sliced.drop(_SLICE)
+        return self.sliced.drop(GROUP, SLICE)
+
+    @property
+    def pieces(self) -> list[str]:
+        """The columns on which the rows of one window agree."""
+        return [*self.keys, GROUP, SLICE] if SLICE in self.sliced.columns else self.keys
 
     def running_sum(self, **values: Column) -> "OrderedGroups":
         """Add the sum of each value, which must not be null, up to and including the row."""
         return self._add(
             values,
             aggregate=F.sum,
-            row_frame=_through_current,
-            slice_frame=_before_current,
+            row_frame=_THROUGH_CURRENT,
+            slice_frame=_BEFORE_CURRENT,
             combine=lambda own, carried: own + F.coalesce(carried, F.lit(0)),
         )
 
@@ -104,10 +105,10 @@ class OrderedGroups:
         place = F.struct(*self.order)
         return self._add(
             values,
-            aggregate=_last_present,
+            aggregate=lambda value: F.last(value, ignorenulls=True),
             summarize=lambda value: F.max_by(value, F.when(value.isNotNull(), place)),
-            row_frame=_before_current,
-            slice_frame=_before_current,
+            row_frame=_BEFORE_CURRENT,
+            slice_frame=_BEFORE_CURRENT,
             combine=F.coalesce,
         )
 
@@ -116,8 +117,8 @@ class OrderedGroups:
         return self._add(
             values,
             aggregate=aggregate,
-            row_frame=_whole,
-            slice_frame=_whole,
+            row_frame=_WHOLE,
+            slice_frame=_WHOLE,
             combine=lambda own, carried: F.coalesce(carried, own),
         )
 
@@ -126,33 +127,31 @@ class OrderedGroups:
         values: dict[str, Column],
         *,
         aggregate: Aggregate,
-        row_frame: Callable[[WindowSpec], WindowSpec],
-        slice_frame: Callable[[WindowSpec], WindowSpec],
+        row_frame: tuple[int, int],
+        slice_frame: tuple[int, int],
         combine: Callable[[Column, Column], Column],
         summarize: Aggregate | None = None,
     ) -> "OrderedGroups":
         """Aggregate over ``row_frame`` in the row's slice and over ``slice_frame`` beyond it."""
-        part = self.keys if self.cuts is None else [*self.keys, _SLICE]
-        in_slice = row_frame(Window.partitionBy(*part).orderBy(*self.order))
-        rows = self.sliced.withColumns({n: aggregate(v).over(in_slice) for n, v in values.items()})
-        if self.cuts is None:
+
+        def over(window: WindowSpec, inputs: dict[str, Column]) -> dict[str, Column]:
+            return {name: aggregate(value).over(window) for name, value in inputs.items()}
+
+        in_slice = Window.partitionBy(*self.pieces).orderBy(*self.order).rowsBetween(*row_frame)
+        rows = self.sliced.withColumns(over(in_slice, values))
+        if self.pieces == self.keys:
             return replace(self, sliced=rows)
 
         summarize = summarize or aggregate
-        summaries = self._cut_groups().groupBy(*part)
-        summaries = summaries.agg(*(summarize(value).alias(n) for n, value in values.items()))
-        across = slice_frame(Window.partitionBy(*self.keys).orderBy(_SLICE))
-        carried = summaries.withColumns({n: aggregate(F.col(n)).over(across) for n in values})
-        # There are at most two summaries per cut, and the number of cuts is bounded.
-        carried = F.broadcast(prefixed(carried, _CARRIED))
-        combined = rows.join(carried, equal_keys(part, _CARRIED), "left").withColumns(
-            {name: combine(F.col(name), F.col(_CARRIED + name)) for name in values}
+        across = Window.partitionBy(GROUP).orderBy(SLICE).rowsBetween(*slice_frame)
+        carried = (
+            self.sliced.where(F.col(GROUP).isNotNull())
+            .groupBy(GROUP, SLICE)
+            .agg(*(summarize(value).alias(name) for name, value in values.items()))
+            .withColumns(over(across, {name: F.col(name) for name in values}))
         )
+        # There is one summary per slice, and the number of slices is bounded.
+        combined = rows.join(
+            F.broadcast(prefixed(carried, _CARRIED)), equal_keys([GROUP, SLICE], _CARRIED), "left"
+        ).withColumns({name: combine(F.col(name), F.col(_CARRIED + name)) for name in values})
         return replace(self, sliced=combined.select(*rows.columns))
-
-    def _cut_groups(self) -> DataFrame:
-        """The rows of the groups that have more than one slice."""
-        if not self.keys:
-            return self.sliced
-        cut_keys = F.broadcast(prefixed(self.cuts.select(*self.keys), "_cut_"))
-        return self.sliced.join(cut_keys, equal_keys(self.keys, "_cut_"), "left_semi")

@@ -1,15 +1,16 @@
 """Finding the keys that are too large for one task, and joining on them.
 
 A *slice* is the number of rows that one task may take of one key. It is ``spark.payops.sliceRows``
-(100,000 unless set), and grows with the input so that there are never more than ``MAX_SLICES``.
-That bounds everything that is collected or broadcast here, whatever the size of the input.
+(100,000 unless set), and grows with the input so that the hot keys never fill more than
+``MAX_SLICES``. That bounds everything that is collected or broadcast here, whatever the size of the
+input. Samples only decide how work is divided; they never decide a result.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_ROWS_SETTING = "spark.payops.sliceRows"
@@ -28,45 +29,44 @@ def equal_keys(keys: Sequence[str], prefix: str) -> Column:
     return reduce(Column.__and__, (F.col(key).eqNullSafe(F.col(prefix + key)) for key in keys))
 
 
-def sample_slices(rows: DataFrame, count: int | None = None) -> tuple[DataFrame, int] | None:
-    """A sample and the number of its rows that stand for a slice; None if all fit in one slice.
+def rows_per_slice(spark: SparkSession, hot_rows: float = 0) -> int:
+    """The size of a slice when that many rows have to be sliced."""
+    smallest = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    return max(smallest, int(hot_rows / MAX_SLICES) + 1)
 
-    The sample only decides how work is divided. It never decides a result. The rows are counted
-    unless their ``count`` is given.
-    """
-    smallest = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    count = rows.count() if count is None else count
-    if count <= smallest:
-        return None
-    slice_rows = max(smallest, count // MAX_SLICES + 1)
+
+def sample_slices(rows: DataFrame, slice_rows: int) -> tuple[DataFrame, int]:
+    """A sample of the rows, and the number of its rows that stand for a slice."""
     per_slice = min(SAMPLE_ROWS_PER_SLICE, slice_rows)
     return rows.sample(fraction=per_slice / slice_rows, seed=0), per_slice
 
 
-def pinned(per_slice_rows: DataFrame) -> tuple[DataFrame, int]:
-    """Fix rows drawn from a sample, at most one per slice, so that every use sees the same ones."""
-    table = per_slice_rows.toArrow()
-    return per_slice_rows.sparkSession.createDataFrame(table, per_slice_rows.schema), table.num_rows
-
-
 @dataclass(frozen=True)
 class HotKeys:
     """The values of ``keys`` that fill more than a slice, each with its number of salts."""
 
     keys: list[str]
-    salts: DataFrame | None
+    slice_rows: int
+    salts: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], count: int | None = None) -> "HotKeys":
-        """Find the hot keys, reading the key columns up to twice, or once given the row count."""
-        keys = list(keys)
-        sampled = sample_slices(rows.select(*keys), count)
-        if sampled is None:
-            return cls(keys, None)
-        sample, per_slice = sampled
-        sizes = sample.groupBy(*keys).agg(F.ceil(F.count("*") / per_slice).alias("salts"))
-        salts, found = pinned(sizes.where(F.col("salts") > 1))
-        return cls(keys, salts if found else None)
+        """Find the hot keys in one pass over the key columns, or none if ``count`` is small."""
+        keys, spark = list(keys), rows.sparkSession
+        smallest = rows_per_slice(spark)
+        if count is not None and count <= smallest:
+            return cls(keys, smallest)
+        sample, per_slice = sample_slices(rows.select(*keys), smallest)
+        sizes = sample.groupBy(*keys).agg((F.count("*") * smallest / per_slice).alias("_rows"))
+        # A key beyond the limit is no larger than the mean of those within it, and so fits a slice.
+        largest = sizes.where(F.col("_rows") > smallest).orderBy(F.desc("_rows")).limit(MAX_SLICES)
+        found = largest.toArrow()
+        if not found.num_rows:
+            return cls(keys, smallest)
+        slice_rows = rows_per_slice(spark, sum(found["_rows"].to_pylist()))
+        salts = F.ceil(F.col("_rows") / slice_rows).alias("salts")
+        hot = spark.createDataFrame(found, sizes.schema)
+        return cls(keys, slice_rows, hot.select(*keys, salts))
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The rows of ordinary keys, and those of hot keys if there are any."""
@@ -101,6 +101,6 @@ def lookup_join(
 ) -> DataFrame:
     """Join rows to a lookup of any size with few rows per key, salting the rows' hot keys.
 
-    ``rows`` is read up to three times, so it should be a scan or a materialised step.
+    ``rows`` is read twice, so it should be a scan or a materialised step.
     """
     return HotKeys.of(rows, keys).join(rows, lookup, how)

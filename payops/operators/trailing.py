@@ -1,7 +1,7 @@
 """Sums over a trailing span of time, at a cost that does not grow with the span.
 
 A sliding window frame adds up its rows anew for every row, which is quadratic for a busy key. Here
-each sum is the difference of two running totals.
+each sum is read off running totals.
 """
 
 from collections.abc import Sequence
@@ -26,10 +26,11 @@ def trailing_sums(
     materialised step.
     """
     in_micros = {name: (value, micros(span)) for name, (value, span) in sums.items()}
-    ordinary, crowded = HotKeys.of(rows, keys).split(rows.withColumn("_time", epoch_micros(time)))
+    hot = HotKeys.of(rows, keys)
+    ordinary, crowded = hot.split(rows.withColumn("_time", epoch_micros(time)))
     summed = _in_one_window(ordinary, keys, in_micros)
     if crowded is not None:
-        summed = summed.unionByName(_across_slices(crowded, keys, row_id, in_micros))
+        summed = summed.unionByName(_across_slices(crowded, hot, row_id, in_micros))
     return summed.drop("_time")
 
 
@@ -45,22 +46,22 @@ def _in_one_window(rows: DataFrame, keys: Sequence[str], sums: Sums) -> DataFram
     )
 
 
-def _across_slices(rows: DataFrame, keys: Sequence[str], row_id: str, sums: Sums) -> DataFrame:
-    """The start of a span may lie in another slice, so each row sends probes to both of its ends.
+def _across_slices(rows: DataFrame, hot: HotKeys, row_id: str, sums: Sums) -> DataFrame:
+    """A span may reach over many slices, so it is turned into entries in one running total.
 
-    A probe adds nothing. It sorts after the rows of its instant and reads the running total there.
+    A row's value is entered at its time and taken out again a span later. The row itself sorts
+    after the entries of its instant and reads the total there.
     """
-    lags = [None, 0, *sorted({span for _, span in sums.values()})]
-    lag = F.col("_lag")
-    probed = rows.withColumn("_lag", F.explode(F.lit(lags).cast("array<bigint>"))).withColumn(
-        "_at", F.col("_time") - F.coalesce(lag, F.lit(0))
+    delays = F.lit([0, *sorted({span for _, span in sums.values()}), None]).cast("array<bigint>")
+    delay = F.col("_delay")
+    entries = rows.withColumn("_delay", F.explode(delays)).withColumns(
+        {"_at": F.col("_time") + F.coalesce(delay, F.lit(0)), "_is_row": delay.isNull()}
     )
-    totals = OrderedGroups.of(probed, keys, ["_at", "_lag", row_id]).running_sum(
-        **{name: F.when(lag.isNull(), value).otherwise(0) for name, (value, _) in sums.items()}
-    )
-    return totals.rows.groupBy(*rows.columns).agg(
-        *(
-            F.sum(F.when(lag == 0, F.col(name)).when(lag == span, -F.col(name))).alias(name)
-            for name, (_, span) in sums.items()
-        )
+    ledger = OrderedGroups.of(entries, hot, ["_at", "_is_row", row_id])
+    totals = ledger.running_sum(
+        **{
+            name: F.when(delay == 0, value).when(delay == span, -value).otherwise(0)
+            for name, (value, span) in sums.items()
+        }
     )
+    return totals.rows.where("_is_row").select(*rows.columns, *sums)

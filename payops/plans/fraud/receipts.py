@@ -11,8 +11,8 @@ from payops.sources.tables import Source, Tables, open_tables
 
 def payins_with_verdict(tables: Tables) -> DataFrame:
     """The payins with a payer, with the ``appeal_id`` and ``reason`` of any current appeal."""
-    verdicts = with_reason(latest_appeals(tables.read("appeal")), tables)
-    return all_payins(tables, "payer_id").join(verdicts, "order_id", "left")
+    appeals = latest_appeals(tables.read("appeal"))
+    return with_reason(all_payins(tables, "payer_id").join(appeals, "order_id", "left"), tables)
 
 
 @job

@@ -1,12 +1,14 @@
-"""The order history of one payer at one client, as support staff look it up."""
+"""The order history of a payer at a client, as support staff look it up."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payops.defaults import HISTORY_CLIENT, HISTORY_PAYER
+from payops.functions.documents import may_hold
 from payops.functions.timestamps import epoch_micros
 from payops.jobs import job
-from payops.operators.ordered import OrderedGroups
+from payops.operators.ordered import OrderedGroups, numbered
+from payops.operators.skew import lookup_join
 from payops.records.causes import with_failure_cause
 from payops.records.orders import payins, payouts, unite, with_names, with_status_name
 from payops.sources.scratch import materialize
@@ -25,18 +27,17 @@ RUSSIAN_HEADINGS = {
     "order_type": "Тип ордера",
 }
 
+_SUBJECT = ["payer_id", "client_name"]
+_NEWEST_FIRST = ["_age", "order_id", "order_type"]
 
-def _orders_of(tables: Tables, payer_id: str, client_name: str) -> DataFrame:
-    # Narrowing down to the client first spares reading the documents of all other payouts.
-    invoice, withdraw = (
-        with_names(tables.read(name), tables).where(F.col("client_name") == client_name)
-        for name in ("invoice", "withdraw")
-    )
-    orders = unite(with_failure_cause(payins(invoice), tables), payouts(withdraw))
+
+def _entries(tables: Tables, withdraw: DataFrame) -> DataFrame:
+    """The lines of the report for all invoices and the given withdrawals, with their ``_age``."""
+    orders = unite(with_failure_cause(payins(tables.read("invoice")), tables), payouts(withdraw))
     return (
-        with_status_name(orders.where(F.col("payer_id") == payer_id), tables)
+        with_status_name(with_names(orders, tables), tables)
         .withColumnRenamed("is_issued", "details_issued")
-        .select(*RUSSIAN_HEADINGS, "failed_cause")
+        .select(*RUSSIAN_HEADINGS, "failed_cause", (-epoch_micros("created_at")).alias("_age"))
     )
 
 
@@ -53,8 +54,23 @@ def payer_order_history(
     Both parameters are compared exactly. Orders without a time come first, and ties go by order
     id. Orders with an unlisted currency or status are left out.
     """
-    orders = materialize(_orders_of(open_tables(spark, source), payer_id, client_name))
-    aged = orders.withColumn("_age", -epoch_micros("created_at"))
-    newest_first = OrderedGroups.of(aged, [], ["_age", "order_id", "order_type"])
-    history = newest_first.running_sum(position=F.lit(1)).rows.drop("_age").orderBy("position")
+    tables = open_tables(spark, source)
+    entries = _entries(tables, tables.read("withdraw").where(may_hold(F.col("extra"), payer_id)))
+    own = entries.where((F.col("payer_id") == payer_id) & (F.col("client_name") == client_name))
+    history = numbered(materialize(own), _NEWEST_FIRST, "position").drop("_age")
     return history.withColumnsRenamed(RUSSIAN_HEADINGS) if russian_headings else history
+
+
+@job
+def requested_order_histories(spark: SparkSession, source: Source) -> DataFrame:
+    """List the order history of every payer and client that a report request asks for.
+
+    One run answers all lookups, each of which would otherwise scan the orders for itself. A history
+    that is asked for several times is listed once.
+    """
+    tables = open_tables(spark, source)
+    subjects = tables.read("report_request").select(*_SUBJECT).distinct()
+    wanted = lookup_join(_entries(tables, tables.read("withdraw")), subjects, _SUBJECT, "left_semi")
+    histories = OrderedGroups.of(materialize(wanted), _SUBJECT, _NEWEST_FIRST)
+    listed = histories.running_sum(position=F.lit(1)).rows
+    return listed.select(*RUSSIAN_HEADINGS, "failed_cause", "position")

@@ -1,9 +1,3 @@
 -- The orders of payer 'guest' at client 'Amber Lanternworks', newest first.
--- uses: named_orders, order_statuses, invoice_failure_causes
-SELECT payer_id, o.order_id, client_name, currency, status, amount, is_issued AS details_issued,
-       created_at, order_type, failed_cause,
-       row_number() OVER (ORDER BY created_at DESC NULLS FIRST, o.order_id, order_type) AS position
-FROM named_orders o
-JOIN order_statuses USING (order_type, status_id)
-LEFT JOIN invoice_failure_causes f ON f.order_id = o.order_id AND order_type = 'payin'
-WHERE is_listed AND payer_id = 'guest' AND client_name = 'Amber Lanternworks'
+-- uses: order_histories
+SELECT * FROM order_histories WHERE payer_id = 'guest' AND client_name = 'Amber Lanternworks'

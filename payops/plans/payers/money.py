@@ -13,14 +13,15 @@ from payops.sources.tables import Source, open_tables
 
 ACCOUNT = ["payer_id", "client_id", "currency_id"]
 
-# At equal times 'payin' sorts before 'payout'.
-_BOOKING_ORDER = ["created_at", "order_type", "order_id"]
+_BOOKING_ORDER = ["created_at", "is_payout", "order_id"]
 
 
 def _statements(orders: DataFrame) -> OrderedGroups:
-    """The dated orders of each account in booking order; documents are read only once."""
-    booked = orders.where(filled(*ACCOUNT, "created_at"))
-    entries = materialize(booked.select(*ACCOUNT, *_BOOKING_ORDER, "amount"))
+    """The dated orders of each account in booking order."""
+    dated = orders.where(filled(*ACCOUNT, "created_at")).withColumn("is_payout", ~is_payin())
+    booked = dated.select(*ACCOUNT, *_BOOKING_ORDER, "order_type", "amount")
+    # Payins are cheap to scan again, but the documents of payouts are to be read only once.
+    entries = booked.where(is_payin()).unionByName(materialize(booked.where(~is_payin())))
     return OrderedGroups.of(entries, ACCOUNT, _BOOKING_ORDER)
 
 

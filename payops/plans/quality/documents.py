@@ -1,15 +1,15 @@
 """What the JSON documents of tickets and payouts really hold."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payops.functions.documents import is_valid_json, member_type, with_members
+from payops.functions.documents import is_valid_json, member_type, outline, with_members
 from payops.functions.measures import filled, holds, ratio
 from payops.jobs import job
 from payops.records.tickets import NO_ID, tickets
 from payops.sources.scratch import materialize, output_folder
 from payops.sources.stored import StoredTable
-from payops.sources.tables import Source, open_tables
+from payops.sources.tables import Source, Tables, open_tables
 
 TYPED = "typed_tickets"
 QUARANTINE = "ticket_quarantine"
@@ -42,37 +42,31 @@ def ticket_fields_parse(
         document,
     )
     is_readable = F.col("parse_state").isin("ok", "no_order")
+    # Only the documents that will be kept go through the shuffle that removes repeated rows.
+    parsed = parsed.withColumn("ticket_info", F.when(~is_readable, document))
     folder = output_folder(spark, output)
     typed, quarantine = StoredTable(spark, folder, TYPED), StoredTable(spark, folder, QUARANTINE)
-    quarantine.replace(parsed.where(~is_readable).distinct())
-    typed.replace(parsed.where(is_readable).drop("ticket_info").distinct())
+    typed.replace_sifted(parsed.distinct(), is_readable, quarantine, evidence=["ticket_info"])
     return typed.read().unionByName(quarantine.read().drop("ticket_info"))
 
 
-def _typed_keys(members: str) -> Column:
-    """An object's keys with the types of their values; null for what is not an object."""
-    return F.transform(
-        members,
-        lambda m: F.struct(m["key"].alias("json_key"), member_type(m).alias("value_type")),
+def _outlines(tables: Tables) -> DataFrame:
+    """The number of ``documents`` per source and outline; only these outlines need parsing."""
+    ticket, withdraw = (
+        tables.read(table).select("id", F.lit(column).alias("source"), outline(F.col(column)))
+        for table, column in [("ticket", "ticket_info"), ("withdraw", "extra")]
     )
+    once = ticket.distinct().union(withdraw).toDF("id", "source", "outline")
+    return once.groupBy("source", "outline").agg(F.count("*").alias("documents"))
 
 
-def _ticket_objects(ticket: DataFrame) -> DataFrame:
-    objects = with_members(ticket, "members", F.col("ticket_info"))
-    once = objects.select("id", _typed_keys("members").alias("keys")).distinct()
-    return once.select(F.lit("ticket_info").alias("source"), "keys")
-
-
-def _payout_objects(withdraw: DataFrame) -> DataFrame:
-    outer = with_members(withdraw, "members", F.col("extra"))
-    payer_info = F.get(F.filter("members", lambda member: member["key"] == "payerInfo"), 0)
-    both = with_members(outer, "payer_members", payer_info["value"], nested=True)
-    objects = F.stack(
-        F.lit(2),
-        *(F.lit("extra"), _typed_keys("members")),
-        *(F.lit("extra.payerInfo"), _typed_keys("payer_members")),
-    )
-    return both.select(objects.alias("source", "keys"))
+def _objects(outlines: DataFrame) -> DataFrame:
+    """The ``members`` of each outline that is an object, and of a payout's payerInfo."""
+    outer = with_members(outlines, "outer", F.col("outline"))
+    payer_info = F.get(F.filter("outer", lambda member: member["key"] == "payerInfo"), 0)["value"]
+    both = with_members(outer, "inner", F.when(F.col("source") == "extra", payer_info))
+    objects = F.stack(F.lit(2), "source", "outer", F.lit("extra.payerInfo"), "inner")
+    return both.select(objects.alias("source", "members"), "documents").where(filled("members"))
 
 
 @job
@@ -81,17 +75,14 @@ def json_key_profile(spark: SparkSession, source: Source) -> DataFrame:
 
     ``share`` is the part of a source's objects that have the key with that type.
     """
-    tables = open_tables(spark, source)
-    objects = _ticket_objects(tables.read("ticket")).unionByName(
-        _payout_objects(tables.read("withdraw"))
-    )
-    # An extra null entry per object counts the objects themselves in the same pass.
-    entries = F.inline(F.array_append("keys", F.lit(None)))
+    # An extra null member per object counts the objects themselves in the same pass.
+    members = F.explode(F.array_append("members", F.lit(None)))
+    member = F.col("member")
     counts = materialize(
-        objects.where(filled("keys"))
-        .select("source", entries)
-        .groupBy("source", "json_key", "value_type")
-        .agg(F.count("*").alias("documents"))
+        _objects(_outlines(open_tables(spark, source)))
+        .select("source", members.alias("member"), "documents")
+        .groupBy("source", member["key"].alias("json_key"), member_type(member).alias("value_type"))
+        .agg(F.sum("documents").alias("documents"))
     )
     totals = counts.where(~filled("json_key")).select("source", F.col("documents").alias("objects"))
     return (

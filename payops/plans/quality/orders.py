@@ -53,9 +53,8 @@ def order_quarantine(spark: SparkSession, source: Source, output: str | None = N
     }
     problems = F.concat_ws(",", *(F.when(~holds(met), name) for name, met in requirements.items()))
     named = with_status_name(with_names(all_orders(tables), tables, "left"), tables, "left")
-    checked, is_sound = named.withColumn("problems", problems), F.col("problems") == ""
+    checked = named.select(*_ORDER, "extra", problems.alias("problems"))
 
-    quarantine = StoredTable(spark, folder, QUARANTINE)
-    quarantine.replace(checked.where(~is_sound).select(*_ORDER, "extra", "problems"))
-    StoredTable(spark, folder, ACCEPTED).replace(checked.where(is_sound).select(*_ORDER))
+    accepted, quarantine = (StoredTable(spark, folder, name) for name in (ACCEPTED, QUARANTINE))
+    accepted.replace_sifted(checked, F.col("problems") == "", quarantine, ["extra", "problems"])
     return quarantine.read().select("order_type", "order_id", "problems")

@@ -7,7 +7,7 @@ The two tables number their rows separately, so an order is known by ``order_typ
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payops.functions.documents import with_parsed
+from payops.functions.documents import fractions_quoted, text_fields, with_parsed
 from payops.functions.measures import filled, money_total
 from payops.functions.periods import Period
 from payops.sources.tables import Tables
@@ -15,19 +15,23 @@ from payops.sources.tables import Tables
 PAYIN = "payin"
 PAYOUT = "payout"
 
-# Status codes of payins, and the one code of payouts that matters.
+# Status codes of payins and of payouts.
 PAYIN_PENDING = 1
 PAYIN_SUCCESS = 2
 PAYIN_CANCELLED = 3
 PAYIN_ERROR = 4
 PAYIN_DECLINED = 5
 PAYIN_FAILURES = (PAYIN_CANCELLED, PAYIN_ERROR, PAYIN_DECLINED)
+PAYOUT_NEW = 1
+PAYOUT_PROCESSING = 2
 PAYOUT_SUCCESS = 4
+PAYOUT_HELD = 6
+PAYOUT_WAITING = (PAYOUT_NEW, PAYOUT_PROCESSING, PAYOUT_HELD)
 
 # What the payer reports are grouped by.
 PAYER_GROUP = ["payer_id", "currency", "client_name", "order_type"]
 
-_PAYOUT_DOCUMENT = "struct<payerInfo: struct<userID: string, wallet: string>>"
+_PAYER_KEYS = ("userID", "wallet")
 
 
 def payins(invoice: DataFrame) -> DataFrame:
@@ -42,6 +46,14 @@ def payins(invoice: DataFrame) -> DataFrame:
     )
 
 
+def _with_payer_info(rows: DataFrame) -> DataFrame:
+    """Add ``payer_info``, the object of that name in a payout's document."""
+    document = fractions_quoted(F.col("extra"), _PAYER_KEYS)
+    document_type = f"struct<payerInfo: {text_fields(_PAYER_KEYS)}>"
+    parsed = with_parsed(rows, "payer_info", document, document_type)
+    return parsed.withColumn("payer_info", F.col("payer_info.payerInfo"))
+
+
 def payouts(withdraw: DataFrame, payers: bool = True) -> DataFrame:
     """Withdrawals as orders, with ``payer_id`` and ``wallet`` from their documents.
 
@@ -56,11 +68,8 @@ def payouts(withdraw: DataFrame, payers: bool = True) -> DataFrame:
     )
     if not payers:
         return rows
-    parsed = with_parsed(rows, "_document", F.col("extra"), _PAYOUT_DOCUMENT)
-    payer = F.col("_document.payerInfo")
-    return parsed.withColumns({"payer_id": payer["userID"], "wallet": payer["wallet"]}).drop(
-        "_document"
-    )
+    fields = {"payer_id": F.col("payer_info.userID"), "wallet": F.col("payer_info.wallet")}
+    return _with_payer_info(rows).withColumns(fields).drop("payer_info")
 
 
 def unite(payin_rows: DataFrame, payout_rows: DataFrame) -> DataFrame:
@@ -94,6 +103,17 @@ def all_orders(tables: Tables, period: Period | None = None, payers: bool = True
     return orders if payers else orders.drop("payer_id")
 
 
+def orders_named_by(tables: Tables, mentions: DataFrame) -> DataFrame:
+    """The orders of either type joined to ``mentions``, which has one row per ``order_id``.
+
+    Documents are read after the join, so only those of the named payouts are.
+    """
+    payout_rows = payouts(tables.read("withdraw"), payers=False)
+    named = unite(payins(tables.read("invoice")), payout_rows).join(mentions, "order_id")
+    payer_id = F.coalesce("payer_id", "payer_info.userID")
+    return _with_payer_info(named).withColumn("payer_id", payer_id).drop("payer_info")
+
+
 def client_names(tables: Tables) -> DataFrame:
     """``client_id`` and ``client_name``."""
     return tables.lookup("client").toDF("client_id", "client_name")

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from payops.sources import files
-from payops.sources.scratch import materialize
 
 
 class DailyTable:
@@ -37,13 +36,15 @@ class DailyTable:
 
     def replace_days(self, days: Collection[date], rows: DataFrame) -> None:
         """Make ``rows`` the content of ``days``; a day without rows becomes empty."""
-        rows = materialize(rows)
+        present = set(files.names_in(self.spark, self.path))
+        stored = {day for day in days if f"{self.day_column}={day}" in present}
         self.write_days(rows)
+        if not stored:
+            return
         written = {day for (day,) in rows.select(self.day_column).distinct().collect()}
-        for day in sorted(set(days) - written):
-            folder = self._day_folder(day.isoformat())
-            if files.exists(self.spark, folder):
-                rows.drop(self.day_column).limit(0).write.parquet(folder, mode="overwrite")
+        for day in sorted(stored - written):
+            nothing = rows.drop(self.day_column).limit(0)
+            nothing.write.parquet(self._day_folder(day.isoformat()), mode="overwrite")
 
     def _day_folder(self, day: str) -> str:
         return files.child(self.path, f"{self.day_column}={day}")

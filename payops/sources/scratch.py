@@ -2,11 +2,17 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from payops.sources import files
 
+_passing_steps: ContextVar[str | None] = ContextVar("passing_steps", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without the setting."""
@@ -27,6 +33,23 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return files.temporary_folder(spark, shared_folder(spark), "payops-output-")
 
 
+@contextmanager
+def passing_steps(spark: SparkSession) -> Iterator[None]:
+    """Keep what is materialised in the block only until it ends, as an endless stream needs."""
+    with files.passing_folder(spark, shared_folder(spark), "payops-steps-") as folder:
+        token = _passing_steps.set(folder)
+        try:
+            yield
+        finally:
+            _passing_steps.reset(token)
+
+
+def _step_folder(spark: SparkSession) -> str:
+    if parent := _passing_steps.get():
+        return files.child(parent, uuid4().hex)
+    return files.temporary_folder(spark, shared_folder(spark), "payops-step-")
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute the rows once, into shared storage, and read them from there.
 
@@ -35,7 +58,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     defaults to the session of the rows.
     """
     spark = spark or rows.sparkSession
-    folder = files.temporary_folder(spark, shared_folder(spark), "payops-step-")
+    folder = _step_folder(spark)
     rows.write.parquet(folder, mode="append")
     return spark.read.schema(rows.schema).parquet(folder)
 

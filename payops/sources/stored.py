@@ -12,10 +12,11 @@ from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from payops.functions.measures import holds
 from payops.operators.skew import equal_keys, prefixed
 from payops.sources import files
 
@@ -75,6 +76,26 @@ class StoredTable:
         empty = _Version(self.version, schema=rows.schema.jsonValue(), partition_by=partition_by)
         self._commit(replace(empty, parts=[self._write(rows, partition_by)]), marks)
 
+    def replace_sifted(
+        self, rows: DataFrame, is_sound: Column, quarantine: "StoredTable", evidence: Sequence[str]
+    ) -> None:
+        """Make the sound rows the content of this table, and all others that of ``quarantine``.
+
+        The rows are computed once, so each lands in exactly one of the two even if the source is
+        changing. Only the quarantine keeps the ``evidence`` columns.
+        """
+        name = uuid4().hex
+        sifted = rows.withColumn("is_sound", holds(is_sound)).withColumns(
+            {column: F.when(~F.col("is_sound"), F.col(column)) for column in evidence}
+        )
+        sifted.write.partitionBy("is_sound").parquet(self._data(name))
+        sound, unsound = f"{name}/is_sound=true", f"{name}/is_sound=false"
+        for part in (sound, unsound):
+            files.make_folder(self.spark, self._data(part))
+        files.move(self.spark, self._data(unsound), quarantine._data(name))
+        for table, kept, part in [(quarantine, rows, name), (self, rows.drop(*evidence), sound)]:
+            table._commit(_Version(table.version, schema=kept.schema.jsonValue(), parts=[part]))
+
     def append(self, rows: DataFrame, *, marks: dict | None = None) -> None:
         """Add rows to a table that has neither a key nor partitions."""
         current = self._current()
@@ -108,11 +129,20 @@ class StoredTable:
             merged = replace(merged, parts=[whole], merges=[])
         self._commit(merged, marks)
 
+    def superseded_folders(self) -> list[str]:
+        """The data folders that the current rows do not use, for a retention policy to remove."""
+        current = self._current()
+        used = {part.split("/")[0] for part in [*current.parts, *current.merges]}
+        return [self._data(n) for n in files.names_in(self.spark, self._data()) if n not in used]
+
+    def _data(self, *names: str) -> str:
+        return files.child(self.path, "data", *names)
+
     def _current(self) -> _Version:
         newest = files.last_match(self.spark, files.child(self.path, "versions", "*.json"))
         return _Version(**json.loads(files.read_text(self.spark, newest))) if newest else _Version()
 
-    def _commit(self, content: _Version, marks: dict | None) -> None:
+    def _commit(self, content: _Version, marks: dict | None = None) -> None:
         version = replace(content, number=content.number + 1, marks=marks or {})
         path = files.child(self.path, "versions", f"{version.number:010d}.json")
         files.create_text(self.spark, path, json.dumps(asdict(version)))
@@ -124,12 +154,11 @@ class StoredTable:
         else:
             # Rebalancing gives few files per partition, yet spreads a large one over many tasks.
             writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
-        writer.parquet(files.child(self.path, "data", name))
+        writer.parquet(self._data(name))
         return name
 
     def _load(self, names: Sequence[str], schema: StructType) -> DataFrame:
-        folders = [files.child(self.path, "data", name) for name in names]
-        return self.spark.read.schema(schema).parquet(*folders).select(*schema.names)
+        return self.spark.read.schema(schema).parquet(*map(self._data, names)).select(*schema.names)
 
     def _rows(self, content: _Version) -> DataFrame:
         schema = StructType.fromJson(content.schema)

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from payops.sources import files
-from payops.sources.scratch import materialize
+from payops.sources.scratch import materialize, passing_steps
 from payops.sources.stored import StoredTable
 
 Step = Callable[[DataFrame], DataFrame]
@@ -60,10 +60,15 @@ def run_stream(
 
     The stream's checkpoint lies in the table's folder, so the two cannot be parted by accident.
     """
+
+    def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with passing_steps(table.spark):
+            apply(batch, batch_id)
+
     writer = (
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", files.child(table.path, "checkpoint"))
-        .foreachBatch(apply)
+        .foreachBatch(apply_and_tidy)
     )
     if every_seconds is None:
         writer = writer.trigger(availableNow=True)
