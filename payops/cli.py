@@ -51,7 +51,8 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
         else:
             reading = {"type": _day if kind is date else kind, "metavar": kind.__name__.upper()}
         option = "--" + parameter.name.replace("_", "-")
-        group.add_argument(option, default=parameter.default, help="default: %(default)s", **reading)
+        default = parameter.default
+        group.add_argument(option, default=default, help="default: %(default)s", **reading)
 
 
 def _shared_options() -> argparse.ArgumentParser:

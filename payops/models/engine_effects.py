@@ -2,8 +2,12 @@
 
 An invoice's outcome is modelled as the overall mean plus a payer effect plus an engine effect,
 fitted by ridge regression. Given the engine effects, each payer's effect has a closed form. Putting
-that back in leaves one equation per engine, whose terms are sums over payers. Spark takes the sums,
-and the small system is solved exactly, without iterating over the data.
+that back in leaves one equation per engine, whose terms are sums over payers:
+
+    (invoices + penalty) * effect - sum over payers of weight * (their weights . effects) = surplus
+
+where a payer's weight at an engine is their invoices there over the root of their invoices plus
+the penalty.
 """
 
 import numpy as np
@@ -14,26 +18,58 @@ from pyspark.sql import functions as F
 from payops.functions.measures import ratio
 from payops.jobs import job
 from payops.operators.gram import gram_matrix
+from payops.operators.linear import conjugate_gradients
+from payops.operators.skew import HotKeys
 from payops.records.orders import all_payins, successes
-from payops.sources.scratch import materialize, materialize_counted
-from payops.sources.tables import Source, open_tables
+from payops.sources.scratch import materialize
+from payops.sources.tables import Source, Tables, open_tables
+
+# Up to this many engines the equations are written out, in at most 8 MB.
+MAX_DENSE_ENGINES = 1024
 
-# The system has a cell for each two engines: 128 MB at this limit.
-MAX_ENGINES = 4096
+
+def _cells(tables: Tables, penalty: float) -> DataFrame:
+    """One row per payer and engine, with its ``weight`` and the payer's totals."""
+    counts = (
+        all_payins(tables, "payer_id", "engine_id")
+        .where(F.col("is_success") | F.col("is_failure"))
+        .groupBy("payer_id", "engine_id")
+        .agg(F.count("*").alias("invoices"), successes())
+    )
+    # A payer has one row per engine at most.
+    payer = Window.partitionBy("payer_id")
+    return counts.withColumns(
+        {f"payer_{count}": F.sum(count).over(payer) for count in ("invoices", "successes")}
+    ).withColumn("weight", F.col("invoices") / F.sqrt(F.col("payer_invoices") + penalty))
 
 
-def _adjusted_rates(engines: pa.Table, overlaps: pa.Table, penalty: float) -> pa.Table:
-    """Solve the normal equations, given the engines' sums in the order of their ids."""
-    sums = {name: engines[name].to_numpy() for name in engines.column_names}
-    mean = sums["successes"].sum() / max(sums["invoices"].sum(), 1)
-    a, b = (np.searchsorted(sums["engine_id"], overlaps[side].to_numpy()) for side in "ab")
-    shared = np.zeros((len(engines), len(engines)))
+def _effects_at_once(cells: DataFrame, engines: DataFrame, penalty: float) -> DataFrame:
+    """Sum the equations' terms in one pass over the cells, and solve them exactly."""
+    table = engines.select("engine_id", "invoices", "surplus").toArrow().sort_by("engine_id")
+    ids, invoices, surplus = (column.to_numpy() for column in table.columns)
+    overlaps = gram_matrix(cells, "payer_id", "engine_id", F.col("weight")).toArrow()
+    a, b = (np.searchsorted(ids, overlaps[side].to_numpy()) for side in "ab")
+    shared = np.zeros((len(ids), len(ids)))
     shared[a, b] = shared[b, a] = overlaps["product"].to_numpy()
-    surplus = sums["successes"] - mean * sums["invoices"]
-    payers_surplus = sums["payers_successes"] - mean * sums["payers_invoices"]
-    system = np.diag(sums["invoices"] + penalty) - shared
-    effects = np.linalg.solve(system, surplus - payers_surplus)
-    return pa.table({"engine_id": sums["engine_id"], "adjusted_rate": mean + effects})
+    effects = np.linalg.solve(np.diag(invoices + penalty) - shared, surplus)
+    return cells.sparkSession.createDataFrame(pa.table({"engine_id": ids, "effect": effects}))
+
+
+def _effects_in_steps(cells: DataFrame, engines: DataFrame, penalty: float) -> DataFrame:
+    """Reach the same solution for any number of engines, with one pass over the cells per step."""
+    busy = HotKeys.of(cells, ["engine_id"])
+    weight, effect = F.col("weight"), F.col("effect")
+
+    def left_sides(effects: DataFrame) -> DataFrame:
+        return (
+            busy.join(cells, effects)
+            .withColumn("payer_sum", F.sum(weight * effect).over(Window.partitionBy("payer_id")))
+            .groupBy("engine_id")
+            .agg((F.sum("invoices") + penalty) * F.max(effect) - F.sum(weight * F.col("payer_sum")))
+        )
+
+    surpluses = engines.select("engine_id", F.col("surplus").alias("effect"))
+    return conjugate_gradients(left_sides, surpluses)
 
 
 @job
@@ -42,35 +78,26 @@ def engine_adjusted_success(spark: SparkSession, source: Source, penalty: float
 
     ``penalty`` weighs the squared effects, and so holds those with little evidence near zero.
     """
-    counts = (
-        all_payins(open_tables(spark, source), "payer_id", "engine_id")
-        .where(F.col("is_success") | F.col("is_failure"))
-        .groupBy("payer_id", "engine_id")
-        .agg(F.count("*").alias("invoices"), successes())
-    )
-    # A payer has one row per engine at most.
-    payer = Window.partitionBy("payer_id")
-    cells = materialize(
-        counts.withColumns({f"payer_{n}": F.sum(n).over(payer) for n in ("invoices", "successes")})
-    )
-    invoices, evidence = F.col("invoices"), F.col("payer_invoices") + penalty
-    engines, count = materialize_counted(
+    cells = materialize(_cells(open_tables(spark, source), penalty))
+    share_of_payer = F.col("invoices") / (F.col("payer_invoices") + penalty)
+    engines = materialize(
         cells.groupBy("engine_id").agg(
-            F.sum(invoices).alias("invoices"),
+            F.sum("invoices").alias("invoices"),
             F.count("*").alias("payers"),
             F.sum("successes").alias("successes"),
-            F.sum(invoices / evidence * F.col("payer_invoices")).alias("payers_invoices"),
-            F.sum(invoices / evidence * F.col("payer_successes")).alias("payers_successes"),
+            *(
+                F.sum(F.col(count) - share_of_payer * F.col(f"payer_{count}")).alias(f"net_{count}")
+                for count in ("invoices", "successes")
+            ),
         )
     )
-    if count > MAX_ENGINES:
-        raise ValueError(f"{count} engines are more than the {MAX_ENGINES} that can be rated")
-    overlaps = gram_matrix(cells, "payer_id", "engine_id", invoices / F.sqrt(evidence))
-    rates = _adjusted_rates(engines.toArrow().sort_by("engine_id"), overlaps.toArrow(), penalty)
-    return engines.join(spark.createDataFrame(rates), "engine_id").select(
+    count, mean = engines.agg(F.count("*"), ratio(F.sum("successes"), F.sum("invoices"))).first()
+    engines = engines.withColumn("surplus", F.col("net_successes") - F.col("net_invoices") * mean)
+    solve = _effects_at_once if count <= MAX_DENSE_ENGINES else _effects_in_steps
+    return engines.join(solve(cells, engines, penalty), "engine_id").select(
         "engine_id",
         "invoices",
         "payers",
         ratio("successes", "invoices").alias("raw_rate"),
-        "adjusted_rate",
+        (F.col("effect") + mean).alias("adjusted_rate"),
     )

@@ -21,17 +21,19 @@ from payops.sources.tables import Source, Tables, open_tables
 
 
 def _every_day(tables: Tables, span: Period, start: date) -> DataFrame:
-    """The ``invoices`` of the clients known before ``start``, on each day of the span since then."""
+    """The ``invoices`` of clients known before ``start``, on each of their days in a span."""
     first_day = F.min("created_day").over(Window.partitionBy("client_id"))
     days = client_days(tables).withColumn("first_day", first_day).where(F.col("first_day") < start)
     # A client's first row also brings the zeros for all of its days.
     calendar = F.sequence(F.greatest("first_day", F.lit(span.start)), F.lit(span.end))
     is_first = F.col("created_day") == F.col("first_day")
+    covered = F.when(is_first, calendar).otherwise(F.array("created_day"))
+    own_count = F.when(F.col("day") == F.col("created_day"), F.col("invoices"))
     return (
-        days.withColumn("day", F.explode(F.when(is_first, calendar).otherwise(F.array("created_day"))))
+        days.withColumn("day", F.explode(covered))
         .where(F.col("day").between(span.start, span.end))
         .groupBy("client_id", "day")
-        .agg(total(F.when(F.col("day") == F.col("created_day"), F.col("invoices"))).alias("invoices"))
+        .agg(total(own_count).alias("invoices"))
     )
 
 

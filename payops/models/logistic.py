@@ -21,6 +21,9 @@ HASHED_FEATURES = 2**14
 # The weight of the prior that pulls the effect of a rare category towards none.
 PENALTY = 10.0
 
+# Further iterations only trade weight between features that say the same.
+ITERATIONS = 20
+
 # A payer's record starts from this many imagined outcomes of each kind.
 PRIOR_OUTCOMES = 3
 
@@ -69,6 +72,7 @@ def fit_logistic(
         probabilityCol="chances",
         regParam=PENALTY / total_weight,
         standardization=False,
+        maxIter=ITERATIONS,
         tol=1e-4,
     )
     return Pipeline(stages=[hasher, regression]).fit(weighted)

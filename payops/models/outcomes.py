@@ -53,9 +53,8 @@ def payin_success_model(
     is_past = F.col("day") < score_from
     categories = ["engine_id", "client_id", "size", "time_of_day"]
     path = files.child(output_folder(spark, output), PAYIN_MODEL)
-    fit_logistic(examples.where(is_past), categories, ["payer_record"]).write().overwrite().save(
-        path
-    )
+    model = fit_logistic(examples.where(is_past), categories, ["payer_record"])
+    model.write().overwrite().save(path)
     scored = with_probability(examples.where(~is_past), PipelineModel.load(path))
     return scored.select("order_id", "label", "probability")
 

@@ -1,7 +1,9 @@
 """Segments of payers who behave alike."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,11 +34,14 @@ def _standardised(rows: DataFrame, values: list[Column]) -> list[Column]:
 def _best_centres(payers: DataFrame, point: list[Column], count: int, starts: int) -> KMeansModel:
     cell = F.array(*(in_steps(coordinate, GRID_STEP) for coordinate in point)).alias("cell")
     grid = materialize(payers.groupBy(cell).count()).withColumn("features", array_to_vector("cell"))
-    fits = [
-        KMeans(k=count, weightCol="count", seed=seed, maxIter=50, tol=0.005).fit(grid)
-        for seed in range(starts)
-    ]
-    return min(fits, key=lambda fit: fit.summary.trainingCost)
+
+    @inheritable_thread_target(payers.sparkSession)
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=count, weightCol="count", seed=seed, maxIter=50, tol=0.005).fit(grid)
+
+    # One fit is a long run of small Spark jobs, which would leave most of the cluster idle.
+    with ThreadPoolExecutor(starts) as pool:
+        return min(pool.map(fit, range(starts)), key=lambda model: model.summary.trainingCost)
 
 
 @job

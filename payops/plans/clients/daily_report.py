@@ -15,7 +15,7 @@ from payops.functions.periods import Period
 from payops.functions.timestamps import day_of
 from payops.jobs import job
 from payops.records.appeals import REPORTED_REASONS, latest_appeals, with_reason
-from payops.records.orders import PAYIN_SUCCESS, all_orders, is_payin, with_names
+from payops.records.orders import PAYIN_SUCCESS, PAYOUT_PROCESSING, all_orders, is_payin, with_names
 from payops.sources import files
 from payops.sources.csv_files import read_csv, write_csv
 from payops.sources.scratch import materialize, output_folder
@@ -27,11 +27,17 @@ EXPORT = "client_daily_appeals"
 REASON_HEADINGS = {f"reason_{n}": reason for n, reason in enumerate(REPORTED_REASONS, start=1)}
 
 
-def daily_report(tables: Tables, period: Period, payout_success: int = PAYIN_SUCCESS) -> DataFrame:
+def _orders_by_day(tables: Tables, period: Period) -> DataFrame:
+    """The orders of the period, each day of which ends as the period does."""
+    orders = all_orders(tables, period, payers=False)
+    return orders.where(period.tiles_cover("created_at", tile_days=1))
+
+
+def daily_report(
+    tables: Tables, period: Period, payout_success: int = PAYOUT_PROCESSING
+) -> DataFrame:
     """The report's rows for every ``processing_day`` of the period, computed in one pass."""
-    orders = all_orders(tables, period, payers=False).where(
-        period.tiles_cover("created_at", tile_days=1)
-    )
+    orders = _orders_by_day(tables, period)
     appealed = orders.join(latest_appeals(tables.read("appeal")), "order_id", "left")
     success = F.when(is_payin(), PAYIN_SUCCESS).otherwise(payout_success)
     is_success = F.col("status_id") == success
@@ -60,7 +66,7 @@ def client_daily_appeals_export(
     source: Source,
     start: date | str = STUDY_START,
     end: date | str = STUDY_END,
-    payout_success: int = PAYIN_SUCCESS,
+    payout_success: int = PAYOUT_PROCESSING,
     whole_days: bool = False,
     output: str | None = None,
 ) -> DataFrame:
@@ -85,7 +91,7 @@ def client_period_rollup(
     source: Source,
     start: date | str = STUDY_START,
     end: date | str = STUDY_END,
-    payout_success: int = PAYIN_SUCCESS,
+    payout_success: int = PAYOUT_PROCESSING,
     output: str | None = None,
 ) -> DataFrame:
     """Export the daily client report, read it back and total it over the period.
@@ -102,3 +108,31 @@ def client_period_rollup(
             *(total(count).alias(count) for count in ("count_appeal", *REASON_HEADINGS)),
         )
     )
+
+
+@job
+def payout_success_gap(
+    spark: SparkSession,
+    source: Source,
+    start: date | str = STUDY_START,
+    end: date | str = STUDY_END,
+) -> DataFrame:
+    """Measure by how much the daily report misstates each client's successful payouts.
+
+    The report counts the payouts that are still processing. Here they stand beside those really
+    paid, so that the effect of changing its definition is known beforehand.
+    """
+    tables = open_tables(spark, source)
+    is_reported, is_paid = F.col("status_id") == PAYOUT_PROCESSING, F.col("is_success")
+    orders = _orders_by_day(tables, Period.parse(start, end))
+    return (
+        with_names(orders.where(~is_payin() & (is_reported | is_paid)), tables)
+        .groupBy("client_id", "client_name", "currency")
+        .agg(
+            F.count_if(is_reported).alias("reported_successes"),
+            F.count_if(is_paid).alias("paid_payouts"),
+            money_total("amount", where=is_reported).alias("reported_amount"),
+            money_total("amount", where=is_paid).alias("paid_amount"),
+        )
+        .withColumn("understated_by", (F.col("paid_amount") - F.col("reported_amount")).cast(MONEY))
+    )

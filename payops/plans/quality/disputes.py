@@ -5,11 +5,13 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payops.functions.measures import filled
+from payops.functions.measures import filled, holds
 from payops.jobs import job
+from payops.operators.skew import lookup_join
 from payops.records.appeals import latest_appeals
 from payops.records.orders import all_orders, is_payin
-from payops.records.tickets import latest_tickets, tickets
+from payops.records.tickets import NO_ID, latest_tickets, tickets
+from payops.sources.scratch import materialize
 from payops.sources.tables import Source, open_tables
 
 
@@ -56,3 +58,30 @@ def ticket_appeal_agreement(spark: SparkSession, source: Source) -> DataFrame:
         .join(latest_appeals(tables.read("appeal")), "order_id", "full")
         .select("order_id", "ticket_id", "appeal_id", agreement.alias("agreement"))
     )
+
+
+@job
+def ticket_order_resolution(spark: SparkSession, source: Source) -> DataFrame:
+    """Work out from the client that a ticket names whether it is about a payin or a payout.
+
+    The dashboard counts a ticket for every order with its number. Here an order fits only if it is
+    that client's, or if the ticket names none. ``resolution`` is the type of the one order that
+    fits, or else 'ambiguous', 'wrong_client' or 'unknown_order'.
+    """
+    tables = open_tables(spark, source)
+    numbered = tickets(tables.read("ticket")).where(filled("order_id"))
+    claims = materialize(numbered.select("ticket_id", "order_id", "client_text"))
+    orders = all_orders(tables, payers=False).select("order_id", "order_type", "client_id")
+    client = F.col("client_text")
+    fits = ~holds(client != NO_ID) | (client == F.col("client_id").cast("string"))
+    fitting_type = F.when(fits, F.col("order_type"))
+    resolution = (
+        F.when(F.count("order_type") == 0, "unknown_order")
+        .when(F.min(fitting_type) != F.max(fitting_type), "ambiguous")
+        .otherwise(F.coalesce(F.min(fitting_type), F.lit("wrong_client")))
+    )
+    return (
+        lookup_join(claims, orders, ["order_id"], "left")
+        .groupBy("ticket_id", "order_id")
+        .agg(resolution.alias("resolution"))
+    )
