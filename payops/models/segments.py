@@ -31,11 +31,10 @@ def _standardised(rows: DataFrame, values: list[Column]) -> list[Column]:
     ]
 
 
-def _best_centres(payers: DataFrame, point: list[Column], count: int, starts: int) -> KMeansModel:
-    cell = F.array(*(in_steps(coordinate, GRID_STEP) for coordinate in point)).alias("cell")
-    grid = materialize(payers.groupBy(cell).count()).withColumn("features", array_to_vector("cell"))
+def _best_centres(cells: DataFrame, count: int, starts: int) -> KMeansModel:
+    grid = cells.withColumn("features", array_to_vector("cell"))
 
-    @inheritable_thread_target(payers.sparkSession)
+    @inheritable_thread_target(grid.sparkSession)
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=count, weightCol="count", seed=seed, maxIter=50, tol=0.005).fit(grid)
 
@@ -57,7 +56,7 @@ def payer_behaviour_segments(
     The segments are those of k-means, from the best of several random ``starts``.
     """
     payins = all_payins(open_tables(spark, source), "payer_id")
-    payers, count = materialize_counted(
+    payers = materialize(
         payins.where(F.col("created_at") < midnight(day_after(run_date)))
         .groupBy("payer_id")
         .agg(
@@ -67,10 +66,12 @@ def payer_behaviour_segments(
             F.datediff(F.lit(run_date), F.max(day_of("created_at"))).alias("days_since_last"),
         )
     )
-    if not count:
-        return payers.withColumn("segment", F.lit(0))
     traits = [F.log("invoices"), F.col("success_rate"), F.col("issued_rate")]
     point = _standardised(payers, [*traits, F.log1p("days_since_last")])
+    cell = F.array(*(in_steps(coordinate, GRID_STEP) for coordinate in point)).alias("cell")
+    cells, occupied = materialize_counted(payers.groupBy(cell).count())
+    if occupied < 2:
+        return payers.withColumn("segment", F.lit(0))
     placed = payers.withColumn("features", array_to_vector(F.array(*point)))
-    divided = _best_centres(payers, point, segments, starts).transform(placed)
+    divided = _best_centres(cells, segments, starts).transform(placed)
     return divided.select(*payers.columns, F.col("prediction").alias("segment"))

@@ -5,6 +5,7 @@ from pyspark.sql import SparkSession
 # None of these changes a result; master, memory and partition counts belong to the deployment.
 SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

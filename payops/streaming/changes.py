@@ -49,7 +49,8 @@ def stream_status_totals(
     """Keep the count and amount of current invoices per client, currency and status.
 
     A batch takes the former state of its invoices out of the totals and puts the new one in. Each
-    invoice's last change is remembered, deletes too, so an older change cannot undo it.
+    invoice's last change is remembered, deletes too, so an older change cannot undo it. The table
+    invoice is the copy that the log starts from, and must stay as it is.
     """
     tables, folder = open_tables(spark, source), output_folder(spark, output)
     totals = StoredTable(spark, folder, "status_totals")

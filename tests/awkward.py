@@ -90,10 +90,11 @@ class _Pools(random.Random):
 
     def ticket(self, ticket_id: int) -> dict:
         number = self.order_id()
-        odd = [None, "0", 0, "00", "", "#1", "9" * 20, f"{number}.0", f" 00{number} ", f"{number}\n"]
+        odd = [None, "0", 0, "00", "", "#1", "9" * 20, float(number)]
+        odd += [f"{number}.0", f" 00{number} ", f"{number}\n", f"+{number}"]
         row = ticket(
             ticket_id,
-            self.choice([number, str(number), str(number), self.choice([*odd, f"+{number}"])]),
+            self.choice([number, str(number), str(number), self.choice(odd)]),
             self.choice([None, None, "", "0", 2, "2", "02", 8]),
             status_id=self.choice([4, 4, 4, 1, None]),
             assigned_to=self.choice([None, 0, 1, 1, 1, 2, 3]),

@@ -1,7 +1,9 @@
 """Comparing a job's result with SQL that DuckDB runs over the same files."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -71,3 +73,10 @@ def values(result: DataFrame, *columns: str) -> list:
         key=lambda row: [(value is not None, value) for value in row],
     )
     return [row[0] for row in rows] if len(columns) == 1 else rows
+
+
+def physical_plan(result: DataFrame) -> str:
+    """How Spark would compute a result, with the details of each step."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()

@@ -3,12 +3,14 @@
 import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import SparkSession
 
 from payops.operators.skew import SLICE_ROWS_SETTING
 from payops.session import build_session
+from payops.sources.database import Database
 from tests.awkward import awkward_rows
 from tests.tables import write_tables
 
@@ -20,6 +22,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "payops tests",
         {
             "spark.master": "local[4]",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
@@ -39,6 +42,12 @@ def sample() -> Path:
     return Path(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_sample() -> Path:
+    """The same tables with ten times the rows."""
+    return Path(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory: pytest.TempPathFactory) -> Path:
     """Tables full of nulls, ties, repeats and hot keys."""
@@ -63,6 +72,12 @@ def output(tmp_path: Path) -> str:
     return str(tmp_path / "output")
 
 
+@pytest.fixture
+def database() -> Database:
+    """A new, empty database in the memory of the session's own process."""
+    return Database(f"jdbc:derby:memory:test_{uuid4().hex};create=true")
+
+
 @pytest.fixture
 def small_slices(spark: SparkSession) -> Iterator[None]:
     """Makes keys of a few dozen rows count as hot, so that they are sliced and salted."""

@@ -21,7 +21,7 @@ _CLIENTS = [HISTORY_CLIENT, "Birch", HISTORY_CLIENT, None, "", ' Ёлка, "и"\
 LISTS = {
     "client": list(enumerate(_CLIENTS, start=1)),
     "currency_list": [(1, "AAA"), (2, "BBB"), (3, "AAA"), (4, None)],
-    "invoice_status_list": list(enumerate(["pending", "paid", "cancelled", "error", "no", None], 1)),
+    "invoice_status_list": list(enumerate(["open", "paid", "cancelled", "error", "no", None], 1)),
     "withdraw_status_list": list(enumerate(["new", "processing", "cancelled", "sent", "no"], 1)),
     "appeal_decline_reason_list": list(enumerate(_REASONS, start=1)),
     "error_code_list": [
@@ -55,7 +55,9 @@ def ticket(ticket_id: int, order: object, reason: object = None, **fields: objec
     return {**closed, "id": ticket_id, "ticket_info": info, **fields}
 
 
-def appeal(appeal_id: int, order_id: int | None, reason: int | None = None, **fields: object) -> dict:
+def appeal(
+    appeal_id: int, order_id: int | None, reason: int | None = None, **fields: object
+) -> dict:
     """An appeal that has been filed, unless the fields say otherwise."""
     filed = {"order_id": order_id, "decline_reason_id": reason, "created_at": "2025-09-10 14:00"}
     return {**filed, "id": appeal_id, **fields}

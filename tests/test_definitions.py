@@ -1,10 +1,10 @@
-"""Every job that has a SQL definition gives exactly that result."""
+"""Every job that has a SQL definition gives exactly that result, by a plan that scales."""
 
 import pytest
 
 from payops.definitions import defined_names
 from payops.jobs import all_jobs
-from tests.compare import assert_as_defined
+from tests.compare import assert_as_defined, physical_plan
 
 JOBS = all_jobs()
 DEFINED = sorted(JOBS.keys() & defined_names())
@@ -12,9 +12,21 @@ DEFINED = sorted(JOBS.keys() & defined_names())
 
 @pytest.mark.parametrize("name", DEFINED)
 def test_on_realistic_tables(spark, sample, name):
-    assert assert_as_defined(JOBS[name](spark, sample), sample, name) > 0
+    result = JOBS[name](spark, sample)
+    plan = physical_plan(result)
+    assert not any(step in plan for step in ("Cartesian", "NestedLoop", "BatchEvalPython"))
+    assert assert_as_defined(result, sample, name) > 0
 
 
 @pytest.mark.parametrize("name", DEFINED)
 def test_on_awkward_tables_with_hot_keys_split(spark, awkward, small_slices, name):
     assert assert_as_defined(JOBS[name](spark, awkward), awkward, name) > 0
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_on_empty_tables(spark, empty, name):
+    result = JOBS[name](spark, empty)
+    if name in DEFINED:
+        assert_as_defined(result, empty, name)
+    else:
+        assert result.collect() == []
