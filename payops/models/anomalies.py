@@ -13,6 +13,7 @@ from payops.functions.measures import filled, holds, total
 from payops.functions.timestamps import day_of
 from payops.jobs import job
 from payops.operators.ordered import numbered
+from payops.operators.skew import summary_join
 from payops.records.appeals import latest_appeals
 from payops.records.orders import all_orders, is_payin
 from payops.records.tickets import latest_tickets
@@ -38,12 +39,9 @@ def _sized_orders(tables: Tables) -> DataFrame:
     """The orders with a payer, and their ``size`` in typical orders of their currency."""
     typical = F.exp(F.avg(F.log("amount"))).alias("typical")
     currencies = all_orders(tables, payers=False).groupBy("currency_id").agg(typical)
-    return (
-        all_orders(tables)
-        .where(F.col("payer_id") != "")
-        .join(materialize(currencies), "currency_id", "left")
-        .withColumn("size", F.abs("amount") / F.col("typical"))
-    )
+    orders = all_orders(tables).where(F.col("payer_id") != "")
+    measured = summary_join(orders, currencies, ["currency_id"], "left")
+    return measured.withColumn("size", F.abs("amount") / F.col("typical"))
 
 
 def _payer_traits(tables: Tables) -> DataFrame:

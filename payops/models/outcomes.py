@@ -2,7 +2,6 @@
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +10,7 @@ from payops.functions.measures import filled
 from payops.functions.timestamps import day_of, seconds_between
 from payops.jobs import job
 from payops.models.logistic import fit_logistic, in_steps, with_payer_record, with_probability
+from payops.models.stored import latest_model, store_model
 from payops.records.appeals import latest_appeals
 from payops.records.orders import all_payins
 from payops.sources import files
@@ -30,11 +30,13 @@ def payin_success_model(
     spark: SparkSession,
     source: Source,
     score_from: date = PAYIN_SCORING_START,
+    learn: bool = True,
     output: str | None = None,
 ) -> DataFrame:
     """Learn and store the chance that an issued invoice is paid, and score later invoices with it.
 
     The model sees the engine, client, amount and hour, and the payer's record up to the day before.
+    Without ``learn``, the invoices are scored with the model that an earlier run stored.
     """
     settled = all_payins(open_tables(spark, source), "engine_id", "created_at").where(
         F.col("is_success") | F.col("is_failure")
@@ -51,11 +53,12 @@ def payin_success_model(
     )
     examples = materialize(with_payer_record(described, F.col("label")).drop("payer_id"))
     is_past = F.col("day") < score_from
-    categories = ["engine_id", "client_id", "size", "time_of_day"]
-    path = files.child(output_folder(spark, output), PAYIN_MODEL)
-    model = fit_logistic(examples.where(is_past), categories, ["payer_record"])
-    model.write().overwrite().save(path)
-    scored = with_probability(examples.where(~is_past), PipelineModel.load(path))
+    folder = files.child(output_folder(spark, output), PAYIN_MODEL)
+    if learn:
+        categories = ["engine_id", "client_id", "size", "time_of_day"]
+        model = fit_logistic(examples.where(is_past), categories, ["payer_record"])
+        store_model(spark, folder, model)
+    scored = with_probability(examples.where(~is_past), latest_model(spark, folder))
     return scored.select("order_id", "label", "probability")
 
 

@@ -13,10 +13,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payops.sources.scratch import materialize_counted
+
 SLICE_ROWS_SETTING = "spark.payops.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
 MAX_SLICES = 16_384
 SAMPLE_ROWS_PER_SLICE = 32
+MAX_BROADCAST_ROWS = 100_000
 
 
 def prefixed(rows: DataFrame, prefix: str) -> DataFrame:
@@ -104,3 +107,13 @@ def lookup_join(
     ``rows`` is read twice, so it should be a scan or a materialised step.
     """
     return HotKeys.of(rows, keys).join(rows, lookup, how)
+
+
+def summary_join(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to a few figures per key: broadcast if a count finds few keys, else salted."""
+    summary, count = materialize_counted(summary)
+    if count <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(summary), list(keys), how)
+    return lookup_join(rows, summary, keys, how)

@@ -12,6 +12,7 @@ from payops.functions.timestamps import day_after, day_of, midnight
 from payops.jobs import job
 from payops.operators.quantiles import distribution, quantile
 from payops.operators.ranking import first_per_group
+from payops.operators.skew import summary_join
 from payops.records.orders import all_payins, amount_success, successes
 from payops.sources.scratch import materialize
 from payops.sources.tables import Source, open_tables
@@ -78,5 +79,4 @@ def payer_value_tiers(spark: SparkSession, source: Source, run_date: date = RUN_
         sum(((merit > F.col(f"{score}_bar_{step}")).cast("int") for step in steps), 1).alias(score)
         for score, merit in merits.items()
     ]
-    # Stored, the quintiles show their true size, so the payers need not be shuffled by currency.
-    return payers.join(materialize(quintiles), "currency_id").select(*payers.columns, *scores)
+    return summary_join(payers, quintiles, ["currency_id"]).select(*payers.columns, *scores)

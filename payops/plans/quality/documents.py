@@ -84,9 +84,10 @@ def json_key_profile(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("source", member["key"].alias("json_key"), member_type(member).alias("value_type"))
         .agg(F.sum("documents").alias("documents"))
     )
+    # There is one total for each of the three sources.
     totals = counts.where(~filled("json_key")).select("source", F.col("documents").alias("objects"))
     return (
         counts.where(filled("json_key"))
-        .join(totals, "source")
+        .join(F.broadcast(totals), "source")
         .select(*counts.columns, ratio("documents", "objects").alias("share"))
     )

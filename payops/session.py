@@ -8,6 +8,10 @@ SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A join whose smaller side turns out to fit in each task's memory need not sort the orders.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Lets a task hold the sketches of all its clients and months without sorting its rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

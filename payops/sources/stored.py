@@ -20,7 +20,11 @@ from payops.functions.measures import holds
 from payops.operators.skew import equal_keys, prefixed
 from payops.sources import files
 
-MAX_PENDING_MERGES = 16
+# Beyond this many appends or merges, their folders are combined so that reading stays cheap.
+MAX_FOLDERS = 16
+
+# The whole table is rewritten only once its merges have reached this share of its size.
+REWRITE_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -102,6 +106,10 @@ class StoredTable:
         if self.key or current.partition_by:
             raise ValueError(f"{self.path} has a key or partitions, so it takes no appends")
         parts = [*current.parts, self._write(rows)]
+        if len(parts) > MAX_FOLDERS:
+            parts.sort(key=self._size, reverse=True)
+            large, small = parts[: MAX_FOLDERS // 2], parts[MAX_FOLDERS // 2 :]
+            parts = [*large, self._write(self._load(small, rows.schema))]
         self._commit(replace(current, schema=rows.schema.jsonValue(), parts=parts), marks)
 
     def merge(
@@ -109,8 +117,8 @@ class StoredTable:
     ) -> None:
         """Remove the rows with the keys of ``upserts`` and ``deletes``, and add ``upserts``.
 
-        Only the changed rows are written. Reads lay them over the rest until enough merges are
-        pending to be worth rewriting the table.
+        Only the changed rows are written. Reads lay them over the rest until there are enough of
+        them to be worth rewriting the table.
         """
         if not self.key:
             raise ValueError(f"{self.path} needs a key to be merged into")
@@ -124,10 +132,7 @@ class StoredTable:
             removals = deletes.select(*self.key, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         merged = replace(current, merges=[*current.merges, self._write(changes)])
-        if len(merged.merges) > MAX_PENDING_MERGES:
-            whole = self._write(self._rows(merged), merged.partition_by)
-            merged = replace(merged, parts=[whole], merges=[])
-        self._commit(merged, marks)
+        self._commit(self._combined(merged) if len(merged.merges) > MAX_FOLDERS else merged, marks)
 
     def superseded_folders(self) -> list[str]:
         """The data folders that the current rows do not use, for a retention policy to remove."""
@@ -160,21 +165,35 @@ class StoredTable:
     def _load(self, names: Sequence[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*map(self._data, names)).select(*schema.names)
 
+    def _size(self, *names: str) -> int:
+        return sum(files.size_in_bytes(self.spark, self._data(name)) for name in names)
+
+    def _combined(self, content: _Version) -> _Version:
+        if self._size(*content.merges) < REWRITE_SHARE * self._size(*content.parts):
+            return replace(content, merges=[self._write(self._net_changes(content))])
+        whole = self._write(self._rows(content), content.partition_by)
+        return replace(content, parts=[whole], merges=[])
+
+    def _net_changes(self, content: _Version) -> DataFrame:
+        """For each merged key, the rows of the last merge that touched it."""
+        schema = StructType.fromJson(content.schema).add("_deleted", "boolean")
+        if len(content.merges) == 1:
+            return self._load(content.merges, schema)
+        merges = [
+            self._load([name], schema).withColumn("_merge", F.lit(number))
+            for number, name in enumerate(content.merges)
+        ]
+        changes = reduce(DataFrame.unionByName, merges)
+        last = changes.groupBy(*self.key).agg(F.max("_merge").alias("_merge"))
+        is_superseded = equal_keys(self.key, "_last") & (F.col("_merge") < F.col("_last_merge"))
+        return changes.join(prefixed(last, "_last"), is_superseded, "left_anti").drop("_merge")
+
     def _rows(self, content: _Version) -> DataFrame:
         schema = StructType.fromJson(content.schema)
         base = self._load(content.parts, schema)
         if not content.merges:
             return base
-        change_schema = StructType(list(schema)).add("_deleted", "boolean")
-        merges = [
-            self._load([name], change_schema).withColumn("_merge", F.lit(number))
-            for number, name in enumerate(content.merges)
-        ]
-        changes = reduce(DataFrame.unionByName, merges)
-        changed = prefixed(changes.select(*self.key, "_merge"), "_changed")
-        same_key = equal_keys(self.key, "_changed")
-        if len(merges) > 1:
-            is_superseded = same_key & (F.col("_merge") < F.col("_changed_merge"))
-            changes = changes.join(changed.distinct(), is_superseded, "left_anti")
-        upserts = changes.where(~F.col("_deleted")).select(*schema.names)
-        return base.join(changed, same_key, "left_anti").unionByName(upserts)
+        changed = prefixed(self._load(content.merges, schema).select(*self.key), "_changed")
+        untouched = base.join(changed, equal_keys(self.key, "_changed"), "left_anti")
+        upserts = self._net_changes(content).where(~F.col("_deleted")).drop("_deleted")
+        return untouched.unionByName(upserts)

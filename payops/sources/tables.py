@@ -7,11 +7,11 @@ from os import PathLike
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payops.operators.skew import MAX_BROADCAST_ROWS
 from payops.sources import files
 from payops.sources.schemas import SCHEMAS, check_schema
 from payops.sources.stored import StoredTable
 
-MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_FILE_BYTES = 4 * 1024 * 1024
 
 # A store may divide a table by this column, the date of ``created_at``.

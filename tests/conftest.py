@@ -12,7 +12,7 @@ from payops.operators.skew import SLICE_ROWS_SETTING
 from payops.session import build_session
 from payops.sources.database import Database
 from tests.awkward import awkward_rows
-from tests.tables import write_tables
+from tests.tables import SMALL_SLICE_ROWS, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -21,7 +21,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = build_session(
         "payops tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
@@ -81,6 +81,6 @@ def database() -> Database:
 @pytest.fixture
 def small_slices(spark: SparkSession) -> Iterator[None]:
     """Makes keys of a few dozen rows count as hot, so that they are sliced and salted."""
-    spark.conf.set(SLICE_ROWS_SETTING, "25")
+    spark.conf.set(SLICE_ROWS_SETTING, SMALL_SLICE_ROWS)
     yield
     spark.conf.unset(SLICE_ROWS_SETTING)

@@ -15,6 +15,9 @@ from payops.sources.schemas import SCHEMAS
 
 FORGED_REASON_ID = 2
 
+# With slices this small, even these tables have keys that count as hot.
+SMALL_SLICE_ROWS = 25
+
 _REASONS = [*REPORTED_REASONS, "other", "поддельный чек", "Повторный чек ", None]
 _CLIENTS = [HISTORY_CLIENT, "Birch", HISTORY_CLIENT, None, "", ' Ёлка, "и"\r\nсыновья ', "birch"]
 

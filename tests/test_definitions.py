@@ -1,32 +1,47 @@
 """Every job that has a SQL definition gives exactly that result, by a plan that scales."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from payops.definitions import defined_names
 from payops.jobs import all_jobs
+from payops.operators.skew import SLICE_ROWS_SETTING
 from tests.compare import assert_as_defined, physical_plan
+from tests.tables import SMALL_SLICE_ROWS
 
 JOBS = all_jobs()
 DEFINED = sorted(JOBS.keys() & defined_names())
 
-
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_realistic_tables(spark, sample, name):
-    result = JOBS[name](spark, sample)
-    plan = physical_plan(result)
+# Jobs without a definition have tests of their own; here they only have to cope with no rows.
+CASES = [(kind, name) for kind in ("sample", "awkward") for name in DEFINED]
+CASES += [("empty", name) for name in JOBS]
+
+
+def _checked_result(spark, kind, folder, name):
+    session = spark.newSession()
+    if kind == "awkward":
+        session.conf.set(SLICE_ROWS_SETTING, SMALL_SLICE_ROWS)
+    result = JOBS[name](session, folder)
+    rows = assert_as_defined(result, folder, name) if name in DEFINED else len(result.collect())
+    assert rows > 0 or kind == "empty"
+    assert rows == 0 or name in DEFINED
+    return result
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark):
+    """The selected cases, running side by side: on small tables a job keeps only one core busy."""
+    own = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (kind, name): pool.submit(_checked_result, spark, kind, request.getfixturevalue(kind), name)
+        for kind, name in ((case["kind"], case["name"]) for case in own)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("kind", "name"), CASES)
+def test_job(checks, kind, name):
+    plan = physical_plan(checks[kind, name].result())
     assert not any(step in plan for step in ("Cartesian", "NestedLoop", "BatchEvalPython"))
-    assert assert_as_defined(result, sample, name) > 0
-
-
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_tables_with_hot_keys_split(spark, awkward, small_slices, name):
-    assert assert_as_defined(JOBS[name](spark, awkward), awkward, name) > 0
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty, name):
-    result = JOBS[name](spark, empty)
-    if name in DEFINED:
-        assert_as_defined(result, empty, name)
-    else:
-        assert result.collect() == []

@@ -5,14 +5,13 @@ from datetime import datetime, time
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 
 from payops.defaults import APPEAL_SCORING_START, CHURN_DATE, FORECAST_START
 from payops.models import engine_effects
 from payops.models.anomalies import payer_anomaly_scores
 from payops.models.churn import payer_churn_model
 from payops.models.forecast import client_volume_forecast
-from payops.models.outcomes import PAYIN_MODEL, appeal_rejection_model, payin_success_model
+from payops.models.outcomes import appeal_rejection_model, payin_success_model
 from payops.models.segments import payer_behaviour_segments
 from tests.awkward import awkward_rows
 from tests.compare import assert_as_defined, assert_same_rows, query, values
@@ -45,8 +44,10 @@ def _assert_same_chances(scored, other, key):
 
 
 def test_the_stored_payin_model_predicts_later_invoices(spark, sample, output):
-    _assert_predicts(payin_success_model(spark, sample, output=output), 0.65, 0.05)
-    assert PipelineModel.load(f"{output}/{PAYIN_MODEL}").stages
+    scored = payin_success_model(spark, sample, output=output)
+    _assert_predicts(scored, 0.65, 0.05)
+    again = payin_success_model(spark, sample, learn=False, output=output)
+    _assert_same_chances(scored, again, "order_id")
 
 
 def test_a_payins_chance_ignores_its_own_outcome_and_later_ones(spark, awkward, tables):

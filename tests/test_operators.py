@@ -16,7 +16,7 @@ from payops.operators.latest import by_time_then_id, latest_per_key
 from payops.operators.ordered import OrderedGroups, numbered
 from payops.operators.quantiles import distribution, quantile
 from payops.operators.ranking import rank_by_count
-from payops.operators.skew import HotKeys, lookup_join
+from payops.operators.skew import HotKeys, lookup_join, summary_join
 from payops.operators.trailing import trailing_sums
 from tests.compare import assert_same_rows, physical_plan, values
 
@@ -122,6 +122,15 @@ def test_a_salted_join_equals_a_plain_one(spark, rows, how):
     assert_same_rows(salted.collect(), rows.join(lookup, "key", how).collect())
 
 
+@pytest.mark.parametrize(("limit", "is_salted"), [(100, False), (3, True)])
+def test_a_summary_too_large_to_broadcast_is_salted(rows, monkeypatch, limit, is_salted):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", limit)
+    sizes = rows.groupBy("key").count()
+    found = summary_join(rows, sizes, ["key"])
+    assert ("_salt" in physical_plan(found)) == is_salted
+    assert_same_rows(found.collect(), rows.join(sizes, "key").collect())
+
+
 def test_trailing_sums_equal_counting_all_pairs(rows):
     spans = {"short": timedelta(minutes=10), "long": timedelta(hours=1)}
     sums = {name: (F.col("id"), span) for name, span in spans.items()}

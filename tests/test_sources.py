@@ -9,14 +9,14 @@ import pytest
 from payops.defaults import RUN_DATE
 from payops.plans.failures.causes import invoice_failure_causes
 from payops.plans.marts.active_payers import active_payers
-from payops.plans.marts.dashboard import payer_info
+from payops.plans.marts.dashboard import payer_info, payer_ticket_metrics
 from payops.plans.orders.extract import table_extract
 from payops.plans.payers.value import top_payers_by_amount
 from payops.plans.quality.orders import order_quarantine
 from payops.plans.support.tickets import rejected_ticket_causes
-from payops.sources.schemas import SchemaError
+from payops.sources.schemas import SCHEMAS, SchemaError
 from payops.sources.tables import CatalogTables, ExtractedTables, ParquetTables
-from tests.compare import physical_plan, values
+from tests.compare import assert_as_defined, physical_plan, values
 from tests.tables import invoice
 
 
@@ -28,6 +28,10 @@ def nothing_looks_small(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def _shuffles_by_order(plan):
+    return re.findall(r"Input .*\nArguments: hashpartitioning\(order_id", plan)
+
+
 def test_active_payers_read_three_columns_of_thirty_days(spark, sample):
     plan = physical_plan(active_payers(ParquetTables(spark, sample), RUN_DATE))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(created_at,2025-08-16T00:00\)", plan)
@@ -47,11 +51,25 @@ def test_the_dashboard_broadcasts_only_lists_and_shuffles_no_amounts_by_order(
     plan = physical_plan(payer_info(tables, active_payers(tables, RUN_DATE), RUN_DATE))
     broadcast = re.findall(r"BroadcastExchange\nInput \[\d+\]: \[(\w+)", plan)
     assert set(broadcast) == {"client_id", "currency_id"}
-    by_order = re.findall(r"Input .*\nArguments: hashpartitioning\(order_id", plan)
+    by_order = _shuffles_by_order(plan)
     assert len(by_order) == 2
     assert not any("amount" in shuffle for shuffle in by_order)
 
 
+def test_orders_that_are_bucketed_by_id_meet_their_tickets_without_a_shuffle(
+    spark, awkward, nothing_looks_small
+):
+    source, names = ParquetTables(spark, awkward), {name: f"bucketed_{name}" for name in SCHEMAS}
+    for name in ("invoice", "withdraw"):
+        source.read(name).write.bucketBy(4, "id").saveAsTable(names[name])
+    for name in ("ticket", "client", "currency_list"):
+        source.read(name).createOrReplaceTempView(names[name])
+    found = payer_ticket_metrics(spark, CatalogTables(spark, names))
+    (shuffle,) = _shuffles_by_order(physical_plan(found))
+    assert "payer_id" not in shuffle
+    assert_as_defined(found, awkward, "payer_ticket_metrics")
+
+
 def test_a_top_list_is_cut_before_the_shuffle(spark, sample):
     assert "row_number(), 10, Partial" in physical_plan(top_payers_by_amount(spark, sample))
 

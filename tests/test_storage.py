@@ -52,8 +52,12 @@ def test_a_reader_keeps_its_version_and_the_folders_it_needs_are_listed_as_super
     assert all(folder in file for file in before.inputFiles())
 
 
-def test_merges_apply_in_turn_before_and_after_the_table_is_rewritten(table, pairs, monkeypatch):
-    monkeypatch.setattr(stored, "MAX_PENDING_MERGES", 2)
+@pytest.mark.parametrize(("share", "superseded"), [(0, 4), (100, 3)])
+def test_merges_apply_in_turn_whether_the_table_or_only_they_are_rewritten(
+    table, pairs, monkeypatch, share, superseded
+):
+    monkeypatch.setattr(stored, "MAX_FOLDERS", 2)
+    monkeypatch.setattr(stored, "REWRITE_SHARE", share)
     expected = {"a": 1, "b": 1, None: 1}
     table.merge(pairs(expected))
     merges = [({None: 2, "c": 2}, "a"), ({"a": 3}, None), ({"b": 4}, "b"), ({"": 5}, "c")]
@@ -61,14 +65,20 @@ def test_merges_apply_in_turn_before_and_after_the_table_is_rewritten(table, pai
         table.merge(pairs(upserts), deletes=pairs({gone: 0, "absent": 0}))
         expected = {key: n for key, n in expected.items() if key != gone} | upserts
         assert_same_rows(table.read().collect(), expected.items())
-    assert len(table.superseded_folders()) == 4
+    assert len(table.superseded_folders()) == superseded
+
+
+def test_many_appends_keep_every_row_in_few_folders(spark, output, pairs, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_FOLDERS", 2)
+    log = StoredTable(spark, output, "log")
+    for n in (1, 1, 2, 3, 4):
+        log.append(pairs({"a": n}))
+    assert values(log.read(), "n") == [1, 1, 2, 3, 4]
+    assert len({Path(file).parent for file in log.read().inputFiles()}) == 2
 
 
 def test_appending_needs_a_table_without_a_key_and_merging_one_with(spark, output, table, pairs):
     log = StoredTable(spark, output, "log")
-    log.append(pairs({"a": 1}))
-    log.append(pairs({"a": 1}))
-    assert log.read().count() == 2
     with pytest.raises(ValueError, match="needs a key"):
         log.merge(pairs({"a": 1}))
     with pytest.raises(ValueError, match="no appends"):
@@ -93,7 +103,7 @@ def test_replacing_days_empties_those_without_rows_and_spares_the_others(spark,
 
 
 def test_csv_gives_back_exactly_what_was_written(spark, output):
-    names = [None, "", " ", " a ", 'a, "b"', "line\nbreak", "cr\r\nlf", "\\", "#", "null", "Ёлка"]
+    names = [None, "", " ", " a ", 'a, "b"', "l\nf", "cr\r\nlf", "cr\r", "\\", "null", "Ёлка"]
     amounts = [Decimal("9999999999999999.99"), None, *[Decimal("-0.10")] * (len(names) - 2)]
     rows = spark.createDataFrame(pa.table({"имя, полное": names, "amount": amounts}))
     write_csv(rows, output)
