@@ -22,6 +22,16 @@ from payops.sources.tables import CatalogTables, ExtractedTables, ParquetTables,
 
 log = logging.getLogger(__name__)
 
+# What the parameters mean that many jobs share; a job's own are explained by its docstring.
+_MEANINGS = {
+    "run_date": "the day to report on, as year-month-day or 'today'",
+    "start": "the first day of the period",
+    "end": "the last day of the period",
+    "whole_days": "count a period's last day, and each tile's, up to midnight",
+    "every_seconds": "keep running, with a batch at this interval",
+    "output": "the folder in which the job keeps its tables from run to run",
+}
+
 
 def _day(text: str) -> date:
     try:
@@ -51,12 +61,13 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
         else:
             reading = {"type": _day if kind is date else kind, "metavar": kind.__name__.upper()}
         option = "--" + parameter.name.replace("_", "-")
-        default = parameter.default
-        group.add_argument(option, default=default, help="default: %(default)s", **reading)
+        meaning = _MEANINGS.get(parameter.name, "")
+        if parameter.default is not None:
+            meaning += " (default: %(default)s)"
+        group.add_argument(option, default=parameter.default, help=meaning, **reading)
 
 
-def _shared_options() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(add_help=False)
+def _add_shared_options(parser: argparse.ArgumentParser) -> None:
     reading = parser.add_argument_group("where the source tables are")
     source = reading.add_mutually_exclusive_group()
     source.add_argument("--source", metavar="FOLDER", help="a folder of <table>.parquet")
@@ -81,21 +92,18 @@ def _shared_options() -> argparse.ArgumentParser:
         metavar=("DATABASE", "TABLE"),
         help="replace the content of a table in one of the --databases",
     )
-    return parser
 
 
 def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespace:
     """Read and check a command line."""
     parser = argparse.ArgumentParser("payops", description="Payment operations analytics on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    shared = _shared_options()
     for name, job in all_jobs().items():
         about = inspect.getdoc(job)
-        command = commands.add_parser(
-            name, parents=[shared], help=about.splitlines()[0], description=about
-        )
+        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
         _add_job_options(command, job)
+        _add_shared_options(command)
 
     options = parser.parse_args(arguments)
     if not (options.source or options.extracts or options.catalog or options.databases):

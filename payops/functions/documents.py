@@ -91,7 +91,9 @@ def with_members(rows: DataFrame, name: str, document: Column) -> DataFrame:
     def is_last_of_key(member: Column, place: Column) -> Column:
         return F.array_position(F.reverse(keys), member["key"]) == F.size(keys) - place
 
-    members = F.filter(F.map_entries(name), is_last_of_key)
+    has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
+    entries = F.map_entries(name)
+    members = F.when(has_repeats, F.filter(entries, is_last_of_key)).otherwise(entries)
     return with_parsed(rows, name, document, "map<string, string>").withColumn(name, members)
 
 

@@ -5,13 +5,14 @@ edges, a few steps per Spark job, and keep what they need for the next job in sh
 edges of a hub are salted, and the labels that reach it are reduced before the shuffle.
 """
 
+from dataclasses import dataclass
 from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payops.operators.skew import HotKeys, lookup_join
+from payops.operators.skew import MAX_BROADCAST_ROWS, HotKeys, lookup_join
 from payops.sources.scratch import materialize, materialize_counted
 
 STEPS_PER_JOB = 8
@@ -21,21 +22,38 @@ def _pair(node: str, neighbour: str) -> Column:
     return F.struct(F.col(node).alias("node"), F.col(neighbour).alias("neighbour"))
 
 
-def _adjacency(edges: DataFrame) -> tuple[DataFrame, int]:
-    """Each edge in both directions and a loop at each of its ends, and the number of these."""
-    ends = ("node", "neighbour")
-    pairs = F.array(*(_pair(node, neighbour) for node in ends for neighbour in ends))
-    proper = edges.where(F.col("node") != F.col("neighbour"))
-    return materialize_counted(proper.select(F.inline(pairs)).distinct())
+@dataclass(frozen=True)
+class _Adjacency:
+    """A stored graph: each edge in both directions, and a loop at each of its ends."""
 
+    pairs: DataFrame
+    size: int
+    hubs: HotKeys
 
-def _spread(labels: DataFrame, adjacency: DataFrame, hubs: HotKeys, offer: Column) -> DataFrame:
-    """Have each node take the least label that its neighbours offer, ``STEPS_PER_JOB`` times."""
-    is_offered, least = offer.isNotNull(), F.min(offer)
-    for _ in range(STEPS_PER_JOB):
-        offers = hubs.join(adjacency, labels).where(is_offered)
-        labels = offers.groupBy("neighbour").agg(least).toDF("node", "label")
-    return labels
+    @classmethod
+    def of(cls, edges: DataFrame) -> "_Adjacency":
+        ends = ("node", "neighbour")
+        around = F.array(*(_pair(node, neighbour) for node in ends for neighbour in ends))
+        proper = edges.where(F.col("node") != F.col("neighbour"))
+        return cls.stored(proper.select(F.inline(around)).distinct())
+
+    @classmethod
+    def stored(cls, pairs: DataFrame) -> "_Adjacency":
+        pairs, size = materialize_counted(pairs)
+        return cls(pairs, size, HotKeys.of(pairs, ["node"], size))
+
+    @property
+    def is_small(self) -> bool:
+        return self.size <= MAX_BROADCAST_ROWS
+
+    def spread(self, labels: DataFrame, offer: Column) -> DataFrame:
+        """Have each node take the least label that its neighbours offer, several times over."""
+        pairs = F.broadcast(self.pairs) if self.is_small else self.pairs
+        is_offered, least = offer.isNotNull(), F.min(offer)
+        for _ in range(STEPS_PER_JOB):
+            offers = self.hubs.join(pairs, labels).where(is_offered)
+            labels = offers.groupBy("neighbour").agg(least).toDF("node", "label")
+        return labels
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -47,21 +65,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     mergers = []
     for seed in count():
-        adjacency, size = _adjacency(edges)
-        if not size:
+        graph = _Adjacency.of(edges)
+        if not graph.size:
             break
-        hubs = HotKeys.of(adjacency, ["node"], size)
-        nodes = adjacency.where(F.col("node") == F.col("neighbour"))
+        nodes = graph.pairs.where(F.col("node") == F.col("neighbour"))
         own = nodes.select("node", F.struct(F.xxhash64(F.lit(seed), "node"), "node").alias("label"))
-        labels = _spread(own, adjacency, hubs, F.col("label"))
+        labels = graph.spread(own, F.col("label"))
         merger = materialize(labels.select("node", F.col("label.node").alias("component")))
         mergers.append(merger)
-        edges = adjacency
+        edges = graph.pairs.where(F.col("node") < F.col("neighbour"))
         for _ in ("node", "neighbour"):
-            renamed = hubs.join(edges, merger).select("neighbour", "component")
+            renamed = graph.hubs.join(edges, merger).select("neighbour", "component")
             edges = renamed.toDF("node", "neighbour")
     if not mergers:
-        return adjacency.toDF("node", "component")
+        return graph.pairs.toDF("node", "component")
     return reduce(_through_later_mergers, reversed(mergers))
 
 
@@ -84,13 +101,16 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     Of equally near sources the least is named. The search is breadth-first and carries only its
     last two levels forward, since an edge can lead back no further than that.
     """
-    adjacency, size = _adjacency(edges)
-    hubs = HotKeys.of(adjacency, ["node"], size)
+    graph = _Adjacency.of(edges)
     start = F.struct(F.lit(0).alias("distance"), F.col("node").alias("source")).alias("label")
     labels, frontier_size = materialize_counted(sources.select("node", start))
     distance, depth, found = F.col("label.distance"), 0, [labels]
     while frontier_size:
-        labels = _spread(labels.where(distance >= depth - 1), adjacency, hubs, _onward_from(depth))
+        if depth and not graph.is_small:
+            # What is left to search is often a few long chains, which need not meet every edge.
+            behind = labels.where(distance < depth - 1)
+            graph = _Adjacency.stored(graph.hubs.join(graph.pairs, behind, "left_anti"))
+        labels = graph.spread(labels.where(distance >= depth - 1), _onward_from(depth))
         labels, frontier_size = materialize_counted(
             labels.where(distance > depth), counted=distance == depth + STEPS_PER_JOB
         )

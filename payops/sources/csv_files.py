@@ -13,6 +13,7 @@ _FORMAT = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
 # Spark reads both an empty field and the null marker as null. With its default marker, the empty

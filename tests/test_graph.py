@@ -32,7 +32,9 @@ def _distances(start):
 
 @pytest.fixture
 def edges(spark, small_slices, monkeypatch):
+    """The edges, handled as those of a graph that is too large to broadcast."""
     monkeypatch.setattr(graph, "STEPS_PER_JOB", 3)
+    monkeypatch.setattr(graph, "MAX_BROADCAST_ROWS", 0)
     nodes, neighbours = zip(*EDGES, strict=True)
     return spark.createDataFrame(pa.table({"node": nodes, "neighbour": neighbours}))
 

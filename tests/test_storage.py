@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from payops.sources import stored
+from payops.sources import files, stored
 from payops.sources.csv_files import read_csv, write_csv
 from payops.sources.daily import DailyTable
 from payops.sources.scratch import materialize, passing_steps, shared_folder
@@ -106,19 +106,19 @@ def test_csv_gives_back_exactly_what_was_written(spark, output):
     names = [None, "", " ", " a ", 'a, "b"', "l\nf", "cr\r\nlf", "cr\r", "\\", "null", "Ёлка"]
     amounts = [Decimal("9999999999999999.99"), None, *[Decimal("-0.10")] * (len(names) - 2)]
     rows = spark.createDataFrame(pa.table({"имя, полное": names, "amount": amounts}))
+    rows = rows.withColumn("at", F.lit("2025-03-09 02:30:00.000001").cast("timestamp_ntz"))
     write_csv(rows, output)
     assert_same_rows(read_csv(spark, output, rows.schema).collect(), rows.collect())
     with pytest.raises(Exception, match="header"):
-        read_csv(spark, output, rows.toDF("name", "amount").schema).collect()
+        read_csv(spark, output, rows.toDF("name", "amount", "at").schema).collect()
 
 
 def test_passing_steps_remove_their_own_files_and_no_others(spark):
-    shared = Path(spark.conf.get("spark.checkpoint.dir"))
-    lasting = materialize(spark.range(3))
-    before = set(shared.iterdir())
+    shared, lasting = shared_folder(spark), materialize(spark.range(3))
     with passing_steps(spark):
-        assert all(str(shared) in file for file in materialize(lasting).inputFiles())
-    assert set(shared.iterdir()) == before
+        written = materialize(lasting).inputFiles()
+        assert written and all(shared.removeprefix("file:") in file for file in written)
+    assert not any(files.exists(spark, file) for file in written)
     assert lasting.count() == 3
 
 

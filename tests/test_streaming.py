@@ -1,5 +1,8 @@
 """Streams reach the defined result however they are cut into batches, stopped and crashed."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from payops.jobs import all_jobs
@@ -47,6 +50,25 @@ def test_a_run_without_new_rows_changes_nothing(spark, tables, output):
     assert stream_top_payers(spark, source, output=output).inputFiles() == first.inputFiles()
 
 
+def test_a_stream_with_an_interval_takes_in_new_files_until_it_is_stopped(spark, tables, tmp_path):
+    source = tables(invoice=[invoice(1)])
+    arriving = add_file(tmp_path / "elsewhere", "invoice", [invoice(2, payer_id="bob")])
+    with ThreadPoolExecutor(1) as pool:
+        run = pool.submit(stream_top_payers, spark, source, every_seconds=1)
+        while not (spark.streams.active or run.done()):
+            time.sleep(0.1)
+        (stream,) = spark.streams.active
+        try:
+            stream.processAllAvailable()
+            arriving.rename(source / "invoice.parquet" / "arrived.parquet")
+            # The first wait may end with a look at the folder that began before the file came.
+            stream.processAllAvailable()
+            stream.processAllAvailable()
+        finally:
+            stream.stop()
+    assert values(run.result(), "payer_id") == ["ann", "bob"]
+
+
 def test_a_late_success_removes_only_the_failures_that_are_not_after_it(spark, tables, output):
     failures = [invoice(day, status_id=5, created_at=f"2025-09-0{day}") for day in range(1, 6)]
     source = tables(invoice=failures)
