@@ -5,10 +5,12 @@ edges, a few steps per Spark job, and keep what they need for the next job in sh
 edges of a hub are salted, and the labels that reach it are reduced before the shuffle.
 """
 
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import reduce
 from itertools import count
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,11 @@ from payops.sources.scratch import materialize, materialize_counted
 
 STEPS_PER_JOB = 8
 
+# A search that is still going after this many jobs is following long chains. The parts ahead of it
+# that have at most this many pairs are then searched to their end, each within a task.
+JOBS_BEFORE_SHORTCUT = 4
+MAX_PART_PAIRS = 500_000
+
 
 def _pair(node: str, neighbour: str) -> Column:
     return F.struct(F.col(node).alias("node"), F.col(neighbour).alias("neighbour"))
@@ -95,11 +102,47 @@ def _onward_from(depth: int) -> Column:
     return F.when(is_loop, label).when(label["distance"] >= depth, further)
 
 
+def _small_parts_ahead(graph: _Adjacency, labels: DataFrame, depth: int) -> DataFrame:
+    """The pairs of the small components that begin at the frontier, with its nodes' ``source``."""
+    passed, ahead = labels.where(F.col("label.distance") < depth), graph.pairs
+    for _ in ("node", "neighbour"):
+        kept = graph.hubs.join(ahead, passed, "left_anti")
+        ahead = kept.select("neighbour", "node").toDF("node", "neighbour")
+    nodes = connected_components(ahead).join(labels.select("node", "label.source"), "node", "left")
+    pairs = materialize(graph.hubs.join(ahead, nodes))
+    is_wanted = (F.count("source") > 0) & (F.count("*") <= MAX_PART_PAIRS)
+    parts = pairs.groupBy("component").agg(is_wanted.alias("is_wanted")).where("is_wanted")
+    return lookup_join(pairs, parts, ["component"], "left_semi")
+
+
+def _search_parts(parts: DataFrame, depth: int) -> DataFrame:
+    """The labels of all nodes of the parts."""
+
+    def search(pairs: pd.DataFrame) -> pd.DataFrame:
+        neighbours = defaultdict(list)
+        for node, neighbour in zip(pairs.node, pairs.neighbour, strict=True):
+            neighbours[node].append(neighbour)
+        # Starting in the order of the sources lets the least one reach each node first.
+        frontier = pairs.dropna().drop_duplicates("node").sort_values("source")
+        queue = [(start.node, depth, start.source) for start in frontier.itertuples()]
+        seen = set(frontier.node)
+        for node, distance, source in queue:
+            new = set(neighbours[node]) - seen
+            queue += [(neighbour, distance + 1, source) for neighbour in new]
+            seen |= new
+        return pd.DataFrame(queue, columns=["node", "distance", "source"])
+
+    reached = parts.groupBy("component").applyInPandas(
+        search, "node string, distance int, source string"
+    )
+    return reached.select("node", F.struct("distance", "source").alias("label"))
+
+
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """``node``, ``distance`` and ``source`` for each node that one of the distinct sources reaches.
 
-    Of equally near sources the least is named. The search is breadth-first and carries only its
-    last two levels forward, since an edge can lead back no further than that.
+    Nodes are text, and of equally near sources the least is named. The search is breadth-first and
+    carries only its last two levels forward, since an edge can lead back no further than that.
     """
     graph = _Adjacency.of(edges)
     start = F.struct(F.lit(0).alias("distance"), F.col("node").alias("source")).alias("label")
@@ -107,9 +150,12 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     distance, depth, found = F.col("label.distance"), 0, [labels]
     while frontier_size:
         if depth and not graph.is_small:
-            # What is left to search is often a few long chains, which need not meet every edge.
             behind = labels.where(distance < depth - 1)
             graph = _Adjacency.stored(graph.hubs.join(graph.pairs, behind, "left_anti"))
+        if depth and depth % (JOBS_BEFORE_SHORTCUT * STEPS_PER_JOB) == 0:
+            finished = materialize(_search_parts(_small_parts_ahead(graph, labels, depth), depth))
+            found.append(finished.where(distance > depth))
+            labels = labels.join(finished, "node", "left_anti")
         labels = graph.spread(labels.where(distance >= depth - 1), _onward_from(depth))
         labels, frontier_size = materialize_counted(
             labels.where(distance > depth), counted=distance == depth + STEPS_PER_JOB

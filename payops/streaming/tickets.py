@@ -46,7 +46,7 @@ def _completed_matches(arrivals: DataFrame, batch_id: int, reach: timedelta) ->
     """
     batch_days = arrivals.where(F.col("batch") == batch_id).select("day").distinct().collect()
     margin = math.ceil(reach / timedelta(days=1))
-    days = {day + timedelta(n) for (day,) in batch_days for n in range(-margin, margin + 1)}
+    days = {day + n for (day,) in batch_days for n in range(-margin, margin + 1)}
     near = arrivals.where(F.col("day").isin(sorted(days)))
 
     ticket_rows = near.where(filled("ticket_id"))
@@ -86,7 +86,7 @@ def stream_ticket_invoice_match(
         .select("ticket_id", "order_id", F.col("is_rejected").alias("rejected"), "created_at")
         .unionByName(invoices, allowMissingColumns=True)
         .where(filled("order_id", "created_at"))
-        .withColumn("day", day_of("created_at"))
+        .withColumn("day", F.unix_date(day_of("created_at")))
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:

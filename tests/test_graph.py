@@ -9,17 +9,24 @@ import pytest
 from payops.operators import graph
 from tests.compare import values
 
-CHAIN = [(f"c{n}", f"c{n + 1}") for n in range(20)]
+
+def _chain(name, length):
+    return [(f"{name}{n}", f"{name}{n + 1}") for n in range(length)]
+
+
 HUB = [("hub", f"spoke{n}") for n in range(80)] + [("spoke7", "c0")]
-RING = [(f"r{n}", f"r{(n + 1) % 8}") for n in range(8)]
+RING = [*_chain("r", 7), ("r7", "r0")]
 ODDITIES = [("self", "self"), ("a", "A"), ("a", "A"), ("A", "a"), ("a ", "")]
-EDGES = CHAIN + HUB + RING + ODDITIES
-EDGES += [(f"x{n}", f"x{random.Random(n).randrange(90)}") for n in range(45)]
+SCATTERED = [(f"x{n}", f"x{random.Random(n).randrange(90)}") for n in range(45)]
+EDGES = _chain("c", 20) + HUB + RING + ODDITIES + SCATTERED
 
+# Two long chains that are joined like a ladder from the hundredth link on.
+LADDER = _chain("l", 3000) + _chain("m", 3000) + [(f"l{n}", f"m{n + 1}") for n in range(99, 3000)]
 
-def _distances(start):
+
+def _distances(edges, start):
     neighbours = defaultdict(set)
-    for one, other in EDGES:
+    for one, other in edges:
         neighbours[one].add(other)
         neighbours[other].add(one)
     distances, queue = {start: 0}, [start]
@@ -30,29 +37,42 @@ def _distances(start):
     return distances
 
 
+def _frame(spark, edges):
+    nodes, neighbours = zip(*edges, strict=True)
+    return spark.createDataFrame(pa.table({"node": nodes, "neighbour": neighbours}))
+
+
+def _assert_finds_nearest(spark, edges, sources):
+    nearest = {}
+    for source in sources:
+        for node, distance in _distances(edges, source).items():
+            nearest[node] = min(nearest.get(node, (distance, source)), (distance, source))
+    starts = spark.createDataFrame(pa.table({"node": sources}))
+    found = graph.nearest_sources(_frame(spark, edges), starts)
+    assert values(found, *found.columns) == sorted((node, *way) for node, way in nearest.items())
+
+
 @pytest.fixture
-def edges(spark, small_slices, monkeypatch):
-    """The edges, handled as those of a graph that is too large to broadcast."""
+def as_if_large(small_slices, monkeypatch):
+    """Has a small graph handled like one that takes many jobs and fits no broadcast or task."""
     monkeypatch.setattr(graph, "STEPS_PER_JOB", 3)
+    monkeypatch.setattr(graph, "JOBS_BEFORE_SHORTCUT", 2)
     monkeypatch.setattr(graph, "MAX_BROADCAST_ROWS", 0)
-    nodes, neighbours = zip(*EDGES, strict=True)
-    return spark.createDataFrame(pa.table({"node": nodes, "neighbour": neighbours}))
+    monkeypatch.setattr(graph, "MAX_PART_PAIRS", 20)
 
 
-def test_connected_components(edges):
+def test_connected_components(spark, as_if_large):
     members = defaultdict(set)
-    for node, component in graph.connected_components(edges).collect():
+    for node, component in graph.connected_components(_frame(spark, EDGES)).collect():
         members[component].add(node)
-    expected = {frozenset(_distances(one)) for one, other in EDGES if one != other}
+    expected = {frozenset(_distances(EDGES, one)) for one, other in EDGES if one != other}
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, expected))
 
 
-def test_nearest_sources_with_ties_going_to_the_least(spark, edges):
-    sources = ["spoke9", "spoke1", "c20", "r4", "r0", "unlinked"]
-    nearest = {}
-    for source in sources:
-        for node, distance in _distances(source).items():
-            nearest[node] = min(nearest.get(node, (distance, source)), (distance, source))
-    found = graph.nearest_sources(edges, spark.createDataFrame(pa.table({"node": sources})))
-    expected = sorted((node, *way) for node, way in nearest.items())
-    assert values(found, "node", "distance", "source") == expected
+def test_nearest_sources_with_ties_going_to_the_least(spark, as_if_large):
+    sources = ["spoke9", "spoke1", "c20", "d0", "r4", "r0", "unlinked"]
+    _assert_finds_nearest(spark, EDGES + _chain("d", 10), sources)
+
+
+def test_a_search_thousands_of_links_deep_ends_after_a_few_jobs(spark):
+    _assert_finds_nearest(spark, LADDER, ["m0", "l0"])
