@@ -112,7 +112,7 @@ def lookup_join(
 def summary_join(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows to a few figures per key: broadcast if a count finds few keys, else salted."""
+    """Join rows to a summary by key: broadcast if a count finds few keys, else salted."""
     summary, count = materialize_counted(summary)
     if count <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(summary), list(keys), how)

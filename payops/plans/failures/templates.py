@@ -41,21 +41,33 @@ def _shape(message: Column) -> Column:
     return F.trim(shape)
 
 
+def _sightings() -> list[Column]:
+    """How often and when a message was seen, as aggregates that combine several."""
+    return [
+        F.sum("invoices").alias("invoices"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.min("example").alias("example"),
+    ]
+
+
 def _unexplained_shapes(tables: Tables) -> DataFrame:
     """The shapes of the messages on unsuccessful payins that no code or phrase explains."""
     message = F.col("fail_cause")
     is_unexplained = ~F.col("is_success") & message.rlike(r"\S") & message_cause(message).isNull()
+    # Masking costs more than a shuffle, so equal messages are counted first and masked once.
     return (
         all_payins(tables)
         .where(is_unexplained)
         .join(tables.lookup("error_code_list"), "error_code", "left_anti")
-        .groupBy(_shape(message).alias("shape"))
+        .groupBy(message.alias("example"))
         .agg(
             F.count("*").alias("invoices"),
             F.min("created_at").alias("first_seen"),
             F.max("created_at").alias("last_seen"),
-            F.min(message).alias("example"),
         )
+        .groupBy(_shape(F.col("example")).alias("shape"))
+        .agg(*_sightings())
     )
 
 
@@ -101,12 +113,7 @@ def fail_message_templates(
         .join(_varying_places(shapes, min_variants), "shape_id", "left")
         .withColumn("template", F.array_join(words, " "))
         .groupBy("template")
-        .agg(
-            F.sum("invoices").alias("invoices"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-            F.min("example").alias("example"),
-        )
+        .agg(*_sightings())
     )
     template = F.col("template")
     lower_case_rules = {phrase.lower(): cause for phrase, cause in MESSAGE_CAUSES.items()}

@@ -8,7 +8,7 @@ from payops.functions.documents import may_hold
 from payops.functions.timestamps import epoch_micros
 from payops.jobs import job
 from payops.operators.ordered import OrderedGroups, numbered
-from payops.operators.skew import lookup_join
+from payops.operators.skew import summary_join
 from payops.records.causes import with_failure_cause
 from payops.records.orders import payins, payouts, unite, with_names, with_status_name
 from payops.sources.scratch import materialize
@@ -70,7 +70,8 @@ def requested_order_histories(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     subjects = tables.read("report_request").select(*_SUBJECT).distinct()
-    wanted = lookup_join(_entries(tables, tables.read("withdraw")), subjects, _SUBJECT, "left_semi")
+    entries = _entries(tables, tables.read("withdraw"))
+    wanted = summary_join(entries, subjects, _SUBJECT, "left_semi")
     histories = OrderedGroups.of(materialize(wanted), _SUBJECT, _NEWEST_FIRST)
     listed = histories.running_sum(position=F.lit(1)).rows
     return listed.select(*RUSSIAN_HEADINGS, "failed_cause", "position")

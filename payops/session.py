@@ -1,22 +1,24 @@
-"""The Spark session of the command line."""
+"""The Spark session of the command line. Master, memory and partitions are the deployment's."""
 
 from pyspark.sql import SparkSession
 
-# None of these changes a result; master, memory and partition counts belong to the deployment.
-SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.ui.explainMode": "simple",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+_AT_START = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+
+# None of these changes a result, and each gives way to a value that the deployment has set.
+TUNING = {
     # A join whose smaller side turns out to fit in each task's memory need not sort the orders.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Lets a task hold the sketches of all its clients and months without sorting its rows.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark describes a plan anew after each of its stages.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
 def build_session(app_name: str = "payops", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session, with ``settings`` on top of the library's own."""
     builder = SparkSession.builder.appName(app_name)
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_AT_START, **(settings or {})}).getOrCreate()
+    for name, value in TUNING.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark

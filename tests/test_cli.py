@@ -7,6 +7,7 @@ import pytest
 
 from payops.cli import main, parse_arguments
 from payops.jobs import all_jobs
+from payops.session import TUNING, build_session
 from tests.compare import values
 from tests.tables import invoice
 
@@ -42,6 +43,14 @@ def test_every_job_has_help_and_is_in_the_readme(capsys):
         assert f"`{name}`" in readme
 
 
+def test_tuning_gives_way_to_the_settings_of_the_deployment(spark):
+    name = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+    spark.conf.set(name, "7")
+    assert build_session().conf.get(name) == "7"
+    spark.conf.unset(name)
+    assert build_session().conf.get(name) == TUNING[name]
+
+
 def test_a_result_goes_to_files_the_catalog_and_a_database(spark, tables, database, tmp_path):
     settings = tmp_path / "databases.toml"
     settings.write_text(f'[databases.marts]\nurl = "{database.url}"')
