@@ -112,8 +112,11 @@ def payer_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
             "anomaly_score": score,
             "main_reason": F.when(holds(score > 0), F.greatest(*parts)["trait"]),
             "_normality": -score,
+            # Most payers are ordinary and tie; a number, unlike their id, lets a tie be sliced.
+            "_lot": F.xxhash64("payer_id"),
         }
     )
-    return numbered(materialize(scored), ["_normality", "payer_id"], "anomaly_rank").select(
+    ranked = numbered(materialize(scored), ["_normality", "_lot", "payer_id"], "anomaly_rank")
+    return ranked.select(
         "anomaly_rank", "payer_id", "anomaly_score", "main_reason", "orders", *traits
     )

@@ -41,7 +41,10 @@ def _coordinates(rows: DataFrame, order: Sequence[str]) -> list[Column]:
 
 
 def _ranked(rows: DataFrame, value: Column, marks: np.ndarray) -> tuple[DataFrame, np.ndarray]:
-    """Set ``_rank``, which gives each mark and each gap between marks a number; and the marks'."""
+    """The rows with the ``_rank`` of a value among the marks, and the ranks of the marks.
+
+    Each distinct mark has a rank of its own, and so has each gap between two of them.
+    """
     splits = np.unique([-np.inf, *marks, *np.nextafter(marks, np.inf), np.inf])
     search = Bucketizer(splits=splits.tolist(), inputCol="_value", outputCol="_rank")
     ranked = search.transform(rows.withColumn("_value", value).drop("_rank"))
@@ -73,6 +76,7 @@ def with_slices(
     cut_slices, *cut_coordinates = np.reshape(cuts, (-1, 1 + len(coordinates))).T
 
     sliced = _with_group(rows, keys, groups).withColumn(SLICE, F.coalesce(GROUP, F.lit(-1.0)))
+    # Each column divides the slices so far. The cuts go through the same steps as the rows.
     width = 2 * len(cuts) + 1
     for coordinate, marks in zip(coordinates, cut_coordinates, strict=True):
         if len(np.unique(cut_slices)) == len(cuts):
@@ -81,6 +85,7 @@ def with_slices(
         refined = F.col(SLICE) * width + F.col("_rank")
         sliced, cut_slices = _ranked(sliced, refined, cut_slices * width + ranks)
         sliced = sliced.withColumn(SLICE, F.col("_rank"))
+        # Numbers this large can differ although their doubles tie, so no later column may decide.
         if np.any(np.abs(marks[marks != _NULL_FIRST]) >= _EXACT_BELOW):
             break
     return sliced.select(*rows.columns, GROUP, F.col(SLICE).cast("int").alias(SLICE))
