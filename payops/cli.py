@@ -85,7 +85,7 @@ def _add_shared_options(parser: argparse.ArgumentParser) -> None:
     target = parser.add_argument_group("where the result goes; otherwise its first rows are shown")
     target.add_argument("--to-parquet", metavar="FOLDER", help="a new folder of Parquet files")
     target.add_argument("--to-csv", metavar="FOLDER", help="a new folder of CSV files")
-    target.add_argument("--to-table", metavar="TABLE", help="replace a table of the Spark catalog")
+    target.add_argument("--to-table", metavar="TABLE", help="a new table of the Spark catalog")
     target.add_argument(
         "--to-database",
         nargs=2,
@@ -130,7 +130,7 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.to_csv:
         write_csv(result, options.to_csv)
     if options.to_table:
-        result.write.saveAsTable(options.to_table, mode="overwrite")
+        result.write.saveAsTable(options.to_table)
     if options.to_database:
         database, table = options.to_database
         publish(result, options.databases.databases[database], table)

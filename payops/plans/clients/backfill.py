@@ -49,7 +49,7 @@ def client_daily_backfill(
     rows = daily_report(tables, Period(missing[0], missing[-1]) if missing else period)
     entries = period.calendar(spark, _DAY).withColumn("stored_by_run", F.lit(ledger.version + 1))
     if missing:
-        report.replace_days(missing, rows.where(is_missing))
+        report.replace_days(rows.where(is_missing), missing)
         ledger.append(entries.where(is_missing))
 
     counts = {

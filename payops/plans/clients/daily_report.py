@@ -17,8 +17,8 @@ from payops.jobs import job
 from payops.records.appeals import REPORTED_REASONS, latest_appeals, with_reason
 from payops.records.orders import PAYIN_SUCCESS, PAYOUT_PROCESSING, all_orders, is_payin, with_names
 from payops.sources import files
-from payops.sources.csv_files import read_csv, write_csv
-from payops.sources.scratch import materialize, output_folder
+from payops.sources.csv_files import read_csv, replace_csv
+from payops.sources.scratch import output_folder
 from payops.sources.tables import Source, Tables, open_tables
 
 EXPORT = "client_daily_appeals"
@@ -78,10 +78,10 @@ def client_daily_appeals_export(
     period = Period.parse(start, end, whole_days)
     report = daily_report(open_tables(spark, source), period, payout_success)
     dated = report.withColumn("processing_date", F.col("processing_day").cast("string"))
-    headed = materialize(dated.drop("processing_day")).withColumnsRenamed(REASON_HEADINGS)
-    folder = files.child(output_folder(spark, output), EXPORT)
-    write_csv(headed, folder, mode="overwrite")
-    exported = read_csv(spark, folder, headed.schema)
+    headed = dated.drop("processing_day").withColumnsRenamed(REASON_HEADINGS)
+    folder = output_folder(spark, output)
+    replace_csv(headed, folder, EXPORT)
+    exported = read_csv(spark, files.child(folder, EXPORT), headed.schema)
     return exported.withColumnsRenamed({text: name for name, text in REASON_HEADINGS.items()})
 
 

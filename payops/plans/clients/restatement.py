@@ -52,7 +52,7 @@ def client_daily_restatement(
     invoice = tables.read("invoice")
     unchanged = daily_payin_figures(invoice)
     if not table.exists():
-        table.write_days(unchanged)
+        table.replace_days(unchanged)
 
     changes = final_changes(tables.read("invoice_change"), *_FIELDS)
     new = materialize(daily_payin_figures(with_changes(invoice, changes)))
@@ -63,5 +63,5 @@ def client_daily_restatement(
     both = _side_by_side(table.read(unchanged.schema), new)
     moved = materialize(both.where(old_figures != new_figures))
     days = [day for (day,) in moved.select("created_day").distinct().collect()]
-    table.replace_days(days, new.join(moved, "created_day", "left_semi"))
+    table.replace_days(new.join(moved, "created_day", "left_semi"), days)
     return moved

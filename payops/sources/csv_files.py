@@ -6,6 +6,9 @@ The files are RFC 4180 in UTF-8 with a header. Null is an empty field and empty
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from payops.sources import files
+from payops.sources.swaps import Swap
+
 _FORMAT = {
     "header": True,
     "encoding": "UTF-8",
@@ -21,9 +24,18 @@ _FORMAT = {
 _UNUSED_NULL_MARKER = "\0null\0"
 
 
-def write_csv(rows: DataFrame, folder: str, mode: str = "errorifexists") -> None:
-    """Write the rows as a folder of CSV files, with one of Spark's save modes."""
-    rows.write.options(**_FORMAT).csv(folder, mode=mode)
+def write_csv(rows: DataFrame, folder: str) -> None:
+    """Write the rows as a new folder of CSV files."""
+    rows.write.options(**_FORMAT).csv(folder)
+
+
+def replace_csv(rows: DataFrame, folder: str, name: str) -> None:
+    """Make the rows the export ``name`` in ``folder``; a failure leaves the earlier one there."""
+    swap = Swap(rows.sparkSession, folder)
+    with swap.drafts() as drafts:
+        draft = files.child(drafts, name)
+        write_csv(rows, draft)
+        swap.put(draft, name)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from payops.sources import files
+from payops.sources.swaps import Swap
 
 
 class DailyTable:
@@ -14,37 +15,33 @@ class DailyTable:
 
     def __init__(self, spark: SparkSession, folder: str, name: str, day_column: str):
         self.spark = spark
-        self.path = files.child(folder, name)
+        self.folder = folder
+        self.name = name
         self.day_column = day_column
 
     def exists(self) -> bool:
-        """Whether any day has been stored."""
-        return files.last_match(self.spark, self._day_folder("*")) is not None
+        """Whether the table has been written."""
+        return files.exists(self.spark, files.child(self.folder, self.name))
 
     def read(self, schema: StructType) -> DataFrame:
         """All stored days."""
-        if not files.exists(self.spark, self.path):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
+        paths = [files.child(self.folder, self.name)] if self.exists() else []
+        return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
-    def write_days(self, rows: DataFrame) -> None:
-        """Replace the days that occur in ``rows`` and leave all others as they are."""
+    def replace_days(self, rows: DataFrame, days: Collection[date] = ()) -> None:
+        """Replace the days that occur in ``rows``, and empty those of ``days`` that do not."""
+        swap = Swap(self.spark, self.folder)
         # A day of figures is small: it becomes one file, and the days are written side by side.
         by_day = rows.repartition(self.spark.sparkContext.defaultParallelism, self.day_column)
-        writer = by_day.write.partitionBy(self.day_column)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
-
-    def replace_days(self, days: Collection[date], rows: DataFrame) -> None:
-        """Make ``rows`` the content of ``days``; a day without rows becomes empty."""
-        present = set(files.names_in(self.spark, self.path))
-        stored = {day for day in days if f"{self.day_column}={day}" in present}
-        self.write_days(rows)
-        if not stored:
-            return
-        written = {day for (day,) in rows.select(self.day_column).distinct().collect()}
-        for day in sorted(stored - written):
-            nothing = rows.drop(self.day_column).limit(0)
-            nothing.write.parquet(self._day_folder(day.isoformat()), mode="overwrite")
-
-    def _day_folder(self, day: str) -> str:
-        return files.child(self.path, f"{self.day_column}={day}")
+        with swap.drafts() as drafts:
+            draft = files.child(drafts, self.name)
+            by_day.write.partitionBy(self.day_column).parquet(draft)
+            if not self.exists():
+                swap.put(draft, self.name)
+                return
+            prefix = f"{self.day_column}="
+            written = {day for day in files.names_in(self.spark, draft) if day.startswith(prefix)}
+            for day in sorted(written):
+                swap.put(files.child(draft, day), files.child(self.name, day))
+            for day in sorted({f"{prefix}{day}" for day in days} - written):
+                swap.set_aside(files.child(self.name, day))

@@ -14,6 +14,7 @@ from payops.sources.csv_files import read_csv, write_csv
 from payops.sources.daily import DailyTable
 from payops.sources.scratch import materialize, passing_steps, shared_folder
 from payops.sources.stored import StoredTable
+from payops.sources.swaps import SUPERSEDED
 from tests.compare import assert_same_rows, values
 from tests.faults import crash_before_commit, failing, meets_fault
 
@@ -93,13 +94,16 @@ def test_sifting_puts_each_row_in_one_table_and_can_empty_either(spark, output,
         assert dict(quarantine.read().collect()) == {k: n for k, n in rows.items() if k != sound}
 
 
-def test_replacing_days_empties_those_without_rows_and_spares_the_others(spark, output, pairs):
+def test_replacing_days_spares_the_others_and_keeps_what_it_replaced(spark, output, pairs):
     first, second, third = (date(2025, 6, day) for day in (1, 2, 3))
     daily, rows = DailyTable(spark, output, "days", "key"), pairs({first: 1, second: 1, third: 1})
     assert not daily.exists()
-    daily.write_days(rows)
-    daily.replace_days([second, third], pairs({third: 2}))
+    daily.replace_days(rows)
+    daily.replace_days(pairs({third: 2}), [second, third])
     assert dict(daily.read(rows.schema).collect()) == {first: 1, third: 2}
+    (archive,) = Path(output, SUPERSEDED).iterdir()
+    kept = DailyTable(spark, archive, "days", "key").read(rows.schema)
+    assert dict(kept.collect()) == {second: 1, third: 1}
 
 
 def test_csv_gives_back_exactly_what_was_written(spark, output):
