@@ -8,12 +8,15 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from payops.defaults import RUN_DATE
+from payops.plans.marts.active_payers import active_payers
 from payops.plans.marts.publish import publish, publish_active_payers
 from payops.plans.orders.extract import table_extract
+from payops.plans.support.tickets import rejected_ticket_causes
 from payops.settings import DatabaseSettings
 from payops.sources.database import DatabaseTables
 from payops.sources.tables import DAY_COLUMN, ExtractedTables, ParquetTables
-from tests.compare import assert_as_defined, assert_same_rows, values
+from tests.compare import assert_as_defined, assert_same_rows, physical_plan, values
 from tests.faults import FailingTables, meets_fault
 from tests.tables import invoice
 
@@ -44,6 +47,18 @@ def test_an_extract_holds_every_row_once_and_unchanged(spark, awkward, database,
         source.read("ticket")
 
 
+def test_reports_read_straight_from_several_databases(spark, awkward, database):
+    helpdesk = replace(database, url=database.url.replace("test_", "helpdesk_"))
+    homes = {"invoice": database, "error_code_list": database, "ticket": helpdesk}
+    for name, home in homes.items():
+        home.create(ParquetTables(spark, awkward).read(name), name)
+    source = DatabaseTables(spark, {name: (home, name) for name, home in homes.items()})
+    payers = active_payers(source, RUN_DATE)
+    assert "*GreaterThanOrEqual(created_at" in physical_plan(payers)
+    assert_as_defined(payers, awkward, "top_payers_refresh")
+    assert_as_defined(rejected_ticket_causes(spark, source), awkward, "rejected_ticket_causes")
+
+
 def test_parallel_reads_stay_even_when_the_ids_are_not(spark, database):
     ids = [-(2**63), *range(300), *range(10**12, 10**12 + 100), 2**63 - 1]
     database.create(spark.createDataFrame([(n,) for n in ids], "id bigint"), "numbers")

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from payops.defaults import RUN_DATE
+from payops.functions.timestamps import day_of
 from payops.plans.failures.causes import invoice_failure_causes
 from payops.plans.marts.active_payers import active_payers
 from payops.plans.marts.dashboard import payer_info, payer_ticket_metrics
@@ -15,10 +16,13 @@ from payops.plans.payers.value import top_payers_by_amount
 from payops.plans.quality.orders import order_quarantine
 from payops.plans.support.tickets import rejected_ticket_causes
 from payops.sources.schemas import SCHEMAS, SchemaError
-from payops.sources.tables import CatalogTables, ExtractedTables, ParquetTables
+from payops.sources.tables import DAY_COLUMN, CatalogTables, ExtractedTables, ParquetTables
+from payops.streaming.orders import stream_top_payers
 from tests.compare import assert_as_defined, physical_plan, values
 from tests.tables import invoice
 
+LAST_THIRTY_DAYS = r"PartitionFilters: .*created_day#\d+ >= 2025-08-16"
+
 
 @pytest.fixture
 def nothing_looks_small(spark):
@@ -84,10 +88,21 @@ def test_an_extract_serves_as_a_source_and_skips_the_days_not_needed(spark, tabl
     source = tables(invoice=[invoice(1), invoice(2, payer_id="bob", created_at="2025-01-01")])
     table_extract(spark, source, "invoice", output)
     payers = active_payers(ExtractedTables(spark, output), RUN_DATE)
-    assert re.search(r"PartitionFilters: .*created_day#\d+ >= 2025-08-16", physical_plan(payers))
+    assert re.search(LAST_THIRTY_DAYS, physical_plan(payers))
     assert values(payers, "payer_id") == ["ann"]
 
 
+@pytest.mark.parametrize("in_catalog", [False, True])
+def test_a_table_divided_by_day_is_pruned_and_can_be_streamed(spark, tables, output, in_catalog):
+    plain = tables(invoice=[invoice(1), invoice(2, payer_id="bob", created_at="2025-01-01")])
+    rows = ParquetTables(spark, plain).read("invoice").withColumn(DAY_COLUMN, day_of("created_at"))
+    name = f"daily_invoices_{in_catalog}"
+    rows.write.partitionBy(DAY_COLUMN).saveAsTable(name, path=f"{output}/invoice.parquet")
+    source = CatalogTables(spark, {"invoice": name}) if in_catalog else ParquetTables(spark, output)
+    assert re.search(LAST_THIRTY_DAYS, physical_plan(active_payers(source, RUN_DATE)))
+    assert values(stream_top_payers(spark, source), "payer_id") == ["ann", "bob"]
+
+
 def test_catalog_tables_are_cast_to_the_declared_types(spark, tables):
     rows = ParquetTables(spark, tables(invoice=[invoice(1, payer_id="42")])).read("invoice")
     rows.withColumn("payer_id", rows.payer_id.cast("int")).createOrReplaceTempView("numeric_payers")
