@@ -61,24 +61,29 @@ class OrderedGroups:
     def of(
         cls,
         rows: DataFrame,
-        keys: Sequence[str] | HotKeys,
+        keys: Sequence[str],
         order: Sequence[str],
         *,
         like: DataFrame | None = None,
     ) -> "OrderedGroups":
-        """Group by ``keys``, whose hot values may be known, and sort by ``order``, nulls first.
+        """Group by ``keys`` and sort by ``order``, nulls first.
 
         ``order`` must tell the rows of a group apart. The cuts are chosen by reading ``like``,
         cheaper rows that are spread in the same way, or else ``rows``, which should then be a scan
         or a materialised step.
         """
         like = rows if like is None else like
-        hot = keys if isinstance(keys, HotKeys) else HotKeys.of(like, keys)
-        sample, per_slice = sample_slices(like.select(*hot.keys, *order), hot.slice_rows)
-        _, crowded = hot.split(sample)
-        if crowded is not None:
-            rows = with_slices(rows, hot.keys, order, crowded, per_slice)
-        return cls(rows, hot.keys, list(order))
+        smallest = rows_per_slice(rows.sparkSession)
+        # The sample is kept for a moment, so that one scan gives both the hot keys and their cuts.
+        sample, per_slice = sample_slices(like.select(*keys, *order), smallest)
+        try:
+            hot = HotKeys.in_sample(sample.persist(), per_slice, keys)
+            _, crowded = hot.split(sample.sample(fraction=smallest / hot.slice_rows, seed=1))
+            if crowded is not None:
+                rows = with_slices(rows, keys, order, crowded, per_slice)
+        finally:
+            sample.unpersist()
+        return cls(rows, list(keys), list(order))
 
     @property
     def rows(self) -> DataFrame:

@@ -55,11 +55,16 @@ class HotKeys:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], count: int | None = None) -> "HotKeys":
         """Find the hot keys in one pass over the key columns, or none if ``count`` is small."""
-        keys, spark = list(keys), rows.sparkSession
-        smallest = rows_per_slice(spark)
+        smallest = rows_per_slice(rows.sparkSession)
         if count is not None and count <= smallest:
-            return cls(keys, smallest)
-        sample, per_slice = sample_slices(rows.select(*keys), smallest)
+            return cls(list(keys), smallest)
+        return cls.in_sample(*sample_slices(rows.select(*keys), smallest), keys)
+
+    @classmethod
+    def in_sample(cls, sample: DataFrame, per_slice: int, keys: Sequence[str]) -> "HotKeys":
+        """Find them in a sample of which ``per_slice`` rows stand for the smallest slice."""
+        keys, spark = list(keys), sample.sparkSession
+        smallest = rows_per_slice(spark)
         sizes = sample.groupBy(*keys).agg((F.count("*") * smallest / per_slice).alias("_rows"))
         # A key beyond the limit is no larger than the mean of those within it, and so fits a slice.
         largest = sizes.where(F.col("_rows") > smallest).orderBy(F.desc("_rows")).limit(MAX_SLICES)

@@ -26,11 +26,10 @@ def trailing_sums(
     materialised step.
     """
     in_micros = {name: (value, micros(span)) for name, (value, span) in sums.items()}
-    hot = HotKeys.of(rows, keys)
-    ordinary, crowded = hot.split(rows.withColumn("_time", epoch_micros(time)))
+    ordinary, crowded = HotKeys.of(rows, keys).split(rows.withColumn("_time", epoch_micros(time)))
     summed = _in_one_window(ordinary, keys, in_micros)
     if crowded is not None:
-        summed = summed.unionByName(_across_slices(crowded, hot, row_id, in_micros))
+        summed = summed.unionByName(_across_slices(crowded, keys, row_id, in_micros))
     return summed.drop("_time")
 
 
@@ -46,7 +45,7 @@ def _in_one_window(rows: DataFrame, keys: Sequence[str], sums: Sums) -> DataFram
     )
 
 
-def _across_slices(rows: DataFrame, hot: HotKeys, row_id: str, sums: Sums) -> DataFrame:
+def _across_slices(rows: DataFrame, keys: Sequence[str], row_id: str, sums: Sums) -> DataFrame:
     """A span may reach over many slices, so it is turned into entries in one running total.
 
     A row's value is entered at its time and taken out again a span later. The row itself sorts
@@ -57,7 +56,7 @@ def _across_slices(rows: DataFrame, hot: HotKeys, row_id: str, sums: Sums) -> Da
     entries = rows.withColumn("_delay", F.explode(delays)).withColumns(
         {"_at": F.col("_time") + F.coalesce(delay, F.lit(0)), "_is_row": delay.isNull()}
     )
-    ledger = OrderedGroups.of(entries, hot, ["_at", "_is_row", row_id])
+    ledger = OrderedGroups.of(entries, keys, ["_at", "_is_row", row_id])
     totals = ledger.running_sum(
         **{
             name: F.when(delay == 0, value).when(delay == span, -value).otherwise(0)
