@@ -40,6 +40,11 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return values
 
 
+def each_list(values: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+    """A view of each list."""
+    return np.split(values, offsets[1:-1])
+
+
 def reduce_lists(operation: np.ufunc, values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Each list reduced to one value; an empty list gives 0."""
     filled = offsets[1:] > offsets[:-1]
@@ -63,6 +68,26 @@ def runs(*columns: np.ndarray) -> Iterator[slice]:
     return map(slice, bounds, bounds[1:])
 
 
+def sorted_rows(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts rows of small natural numbers, and which sorted rows are new."""
+    keys = columns[0].astype(np.int64)
+    for column in columns[1:]:
+        size = int(column.max()) + 1
+        if keys.max() >= (1 << 63) // size - 1:
+            keys = np.unique(keys, return_inverse=True)[1]
+        keys = keys * size + column
+    order = np.argsort(keys)
+    return order, starts_run(keys[order])
+
+
+def distinct_rows(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An example of each distinct row, in sorted order, and the number of each row among those."""
+    order, is_new = sorted_rows(*columns)
+    numbers = np.empty(len(order), np.int64)
+    numbers[order] = np.cumsum(is_new) - 1
+    return order[is_new], numbers
+
+
 def bounded_slices(offsets: np.ndarray, size: int) -> Iterator[slice]:
     """Consecutive groups of lists with at most ``size`` values; a longer list comes alone."""
     start = 0
@@ -83,6 +108,13 @@ def list_parts(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return lists.flatten().to_numpy(zero_copy_only=False), offsets_of(lengths)
 
 
+def struct_lists(lists: pa.Array) -> list[np.ndarray]:
+    """Each list of structs of integers as a matrix with a column per field."""
+    fields = [field.to_numpy().astype(np.int64) for field in lists.flatten().flatten()]
+    lengths = lists.value_lengths().fill_null(0).to_numpy()
+    return each_list(np.column_stack(fields), offsets_of(lengths))
+
+
 def list_column(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     """The Arrow list column with these values and offsets."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

@@ -20,6 +20,7 @@ from payops.llm.arrays import (
     GOLDEN,
     binary_column,
     byte_parts,
+    each_list,
     list_column,
     list_parts,
     offsets_of,
@@ -64,7 +65,7 @@ def _ngram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     lengths = np.diff(words.offsets)
     counts = np.maximum(lengths - n + 1, np.minimum(lengths, 1))
     ngrams, offsets = window_hashes(padded, n)[ranges(starts, counts)], offsets_of(counts)
-    for own in np.split(ngrams, offsets[1:-1]):
+    for own in each_list(ngrams, offsets):
         own.sort()
     distinct = np.flatnonzero(starts_run(owners(offsets), ngrams))
     return ngrams[distinct], np.searchsorted(distinct, offsets)
@@ -90,7 +91,7 @@ def _signature(n: int, banding: Banding) -> Column:
     def signature(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in text_batches(columns):
             ngrams, offsets = _ngram_sets(texts, n)
-            digests = [xxhash.xxh3_128_digest(own) for own in np.split(ngrams, offsets[1:-1])]
+            digests = [xxhash.xxh3_128_digest(own) for own in each_list(ngrams, offsets)]
             hashes = _band_hashes(ngrams, offsets, banding).ravel()
             buckets = list_column(hashes, np.arange(len(offsets)) * banding.bands)
             yield pa.StructArray.from_arrays(

@@ -1,17 +1,28 @@
 """Each operator applied, with its usual settings, to a folder of Parquet tables."""
 
+import os
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payops.llm import warc
+from payops.llm.byte_bpe import ByteBpe
+from payops.llm.documents import valid_text
 from payops.llm.embedding_dedup import duplicate_embeddings
 from payops.llm.jaccard import similar_documents
+from payops.llm.language_model import score_documents
 from payops.llm.neighbours import nearest_neighbours
+from payops.llm.packing import pack
+from payops.llm.passages import cut_passages, find_passages
+from payops.llm.quality import fit_quality
+from payops.llm.sentence_pieces import PieceModel
+from payops.llm.toxicity import DEFAULT_THRESHOLD, ToxicityFilter
 from payops.sources import files
 from payops.sources.scratch import output_folder
 
+MIN_QUALITY = 0.3
+
 # The pages do not say when they were fetched, but every archive record needs a date.
 UNKNOWN_FETCH_TIME = datetime(1970, 1, 1)
 
@@ -21,6 +32,29 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(files.child(folder, f"{name}.parquet"))
 
 
+def read_labels(spark: SparkSession, folder: str, column: str) -> DataFrame:
+    """``doc_id`` and one column of the table ``labels`` as ``label``."""
+    return read_table(spark, folder, "labels").select("doc_id", F.col(column).alias("label"))
+
+
+def tokenizer_path(name: str, tokenizers: str | None = None) -> str:
+    """A file in the folder ``tokenizers``, which defaults to the variable TOKENIZER_DIR."""
+    return os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], name)
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
+
+
+def _reaches(threshold: float) -> Column:
+    return (F.col("score") >= threshold).cast("int").alias("predicted")
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability under a trigram model learned from four fifths of them."""
+    return score_documents(read_table(spark, folder, "documents"), trains=~_in_fold(1, 5))
+
+
 def archived_pages(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Archive the pages in the new folder ``output``, and list the records read back from it."""
     archives = output_folder(spark, output)
@@ -45,6 +79,18 @@ FROM records
 """
 
 
+def document_pieces(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    model = PieceModel.load(tokenizer_path("piece_bpe_32k.model", tokenizers))
+    encoded = read_table(spark, folder, "documents").select(
+        "doc_id", F.xxhash64(valid_text()).alias("digest"), model.encode("text").alias("ids")
+    )
+    round_trips = F.xxhash64(model.decode("ids")) == F.col("digest")
+    return encoded.select(
+        "doc_id", "ids", F.size("ids").cast("long").alias("n_ids"), round_trips.alias("round_trips")
+    )
+
+
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest embeddings of every embedding whose id is divisible by 20."""
     embeddings = read_table(spark, folder, "embeddings")
@@ -56,6 +102,47 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return duplicate_embeddings(read_table(spark, folder, "embeddings"), 0.93, within="label")
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being good, learned from the labels outside one fifth of them."""
+    docs, held_out = read_table(spark, folder, "documents"), _in_fold(0, 5)
+    model = fit_quality(docs, read_labels(spark, folder, "quality").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score().alias("score"))
+    return scored.select("*", _reaches(MIN_QUALITY))
+
+
+def packed_pieces(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """The pieces of the documents in sequences of 1024 tokens, each with a checksum of its ids."""
+    pieces = pack(docs, ByteBpe.load(tokenizer_path("byte_bpe_50k.json", tokenizers)))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    placed = ["doc_tokens", "sequence_id", "offset", "source", "ids"]
+    return pieces.select("doc_id", "start", "length", checksum, *placed)
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Where each piece of each document lies when every sequence mirrors the mix of sources."""
+    return packed_pieces(read_table(spark, folder, "documents"), tokenizers).drop("ids")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being toxic, learned from the labels outside one third of them.
+
+    ``predicted`` applies the default threshold, and ``rejected`` that of the document's language.
+    """
+    docs, held_out = read_table(spark, folder, "documents"), _in_fold(1, 3)
+    labels = read_labels(spark, folder, "toxic").where(~held_out)
+    verdicts = [_reaches(DEFAULT_THRESHOLD), "threshold", "rejected"]
+    judged = ToxicityFilter.fit(docs, labels).judge(docs)
+    return judged.select("doc_id", held_out.alias("held_out"), "score", *verdicts)
+
+
 def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Classes of documents whose five-word shingles have a Jaccard similarity of 0.8 or more."""
     return similar_documents(read_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the passages of 50 words or more that an earlier one holds."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    count = F.size("passages").alias("n_passages")
+    cut = cut_passages(docs, find_passages(docs))
+    return cut.select("original.doc_id", "text", "removed_words", count, "passages")

@@ -5,7 +5,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from payops.sources import files
 from payops.sources.scratch import shared_folder
@@ -16,20 +16,19 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _PARQUET_OPTIONS = {
     "parquet.block.size": 16 << 20,
     "parquet.page.size.row.check.min": 1,
-    "parquet.enable.dictionary": False,
+    "parquet.enable.dictionary": "false",
 }
 
 
 @contextmanager
-def _writer(rows: DataFrame) -> Iterator[DataFrameWriter]:
-    """A writer whose shuffle files Spark releases as soon as the rows are stored."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark release the shuffle files of a write as soon as its rows are stored."""
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        yield rows.write.format("parquet").options(**_PARQUET_OPTIONS)
+        yield
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
 @dataclass(frozen=True)
@@ -40,20 +39,27 @@ class Steps:
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once and read them from storage from now on."""
-        path = files.child(self.folder, uuid4().hex)
-        with _writer(rows) as writer:
-            writer.save(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-    def store_bucketed(self, rows: DataFrame, key: str, buckets: int) -> DataFrame:
-        """``store``, in such a way that grouping the rows by ``key`` needs no shuffle."""
-        spark, name = rows.sparkSession, f"payops_step_{uuid4().hex}"
-        with _writer(rows) as writer:
-            writer.bucketBy(buckets, key).saveAsTable(name, path=files.child(self.folder, name))
-        stored = spark.table(name).select("*")
-        # The plan keeps the bucketing, and dropping an external table leaves its files.
-        spark.sql(f"DROP TABLE {name}")
-        return stored
+        spark, path = rows.sparkSession, files.child(self.folder, uuid4().hex)
+        with _releasing_shuffles(spark):
+            rows.write.options(**_PARQUET_OPTIONS).parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    def append_bucketed(self, name: str, rows: DataFrame, key: str, buckets: int) -> DataFrame:
+        """Add rows to a named step, and give all its rows, which need no shuffle on ``key``."""
+        spark, table = rows.sparkSession, f"payops_step_{uuid4().hex}"
+        options = ", ".join(f"'{option}' '{value}'" for option, value in _PARQUET_OPTIONS.items())
+        spark.sql(
+            f"CREATE TABLE {table} ({rows.schema.toDDL().replace(' NOT NULL', '')}) USING parquet "
+            f"OPTIONS ({options}) CLUSTERED BY ({key}) INTO {buckets} BUCKETS LOCATION :path",
+            {"path": files.child(self.folder, name)},
+        )
+        try:
+            with _releasing_shuffles(spark):
+                rows.write.insertInto(table)
+            return spark.table(table)
+        finally:
+            # The plan keeps the bucketing, and dropping an external table leaves its files.
+            spark.sql(f"DROP TABLE {table}")
 
 
 @contextmanager
