@@ -108,12 +108,12 @@ class PassageSearch:
     def _open_windows(
         self, words: np.ndarray, shared: np.ndarray, passages: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes and starts of the full windows that may repeat and touch no known passage."""
+        """The hashes and starts of the full windows that may repeat and are not yet covered."""
         is_shared, is_open = np.zeros(len(words), bool), np.ones(len(words), bool)
         is_shared[shared] = True
         for start, stop in passages[:, :2]:
             is_open[start:stop] = False
-        is_open = _sliding(np.minimum, is_open, self.min_words)
+        is_open = _sliding(np.maximum, is_open, self.min_words)
         windows = self.min_words - self.seed_words - self.window + 2
         is_seeded = _sliding(np.minimum, _sliding(np.maximum, is_shared, self.window), windows)
         starts = np.flatnonzero(is_open & is_seeded[: len(is_open)])
