@@ -68,4 +68,4 @@ def sample_examples(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
 
 def logistic(log_odds: np.ndarray | float) -> np.ndarray:
     """The probabilities with these log odds."""
-    return 0.5 + 0.5 * np.tanh(0.5 * np.float64(log_odds))
+    return 0.5 + 0.5 * np.tanh(0.5 * np.asarray(log_odds, np.float64))

@@ -265,7 +265,10 @@ def _read_record(stream: BinaryIO, chunk_bytes: int) -> Iterator[tuple]:
             return
 
 
-def _read_archive(uri: str, chunk_bytes: int, report_damage: bool) -> Iterator[tuple]:
+def stream_archive(
+    uri: str, chunk_bytes: int = CHUNK_BYTES, report_damage: bool = False
+) -> Iterator[tuple]:
+    """The rows that ``read_chunks`` gives for one file, one at a time."""
     system, path = _locate(uri)
     with io.BufferedReader(system.open_input_stream(path), CHUNK_BYTES) as stream:
         try:
@@ -295,7 +298,7 @@ def read_chunks(
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
         for uri in (uri for batch in batches for uri in batch["path"].to_pylist()):
-            for row in _read_archive(uri, chunk_bytes, report_damage):
+            for row in stream_archive(uri, chunk_bytes, report_damage):
                 rows.append(row)
                 size += sum(len(value) for value in row if isinstance(value, (str, bytes)))
                 if size >= _BATCH_BYTES:
