@@ -11,10 +11,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from payops.llm.arrays import binary_column, byte_parts, list_column, reduce_lists
+from payops.llm.batches import batch_function
 from payops.llm.documents import valid_text
 from payops.llm.segments import BATCH_BYTES, SegmentMemory
 from payops.llm.words import WHITE_SPACE, text_batches
@@ -126,7 +126,7 @@ class ByteBpe:
         if not 0 <= end_id < self.size:
             raise ValueError(f"the vocabulary has no id {end_id}")
 
-        @F.arrow_udf("binary")
+        @batch_function("binary")
         def token_ids(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             memory = SegmentMemory(self._segment_encoder())
             for data, offsets in map(byte_parts, text_batches(columns, BATCH_BYTES)):
@@ -134,4 +134,4 @@ class ByteBpe:
                 ended = np.insert(ids.astype(self.id_type), offsets[1:], end_id)
                 yield binary_column(ended, offsets + np.arange(len(offsets)))
 
-        return token_ids.asNondeterministic()(valid_text(text))
+        return token_ids(valid_text(text))

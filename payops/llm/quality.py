@@ -11,9 +11,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from payops.llm.arrays import each_list, offsets_of, reduce_lists, scramble
+from payops.llm.batches import batch_function
 from payops.llm.documents import valid_text
 from payops.llm.examples import logistic, sample_examples
 from payops.llm.words import split_words, text_batches
@@ -69,12 +69,11 @@ class QualityModel:
     def score(self, text: Column | str = "text") -> Column:
         """The probability that a whole text has label 1. A null text is scored as an empty one."""
 
-        @F.arrow_udf("double")
+        @batch_function("double")
         def quality(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             return (pa.array(self.probabilities(texts)) for texts in text_batches(columns))
 
-        # This keeps the optimiser from scoring again for each use of the column.
-        return quality.asNondeterministic()(valid_text(text))
+        return quality(valid_text(text))
 
 
 def _bags(texts: pa.Array, bucket_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payops.llm.arrays import each_list, owners
+from payops.llm.batches import batch_function
 from payops.llm.documents import id_list, valid_text
 from payops.llm.examples import binary_labels, logistic, sample_examples
 from payops.llm.steps import lasting
@@ -92,12 +93,11 @@ class ToxicityModel:
     def score(self, text: Column | str = "text") -> Column:
         """The probability that a whole text is toxic. A null text is scored as an empty one."""
 
-        @F.arrow_udf("double")
+        @batch_function("double")
         def toxicity(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             return (pa.array(self.probabilities(texts)) for texts in text_batches(columns))
 
-        # This keeps the optimiser from scoring again for each use of the column.
-        return toxicity.asNondeterministic()(valid_text(text))
+        return toxicity(valid_text(text))
 
     def learn(self, rows: np.ndarray, label: int, rate: float, in_filter: np.ndarray) -> None:
         """Take a gradient step on one text; only the window that a filter kept is affected."""
