@@ -1,32 +1,34 @@
 """Predicting which payers stop coming."""
 
 from datetime import date
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payops.defaults import CHURN_DATE
 from payops.functions.measures import total
-from payops.functions.timestamps import day_of, days_before
+from payops.functions.timestamps import day_of
 from payops.jobs import job
 from payops.models.logistic import fit_logistic, in_steps, with_probability
 from payops.records.orders import all_payins
 from payops.sources.scratch import materialize
 from payops.sources.tables import Source, open_tables
 
-# How many earlier dates, a horizon apart, the model learns from.
-PAST_SNAPSHOTS = 2
-
 _HABITS = ["idle_days", "known_days", "recent_visits", "earlier_visits"]
 
 
-def _snapshot(visits: DataFrame, as_of: date, horizon_days: int) -> DataFrame:
+def _snapshots(visits: DataFrame, as_of: date, horizon_days: int) -> DataFrame:
     """The payers seen within a horizon before a date: their habits, and if they then stayed away.
 
-    The habits are on a log scale and use nothing from the date on.
+    The dates lie ``horizons_ago`` before ``as_of``, as far back as a payer has visits. The habits
+    are on a log scale and use nothing from their date on.
     """
-    age = F.datediff(F.lit(as_of), "day")
+    days_ago = F.datediff(F.lit(as_of), "day")
+    # A payer has one row per calendar day at most.
+    seen_in = F.collect_set(F.when(days_ago > 0, F.floor((days_ago - 1) / horizon_days)))
+    visits = visits.withColumn("seen_in", seen_in.over(Window.partitionBy("payer_id")))
+    visits = visits.withColumn("horizons_ago", F.explode("seen_in"))
+    age = days_ago - F.col("horizons_ago") * horizon_days
     is_recent = age.between(1, horizon_days)
     habits = [
         F.min(F.when(is_recent, age)),
@@ -34,29 +36,31 @@ def _snapshot(visits: DataFrame, as_of: date, horizon_days: int) -> DataFrame:
         F.count_if(is_recent),
         F.count_if(age.between(horizon_days + 1, 3 * horizon_days)),
     ]
-    payers = visits.groupBy("payer_id").agg(
+    return visits.groupBy("payer_id", "horizons_ago").agg(
         total(F.when(is_recent, F.col("count"))).alias("recent_invoices"),
         (~F.bool_or(age.between(1 - horizon_days, 0))).cast("int").alias("label"),
         *(in_steps(F.log1p(h), 0.25).alias(name) for name, h in zip(_HABITS, habits, strict=True)),
     )
-    return payers.where(F.col("recent_invoices") > 0)
 
 
 @job
 def payer_churn_model(
-    spark: SparkSession, source: Source, as_of: date = CHURN_DATE, horizon_days: int = 30
+    spark: SparkSession,
+    source: Source,
+    as_of: date = CHURN_DATE,
+    horizon_days: int = 30,
+    snapshots: int | None = None,
 ) -> DataFrame:
     """Predict which recently active payers will make no attempt within the horizon after a date.
 
-    The model learns from the same question asked on earlier dates, whose answers were all known by
-    ``as_of``. Later invoices only supply ``label``, the outcome to check the prediction against.
+    The model learns from the same question asked on earlier dates, a horizon apart, whose answers
+    were all known by ``as_of``: on all such dates, or on the latest ``snapshots`` of them. Later
+    invoices only supply ``label``, the outcome to check the prediction against.
     """
     payins = all_payins(open_tables(spark, source), "payer_id", "created_at")
-    visits = materialize(payins.groupBy("payer_id", day_of("created_at").alias("day")).count())
-    past = [
-        _snapshot(visits, days_before(as_of, n * horizon_days), horizon_days)
-        for n in range(1, PAST_SNAPSHOTS + 1)
-    ]
-    model = fit_logistic(reduce(DataFrame.unionByName, past), categories=[], measures=_HABITS)
-    scored = with_probability(_snapshot(visits, as_of, horizon_days), model)
+    visits = payins.groupBy("payer_id", day_of("created_at").alias("day")).count()
+    payers, ago = materialize(_snapshots(visits, as_of, horizon_days)), F.col("horizons_ago")
+    past = payers.where(ago > 0 if snapshots is None else ago.between(1, snapshots))
+    model = fit_logistic(past, categories=[], measures=_HABITS)
+    scored = with_probability(payers.where(ago == 0), model)
     return scored.select("payer_id", "recent_invoices", "label", "probability")

@@ -7,11 +7,9 @@ that back in leaves one equation per engine, whose terms are sums over payers:
     (invoices + penalty) * effect - sum over payers of weight * (their weights . effects) = surplus
 
 where a payer's weight at an engine is their invoices there over the root of their invoices plus
-the penalty.
+the penalty. One pass over the payers gives those sums, and conjugate gradients solve the equations.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,14 +17,10 @@ from payops.functions.measures import ratio
 from payops.jobs import job
 from payops.operators.gram import gram_matrix
 from payops.operators.linear import conjugate_gradients
-from payops.operators.skew import HotKeys
 from payops.records.orders import all_payins, successes
 from payops.sources.scratch import materialize
 from payops.sources.tables import Source, Tables, open_tables
 
-# Up to this many engines the equations are written out, in at most 8 MB.
-MAX_DENSE_ENGINES = 1024
-
 
 def _cells(tables: Tables, penalty: float) -> DataFrame:
     """One row per payer and engine, with its ``weight`` and the payer's totals."""
@@ -43,33 +37,25 @@ def _cells(tables: Tables, penalty: float) -> DataFrame:
     ).withColumn("weight", F.col("invoices") / F.sqrt(F.col("payer_invoices") + penalty))
 
 
-def _effects_at_once(cells: DataFrame, engines: DataFrame, penalty: float) -> DataFrame:
-    """Sum the equations' terms in one pass over the cells, and solve them exactly."""
-    table = engines.select("engine_id", "invoices", "surplus").toArrow().sort_by("engine_id")
-    ids, invoices, surplus = (column.to_numpy() for column in table.columns)
-    overlaps = gram_matrix(cells, "payer_id", "engine_id", F.col("weight")).toArrow()
-    a, b = (np.searchsorted(ids, overlaps[side].to_numpy()) for side in "ab")
-    shared = np.zeros((len(ids), len(ids)))
-    shared[a, b] = shared[b, a] = overlaps["product"].to_numpy()
-    effects = np.linalg.solve(np.diag(invoices + penalty) - shared, surplus)
-    return cells.sparkSession.createDataFrame(pa.table({"engine_id": ids, "effect": effects}))
-
-
-def _effects_in_steps(cells: DataFrame, engines: DataFrame, penalty: float) -> DataFrame:
-    """Reach the same solution for any number of engines, with one pass over the cells per step."""
-    busy = HotKeys.of(cells, ["engine_id"])
-    weight, effect = F.col("weight"), F.col("effect")
+def _effects(cells: DataFrame, engines: DataFrame, penalty: float) -> DataFrame:
+    """Solve the equations. Scaled by the size of each engine, they need only a few steps."""
+    sized = engines.withColumn("scale", F.sqrt(F.col("invoices") + penalty))
+    overlaps = gram_matrix(cells, "payer_id", "engine_id", F.col("weight"))
+    for side in "ab":
+        scaled = overlaps.join(sized.select(F.col("engine_id").alias(side), "scale"), side)
+        overlaps = scaled.select("a", "b", (F.col("product") / F.col("scale")).alias("product"))
+    overlaps = materialize(overlaps)
+    mirrored = overlaps.where("a != b").select("b", "a", "product")
+    # An engine has one term per engine at most.
+    terms = overlaps.union(mirrored).toDF("equation", "engine_id", "product")
 
     def left_sides(effects: DataFrame) -> DataFrame:
-        return (
-            busy.join(cells, effects)
-            .withColumn("payer_sum", F.sum(weight * effect).over(Window.partitionBy("payer_id")))
-            .groupBy("engine_id")
-            .agg((F.sum("invoices") + penalty) * F.max(effect) - F.sum(weight * F.col("payer_sum")))
-        )
+        shared = terms.join(effects, "engine_id").selectExpr("equation", "-product * effect")
+        return effects.union(shared).groupBy("engine_id").agg(F.sum("effect"))
 
-    surpluses = engines.select("engine_id", F.col("surplus").alias("effect"))
-    return conjugate_gradients(left_sides, surpluses)
+    surpluses = sized.selectExpr("engine_id", "surplus / scale AS effect")
+    solved = sized.join(conjugate_gradients(left_sides, surpluses), "engine_id")
+    return solved.withColumn("effect", F.col("effect") / F.col("scale"))
 
 
 @job
@@ -91,10 +77,9 @@ def engine_adjusted_success(spark: SparkSession, source: Source, penalty: float
             ),
         )
     )
-    count, mean = engines.agg(F.count("*"), ratio(F.sum("successes"), F.sum("invoices"))).first()
+    (mean,) = engines.agg(ratio(F.sum("successes"), F.sum("invoices"))).first()
     engines = engines.withColumn("surplus", F.col("net_successes") - F.col("net_invoices") * mean)
-    solve = _effects_at_once if count <= MAX_DENSE_ENGINES else _effects_in_steps
-    return engines.join(solve(cells, engines, penalty), "engine_id").select(
+    return _effects(cells, engines, penalty).select(
         "engine_id",
         "invoices",
         "payers",

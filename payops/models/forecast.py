@@ -3,57 +3,68 @@
 A day's forecast is the client's own level times the market's factor for that day. The factor
 carries the weekday pattern and the growth, both learnt from all clients together, because most
 clients are too small to show them. Levels are medians, so a flood of retries does not move them.
+Every past day counts, with a weight that halves as it ages.
 """
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from payops.defaults import FORECAST_START
 from payops.functions.measures import total
-from payops.functions.periods import Period
 from payops.functions.timestamps import days_before
 from payops.jobs import job
 from payops.plans.clients.conversion import WEEK_DAYS, client_days
 from payops.sources.scratch import materialize
 from payops.sources.tables import Source, Tables, open_tables
 
+# Weighted medians need whole numbers, so this is the weight of the latest day and 1 is the least.
+_FULL_WEIGHT = 10**9
 
-def _every_day(tables: Tables, span: Period, start: date) -> DataFrame:
-    """The ``invoices`` of clients known before ``start``, on each of their days in a span."""
+
+def _every_day(tables: Tables, start: date, end: date) -> DataFrame:
+    """The ``invoices`` of clients known before ``start``, on each of their days through ``end``."""
     first_day = F.min("created_day").over(Window.partitionBy("client_id"))
     days = client_days(tables).withColumn("first_day", first_day).where(F.col("first_day") < start)
     # A client's first row also brings the zeros for all of its days.
-    calendar = F.sequence(F.greatest("first_day", F.lit(span.start)), F.lit(span.end))
+    calendar = F.sequence("first_day", F.lit(end))
     is_first = F.col("created_day") == F.col("first_day")
     covered = F.when(is_first, calendar).otherwise(F.array("created_day"))
     own_count = F.when(F.col("day") == F.col("created_day"), F.col("invoices"))
     return (
         days.withColumn("day", F.explode(covered))
-        .where(F.col("day").between(span.start, span.end))
+        .where(F.col("day") <= end)
         .groupBy("client_id", "day")
         .agg(total(own_count).alias("invoices"))
     )
 
 
-def _market_factors(days: DataFrame, start: date) -> DataFrame:
+def _weight(start: date, half_life_days: float) -> Column:
+    """How much a day counts: nothing from ``start`` on, and the less the longer before it."""
+    age = F.datediff(F.lit(start), "day")
+    faded = F.floor(_FULL_WEIGHT * F.pow(0.5, age / half_life_days)) + 1
+    return F.when(age > 0, faded).otherwise(0)
+
+
+def _market_factors(days: DataFrame, start: date, weight: Column) -> DataFrame:
     """The ``factor`` of each day: the market's volume as expected from the days before start."""
+
+    def mean(value: Column, window: WindowSpec) -> Column:
+        return F.try_divide(F.sum(weight * value).over(window), F.sum(weight).over(window))
+
     market = days.groupBy("day").agg(F.sum("invoices").alias("invoices"))
-    is_past = F.col("day") < start
-    time, volume = F.datediff("day", F.lit(start)), F.when(is_past, F.log1p("invoices"))
+    time, volume = F.datediff("day", F.lit(start)).cast("double"), F.log1p("invoices")
     # These windows hold one row per day of the history and the horizon.
     weekday, overall = Window.partitionBy(F.weekday("day")), Window.partitionBy()
     centred = market.withColumns(
-        {
-            "volume_offset": volume - F.avg(volume).over(weekday),
-            "time_offset": time - F.avg(F.when(is_past, time)).over(weekday),
-        }
+        {"excess": volume - mean(volume, weekday), "lead": F.round(time - mean(time, weekday), 6)}
     )
-    growth = F.coalesce(F.regr_slope("volume_offset", "time_offset").over(overall), F.lit(0.0))
-    trended = centred.withColumn("trend", growth * time)
+    lead = F.col("lead")
+    growth = F.try_divide(mean(lead * F.col("excess"), overall), mean(lead * lead, overall))
+    trended = centred.withColumn("trend", F.coalesce(growth, F.lit(0.0)) * time)
     rest = volume - F.col("trend")
-    pattern = F.coalesce(F.median(rest).over(weekday), F.avg(rest).over(overall))
+    pattern = F.coalesce(F.percentile(rest, 0.5, weight).over(weekday), mean(rest, overall))
     return trended.select("day", F.exp(F.col("trend") + pattern).alias("factor"))
 
 
@@ -63,21 +74,21 @@ def client_volume_forecast(
     source: Source,
     start: date = FORECAST_START,
     horizon_days: int = 14,
-    history_days: int = 140,
+    half_life_days: float = 60.0,
 ) -> DataFrame:
     """Forecast each client's daily number of invoices, and set it beside what happened.
 
-    Only invoices from before ``start`` are used. ``baseline`` is the naive forecast to beat: the
-    count on the same weekday of the last known week.
+    All invoices from before ``start`` are used, and a day's weight halves every ``half_life_days``.
+    ``baseline`` is the naive forecast to beat: the count on the same weekday of the last week.
     """
-    span = Period(days_before(start, history_days), start + timedelta(horizon_days - 1))
-    days = materialize(_every_day(open_tables(spark, source), span, start))
+    end, weight = start + timedelta(horizon_days - 1), _weight(start, half_life_days)
+    days = materialize(_every_day(open_tables(spark, source), start, end))
     day, invoices = F.col("day"), F.col("invoices")
     client = Window.partitionBy("client_id")
-    level = F.median(F.when(day < start, invoices / F.col("factor"))).over(client)
+    level = F.percentile(invoices / F.col("factor"), 0.5, weight).over(client)
     last_week = F.when(day.between(days_before(start, WEEK_DAYS), days_before(start, 1)), invoices)
     baseline = F.max(last_week).over(Window.partitionBy("client_id", F.weekday(day)))
-    forecasts = days.join(F.broadcast(_market_factors(days, start)), "day").select(
+    forecasts = days.join(F.broadcast(_market_factors(days, start, weight)), "day").select(
         "client_id",
         day.alias("forecast_day"),
         invoices.alias("actual"),

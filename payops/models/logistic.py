@@ -21,8 +21,10 @@ HASHED_FEATURES = 2**14
 # The weight of the prior that pulls the effect of a rare category towards none.
 PENALTY = 10.0
 
-# Further iterations only trade weight between features that say the same.
-ITERATIONS = 20
+# A fit ends once its objective improves by less than this share. One that still has not after so
+# many iterations is broken, and fails.
+TOLERANCE = 1e-4
+FAIL_AFTER_ITERATIONS = 2000
 
 # A payer's record starts from this many imagined outcomes of each kind.
 PRIOR_OUTCOMES = 3
@@ -72,10 +74,13 @@ def fit_logistic(
         probabilityCol="chances",
         regParam=PENALTY / total_weight,
         standardization=False,
-        maxIter=ITERATIONS,
-        tol=1e-4,
+        maxIter=FAIL_AFTER_ITERATIONS,
+        tol=TOLERANCE,
     )
-    return Pipeline(stages=[hasher, regression]).fit(weighted)
+    model = Pipeline(stages=[hasher, regression]).fit(weighted)
+    if model.stages[-1].summary.totalIterations >= FAIL_AFTER_ITERATIONS:
+        raise ArithmeticError(f"the fit did not converge in {FAIL_AFTER_ITERATIONS} iterations")
+    return model
 
 
 def with_probability(rows: DataFrame, model: PipelineModel) -> DataFrame:

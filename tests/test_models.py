@@ -1,13 +1,13 @@
 """The models: their accuracy on rows held out, their blindness to the future, and odd rows."""
 
 from collections import Counter
-from datetime import datetime, time
+from datetime import datetime, time, timedelta
 
 import numpy as np
 import pytest
 
 from payops.defaults import APPEAL_SCORING_START, CHURN_DATE, FORECAST_START
-from payops.models import engine_effects
+from payops.models import engine_effects, logistic
 from payops.models.anomalies import payer_anomaly_scores
 from payops.models.churn import payer_churn_model
 from payops.models.forecast import client_volume_forecast
@@ -15,7 +15,7 @@ from payops.models.outcomes import appeal_rejection_model, payin_success_model
 from payops.models.segments import payer_behaviour_segments
 from tests.awkward import awkward_rows
 from tests.compare import assert_as_defined, assert_same_rows, query, values
-from tests.tables import appeal, invoice, ticket, withdraw
+from tests.tables import add_file, appeal, invoice, ticket, withdraw
 
 
 def _assert_predicts(scored, least_area, largest_bias):
@@ -78,6 +78,19 @@ def test_the_churn_model_predicts_the_next_month(spark, sample):
     _assert_predicts(payer_churn_model(spark, sample), 0.70, 0.10)
 
 
+def test_churn_is_learned_from_all_earlier_dates_unless_told_otherwise(spark, tables):
+    gone = [invoice(n, payer_id=f"p{n}", created_at="2025-01-10") for n in range(1, 40)]
+    source = tables(invoice=[*gone, invoice(99, created_at="2025-08-10")])
+    assert values(payer_churn_model(spark, source), "probability")[0] > 0.9
+    assert values(payer_churn_model(spark, source, snapshots=2), "probability") == [0.5]
+
+
+def test_a_fit_that_does_not_converge_fails(spark, awkward, monkeypatch):
+    monkeypatch.setattr(logistic, "FAIL_AFTER_ITERATIONS", 1)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        payer_churn_model(spark, awkward)
+
+
 def test_the_chance_of_churn_ignores_later_invoices(spark, awkward, tables):
     scored = payer_churn_model(spark, awkward)
     assert_as_defined(scored.drop("probability"), awkward, "churned_payers")
@@ -90,6 +103,14 @@ def test_the_forecast_beats_the_same_weekday_of_the_last_week(spark, sample):
     assert (rows.forecast - rows.actual).abs().sum() < (rows.baseline - rows.actual).abs().sum()
 
 
+def test_an_invoice_of_any_age_bears_on_the_forecast(spark, tables):
+    days = [datetime(2024, 12, 2) + timedelta(days) for days in range(273)]
+    source = tables(invoice=[invoice(n, created_at=day) for n, day in enumerate(days)])
+    before = values(client_volume_forecast(spark, source), "forecast")
+    add_file(source, "invoice", [invoice(9, created_at=days[0])])
+    assert values(client_volume_forecast(spark, source), "forecast") != pytest.approx(before)
+
+
 def test_the_forecast_ignores_the_days_that_it_is_for(spark, awkward, tables):
     found = client_volume_forecast(spark, awkward)
     assert_as_defined(found.drop("forecast"), awkward, "forecast_days")
@@ -121,9 +142,7 @@ def test_payers_who_are_all_alike_share_a_segment(spark, tables):
     assert values(payer_behaviour_segments(spark, source, starts=1), "segment") == [0] * 7
 
 
-@pytest.mark.parametrize("dense_limit", [100, 0])
-def test_engine_ratings_minimise_the_penalised_squares(spark, awkward, monkeypatch, dense_limit):
-    monkeypatch.setattr(engine_effects, "MAX_DENSE_ENGINES", dense_limit)
+def test_engine_ratings_minimise_the_penalised_squares(spark, awkward):
     rows = query(
         awkward,
         """
