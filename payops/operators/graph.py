@@ -1,11 +1,13 @@
 """Connected groups and shortest distances in undirected graphs of any size.
 
 A graph is a DataFrame of ``node`` and ``neighbour`` pairs. Both algorithms pass labels along the
-edges, a few steps per Spark job, and keep what they need for the next job in shared storage. The
-edges of a hub are salted, and the labels that reach it are reduced before the shuffle.
+edges, many steps per Spark job, and keep what they need for the next job in shared storage. The
+edges of a hub are spread over tasks, and the labels that reach it are reduced before the shuffle.
 """
 
+import heapq
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import count
@@ -19,10 +21,8 @@ from payops.sources.scratch import materialize, materialize_counted
 
 STEPS_PER_JOB = 8
 
-# A search that is still going after this many jobs is following long chains. The parts ahead of it
-# that have at most this many pairs are then searched to their end, each within a task.
-JOBS_BEFORE_SHORTCUT = 4
-MAX_PART_PAIRS = 500_000
+# About this many edges are searched within one task.
+BLOCK_EDGES = 200_000
 
 
 def _pair(node: str, neighbour: str) -> Column:
@@ -53,39 +53,40 @@ class _Adjacency:
     def is_small(self) -> bool:
         return self.size <= MAX_BROADCAST_ROWS
 
-    def spread(self, labels: DataFrame, offer: Column) -> DataFrame:
-        """Have each node take the least label that its neighbours offer, several times over."""
+    def spread(self, labels: DataFrame) -> DataFrame:
+        """Have each node take the least label around it, several times over."""
         pairs = F.broadcast(self.pairs) if self.is_small else self.pairs
-        is_offered, least = offer.isNotNull(), F.min(offer)
         for _ in range(STEPS_PER_JOB):
-            offers = self.hubs.join(pairs, labels).where(is_offered)
-            labels = offers.groupBy("neighbour").agg(least).toDF("node", "label")
+            offers = self.hubs.join(pairs, labels)
+            labels = offers.groupBy("neighbour").agg(F.min("label")).toDF("node", "label")
         return labels
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``component``, some node of its group, for each node linked to another.
+def _mergers(edges: DataFrame) -> Iterator[DataFrame]:
+    """For each contraction of the graph, every remaining ``node`` and the ``component`` it joins.
 
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
     analysis", 2020): nodes merge into the nearby node with the least hash until no edge is left.
     The graph shrinks by a constant factor each time, however long its chains are.
     """
-    mergers = []
     for seed in count():
         graph = _Adjacency.of(edges)
         if not graph.size:
-            break
+            return
         nodes = graph.pairs.where(F.col("node") == F.col("neighbour"))
         own = nodes.select("node", F.struct(F.xxhash64(F.lit(seed), "node"), "node").alias("label"))
-        labels = graph.spread(own, F.col("label"))
+        labels = graph.spread(own)
         merger = materialize(labels.select("node", F.col("label.node").alias("component")))
-        mergers.append(merger)
+        yield merger
         edges = graph.pairs.where(F.col("node") < F.col("neighbour"))
         for _ in ("node", "neighbour"):
             renamed = graph.hubs.join(edges, merger).select("neighbour", "component")
             edges = renamed.toDF("node", "neighbour")
-    if not mergers:
-        return graph.pairs.toDF("node", "component")
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component``, some node of its group, for each node linked to another."""
+    mergers = list(_mergers(edges)) or [edges.selectExpr("node", "node AS component").limit(0)]
     return reduce(_through_later_mergers, reversed(mergers))
 
 
@@ -94,72 +95,75 @@ def _through_later_mergers(later: DataFrame, earlier: DataFrame) -> DataFrame:
     return followed.select("node", F.coalesce("final", "component").alias("component"))
 
 
-def _onward_from(depth: int) -> Column:
-    """A node keeps its own label and, unless it lies behind the frontier, offers it one further."""
-    label = F.col("label")
-    further = label.withField("distance", label["distance"] + 1)
-    is_loop = F.col("node") == F.col("neighbour")
-    return F.when(is_loop, label).when(label["distance"] >= depth, further)
-
-
-def _small_parts_ahead(graph: _Adjacency, labels: DataFrame, depth: int) -> DataFrame:
-    """The pairs of the small components that begin at the frontier, with its nodes' ``source``."""
-    passed, ahead = labels.where(F.col("label.distance") < depth), graph.pairs
-    for _ in ("node", "neighbour"):
-        kept = graph.hubs.join(ahead, passed, "left_anti")
-        ahead = kept.select("neighbour", "node").toDF("node", "neighbour")
-    nodes = connected_components(ahead).join(labels.select("node", "label.source"), "node", "left")
-    pairs = materialize(graph.hubs.join(ahead, nodes))
-    is_wanted = (F.count("source") > 0) & (F.count("*") <= MAX_PART_PAIRS)
-    parts = pairs.groupBy("component").agg(is_wanted.alias("is_wanted")).where("is_wanted")
-    return lookup_join(pairs, parts, ["component"], "left_semi")
+def _in_blocks(edges: DataFrame) -> DataFrame:
+    """The edges, each with a ``block`` in which as many of its neighbours lie as will fit.
 
-
-def _search_parts(parts: DataFrame, depth: int) -> DataFrame:
-    """The labels of all nodes of the parts."""
-
-    def search(pairs: pd.DataFrame) -> pd.DataFrame:
+    An edge stays with the largest of the groups that contraction forms around it that is no larger
+    than a block. Those groups are then dealt out over the blocks.
+    """
+    edges, size = materialize_counted(edges.where(F.col("node") != F.col("neighbour")))
+    placed = edges.withColumns({"group": F.col("node"), "part": F.xxhash64("node", "neighbour")})
+    for merger in _mergers(edges):
+        moves = merger.toDF("group", "to")
+        merged = HotKeys.of(placed, ["group"], size).join(placed, moves, "left")
+        merged = materialize(merged.withColumn("group", F.coalesce("to", "group")).drop("to"))
+        counted = HotKeys.of(merged, ["group"], size).join(merged, merged.groupBy("group").count())
+        part = F.when(F.col("count") <= BLOCK_EDGES, F.xxhash64("group")).otherwise(F.col("part"))
+        placed = counted.withColumn("part", part).drop("count")
+    blocks = max(size // BLOCK_EDGES, edges.sparkSession.sparkContext.defaultParallelism)
+    block = F.pmod("part", F.lit(blocks)).alias("block")
+    return materialize(placed.select(block, "node", "neighbour").repartition("block"))
+
+
+def _search(blocks: DataFrame, members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The best label that the given ones lead to at each node of each block that they touch."""
+
+    # Nested functions travel with the task, so executors need not have this package installed.
+    def search_block(edges: pd.DataFrame, starts: pd.DataFrame) -> pd.DataFrame:
         neighbours = defaultdict(list)
-        for node, neighbour in zip(pairs.node, pairs.neighbour, strict=True):
+        for node, neighbour in zip(edges.node, edges.neighbour, strict=True):
             neighbours[node].append(neighbour)
-        # Starting in the order of the sources lets the least one reach each node first.
-        frontier = pairs.dropna().drop_duplicates("node").sort_values("source")
-        queue = [(start.node, depth, start.source) for start in frontier.itertuples()]
-        seen = set(frontier.node)
-        for node, distance, source in queue:
-            new = set(neighbours[node]) - seen
-            queue += [(neighbour, distance + 1, source) for neighbour in new]
-            seen |= new
-        return pd.DataFrame(queue, columns=["node", "distance", "source"])
-
-    reached = parts.groupBy("component").applyInPandas(
-        search, "node string, distance int, source string"
+            neighbours[neighbour].append(node)
+        queue, reached = sorted(zip(starts.distance, starts.source, starts.start, strict=True)), []
+        while queue:
+            distance, source, node = heapq.heappop(queue)
+            if node in neighbours:
+                reached.append((node, distance, source))
+                for neighbour in neighbours.pop(node):
+                    heapq.heappush(queue, (distance + 1, source, neighbour))
+        return pd.DataFrame(reached, columns=["node", "distance", "source"])
+
+    starts = members.join(labels, "node").selectExpr("home", "node AS start", "distance", "source")
+    touched = blocks.join(starts.selectExpr("home AS block").distinct(), "block", "left_semi")
+    return (
+        touched.groupBy("block")
+        .cogroup(starts.groupBy("home"))
+        .applyInPandas(search_block, "node string, distance int, source string")
     )
-    return reached.select("node", F.struct("distance", "source").alias("label"))
+
+
+def _best(labels: DataFrame) -> DataFrame:
+    least = F.min(F.struct(*labels.columns[1:])).alias("least")
+    return labels.groupBy("node").agg(least).select("node", "least.*")
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """``node``, ``distance`` and ``source`` for each node that one of the distinct sources reaches.
 
-    Nodes are text, and of equally near sources the least is named. The search is breadth-first and
-    carries only its last two levels forward, since an edge can lead back no further than that.
+    Nodes are text, and of equally near sources the least is named. The graph is stored once, in
+    blocks of neighbouring edges. Each job carries the labels that have just improved through their
+    blocks to the nodes on the borders (Yan et al., "Blogel", 2014), so the number of jobs follows
+    the blocks that a path crosses and not its length.
     """
-    graph = _Adjacency.of(edges)
-    start = F.struct(F.lit(0).alias("distance"), F.col("node").alias("source")).alias("label")
-    labels, frontier_size = materialize_counted(sources.select("node", start))
-    distance, depth, found = F.col("label.distance"), 0, [labels]
-    while frontier_size:
-        if depth and not graph.is_small:
-            behind = labels.where(distance < depth - 1)
-            graph = _Adjacency.stored(graph.hubs.join(graph.pairs, behind, "left_anti"))
-        if depth and depth % (JOBS_BEFORE_SHORTCUT * STEPS_PER_JOB) == 0:
-            finished = materialize(_search_parts(_small_parts_ahead(graph, labels, depth), depth))
-            found.append(finished.where(distance > depth))
-            labels = labels.join(finished, "node", "left_anti")
-        labels = graph.spread(labels.where(distance >= depth - 1), _onward_from(depth))
-        labels, frontier_size = materialize_counted(
-            labels.where(distance > depth), counted=distance == depth + STEPS_PER_JOB
-        )
-        found.append(labels)
-        depth += STEPS_PER_JOB
-    return reduce(DataFrame.unionByName, found).select("node", "label.*")
+    blocks = _in_blocks(edges)
+    ends = blocks.selectExpr("block AS home", "explode(array(node, neighbour)) AS node")
+    members = materialize(ends.distinct())
+    borders, pending = materialize_counted(members.groupBy("node").count().where("count > 1"))
+    known = materialize(sources.selectExpr("node", "0 AS distance", "node AS source"))
+    improved = known
+    while pending:
+        offers = _search(blocks, members, improved).join(borders, "node", "left_semi")
+        both = known.withColumn("is_new", F.lit(False)).union(offers.select("*", F.lit(True)))
+        best, pending = materialize_counted(_best(both), counted=F.col("is_new"))
+        known, improved = best.drop("is_new"), best.where("is_new").drop("is_new")
+    return _best(known.union(_search(blocks, members, known)))

@@ -56,9 +56,8 @@ def _assert_finds_nearest(spark, edges, sources):
 def as_if_large(small_slices, monkeypatch):
     """Has a small graph handled like one that takes many jobs and fits no broadcast or task."""
     monkeypatch.setattr(graph, "STEPS_PER_JOB", 3)
-    monkeypatch.setattr(graph, "JOBS_BEFORE_SHORTCUT", 2)
     monkeypatch.setattr(graph, "MAX_BROADCAST_ROWS", 0)
-    monkeypatch.setattr(graph, "MAX_PART_PAIRS", 20)
+    monkeypatch.setattr(graph, "BLOCK_EDGES", 10)
 
 
 def test_connected_components(spark, as_if_large):
