@@ -4,9 +4,12 @@ A field is read as text: a string gives its content and any other value its JSON
 missing key and an invalid document give null. Of a repeated key the last one counts.
 """
 
+import json
 import re
 from collections.abc import Sequence
+from uuid import uuid4
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,20 +20,37 @@ _STRICT = {
 }
 
 _STRING_CONTENT = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
-_FRACTION = r"-?(?:0|[1-9][0-9]*)\.[0-9]+(?:[eE][+-]?[0-9]+)?"
+_EXPONENT = r"[eE][+-]?[0-9]++"
+
+# The numbers that a parser would not print again as they were written.
+_FRAGILE_NUMBER = rf"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++(?:{_EXPONENT})?|{_EXPONENT})|-0"
+
+# A key that no document can know.
+_SEAL = f"seal_{uuid4().hex[:16]}"
 
 # The types of JSON values by their first character; any other begins a number.
 _VALUE_TYPES = {"{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
 
 def _envelope(document: Column, body_type: str) -> Column:
-    """Parse the document inside a wrapper, as ``from_json`` alone ignores trailing text."""
-    wrapped = F.concat(F.lit('{"body":['), document, F.lit('],"closed":true}'))
-    return F.from_json(wrapped, f"body array<{body_type}>, closed boolean, damage string", _STRICT)
+    """Parse the document inside a wrapper, as ``from_json`` alone ignores trailing text.
+
+    A text that breaks out of its place adds a key to the wrapper or parts it from its seal.
+    """
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":{{"body":['), document, F.lit(f'],"{_SEAL}":[]}}}}'))
+    return F.from_json(wrapped, f"{_SEAL} map<string, array<{body_type}>>, damage string", _STRICT)
 
 
 def _is_intact(envelope: Column) -> Column:
-    return envelope["closed"] & envelope["damage"].isNull() & (F.size(envelope["body"]) == 1)
+    parts = envelope[_SEAL]
+    is_sealed = (F.size(parts) == 2) & parts[_SEAL].isNotNull()
+    return envelope["damage"].isNull() & is_sealed & (F.size(parts["body"]) == 1)
+
+
+def _before_value_of(keys: Sequence[str]) -> str:
+    """A pattern for one of the keys, however it is escaped, with its colon."""
+    names = ["".join(rf"(?:{re.escape(c)}|\\u(?i:{ord(c):04x}))" for c in key) for key in keys]
+    return rf'("(?:{"|".join(names)})"\s*+:\s*+)'
 
 
 def text_fields(keys: Sequence[str]) -> str:
@@ -47,7 +67,8 @@ def with_parsed(rows: DataFrame, name: str, document: Column, data_type: str) ->
     reach the scan.
     """
     parsed = rows.withColumn(name, F.explode(F.array(_envelope(document, data_type))))
-    return parsed.withColumn(name, F.when(_is_intact(F.col(name)), F.get(F.col(name)["body"], 0)))
+    envelope = F.col(name)
+    return parsed.withColumn(name, F.when(_is_intact(envelope), F.get(envelope[_SEAL]["body"], 0)))
 
 
 def is_valid_json(document: Column) -> Column:
@@ -55,14 +76,21 @@ def is_valid_json(document: Column) -> Column:
     return F.coalesce(F.exists(F.array(_envelope(document, "string")), _is_intact), F.lit(False))
 
 
-def fractions_quoted(document: Column, keys: Sequence[str]) -> Column:
-    """The document with the keys' fractional numbers as strings, so that they keep their digits.
+def numbers_quoted(document: Column, keys: Sequence[str]) -> Column:
+    """The document with the keys' numbers as strings wherever they would lose their spelling.
 
-    Spark would pass such a number through a double, and read 5000000124.0 as '5.000000124E9'.
+    Spark would pass such a number through a double, and read 1e3 as '1000.0'.
     """
-    names = "|".join(map(re.escape, keys))
-    quoted = F.regexp_replace(document, rf'("(?:{names})"\s*:\s*)({_FRACTION})', '$1"$2"')
-    return F.when(document.contains("."), quoted).otherwise(document)
+    return F.regexp_replace(document, f"{_before_value_of(keys)}({_FRAGILE_NUMBER})", '$1"$2"')
+
+
+def only_objects(document: Column, key: str) -> Column:
+    """The document with null for each value of the key that is no object.
+
+    Such a value would spoil a later one of the same key. It moves to a nameless key, so the
+    document stays as valid or invalid as it was.
+    """
+    return F.regexp_replace(document, _before_value_of([key]) + r"(?!\{)", '$1null,"":')
 
 
 def may_hold(document: Column, text: str) -> Column:
@@ -106,6 +134,30 @@ def member_type(member: Column) -> Column:
     return value_type.otherwise("number")
 
 
+def without_key(document: Column, key: str) -> Column:
+    """A valid object without any of its members of that key; the others keep their exact text.
+
+    Spark can only rebuild a document from parsed values, which would respell its numbers.
+    """
+
+    # Nested functions travel with the task, so executors need not have this package installed.
+    def strip(text: str) -> str:
+        decoder, separators, kept = json.JSONDecoder(parse_int=str), re.compile(r"[\s,:]*"), []
+        end = text.index("{") + 1
+        while text[start := separators.match(text, end).end()] != "}":
+            name, end = decoder.raw_decode(text, start)
+            _, end = decoder.raw_decode(text, separators.match(text, end).end())
+            if name != key:
+                kept.append(text[start:end])
+        return "{" + ", ".join(kept) + "}"
+
+    @F.pandas_udf("string")
+    def stripped(texts: pd.Series) -> pd.Series:
+        return texts.map(strip, na_action="ignore")
+
+    return stripped(document)
+
+
 def integer_of(text: Column) -> Column:
     """The 64-bit integer written with optional sign, leading zeros and outer spaces, or null."""
     return F.when(text.rlike(r"\A *[+-]?[0-9]+ *\z"), text.try_cast("bigint"))

@@ -7,9 +7,11 @@ The two tables number their rows separately, so an order is known by ``order_typ
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payops.functions.documents import fractions_quoted, text_fields, with_parsed
+from payops.functions.documents import numbers_quoted, only_objects, text_fields, with_parsed
 from payops.functions.measures import filled, money_total
 from payops.functions.periods import Period
+from payops.operators.skew import MAX_BROADCAST_ROWS
+from payops.sources.scratch import materialize_counted
 from payops.sources.tables import Tables
 
 PAYIN = "payin"
@@ -48,7 +50,7 @@ def payins(invoice: DataFrame) -> DataFrame:
 
 def _with_payer_info(rows: DataFrame) -> DataFrame:
     """Add ``payer_info``, the object of that name in a payout's document."""
-    document = fractions_quoted(F.col("extra"), _PAYER_KEYS)
+    document = numbers_quoted(only_objects(F.col("extra"), "payerInfo"), _PAYER_KEYS)
     document_type = f"struct<payerInfo: {text_fields(_PAYER_KEYS)}>"
     parsed = with_parsed(rows, "payer_info", document, document_type)
     return parsed.withColumn("payer_info", F.col("payer_info.payerInfo"))
@@ -106,10 +108,14 @@ def all_orders(tables: Tables, period: Period | None = None, payers: bool = True
 def orders_named_by(tables: Tables, mentions: DataFrame) -> DataFrame:
     """The orders of either type joined to ``mentions``, which has one row per ``order_id``.
 
-    Documents are read after the join, so only those of the named payouts are.
+    No document is shuffled. If a count finds few mentions, they pick their orders at the scan and
+    only those documents are read. Otherwise each is reduced to its payer before the join.
     """
+    mentions, count = materialize_counted(mentions)
+    if count > MAX_BROADCAST_ROWS:
+        return all_orders(tables).join(mentions, "order_id")
     payout_rows = payouts(tables.read("withdraw"), payers=False)
-    named = unite(payins(tables.read("invoice")), payout_rows).join(mentions, "order_id")
+    named = unite(all_payins(tables), payout_rows).join(F.broadcast(mentions), "order_id")
     payer_id = F.coalesce("payer_id", "payer_info.userID")
     return _with_payer_info(named).withColumn("payer_id", payer_id).drop("payer_info")
 

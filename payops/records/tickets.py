@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payops.functions.documents import fractions_quoted, integer_of, text_fields, with_parsed
+from payops.functions.documents import integer_of, numbers_quoted, text_fields, with_parsed
 from payops.operators.latest import by_time_then_id, latest_per_key
 
 TICKET_CLOSED = 4
@@ -21,7 +21,7 @@ def tickets(ticket: DataFrame) -> DataFrame:
     ``order_text``, ``client_text`` and ``reason_text`` are the fields as written. ``order_id`` is
     the order number, null if there is no readable one. A ticket with any reason is rejected.
     """
-    document = fractions_quoted(F.col("ticket_info"), _TICKET_KEYS)
+    document = numbers_quoted(F.col("ticket_info"), _TICKET_KEYS)
     parsed = with_parsed(ticket, "fields", document, text_fields(_TICKET_KEYS))
     order_text, reason_text = F.col("fields.orderID"), F.col("fields.appealDeclineReasonID")
     return parsed.withColumnRenamed("id", "ticket_id").withColumns(

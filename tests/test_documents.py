@@ -38,6 +38,14 @@ def test_a_field_is_read_as_text(spark):
         '{"orderID": 5000000124.0}': "5000000124.0",
         '{"orderID": 1.50}': "1.50",
         '{"orderID": 99999999999999999999}': "99999999999999999999",
+        '{"orderID":1e3,"clientID":2E2}': "1e3",
+        '{"\\u006FrderID" : -2E+2}': "-2E+2",
+        '{"orderID":-0}': "-0",
+        '{"orderID":-01}': None,
+        '{"orderID":7}],"x":[0': None,
+        '{"orderID":7}],"body":[{"orderID":8}': None,
+        '{"orderID":7}]},"x":{"y":[0': None,
+        '{"orderID":7}]}}': None,
         '{"orderID": true}': "true",
         '{"orderID": [1,"a"]}': '[1,"a"]',
         '{"orderID": 1, "orderID": 2}': "2",
@@ -57,6 +65,20 @@ def test_a_field_is_read_as_text(spark):
     assert dict(tickets(rows).select("ticket_info", "order_text").collect()) == fields
 
 
+def test_of_repeated_payer_infos_the_last_counts_whatever_the_others_are(spark):
+    payers = {
+        '{"payerInfo":"x","payerInfo":{"userID":"a"}}': "a",
+        '{"payerInfo":[1],"payerInfo": {"userID":2E2}}': "2E2",
+        '{"payerInfo":{"userID":"a"},"payerInfo":7}': None,
+        '{"payerInfo":{"userID":"a"},"payerInfo":{"wallet":"w"}}': None,
+        '{"payerInfo":"{\\"userID\\":1}"}': None,
+        '{"payerInfo":,"payerInfo":{"userID":"a"}}': None,
+    }
+    rows = spark.range(1).selectExpr("id", "id AS status_id", "id AS engine_ids")
+    parsed = payouts(rows.withColumn("extra", F.explode(F.lit(list(payers)))))
+    assert dict(parsed.select("extra", "payer_id").collect()) == payers
+
+
 def test_damaged_documents_and_their_outlines_are_as_valid_as_a_json_parser_finds_them(spark):
     whole = '{"a": "x\\"1\\u00e9", "b": [10, -2.5e3, true, null], "c": {"d": "", "e": 0}}'
     chance, texts = random.Random(0), {whole}
