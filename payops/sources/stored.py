@@ -37,41 +37,62 @@ class _Version:
     partition_by: str | None = None
     parts: list[str] = field(default_factory=list)
     merges: list[str] = field(default_factory=list)
+    key: list[str] = field(default_factory=list)
 
 
 class StoredTable:
     """The table ``name`` in ``folder``. Merging needs a ``key``; null is a key value like others.
 
+    The key is stored with the rows, so readers need not know it. Files are written in the order of
+    ``sort_by``, so that a read for a few of its values skips the other pages.
+
     Each write may record ``marks``, such as the run date or batch that it came from. They change
     together with the rows, which is how jobs recognise work that is already done.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, name: str, key: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        name: str,
+        key: Sequence[str] = (),
+        sort_by: str | None = None,
+    ):
         self.spark = spark
         self.path = files.child(folder, name)
         self.key = list(key)
+        self.sort_by = sort_by
+        self._seen = 0
 
     @property
     def version(self) -> int:
-        """How often the table has been written; 0 if it does not exist."""
-        return self._current().number
+        """How often the table has been written; 0 if it does not exist.
+
+        Versions have no gaps, so doubling and halving steps find the newest without a listing.
+        """
+        step = 1
+        while step:
+            if files.exists(self.spark, self._version_file(self._seen + step)):
+                self._seen, step = self._seen + step, 2 * step
+            else:
+                step //= 2
+        return self._seen
 
     @property
     def marks(self) -> dict:
         """The marks of the last write."""
         return self._current().marks
 
-    def read(self) -> DataFrame:
-        """The table's current rows."""
-        current = self._current()
-        if not current.number:
+    def read(self, where: Column | None = None, version: int | None = None) -> DataFrame:
+        """The current rows, or those of a ``version``; ``where`` is a condition on the key."""
+        content = self._current() if version is None else self._content(version)
+        if not content.number:
             raise FileNotFoundError(f"table {self.path} has not been written yet")
-        return self._rows(current)
+        return self._rows(content, where)
 
     def read_or(self, initial: DataFrame) -> DataFrame:
         """The table's current rows, or ``initial`` if it has not been written yet."""
-        current = self._current()
-        return self._rows(current) if current.number else initial
+        return self.read() if self.version else initial
 
     def replace(
         self, rows: DataFrame, *, partition_by: str | None = None, marks: dict | None = None
@@ -131,7 +152,7 @@ class StoredTable:
         if deletes is not None:
             removals = deletes.select(*self.key, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        merged = replace(current, merges=[*current.merges, self._write(changes)])
+        merged = replace(current, key=self.key, merges=[*current.merges, self._write(changes)])
         self._commit(self._combined(merged) if len(merged.merges) > MAX_FOLDERS else merged, marks)
 
     def superseded_folders(self) -> list[str]:
@@ -143,27 +164,33 @@ class StoredTable:
     def _data(self, *names: str) -> str:
         return files.child(self.path, "data", *names)
 
+    def _version_file(self, number: int) -> str:
+        return files.child(self.path, "versions", f"{number:010d}.json")
+
+    def _content(self, number: int) -> _Version:
+        text = files.read_text(self.spark, self._version_file(number)) if number else "{}"
+        return _Version(**{"key": self.key, **json.loads(text)})
+
     def _current(self) -> _Version:
-        newest = files.last_match(self.spark, files.child(self.path, "versions", "*.json"))
-        return _Version(**json.loads(files.read_text(self.spark, newest))) if newest else _Version()
+        return self._content(self.version)
 
     def _commit(self, content: _Version, marks: dict | None = None) -> None:
-        version = replace(content, number=content.number + 1, marks=marks or {})
-        path = files.child(self.path, "versions", f"{version.number:010d}.json")
-        files.create_text(self.spark, path, json.dumps(asdict(version)))
+        new = replace(content, number=content.number + 1, marks=marks or {}, key=self.key)
+        files.create_text(self.spark, self._version_file(new.number), json.dumps(asdict(new)))
 
     def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
         name = uuid4().hex
         if partition_by is None:
-            writer = rows.write
+            writer = (rows.sortWithinPartitions(self.sort_by) if self.sort_by else rows).write
         else:
             # Rebalancing gives few files per partition, yet spreads a large one over many tasks.
             writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
         writer.parquet(self._data(name))
         return name
 
-    def _load(self, names: Sequence[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*map(self._data, names)).select(*schema.names)
+    def _load(self, names: list[str], schema: StructType, where: Column | None = None) -> DataFrame:
+        rows = self.spark.read.schema(schema).parquet(*map(self._data, names)).select(*schema.names)
+        return rows if where is None else rows.where(where)
 
     def _size(self, *names: str) -> int:
         return sum(files.size_in_bytes(self.spark, self._data(name)) for name in names)
@@ -174,26 +201,26 @@ class StoredTable:
         whole = self._write(self._rows(content), content.partition_by)
         return replace(content, parts=[whole], merges=[])
 
-    def _net_changes(self, content: _Version) -> DataFrame:
+    def _net_changes(self, content: _Version, where: Column | None = None) -> DataFrame:
         """For each merged key, the rows of the last merge that touched it."""
         schema = StructType.fromJson(content.schema).add("_deleted", "boolean")
         if len(content.merges) == 1:
-            return self._load(content.merges, schema)
+            return self._load(content.merges, schema, where)
         merges = [
-            self._load([name], schema).withColumn("_merge", F.lit(number))
+            self._load([name], schema, where).withColumn("_merge", F.lit(number))
             for number, name in enumerate(content.merges)
         ]
         changes = reduce(DataFrame.unionByName, merges)
-        last = changes.groupBy(*self.key).agg(F.max("_merge").alias("_merge"))
-        is_superseded = equal_keys(self.key, "_last") & (F.col("_merge") < F.col("_last_merge"))
+        last = changes.groupBy(*content.key).agg(F.max("_merge").alias("_merge"))
+        is_superseded = equal_keys(content.key, "_last") & (F.col("_merge") < F.col("_last_merge"))
         return changes.join(prefixed(last, "_last"), is_superseded, "left_anti").drop("_merge")
 
-    def _rows(self, content: _Version) -> DataFrame:
-        schema = StructType.fromJson(content.schema)
-        base = self._load(content.parts, schema)
+    def _rows(self, content: _Version, where: Column | None = None) -> DataFrame:
+        schema, key = StructType.fromJson(content.schema), content.key
+        base = self._load(content.parts, schema, where)
         if not content.merges:
             return base
-        changed = prefixed(self._load(content.merges, schema).select(*self.key), "_changed")
-        untouched = base.join(changed, equal_keys(self.key, "_changed"), "left_anti")
-        upserts = self._net_changes(content).where(~F.col("_deleted")).drop("_deleted")
+        changed = self._load(content.merges, schema, where).select(*key).distinct()
+        untouched = base.join(prefixed(changed, "_new"), equal_keys(key, "_new"), "left_anti")
+        upserts = self._net_changes(content, where).where(~F.col("_deleted")).drop("_deleted")
         return untouched.unionByName(upserts)

@@ -22,13 +22,19 @@ class Swap:
         """A folder in which to write the new content in full before anything is replaced."""
         return files.passing_folder(self.spark, self.folder, "_drafts-")
 
-    def set_aside(self, name: str) -> None:
-        """Take what lies at the path out of use."""
+    def set_aside(self, name: str) -> bool:
+        """Take what lies at the path out of use, and say whether there was anything."""
         path = files.child(self.folder, name)
-        if files.exists(self.spark, path):
+        if was_there := files.exists(self.spark, path):
             files.move(self.spark, path, files.child(self.archive, name))
+        return was_there
 
     def put(self, draft: str, name: str) -> None:
-        """Make a finished draft the content of the path."""
-        self.set_aside(name)
-        files.move(self.spark, draft, files.child(self.folder, name))
+        """Make a finished draft the content of the path; if that fails, the old one comes back."""
+        path, was_there = files.child(self.folder, name), self.set_aside(name)
+        try:
+            files.move(self.spark, draft, path)
+        except BaseException:
+            if was_there:
+                files.move(self.spark, files.child(self.archive, name), path)
+            raise

@@ -80,3 +80,19 @@ def physical_plan(result: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         result.explain("formatted")
     return text.getvalue()
+
+
+def rows_scanned(result: DataFrame) -> int:
+    """How many rows were read from files for a result that has been collected."""
+
+    def under(step) -> int:
+        kind = step.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return under(step.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return under(step.plan())
+        if kind == "FileSourceScanExec":
+            return step.metrics().apply("numOutputRows").value()
+        return sum(under(step.children().apply(n)) for n in range(step.children().size()))
+
+    return under(result._jdf.queryExecution().executedPlan())

@@ -12,6 +12,7 @@ from payops.operators.skew import SLICE_ROWS_SETTING
 from payops.session import build_session
 from payops.sources.database import Database
 from tests.awkward import awkward_rows
+from tests.compare import values
 from tests.tables import SMALL_SLICE_ROWS, write_tables
 
 
@@ -24,6 +25,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
+            "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",
@@ -35,16 +37,22 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return session
 
 
+def _samples(name: str) -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample() -> Path:
     """Tables with realistic proportions."""
-    return Path(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample() -> Path:
     """The same tables with ten times the rows."""
-    return Path(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _samples("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -65,6 +73,12 @@ def tables(tmp_path: Path) -> Callable[..., Path]:
     return lambda **rows: write_tables(tmp_path / "source", **rows)
 
 
+@pytest.fixture
+def report(spark: SparkSession, tables: Callable[..., Path]) -> Callable[..., list]:
+    """Runs a job on a test's own rows, and gives the ``values`` of the columns named in a text."""
+    return lambda job, columns, **rows: values(job(spark, tables(**rows)), *columns.split())
+
+
 @pytest.fixture
 def output(tmp_path: Path) -> str:
     """A folder for the tables that a job keeps."""

@@ -10,13 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from payops.sources import files, stored
-from payops.sources.csv_files import read_csv, write_csv
+from payops.sources.csv_files import read_csv, replace_csv, write_csv
 from payops.sources.daily import DailyTable
 from payops.sources.scratch import materialize, passing_steps, shared_folder
 from payops.sources.stored import StoredTable
 from payops.sources.swaps import SUPERSEDED
 from tests.compare import assert_same_rows, values
-from tests.faults import crash_before_commit, failing, meets_fault
+from tests.faults import FAULT, crash_before_commit, failing, meets_fault
 
 
 @pytest.fixture
@@ -69,6 +69,14 @@ def test_merges_apply_in_turn_whether_the_table_or_only_they_are_rewritten(
     assert len(table.superseded_folders()) == superseded
 
 
+def test_a_merged_table_and_its_versions_can_be_read_without_its_key(spark, output, table, pairs):
+    for number in range(1, 7):
+        table.merge(pairs({"a": number}))
+        assert StoredTable(spark, output, "figures").version == number
+    reader = StoredTable(spark, output, "figures")
+    assert (reader.read().collect(), reader.read(version=3).collect()) == ([("a", 6)], [("a", 3)])
+
+
 def test_many_appends_keep_every_row_in_few_folders(spark, output, pairs, monkeypatch):
     monkeypatch.setattr(stored, "MAX_FOLDERS", 2)
     log = StoredTable(spark, output, "log")
@@ -106,6 +114,21 @@ def test_replacing_days_spares_the_others_and_keeps_what_it_replaced(spark, outp
     assert dict(kept.collect()) == {second: 1, third: 1}
 
 
+def test_a_swap_that_fails_half_way_brings_the_old_export_back(spark, output, pairs, monkeypatch):
+    old, move = pairs({"a": 1}), files.move
+
+    def move_all_but_drafts(spark, path, new_path):
+        if "_drafts-" in path:
+            raise OSError(FAULT)
+        move(spark, path, new_path)
+
+    replace_csv(old, output, "export")
+    monkeypatch.setattr(files, "move", move_all_but_drafts)
+    with meets_fault():
+        replace_csv(pairs({"b": 2}), output, "export")
+    assert read_csv(spark, f"{output}/export", old.schema).collect() == [("a", 1)]
+
+
 def test_csv_gives_back_exactly_what_was_written(spark, output):
     names = [None, "", " ", " a ", 'a, "b"', "l\nf", "cr\r\nlf", "cr\r", "\\", "null", "Ёлка"]
     amounts = [Decimal("9999999999999999.99"), None, *[Decimal("-0.10")] * (len(names) - 2)]
