@@ -7,14 +7,7 @@ from payops.functions.measures import holds, money_total
 from payops.functions.timestamps import seconds_between
 from payops.jobs import job
 from payops.operators.ordered import OrderedGroups
-from payops.records.changes import (
-    INSERT,
-    final_changes,
-    is_delete,
-    known_changes,
-    newer_than,
-    with_changes,
-)
+from payops.records.changes import INSERT, final_changes, is_delete, known_changes, newer_than
 from payops.records.orders import PAYIN_PENDING
 from payops.sources.scratch import materialize, output_folder
 from payops.sources.stored import StoredTable
@@ -26,6 +19,7 @@ from payops.streaming.running import (
     keep_reassessed,
     run_stream,
 )
+from payops.streaming.state import StateTable
 
 _STATUS_GROUP = ["client_id", "currency_id", "status_id"]
 
@@ -50,25 +44,26 @@ def stream_status_totals(
 
     A batch takes the former state of its invoices out of the totals and puts the new one in. Each
     invoice's last change is remembered, deletes too, so an older change cannot undo it. The table
-    invoice is the copy that the log starts from, and must stay as it is.
+    invoice is the copy that the log starts from, and is read only by the first run.
     """
     tables, folder = open_tables(spark, source), output_folder(spark, output)
     totals = StoredTable(spark, folder, "status_totals")
-    last_changes = StoredTable(spark, folder, "status_total_changes", ["invoice_id"])
-    invoice = tables.read("invoice")
+    last_changes = StateTable(spark, folder, "status_total_changes", ["invoice_id"])
     if not totals.version:
+        invoice = tables.read("invoice").withColumnRenamed("id", "invoice_id")
+        as_copied = [F.lit(None).cast("bigint").alias("change_id"), F.lit(INSERT).alias("op")]
+        last_changes.update(invoice.select("invoice_id", *as_copied, *_STATUS_GROUP, "amount"))
         totals.replace(_totalled(_entries(invoice, 1)), marks=batch_marks(BEFORE_FIRST_BATCH))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        offered = final_changes(batch, *_STATUS_GROUP, "amount")
-        applied = last_changes.read_or(offered.limit(0))
-        changes = materialize(newer_than(offered, applied), spark)
+        offered = materialize(final_changes(batch, *_STATUS_GROUP, "amount"), spark)
+        applied = materialize(last_changes.of(offered))
+        changes = newer_than(offered, applied)
         if not includes_batch(totals, batch_id):
-            changed_ids = changes.select(F.col("invoice_id").alias("id"))
-            before = with_changes(invoice, applied).join(changed_ids, "id", "left_semi")
+            before = applied.join(changes, "invoice_id", "left_semi").where(~is_delete())
             moves = _entries(before, -1).unionByName(_entries(changes.where(~is_delete()), 1))
             totals.replace(_totalled(totals.read().unionByName(moves)), marks=batch_marks(batch_id))
-        last_changes.merge(changes)
+        last_changes.update(changes)
 
     log = tables.stream("invoice_change")
     needed = log.select("invoice_id", "change_id", "op", *_STATUS_GROUP, "amount")
@@ -116,7 +111,7 @@ def stream_stuck_invoices(
     folder = output_folder(spark, output)
     return keep_reassessed(
         changes,
-        StoredTable(spark, folder, "stuck_invoice_changes", ["invoice_id"]),
+        StateTable(spark, folder, "stuck_invoice_changes", ["invoice_id"], ["change_id"]),
         StoredTable(spark, folder, "stuck_invoices", ["invoice_id"]),
         prune=lambda known: known.distinct(),
         assess=lambda known: _pending_spells(known).where(~holds(is_timely)),

@@ -11,6 +11,7 @@ from payops.sources.scratch import output_folder
 from payops.sources.stored import StoredTable
 from payops.sources.tables import Source, open_tables
 from payops.streaming.running import keep_reassessed, keep_upserted
+from payops.streaming.state import StateTable
 
 _CUSTOMER = ["payer_id", "client_id"]
 
@@ -86,7 +87,7 @@ def stream_failure_streaks(
     folder = output_folder(spark, output)
     return keep_reassessed(
         attempts,
-        StoredTable(spark, folder, "failure_streak_attempts", _CUSTOMER),
+        StateTable(spark, folder, "failure_streak_attempts", _CUSTOMER, ["order_id"]),
         StoredTable(spark, folder, "failure_streaks", _CUSTOMER),
         prune=_since_last_success,
         assess=streaks,

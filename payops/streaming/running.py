@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from payops.sources import files
 from payops.sources.scratch import materialize, passing_steps
 from payops.sources.stored import StoredTable
+from payops.streaming.state import StateTable
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -94,7 +95,7 @@ def keep_upserted(
 
 def keep_reassessed(
     facts: DataFrame,
-    evidence: StoredTable,
+    evidence: StateTable,
     report: StoredTable,
     *,
     prune: Step,
@@ -108,15 +109,16 @@ def keep_reassessed(
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if includes_batch(evidence, batch_id):
+        if includes_batch(evidence.table, batch_id):
             return
-        known = materialize(batch, report.spark)
-        touched = known.select(*report.key).distinct()
-        if evidence.version:
-            earlier = evidence.read().join(touched, report.key, "left_semi")
-            known = known.unionByName(materialize(earlier))
-        kept = materialize(prune(known))
-        report.merge(assess(kept), deletes=touched)
-        evidence.merge(kept, deletes=touched, marks=batch_marks(batch_id))
+        arrived = materialize(batch, report.spark)
+        earlier = materialize(evidence.of(arrived))
+        kept = materialize(prune(arrived.unionByName(earlier)))
+        report.merge(assess(kept), deletes=arrived.select(*report.key).distinct())
+        evidence.update(
+            kept.join(earlier, evidence.key, "left_anti"),
+            gone=earlier.join(kept, evidence.key, "left_anti"),
+            marks=batch_marks(batch_id),
+        )
 
     return run_stream(facts, apply, report, every_seconds)

@@ -42,7 +42,8 @@ def stream_latest_ticket(
 def _completed_matches(arrivals: DataFrame, batch_id: int, reach: timedelta) -> DataFrame:
     """The matches whose later half came with the batch, so that each is found exactly once.
 
-    Only rows created within reach of the batch's days are read; file statistics skip the rest.
+    Only rows created within reach of the batch's days are read. Every file is sorted by day, so
+    its other pages are skipped however late some of its rows came.
     """
     batch_days = arrivals.where(F.col("batch") == batch_id).select("day").distinct().collect()
     margin = math.ceil(reach / timedelta(days=1))
@@ -78,7 +79,7 @@ def stream_ticket_invoice_match(
     for ever. The arrivals are kept in a table instead.
     """
     tables, folder = open_tables(spark, source), output_folder(spark, output)
-    arrivals = StoredTable(spark, folder, "ticket_invoice_arrivals")
+    arrivals = StoredTable(spark, folder, "ticket_invoice_arrivals", sort_by="day")
     matches = StoredTable(spark, folder, "ticket_invoice_matches")
     invoices = payins(tables.stream("invoice")).select(*_INVOICE, "created_at")
     both = (

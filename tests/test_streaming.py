@@ -4,14 +4,16 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 
 from payops.jobs import all_jobs
 from payops.sources.tables import ParquetTables
 from payops.streaming.changes import stream_status_totals
 from payops.streaming.failures import stream_failure_streaks
 from payops.streaming.orders import stream_top_payers
+from payops.streaming.state import StateTable
 from tests.awkward import awkward_rows
-from tests.compare import assert_as_defined, values
+from tests.compare import assert_as_defined, rows_scanned, values
 from tests.faults import crash_before_commit
 from tests.tables import add_file, change, invoice
 
@@ -84,3 +86,18 @@ def test_an_older_change_does_not_revive_a_deleted_invoice(spark, tables, output
     add_file(source, "invoice_change", [change(1, "U", 1), change(3, "I", 2, status_id=1)])
     totals = stream_status_totals(spark, source, output=output)
     assert values(totals, "status_id", "invoices") == [(1, 1)]
+
+
+def test_a_batch_reads_only_the_state_that_it_touches_and_a_flood_stays_spread(spark, output):
+    number = F.col("id")
+    payer = F.when(number % 3 == 0, -1).otherwise(number).alias("payer")
+    history = spark.range(900_000, numPartitions=2).select(payer, number)
+    state = StateTable(spark, output, "attempts", ["payer"], ["id"])
+    state.update(history)
+    state.update(history.where(number == 1), gone=history.where(number == 3))
+
+    quiet = state.of(history.where(number == 7))
+    assert quiet.collect() == [(7, 7)]
+    assert 0 < rows_scanned(quiet) < 100_000
+    flood = state.of(history.where(number == 0)).groupBy(F.spark_partition_id()).count()
+    assert values(flood, "count") == [149_999, 150_000]
