@@ -2,8 +2,8 @@
 
 A window sends each group to one task, which a payer such as 'guest' would overwhelm. Here a large
 group is cut, along its order, into slices of even size. Each slice gets a window of its own, and
-what it needs from the others is carried in from one summary row per slice. If a check finds no
-large group, the plan is a plain window.
+what it needs from the others is carried in from one summary row per slice. Both read a stored copy
+of the rows, so pass only the columns that you need. Without a large group the plan is a window.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from payops.operators.skew import HotKeys, equal_keys, prefixed, rows_per_slice, sample_slices
 from payops.operators.slices import GROUP, SLICE, with_slices
+from payops.sources.scratch import materialize
 
 _CARRIED = "_carried_"
 
@@ -143,14 +144,15 @@ class OrderedGroups:
             return {name: aggregate(value).over(window) for name, value in inputs.items()}
 
         in_slice = Window.partitionBy(*self.pieces).orderBy(*self.order).rowsBetween(*row_frame)
-        rows = self.sliced.withColumns(over(in_slice, values))
         if self.pieces == self.keys:
-            return replace(self, sliced=rows)
+            return replace(self, sliced=self.sliced.withColumns(over(in_slice, values)))
 
+        stored = materialize(self.sliced)
+        rows = stored.withColumns(over(in_slice, values))
         summarize = summarize or aggregate
         across = Window.partitionBy(GROUP).orderBy(SLICE).rowsBetween(*slice_frame)
         carried = (
-            self.sliced.where(F.col(GROUP).isNotNull())
+            stored.where(F.col(GROUP).isNotNull())
             .groupBy(GROUP, SLICE)
             .agg(*(summarize(value).alias(name) for name, value in values.items()))
             .withColumns(over(across, {name: F.col(name) for name in values}))

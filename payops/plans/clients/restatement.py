@@ -1,12 +1,14 @@
 """Stored daily payin figures, and their correction after late changes to invoices."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payops.functions.measures import filled, money_total
 from payops.functions.timestamps import day_of
 from payops.jobs import job
-from payops.records.changes import final_changes, with_changes
+from payops.records.changes import final_changes, known_changes, with_changes
 from payops.records.orders import payins, successes
 from payops.sources.daily import DailyTable
 from payops.sources.scratch import materialize, output_folder
@@ -37,15 +39,23 @@ def _side_by_side(old: DataFrame, new: DataFrame) -> DataFrame:
     return old.join(new, _GROUP, "full").fillna(0, columns).select(*_GROUP, *columns)
 
 
+def _touched_days(invoice: DataFrame, log: DataFrame) -> list[date]:
+    """The days on which a changed invoice lies, or lay at any time since the copy."""
+    changes = known_changes(log)
+    changed = invoice.join(changes.selectExpr("invoice_id AS id").distinct(), "id", "left_semi")
+    times = changed.select("created_at").union(changes.select("created_at")).dropna()
+    return sorted(day for (day,) in times.select(day_of("created_at")).distinct().collect())
+
+
 @job
 def client_daily_restatement(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
     """Correct the stored daily payin figures for the change log, and list those that moved.
 
-    Without stored figures, those of the unchanged invoices are stored first. Only days with a
-    moved figure are rewritten. They are worked out from the invoices, not adjusted by differences,
-    so running the job again, even after a failure, never applies a change twice.
+    Without stored figures, those of the unchanged invoices are stored first. Only days that the log
+    touches are totalled, and only those with a moved figure are rewritten. They are worked out from
+    the invoices, not adjusted by differences, so a second run never applies a change twice.
     """
     tables = open_tables(spark, source)
     table = DailyTable(spark, output_folder(spark, output), DAILY_PAYINS, "created_day")
@@ -54,13 +64,17 @@ def client_daily_restatement(
     if not table.exists():
         table.replace_days(unchanged)
 
-    changes = final_changes(tables.read("invoice_change"), *_FIELDS)
-    new = materialize(daily_payin_figures(with_changes(invoice, changes)))
+    log = tables.read("invoice_change")
+    touched = _touched_days(invoice, log)
+    is_touched = F.col("created_day").isin(touched)
+    near = tables.read("invoice", min(touched, default=None), max(touched, default=None))
+    current = with_changes(near, final_changes(log, *_FIELDS))
+    new = materialize(daily_payin_figures(current.where(day_of("created_at").isin(touched))))
     old_figures, new_figures = (
         F.struct(*(F.col(f"{side}_{figure}").alias(figure) for figure in _FIGURES))
         for side in ("old", "new")
     )
-    both = _side_by_side(table.read(unchanged.schema), new)
+    both = _side_by_side(table.read(unchanged.schema).where(is_touched), new)
     moved = materialize(both.where(old_figures != new_figures))
     days = [day for (day,) in moved.select("created_day").distinct().collect()]
     table.replace_days(new.join(moved, "created_day", "left_semi"), days)

@@ -24,6 +24,7 @@ def failure_recovery_rates(
     settled = (
         all_payins(open_tables(spark, source), *keys, "created_at")
         .where(F.col("is_success") | F.col("is_failure"))
+        .select(*keys, "order_id", "created_at", "is_success", "is_failure", "error_code")
         .withColumn("age", -epoch_micros("created_at"))
     )
     # Failures sort before the successes of the same instant, and so do not see them.

@@ -1,12 +1,12 @@
 """All-time payer totals that grow by deliveries of new orders."""
 
 import logging
-from datetime import date
+from collections.abc import Iterable, Sequence
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payops.functions.timestamps import midnight
 from payops.jobs import job
 from payops.records.orders import (
     PAYER_GROUP,
@@ -25,18 +25,28 @@ log = logging.getLogger(__name__)
 
 PAYER_TOTALS = "payer_totals"
 
+# From an instant until before another, both in ISO format, which sorts as time does.
+Span = Sequence[str]
 
-def _delivery_totals(tables: Tables, since: date | None, before: date | None) -> DataFrame:
+
+def _is_within(span: Span) -> Column:
+    first, end = (F.lit(instant).cast("timestamp_ntz") for instant in span)
+    return (F.col("created_at") >= first) & (F.col("created_at") < end)
+
+
+def _delivery_totals(tables: Tables, span: Span, counted: Sequence[Span]) -> DataFrame:
+    since, before = map(date.fromisoformat, span)
     invoice, withdraw = (tables.read(name, since, before) for name in ("invoice", "withdraw"))
-    created_at = F.col("created_at")
-    orders = unite(payins(invoice), payouts(withdraw)).where(created_at.isNotNull())
-    if since:
-        orders = orders.where(created_at >= midnight(since))
-    if before:
-        orders = orders.where(created_at < midnight(before))
+    orders = unite(payins(invoice), payouts(withdraw)).where(_is_within(span))
+    for other in counted:
+        orders = orders.where(~_is_within(other))
     return in_payer_groups(orders, tables).groupBy(*PAYER_GROUP).agg(*order_totals())
 
 
+def _overlapping(span: Span, others: Iterable[Span]) -> list[Span]:
+    return [other for other in others if span[0] < other[1] and other[0] < span[1]]
+
+
 @job
 def payer_totals_incremental(
     spark: SparkSession,
@@ -49,20 +59,27 @@ def payer_totals_incremental(
 
     Earlier orders are not read again, and only the groups with new orders are written. The table
     remembers its deliveries: one that comes again is skipped, and one that overlaps is refused.
+    A delivery without ``before`` reaches only as far as its latest order; repeating it, or any
+    later delivery, goes on from there. An order that arrives after its time has been delivered is
+    never counted, so deliver a day only once it is complete.
     """
     table = StoredTable(spark, output_folder(spark, output), PAYER_TOTALS, key=PAYER_GROUP)
-    first, end = (since or date.min).isoformat(), (before or date.max).isoformat()
-    applied = table.marks.get("deliveries", [])
-    if [first, end] in applied:
+    span = first, end = [(since or date.min).isoformat(), (before or date.max).isoformat()]
+    closed, reached = table.marks.get("deliveries", []), table.marks.get("reached", {})
+    if span in closed:
         log.info("the orders from %s until %s are already counted", first, end)
         return table.read()
-    if any(first < other_end and other_first < end for other_first, other_end in applied):
+    if _overlapping(span, closed) and (before or first not in reached):
         raise ValueError(f"some of the orders from {first} until {end} are already counted")
 
-    totals = _delivery_totals(open_tables(spark, source), since, before)
-    if applied:
-        totals = materialize(totals)
+    counted = _overlapping(span, [*closed, *reached.items()])
+    totals = materialize(_delivery_totals(open_tables(spark, source), span, counted))
+    if before:
+        closed.append(span)
+    elif latest := totals.agg(F.max("last_order_date")).first()[0]:
+        reached[first] = (latest + timedelta(microseconds=1)).isoformat()
+    if table.version:
         known = table.read().join(totals, PAYER_GROUP, "left_semi")
         totals = known.unionByName(totals).groupBy(*PAYER_GROUP).agg(*combined_order_totals())
-    table.merge(totals, marks={"deliveries": [*applied, [first, end]]})
+    table.merge(totals, marks={"deliveries": closed, "reached": reached})
     return table.read()

@@ -1,19 +1,18 @@
 """Report requests as analysts typed them: whose orders, and from when to when."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payops.functions.measures import filled, total
-from payops.functions.periods import TILE_DAYS, tile_end, tile_start, typed_day
+from payops.functions.measures import filled
+from payops.functions.periods import TILE_DAYS, tile_end, typed_day
 from payops.functions.timestamps import day_of, last_second
 from payops.jobs import job
-from payops.operators.skew import lookup_join
+from payops.operators.skew import lookup_join, summary_join
 from payops.records.orders import all_orders, client_names, is_payin
 from payops.sources.scratch import materialize
 from payops.sources.tables import Source, Tables, open_tables
 
 _SUBJECT = ["payer_id", "client_name"]
-_TILE = ["request_id", "window_start", "window_end"]
 _COUNTS = ["payins", "payouts", "success_orders"]
 
 
@@ -29,13 +28,13 @@ def _requests(tables: Tables) -> DataFrame:
     return dated.withColumn("period_state", state)
 
 
-def _daily_counts(tables: Tables) -> DataFrame:
+def _daily_counts(tables: Tables, subjects: DataFrame) -> DataFrame:
     """Order counts per subject and day. Orders that a tile's end would miss are counted apart."""
     orders = all_orders(tables).join(client_names(tables), "client_id")
     day = day_of("created_at")
     is_past_end = F.col("created_at") > last_second(day)
     return (
-        orders.where(filled(*_SUBJECT, "created_at"))
+        summary_join(orders.where(filled(*_SUBJECT, "created_at")), subjects, _SUBJECT, "left_semi")
         .groupBy(*_SUBJECT, day.alias("day"), is_past_end.alias("is_past_end"))
         .agg(
             F.count_if(is_payin()).alias("payins"),
@@ -63,29 +62,29 @@ def report_period_dates(spark: SparkSession, source: Source) -> DataFrame:
 def requested_weekly_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Answer all usable requests at once: the payer's orders at the client, per 7-day tile.
 
-    Requests meet daily counts, not orders, so a busy payer who is asked for often costs no more
-    than a row per request and day.
+    Only the orders of requested payers are counted, once per day. Each tile then looks up the seven
+    days from its start, so a request costs a row per tile however busy its payer is.
     """
     tables = open_tables(spark, source)
     requests = materialize(_requests(tables)).where(F.col("period_state") == "ok")
-    start, end, day = F.col("start_day"), F.col("end_day"), F.col("day")
-    window_end = tile_end(F.col("window_start"), end)
-    counted = (
-        lookup_join(requests, _daily_counts(tables), _SUBJECT)
-        .where(day.between(start, end))
-        .withColumn("window_start", tile_start(day, start))
-        .withColumn("window_end", window_end)
-        .where(~F.col("is_past_end") | (day < F.col("window_end")))
-    )
+    start, end = F.col("start_day"), F.col("end_day")
     offsets = F.sequence(F.lit(0), F.datediff(end, start), F.lit(TILE_DAYS))
-    every_tile = (
+    tiles = (
         requests.withColumn("offset", F.explode(offsets))
         .withColumn("window_start", F.date_add(start, "offset"))
-        .withColumn("window_end", window_end)
+        .withColumn("window_end", tile_end(F.col("window_start"), end))
     )
-    return (
-        counted.select(*_TILE, *_COUNTS)
-        .unionByName(every_tile.select(*_TILE), allowMissingColumns=True)
-        .groupBy(*_TILE)
-        .agg(*(total(count).alias(count) for count in _COUNTS))
+    weeks = (
+        _daily_counts(tables, requests.select(*_SUBJECT).distinct())
+        .withColumn("offset", F.explode(F.lit(list(range(TILE_DAYS)))))
+        .groupBy(*_SUBJECT, F.date_sub("day", "offset").alias("window_start"))
+        .agg(F.collect_list(F.struct("day", "is_past_end", *_COUNTS)).alias("days"))
     )
+
+    def is_in_tile(counts: Column) -> Column:
+        return F.date_add(counts["day"], counts["is_past_end"].cast("int")) <= F.col("window_end")
+
+    days, zero = F.coalesce(F.filter("days", is_in_tile), F.array()), F.lit(0).cast("bigint")
+    totals = [F.aggregate(days[count], zero, lambda a, b: a + b).alias(count) for count in _COUNTS]
+    answered = lookup_join(tiles, weeks, [*_SUBJECT, "window_start"], "left")
+    return answered.select("request_id", "window_start", "window_end", *totals)

@@ -16,7 +16,8 @@ from payops.sources.tables import Source, open_tables
 
 def _attempts_in_turn(spark: SparkSession, source: Source, keys: list[str]) -> OrderedGroups:
     payins = all_payins(open_tables(spark, source), *keys, "created_at")
-    return OrderedGroups.of(payins, keys, ["created_at", "order_id"])
+    order = ["created_at", "order_id"]
+    return OrderedGroups.of(payins.select(*keys, *order, "is_success"), keys, order)
 
 
 @job

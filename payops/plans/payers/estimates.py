@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payops.functions.measures import filled
-from payops.functions.timestamps import day_of, midnight, month_of
+from payops.functions.timestamps import day_after, day_of, midnight, month_of
 from payops.jobs import job
 from payops.records.orders import all_orders, all_payins
 from payops.sources.scratch import output_folder
@@ -51,10 +51,14 @@ def approx_rolling_payers(
     """Estimate the distinct payers of the last 7 and 30 days, per currency and day.
 
     Both spans are answered from one stored summary per currency and day. With ``since`` only the
-    days from then on are summarised anew, and the earlier summaries are used as they are.
+    days from then on are summarised anew, and the earlier summaries are used as they are. If those
+    end before ``since``, the days in between are summarised too.
     """
     key = ["currency_id", "created_day"]
     table = StoredTable(spark, output_folder(spark, output), "daily_payer_sketches", key)
+    if since:
+        last_day = table.read().agg(F.max("created_day")).first()[0] if table.version else None
+        since = min(since, day_after(last_day)) if last_day else None
     invoices = open_tables(spark, source).read("invoice", since)
     if since:
         invoices = invoices.where(F.col("created_at") >= midnight(since))

@@ -53,7 +53,9 @@ def first_time_payer_conversion(spark: SparkSession, source: Source) -> DataFram
 
     A payer's first success, and whatever ties with it, still counts as first-time traffic.
     """
-    payins = all_payins(open_tables(spark, source), *_CUSTOMER, "created_at")
+    payins = all_payins(open_tables(spark, source), *_CUSTOMER, "created_at").select(
+        *_CUSTOMER, "created_at", "order_id", "is_success", "is_issued"
+    )
     customers = OrderedGroups.of(payins, _CUSTOMER, ["created_at", "order_id"]).overall(
         F.min, first_paid_at=succeeded_at()
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from payops.functions.timestamps import month_of, seconds_between
 from payops.jobs import job
 from payops.operators.quantiles import distribution, quantile
+from payops.operators.skew import lookup_join
 from payops.plans.support.appeals import PERCENTILES
 from payops.records.orders import all_orders
 from payops.records.tickets import tickets
@@ -19,23 +20,19 @@ from payops.sources.tables import Source, open_tables
 def dispute_delay_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """Give exact percentiles of the time from an order to its first ticket or appeal.
 
-    They tell how long a month's dispute figures keep growing after the month has ended. An order is
-    left out if its number was disputed before it was made, as that was about another order.
+    They tell how long a month's dispute figures keep growing after the month has ended. A dispute
+    from before an order was made does not count, as it was about another order with that number.
     """
     tables, keys = open_tables(spark, source), ["order_type", "month"]
-    first_disputes = (
-        tickets(tables.read("ticket"))
-        .select("order_id", "created_at")
-        .union(tables.read("appeal").select("order_id", "created_at"))
-        .groupBy("order_id")
-        .agg(F.min("created_at").alias("disputed_at"))
-    )
+    sources = [tickets(tables.read("ticket")), tables.read("appeal")]
+    raised, filed = (rows.selectExpr("order_id", "created_at AS disputed_at") for rows in sources)
+    orders = all_orders(tables, payers=False).select("order_id", "order_type", "created_at")
     delay = seconds_between(F.col("created_at"), F.col("disputed_at"))
     delays = materialize(
-        all_orders(tables, payers=False)
-        .join(first_disputes, "order_id")
+        lookup_join(materialize(raised.union(filed).dropna()), orders, ["order_id"])
         .where(delay >= 0)
-        .select("order_type", month_of("created_at").alias("month"), delay.alias("seconds"))
+        .groupBy("order_id", "order_type", month_of("created_at").alias("month"))
+        .agg(F.min(delay).alias("seconds"))
     )
     seconds = F.col("seconds")
     return (

@@ -6,11 +6,11 @@ WITH disputes AS (
     SELECT order_type, order_id, date_trunc('month', o.created_at)::DATE AS month,
            min(epoch_us(d.created_at) - epoch_us(o.created_at)) / 1e6 AS seconds
     FROM named_orders o JOIN disputes d USING (order_id)
+    WHERE d.created_at >= o.created_at
     GROUP BY ALL
 ), months AS (
     SELECT order_type, month, count(*) AS disputed, list(seconds ORDER BY seconds) AS sorted
     FROM delays
-    WHERE seconds >= 0
     GROUP BY ALL
 )
 SELECT order_type, month, disputed,

@@ -78,6 +78,14 @@ def test_rolling_payers_reuse_the_stored_summaries_of_earlier_days(spark, tables
     assert values(found, "payers_7d", "payers_30d") == [(1, 1), (1, 2)]
 
 
+def test_rolling_payers_summarise_the_days_that_the_store_lacks(spark, tables, output):
+    source = tables(invoice=[invoice(1, payer_id="early", created_at="2025-09-01")])
+    since = date(2025, 9, 10)
+    assert values(approx_rolling_payers(spark, source, since, output), "payers_30d") == [1]
+    add_file(source, "invoice", [invoice(2), invoice(3, payer_id="gap", created_at="2025-09-05")])
+    assert values(approx_rolling_payers(spark, source, since, output), "payers_30d") == [1, 2, 3]
+
+
 def test_amount_quantiles(spark, folder):
     exact = f"""
         SELECT order_type, client_id, currency_id, list(amount)

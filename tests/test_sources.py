@@ -12,8 +12,11 @@ from payops.plans.failures.causes import invoice_failure_causes
 from payops.plans.marts.active_payers import active_payers
 from payops.plans.marts.dashboard import payer_info, payer_ticket_metrics
 from payops.plans.orders.extract import table_extract
+from payops.plans.orders.requests import requested_weekly_totals
+from payops.plans.payers.attempts import payer_retry_sessions
 from payops.plans.payers.value import top_payers_by_amount
 from payops.plans.quality.orders import order_quarantine
+from payops.plans.support.appeals import appeal_resolution_times
 from payops.plans.support.tickets import rejected_ticket_causes
 from payops.sources.schemas import SCHEMAS, SchemaError
 from payops.sources.tables import DAY_COLUMN, CatalogTables, ExtractedTables, ParquetTables
@@ -25,8 +28,9 @@ LAST_THIRTY_DAYS = r"PartitionFilters: .*created_day#\d+ >= 2025-08-16"
 
 
 @pytest.fixture
-def nothing_looks_small(spark):
-    """Plans as for tables of any size: only a check in the library can lead to a broadcast."""
+def nothing_looks_small(spark, monkeypatch):
+    """Plans as for tables of any size: only a check of a list can lead to a broadcast."""
+    monkeypatch.setattr("payops.records.orders.MAX_BROADCAST_ROWS", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
@@ -60,6 +64,32 @@ def test_the_dashboard_broadcasts_only_lists_and_shuffles_no_amounts_by_order(
     assert not any("amount" in shuffle for shuffle in by_order)
 
 
+@pytest.mark.parametrize("few_tickets", [0, 100_000])
+def test_no_exchange_of_the_dashboard_carries_a_document(
+    spark, awkward, nothing_looks_small, monkeypatch, few_tickets
+):
+    monkeypatch.setattr("payops.records.orders.MAX_BROADCAST_ROWS", few_tickets)
+    tables = ParquetTables(spark, awkward)
+    dashboard = payer_info(tables, active_payers(tables, RUN_DATE), RUN_DATE)
+    plan = physical_plan(dashboard)
+    exchanges = re.findall(r"Exchange\nInput .*", plan)
+    assert exchanges and not any("extra" in exchange for exchange in exchanges)
+    assert bool(_shuffles_by_order(plan)) != bool(few_tickets)
+    assert_as_defined(dashboard, awkward, "payer_info_refresh")
+
+
+@pytest.mark.parametrize("job", [payer_retry_sessions, appeal_resolution_times])
+def test_chained_windows_over_a_hot_key_do_not_scan_the_source_again(
+    spark, awkward, small_slices, job
+):
+    assert not any(str(awkward) in file for file in job(spark, awkward).inputFiles())
+
+
+def test_requests_choose_their_payers_before_any_order_is_counted(spark, awkward):
+    outline = physical_plan(requested_weekly_totals(spark, awkward)).split("\n\n")[0]
+    assert "Aggregate" not in outline[outline.index("LeftSemi") :]
+
+
 def test_orders_that_are_bucketed_by_id_meet_their_tickets_without_a_shuffle(
     spark, awkward, nothing_looks_small
 ):
