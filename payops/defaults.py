@@ -21,3 +21,6 @@ PAYIN_SCORING_START = date(2025, 8, 1)
 APPEAL_SCORING_START = date(2025, 7, 1)
 CHURN_DATE = date(2025, 8, 16)
 FORECAST_START = date(2025, 9, 1)
+
+# Payers without an order from this day on are erased from the stored copies.
+ERASURE_CUTOFF = date(2025, 3, 15)

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payops.functions.measures import holds
 from payops.jobs import job
 from payops.operators.ordered import OrderedGroups
 from payops.records.changes import final_changes, is_delete, known_changes
+from payops.records.orders import PAYIN_SUCCESS
 from payops.sources.schemas import INVOICE_FIELDS
 from payops.sources.scratch import materialize, output_folder
 from payops.sources.stored import StoredTable
@@ -81,3 +83,60 @@ def invoice_status_history(
     table = StoredTable(spark, output_folder(spark, output), "invoice_status_history")
     table.replace(history)
     return table.read()
+
+
+def _changes_with_past(invoice: DataFrame, log: DataFrame) -> DataFrame:
+    """Each change once, with its invoice ``before`` and ``after`` it; null where it is absent."""
+    # A message can be very long, and its digest is enough to tell whether it changed.
+    digest = {"fail_cause": F.unhex(F.sha2("fail_cause", 256))}
+    state = F.struct(*INVOICE_FIELDS)
+    entry = ["change_id", "invoice_id", "op", "changed_at"]
+    logged = known_changes(log).withColumns(digest)
+    changes = logged.select(*entry, F.when(~is_delete(), state).alias("after")).distinct()
+    # Having no change_id, the copied invoice comes before all of its changes.
+    copied = (
+        invoice.withColumns(digest)
+        .select(F.col("id").alias("invoice_id"), state.alias("after"))
+        .join(logged.select("invoice_id").distinct(), "invoice_id", "left_semi")
+    )
+    states = changes.unionByName(copied, allowMissingColumns=True)
+    return (
+        OrderedGroups.of(states, ["invoice_id"], ["change_id"], like=logged)
+        .previous(last=F.struct("after"))
+        .rows.where(F.col("change_id").isNotNull())
+        .select(*entry, F.col("last.after").alias("before"), "after")
+    )
+
+
+@job
+def invoice_change_audit(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
+    """Store what each logged change did to its invoice, and flag changes to paid invoices.
+
+    ``effect`` is 'created', 'deleted', 'still_absent', 'unchanged' or 'altered', and for the last
+    ``changed_columns`` names the columns that differ.
+    """
+    tables, before, after = open_tables(spark, source), F.col("before"), F.col("after")
+    differing = [F.when(~before[name].eqNullSafe(after[name]), name) for name in INVOICE_FIELDS]
+    effect = (
+        F.when(before.isNull(), F.when(after.isNull(), "still_absent").otherwise("created"))
+        .when(after.isNull(), "deleted")
+        .when(before == after, "unchanged")
+        .otherwise("altered")
+    )
+    was_paid = holds(before["status_id"] == PAYIN_SUCCESS)
+    trail = _changes_with_past(tables.read("invoice"), tables.read("invoice_change")).withColumns(
+        {
+            "effect": effect,
+            "changed_columns": F.when(effect == "altered", F.concat_ws(",", *differing)),
+            "old_status_id": before["status_id"],
+            "new_status_id": after["status_id"],
+            "old_amount": before["amount"],
+            "new_amount": after["amount"],
+            "paid_invoice_touched": was_paid & effect.isin("altered", "deleted"),
+        }
+    )
+    table = StoredTable(spark, output_folder(spark, output), "invoice_change_audit")
+    table.replace(trail.drop("before", "after"))
+    return table.read()
