@@ -15,8 +15,9 @@ from payops.jobs import Job, all_jobs
 from payops.plans.marts.publish import publish
 from payops.session import build_session
 from payops.settings import DatabaseSettings
+from payops.sources.catalog import replace_table
 from payops.sources.csv_files import write_csv
-from payops.sources.database import DatabaseTables
+from payops.sources.database import Database, DatabaseTables
 from payops.sources.schemas import SCHEMAS
 from payops.sources.tables import CatalogTables, ExtractedTables, ParquetTables, Tables
 
@@ -29,6 +30,7 @@ _MEANINGS = {
     "end": "the last day of the period",
     "whole_days": "count a period's last day, and each tile's, up to midnight",
     "every_seconds": "keep running, with a batch at this interval",
+    "warehouse": "the one of the --databases that receives the tables",
     "output": "the folder in which the job keeps its tables from run to run",
 }
 
@@ -58,11 +60,13 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
         kind, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
         if kind is bool:
             reading = {"action": argparse.BooleanOptionalAction}
+        elif kind is Database:
+            reading = {"required": True, "metavar": "DATABASE"}
         else:
             reading = {"type": _day if kind is date else kind, "metavar": kind.__name__.upper()}
         option = "--" + parameter.name.replace("_", "-")
         meaning = _MEANINGS.get(parameter.name, "")
-        if parameter.default is not None:
+        if parameter.default not in (None, parameter.empty):
             meaning += " (default: %(default)s)"
         group.add_argument(option, default=parameter.default, help=meaning, **reading)
 
@@ -85,7 +89,7 @@ def _add_shared_options(parser: argparse.ArgumentParser) -> None:
     target = parser.add_argument_group("where the result goes; otherwise its first rows are shown")
     target.add_argument("--to-parquet", metavar="FOLDER", help="a new folder of Parquet files")
     target.add_argument("--to-csv", metavar="FOLDER", help="a new folder of CSV files")
-    target.add_argument("--to-table", metavar="TABLE", help="a new table of the Spark catalog")
+    target.add_argument("--to-table", metavar="TABLE", help="replace the content of a catalog table")
     target.add_argument(
         "--to-database",
         nargs=2,
@@ -109,8 +113,12 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     if not (options.source or options.extracts or options.catalog or options.databases):
         parser.error("name the source tables with --source, --extracts, --catalog or --databases")
     known = options.databases.databases if options.databases else {}
-    if options.to_database and options.to_database[0] not in known:
-        parser.error(f"--databases has no database called {options.to_database[0]}")
+    names = [getattr(options, "warehouse", None), options.to_database and options.to_database[0]]
+    for name in filter(None, names):
+        if name not in known:
+            parser.error(f"--databases has no database called {name}")
+    if "warehouse" in options:
+        options.warehouse = known[options.warehouse]
     return options
 
 
@@ -130,7 +138,7 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.to_csv:
         write_csv(result, options.to_csv)
     if options.to_table:
-        result.write.saveAsTable(options.to_table)
+        replace_table(result, options.to_table)
     if options.to_database:
         database, table = options.to_database
         publish(result, options.databases.databases[database], table)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from payops.defaults import RUN_DATE
 from payops.jobs import job
-from payops.plans.marts.active_payers import TOP_PAYERS, run_marks, top_payers_refresh
+from payops.plans.marts.active_payers import TOP_PAYERS, built_for, top_payers_refresh
 from payops.plans.marts.dashboard import PAYER_INFO, payer_info_refresh
 from payops.sources.scratch import output_folder
 from payops.sources.stored import StoredTable
@@ -36,10 +36,12 @@ def payer_marts_run(
     if stop_after is not None and stop_after not in _STEPS:
         raise ValueError(f"stop_after must be one of {', '.join(_STEPS)}")
     folder = output_folder(spark, output)
-    counts = []
+    counts, is_current = [], True
     for name, refresh in _STEPS.items():
         table = StoredTable(spark, folder, name)
-        if table.marks == run_marks(run_date):
+        # Once a table has been rebuilt, so is every table that depends on it.
+        is_current = is_current and built_for(table) == run_date
+        if is_current:
             log.info("%s is already built for %s", name, run_date)
         else:
             refresh(spark, source, run_date, output=folder)
@@ -54,12 +56,3 @@ def payer_marts_run(
         if name == stop_after:
             break
     return reduce(DataFrame.unionByName, counts)
-
-
-def restarted_marts_run(
-    spark: SparkSession, source: Source, run_date: date = RUN_DATE, output: str | None = None
-) -> DataFrame:
-    """The nightly run in two sittings: stopped between its tables, and then started again."""
-    folder = output_folder(spark, output)
-    payer_marts_run(spark, source, run_date, stop_after=TOP_PAYERS, output=folder)
-    return payer_marts_run(spark, source, run_date, output=folder)

@@ -64,3 +64,15 @@ def test_a_result_goes_to_files_the_catalog_and_a_database(spark, tables, databa
     copies = [spark.read.parquet(parquet), spark.read.csv(csv, header=True)]
     copies += [spark.table("listed_payers"), database.read(spark, "payers")]
     assert [values(copy, "payer_id") for copy in copies] == [["ann"]] * 4
+
+
+def test_the_nightly_tables_go_to_the_named_warehouse(spark, tables, database, tmp_path):
+    settings, source = tmp_path / "databases.toml", str(tables(invoice=[invoice(1)]))
+    settings.write_text(f'[databases.marts]\nurl = "{database.url}"')
+    for _ in range(2):
+        main(
+            ["payer_marts_to_database", "--source", source, "--to-table", "both_marts"]
+            + ["--databases", str(settings), "--warehouse", "marts"]
+        )
+    assert values(database.read(spark, "info_about_payers"), "total_orders") == [1]
+    assert values(spark.table("both_marts"), "payer_id") == ["ann", "ann"]

@@ -10,7 +10,8 @@ from payops.operators.skew import SLICE_ROWS_SETTING
 from tests.compare import assert_as_defined, physical_plan
 from tests.tables import SMALL_SLICE_ROWS
 
-JOBS = all_jobs()
+# The delivery to a warehouse is tested with the databases.
+JOBS = {name: job for name, job in all_jobs().items() if name != "payer_marts_to_database"}
 DEFINED = sorted(JOBS.keys() & defined_names())
 
 # Jobs without a definition have tests of their own; here they only have to cope with no rows.

@@ -6,11 +6,16 @@ from pathlib import Path
 import pytest
 
 from payops.defaults import STUDY_MIDWAY
-from payops.plans.clients.backfill import LEDGER, REPORT, client_daily_backfill, resumed_backfill
+from payops.plans.clients.backfill import LEDGER, REPORT, client_daily_backfill
 from payops.plans.clients.restatement import DAILY_PAYINS, client_daily_restatement
-from payops.plans.marts.active_payers import TOP_PAYERS, top_payers_delta
-from payops.plans.marts.dashboard import PAYER_INFO
-from payops.plans.marts.nightly import payer_marts_run, restarted_marts_run
+from payops.plans.marts.active_payers import (
+    TOP_PAYERS,
+    TRACKED_PAYERS,
+    top_payers_delta,
+    top_payers_refresh,
+)
+from payops.plans.marts.dashboard import PAYER_INFO, payer_info_refresh
+from payops.plans.marts.nightly import payer_marts_run
 from payops.plans.marts.totals import PAYER_TOTALS, payer_totals_incremental
 from payops.plans.orders.change_log import invoice_change_merge
 from payops.plans.quality import documents, orders
@@ -25,11 +30,30 @@ def _files(output, name):
 
 
 def test_a_restarted_nightly_run_builds_each_table_once(spark, awkward, output):
-    counts = restarted_marts_run(spark, awkward, output=output)
+    payer_marts_run(spark, awkward, stop_after=TOP_PAYERS, output=output)
+    counts = payer_marts_run(spark, awkward, output=output)
     assert_as_defined(counts, awkward, "payer_marts_run")
     assert [StoredTable(spark, output, name).version for name in (TOP_PAYERS, PAYER_INFO)] == [1, 1]
 
 
+@pytest.mark.parametrize(
+    "jobs",
+    [
+        (top_payers_delta, payer_marts_run, top_payers_refresh),
+        (top_payers_refresh, top_payers_delta, payer_marts_run),
+    ],
+)
+def test_the_payer_jobs_share_a_folder_in_any_order_and_can_be_repeated(
+    spark, awkward, output, jobs
+):
+    for _ in range(2):
+        for job in jobs:
+            assert_as_defined(job(spark, awkward, output=output), awkward, job.__name__)
+        payer_info_refresh(spark, awkward, date(2025, 3, 1), output=output)
+        live = StoredTable(spark, output, TOP_PAYERS).read()
+        assert_as_defined(live, awkward, "top_payers_refresh")
+
+
 def test_a_failing_nightly_run_stops_and_leaves_the_old_tables(spark, tables, output):
     source = tables(invoice=[invoice(1)], ticket=[ticket(1, 1)])
     marts = [StoredTable(spark, output, name) for name in (TOP_PAYERS, PAYER_INFO)]
@@ -42,8 +66,10 @@ def test_a_failing_nightly_run_stops_and_leaves_the_old_tables(spark, tables, ou
     assert [table.version for table in marts] == [2, 2]
 
 
-def test_a_stopped_backfill_resumes(spark, awkward):
-    assert_as_defined(resumed_backfill(spark, awkward), awkward, "resumed_backfill")
+def test_a_stopped_backfill_resumes(spark, awkward, output):
+    client_daily_backfill(spark, awkward, end=STUDY_MIDWAY, output=output)
+    days = client_daily_backfill(spark, awkward, output=output)
+    assert_as_defined(days, awkward, "resumed_backfill")
 
 
 def test_a_crashed_backfill_redoes_its_own_days_and_no_others(spark, awkward, output):
@@ -69,6 +95,32 @@ def test_each_delivery_counts_once_in_the_payer_totals(spark, awkward, output):
     assert_as_defined(totals, awkward, "payer_totals_incremental")
 
 
+def test_the_payer_totals_go_on_after_an_open_ended_delivery(spark, tables, output):
+    source = tables(invoice=[invoice(1, created_at="2025-09-17 10:00:00.000001")])
+
+    def deliver(*span):
+        totals = payer_totals_incremental(spark, source, *span, output=output)
+        return values(totals, "total_orders")
+
+    assert deliver() == deliver() == [1]
+    add_file(source, "invoice", [invoice(2, created_at="2025-09-17 10:00:00.000002")])
+    assert deliver() == [2]
+    add_file(source, "invoice", [invoice(n, created_at=f"2025-09-{n} 11:00") for n in (17, 23, 24)])
+    week = date(2025, 9, 17), date(2025, 9, 24)
+    assert deliver(*week) == deliver(*week) == [4]
+    assert deliver() == [5]
+
+
+def test_a_restatement_totals_only_the_days_that_the_log_touches(spark, tables, output):
+    first_move = change(1, "U", 1, created_at="2025-09-02")
+    source = tables(invoice=[invoice(1)], invoice_change=[first_move])
+    client_daily_restatement(spark, source, output)
+    add_file(source, "invoice", [invoice(2, created_at="2025-09-05")])
+    add_file(source, "invoice_change", [change(2, "U", 1, created_at="2025-09-03")])
+    moved = values(client_daily_restatement(spark, source, output), "created_day", "new_orders")
+    assert moved == [(date(2025, 9, 2), 0), (date(2025, 9, 3), 1)]
+
+
 def test_merging_the_change_log_again_changes_nothing(spark, awkward, output):
     invoice_change_merge(spark, awkward, output)
     assert_as_defined(invoice_change_merge(spark, awkward, output), awkward, "invoice_change_merge")
@@ -95,12 +147,14 @@ def test_the_stored_payer_list_follows_its_movements_from_week_to_week(spark, ta
         for payer, day in [("gone", 1), ("new", 14), ("next", 20)]
     ]
     source = tables(invoice=[invoice(99, created_at="2025-09-01"), *rows])
-    listed = StoredTable(spark, output, TOP_PAYERS, ["payer_id"])
+    listed = StoredTable(spark, output, TRACKED_PAYERS)
     for run_day, entered, left in [(15, "new", "gone"), (22, "next", "new")]:
         moves = top_payers_delta(spark, source, date(2025, 9, run_day), output)
         expected = [("entered", entered), ("left", left), ("stayed", "ann")]
         assert values(moves, "movement", "payer_id") == expected
         assert values(listed.read(), "payer_id") == ["ann", entered]
+    with pytest.raises(ValueError, match="moved on"):
+        top_payers_delta(spark, source, date(2025, 9, 15), output)
 
 
 def test_accepted_and_quarantined_orders_together_are_the_input(spark, awkward, output):
