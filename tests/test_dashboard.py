@@ -4,8 +4,18 @@ from datetime import date
 from math import inf
 
 from payops.defaults import RUN_DATE
-from payops.plans.marts.active_payers import run_marks, top_payers_refresh, top_payers_table
-from payops.plans.marts.dashboard import payer_info_refresh, payer_window_metrics
+from payops.plans.marts.active_payers import (
+    run_marks,
+    top_payers_daily_counts,
+    top_payers_refresh,
+    top_payers_table,
+)
+from payops.plans.marts.dashboard import (
+    payer_info_refresh,
+    payer_weekly_metrics,
+    payer_window_metrics,
+    ticket_order_owners,
+)
 from payops.plans.marts.reconciliation import payer_report_reconciliation
 from payops.plans.support.tickets import latest_ticket_per_order
 from tests.compare import values
@@ -92,3 +102,34 @@ def test_the_reconciliation_adds_up_to_the_dashboard(spark, awkward):
     reported = payer_report_reconciliation(spark, awkward).where("fate = 'reported'")
     dashboard = payer_info_refresh(spark, awkward)
     assert sum(values(reported, "orders")) == sum(values(dashboard, "total_orders"))
+
+
+def test_a_ticketed_number_has_an_owner_in_each_table_even_without_a_name(report):
+    found = report(
+        ticket_order_owners,
+        "order_id order_type payer_id currency",
+        invoice=[invoice(1, currency_id=4, created_at=None), invoice(2, client_id=99), invoice(3)],
+        withdraw=[withdraw(1, extra="{")],
+        ticket=[*(ticket(n, n) for n in (1, 1, 2, 3, 4)), ticket(5, 3, created_at=None)],
+    )
+    assert found == [(1, "payin", "ann", None), (1, "payout", None, "AAA")]
+
+
+def test_a_tile_needs_an_order_but_no_success_and_no_ticket(report):
+    found = report(
+        payer_weekly_metrics,
+        "window_end total_orders success_orders tickets_count",
+        invoice=[invoice(1), invoice(2, status_id=5, created_at="2025-01-07 23:59:59")],
+        withdraw=[withdraw(3, "inactive")],
+        ticket=[ticket(1, 2), ticket(2, 1, created_at="2025-05-05")],
+    )
+    assert found == [(date(2025, 1, 7), 1, 0, None), (date(2025, 9, 15), 1, 1, 1)]
+
+
+def test_the_daily_list_counts_whole_days_and_last_years_invoices(report):
+    tries = [invoice(day, status_id=5, created_at=f"2025-02-{day} 23:59") for day in (10, 18)]
+    payins = [invoice(1, created_at="2024-12-03"), *tries, invoice(2, payer_id=None)]
+    days = report(top_payers_daily_counts, "run_date active_payers entered dropped", invoice=payins)
+    assert len(days) == 258 and sum(day[1] for day in days) == 2 + 16
+    moves = [(f"{day:%m-%d}", *counts) for day, _, *counts in days if any(counts)]
+    assert moves == [("01-03", 0, 1), ("02-10", 1, 0), ("02-26", 0, 1)]
