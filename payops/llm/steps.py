@@ -7,10 +7,15 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from payops.llm.batches import BATCH_SETTING, BATCH_SIZE
 from payops.sources import files
 from payops.sources.scratch import shared_folder
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A step releases its shuffle files as soon as it is stored, and hands Python small batches.
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    BATCH_SETTING: BATCH_SIZE,
+}
 
 # A row may hold megabytes, so sizes are checked often and row groups are kept small.
 _PARQUET_OPTIONS = {
@@ -21,14 +26,18 @@ _PARQUET_OPTIONS = {
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark release the shuffle files of a write as soon as its rows are stored."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+def _step_settings(spark: SparkSession) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in _STEP_SETTINGS}
     try:
+        for name, value in _STEP_SETTINGS.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 @dataclass(frozen=True)
@@ -40,7 +49,7 @@ class Steps:
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once and read them from storage from now on."""
         spark, path = rows.sparkSession, files.child(self.folder, uuid4().hex)
-        with _releasing_shuffles(spark):
+        with _step_settings(spark):
             rows.write.options(**_PARQUET_OPTIONS).parquet(path)
         return spark.read.schema(rows.schema).parquet(path)
 
@@ -54,7 +63,7 @@ class Steps:
             {"path": files.child(self.folder, name)},
         )
         try:
-            with _releasing_shuffles(spark):
+            with _step_settings(spark):
                 rows.write.insertInto(table)
             return spark.table(table)
         finally:
