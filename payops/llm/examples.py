@@ -37,7 +37,7 @@ def binary_labels(labels: DataFrame) -> DataFrame:
 
 
 def sample_examples(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> Examples:
-    """Whole, distinct texts in a repeatable random order, with half of each bound for each label."""
+    """Whole, distinct texts in a repeatable random order; each label gets half of each bound."""
     ids = docs.select("doc_id")
     labels = binary_labels(labels).join(ids, "doc_id", "left_semi")
     with working_steps(docs.sparkSession) as steps:

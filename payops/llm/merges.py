@@ -28,7 +28,7 @@ def _history(piece: str, scores: dict[str, float]) -> list[tuple[float, str, str
 class Merges:
     """How each piece comes about, as consecutive states, and the scores of all possible merges.
 
-    The rule is SentencePiece's: merge the neighbours whose union has the best score, leftmost first.
+    SentencePiece always merges the neighbours whose union has the best score, leftmost first.
     """
 
     is_reachable: np.ndarray
