@@ -1,6 +1,6 @@
 """NumPy helpers for ragged data: many lists kept as one array of values and their offsets."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -68,16 +68,28 @@ def runs(*columns: np.ndarray) -> Iterator[slice]:
     return map(slice, bounds, bounds[1:])
 
 
-def sorted_rows(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order that sorts rows of small natural numbers, and which sorted rows are new."""
+def _row_keys(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """One number for each row of small natural numbers, which sorts as the row does."""
     keys = columns[0].astype(np.int64)
     for column in columns[1:]:
         size = int(column.max()) + 1
         if keys.max() >= (1 << 63) // size - 1:
             keys = np.unique(keys, return_inverse=True)[1]
-        keys = keys * size + column
-    order = np.argsort(keys)
-    return order, starts_run(keys[order])
+        keys *= size
+        keys += column
+    return keys
+
+
+def sorted_rows(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts rows of small natural numbers, and which sorted rows are new."""
+    keys = _row_keys(columns)
+    bits = len(keys).bit_length()
+    if keys.max() >> 63 - bits:
+        order = np.argsort(keys)
+        return order, starts_run(keys[order])
+    # Where the positions fit beside the keys, a plain sort is several times quicker.
+    keys = np.sort(keys << bits | np.arange(len(keys)))
+    return keys & (1 << bits) - 1, starts_run(keys >> bits)
 
 
 def distinct_rows(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -60,15 +60,24 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], tokens: int) -> Iterator[pa.RecordBatch]:
+    """The documents in blocks of about that many tokens, whatever batches they arrive in."""
+    parts, size = [], 0
     for batch in batches:
-        for rows in bounded_slices(byte_parts(batch["text"])[1], tokens * _BYTES_PER_TOKEN):
-            yield batch[rows]
+        reached = byte_parts(batch["text"])[1] // _BYTES_PER_TOKEN + np.arange(len(batch) + 1)
+        for rows in bounded_slices(reached, tokens // 16):
+            parts.append(batch[rows])
+            size += reached[rows.stop] - reached[rows.start]
+            if size >= tokens:
+                yield pa.concat_batches(parts)
+                parts, size = [], 0
+    if parts:
+        yield pa.concat_batches(parts)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch], tokens: int) -> Iterator[pa.RecordBatch]:
     for block in _blocks(batches, 2 * tokens):
         hashes, offsets = _tokens(block["text"])
-        word, words = pd.factorize(hashes)
+        word, words = pd.factorize(hashes, size_hint=1 << 16)
         trains = block["trains"].to_numpy(zero_copy_only=False).repeat(np.diff(offsets))
         trained = np.bincount(word[trains], minlength=len(words))
         yield pa.record_batch({"word": words, "seen": np.bincount(word), "trained": trained})
@@ -78,7 +87,8 @@ def _count_words(batches: Iterator[pa.RecordBatch], tokens: int) -> Iterator[pa.
 class _Model:
     """What every task knows: the frequent words, the size of the corpus and the settings.
 
-    Shards have the addresses from 0 up. A negative address keeps a parcel for its sender.
+    ``context_starts`` lays the occurrences of the frequent words end to end, after the starts of
+    texts. Shards have the addresses from 0 up. A negative address keeps a parcel for its sender.
     """
 
     order: int
@@ -89,45 +99,57 @@ class _Model:
     vocabulary: int
     frequent: pd.Index
     frequent_counts: np.ndarray
-    spreads: np.ndarray
+    context_starts: np.ndarray
 
     @property
     def base(self) -> float:
         """The probability of any word before training; all unknown words count as one."""
         return 1 / (self.vocabulary + 1)
 
-    def _shard_of(self, ngrams: list[np.ndarray]) -> np.ndarray:
-        places, split = scramble(ngrams[1].view(np.uint64)), ngrams[1] < len(self.spreads)
-        columns = (column[split].view(np.uint64) for column in ngrams)
-        whole = scramble(reduce(lambda key, column: key * GOLDEN + column, columns))
-        places[split] += whole % self.spreads[ngrams[1][split]].view(np.uint64)
-        return (places % self.shards).view(np.int64)
+    @property
+    def split_below(self) -> int:
+        """The words below this rank are frequent enough to be spread over several shards."""
+        return 1 + np.count_nonzero(4 * np.diff(self.context_starts[1:]) > self.shard_tokens)
+
+    def _shard_of(self, words: np.ndarray, columns: list[np.ndarray]) -> np.ndarray:
+        """Shards take equal stretches of the frequent contexts, and rare ones by their hash."""
+        starts, is_rare = self.context_starts, words >= _RARE
+        stretch = -(-starts[-1] // self.shards)
+        by_word = np.where(is_rare, words % self.shards, starts[words * ~is_rare] // stretch)
+        split = np.flatnonzero(columns[1] < np.searchsorted(words, self.split_below))
+        ngrams, shard = [words[column[split]] for column in columns], by_word[columns[1]]
+        whole = reduce(lambda key, word: key * GOLDEN + word.view(np.uint64), ngrams, np.uint64(0))
+        first, stop = starts[ngrams[1]], starts[ngrams[1] + 1]
+        shard[split] = (first + scramble(whole).view(np.int64) % (stop - first)) // stretch
+        return shard
 
     def send_ngrams(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Send each block's n-grams to the shards, and keep which documents they came from."""
         for number, block in enumerate(_blocks(batches, self.shard_tokens)):
             hashes, offsets = _tokens(block["text"])
-            rank, doc = self.frequent.get_indexer(hashes) + 1, owners(offsets)
+            (token, hashes), doc = pd.factorize(hashes, size_hint=1 << 16), owners(offsets)
+            rank = self.frequent.get_indexer(hashes) + 1
             keys = np.where(rank > 0, rank, hashes & _RARE - 1 | _RARE)
-            keys, starts = spaced(keys, offsets, self.order - 1)
-            (word, words), places = pd.factorize(keys, sort=True), ranges(starts, np.diff(offsets))
+            words, numbers = np.unique(np.append(keys, 0), return_inverse=True)
+            word, starts = spaced(numbers.astype(np.int32)[token], offsets, self.order - 1)
+            places = ranges(starts, np.diff(offsets))
             columns = [word[places - back] for back in range(self.order)]
-            shard = self._shard_of([words[column] for column in columns])
+            shard = self._shard_of(words, columns)
             order, is_new = sorted_rows(shard, *columns[1:], columns[0])
 
             trains = block["trains"].to_numpy(zero_copy_only=False)
-            firsts, example = np.flatnonzero(is_new), order[is_new]
-            counts = np.add.reduceat(trains[doc[order]], firsts, dtype=np.int64)
-            ngrams = [words[column[example]] for column in columns]
             known = np.append(0, self.frequent_counts)[rank]
+            firsts, example, doc = np.flatnonzero(is_new), order[is_new], doc[order]
+            counts = np.diff(offsets_of(trains[doc])[np.append(firsts, len(doc))])
+            ngrams = [words[column[example]] for column in columns]
             kept = pack(
                 block["doc_id"].fill_null(0).to_numpy(),
                 block["doc_id"].is_null().to_numpy(zero_copy_only=False),
                 trains,
-                np.bincount(doc, known > 0),
-                np.bincount(doc, np.log10(2 * known + 1)),
+                np.add.reduceat((known > 0)[token], offsets[:-1], dtype=np.int64),
+                np.add.reduceat(np.log10(2 * known + 1)[token], offsets[:-1]),
                 np.diff(firsts, append=len(order)),
-                doc[order],
+                doc,
             )
             own = -1 - (TaskContext.get().partitionId() << 32 | number)
             sent = split_by_address(shard[example], counts, *ngrams)
@@ -138,8 +160,8 @@ class _Model:
         if (address := received["address"][0].as_py()) < 0:
             return received
         blocks, (counts, *ngrams) = gather(received)
-        shard, dishes = Shard.of(ngrams, counts, len(self.spreads))
-        frequent_words = np.array([len(pd.unique(ngrams[0][ngrams[0] < _RARE]))])
+        shard, dishes = Shard.of(ngrams, counts, self.split_below)
+        frequent_words = np.array([np.count_nonzero(np.bincount(ngrams[0][ngrams[0] < _RARE]))])
         asked = (*np.unique(blocks, return_counts=True), dishes, frequent_words)
         return parcels(address, [(address, pack(*shard.arrays(), *asked))])
 
@@ -152,15 +174,20 @@ class _Model:
 
     def _send(self, address: int, shard: Shard, report: Report) -> pa.Table:
         order, adders = self._adders(shard)
-        sent = split_by_address(adders, shard.keys[order], *report.columns[:, order])
+        sent = split_by_address(adders, shard.keys[order], *report.columns.take(order, axis=1))
         return parcels(address, [(-1 - address, pack(*report.keeps)), *sent])
 
+    def _totals(self, shard: Shard, received: pa.Table) -> np.ndarray:
+        totals, order = np.empty((4, len(shard.keys)), np.int64), self._adders(shard)[0]
+        for number, column in enumerate(gather(received.filter(pc.field("sender") >= 0))[1]):
+            totals[number][order] = column
+        return totals
+
     def _receive(self, shard: Shard, received: pa.Table, sweep: int) -> list[Counts]:
-        is_kept = pc.field("sender") < 0
-        totals = np.empty((4, len(shard.keys)), np.int64)
-        totals[:, self._adders(shard)[0]] = gather(received.filter(~is_kept))[1]
-        kept = unpack(received.filter(is_kept)["payload"][0].as_py())
-        return shard.counts(kept, totals, np.random.default_rng([self.seed, sweep]))
+        received = received.filter(pc.field("sweep") == sweep)
+        kept = unpack(received.filter(pc.field("sender") < 0)["payload"][0].as_py())
+        rng = np.random.default_rng([self.seed, sweep])
+        return shard.counts(kept, self._totals(shard, received), rng)
 
     def _open(self, stored: pa.Table) -> tuple[int, Shard, Iterator[np.ndarray]]:
         arrays = unpack(stored["payload"][0].as_py())
@@ -182,16 +209,16 @@ class _Model:
     def answer(self, stored: pa.Table, received: pa.Table) -> pa.Table:
         """Send the blocks their n-grams' log probabilities, and the counts of rare words."""
         address, shard, (blocks, lengths, dishes, frequent_words) = self._open(stored)
-        seatings = (
-            self._receive(shard, received.filter(pc.field("sweep") == sweep), sweep)
-            for sweep in sorted(received["sweep"].unique().to_pylist())
-        )
-        counts = next(seatings)[0].customers
+        counts = self._totals(shard, received.filter(pc.field("sweep") == 0))[0]
         counts[: frequent_words[0]] = 0
         for level in shard.levels[1:]:
             counts = counts[level.parent]
-        mean = np.mean([shard.predictive(seated, self.base)[-1] for seated in seatings], axis=0)
-        logs = np.log10(mean).astype(np.float32)[dishes]
+        sweeps = sorted(received["sweep"].unique().to_pylist())[1:]
+        total = sum(
+            shard.predictive(self._receive(shard, received, sweep), self.base)[-1]
+            for sweep in sweeps
+        )
+        logs = np.log10(total / len(sweeps)).astype(np.float32)[dishes]
         return parcels(address, split_by_address(blocks.repeat(lengths), logs, counts[dishes]))
 
 
@@ -207,10 +234,9 @@ def _size_model(docs: DataFrame, order: int, seed: int, shard_tokens: int) -> _M
         frequent = words.where("seen > 2").orderBy(F.desc("seen"), "word").limit(FREQUENT_WORDS)
         hashes, seen, trained = (column.to_numpy() for column in frequent.toArrow().columns)
     tokens, train_tokens, vocabulary, texts = (total or 0 for total in totals)
-    # Rank 0 is the start of a text. No context gives a shard over a quarter of its n-grams.
-    spreads = -(-4 * np.append(texts, seen[4 * seen > shard_tokens]) // shard_tokens)
+    starts = offsets_of(np.append(texts, seen))
     sizes = (math.ceil(tokens / shard_tokens), train_tokens, vocabulary)
-    return _Model(order, seed, shard_tokens, *sizes, pd.Index(hashes), trained, spreads)
+    return _Model(order, seed, shard_tokens, *sizes, pd.Index(hashes), trained, starts)
 
 
 def _add_up(received: pa.Table) -> pa.Table:
@@ -266,12 +292,16 @@ def _sample_seatings(
         sums = sums.repartition(buckets, "address")
         return where.append_bucketed("seatings", sums, "address", buckets)
 
+    def swept(seatings: DataFrame, sweep: int, where: Steps) -> DataFrame:
+        latest = seatings.where(F.col("sweep") == sweep - 1)
+        return exchange(_deliver(shards, latest, partial(model.reseat, sweep=sweep)), sweep, where)
+
+    seatings = exchange(_each_address(shards, model.seat), 0, steps)
     with working_steps(shards.sparkSession) as discarded:
-        seatings = exchange(_each_address(shards, model.seat), 0, steps)
-        for sweep in range(1, burn_in + samples + 1):
-            latest = seatings.where(F.col("sweep") == sweep - 1)
-            reports = _deliver(shards, latest, partial(model.reseat, sweep=sweep))
-            seatings = exchange(reports, sweep, steps if sweep > burn_in else discarded)
+        for sweep in range(1, burn_in + 2):
+            seatings = swept(seatings, sweep, steps if sweep > burn_in else discarded)
+    for sweep in range(burn_in + 2, burn_in + samples + 1):
+        seatings = swept(seatings, sweep, steps)
     return seatings
 
 

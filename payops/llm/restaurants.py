@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 
-from payops.llm.arrays import GOLDEN, distinct_rows, offsets_of, owners, scramble
+from payops.llm.arrays import GOLDEN, distinct_rows, scramble
 from payops.llm.seating import (
     DISCOUNTS,
     FIRST_PRIOR,
@@ -31,12 +31,17 @@ _LIKELIHOOD_UNITS = 1024
 _PRIORS = len(DISCOUNTS) * len(STRENGTHS)
 
 
-def _sums(groups: np.ndarray, values: np.ndarray, size: int = 0) -> np.ndarray:
-    sums = np.zeros(size or groups[-1] + 1, np.int64)
+def _sums(groups: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    sums = np.zeros(size, np.int64)
     np.add.at(sums, groups, values)
     return sums
 
 
+def _numbered(words: np.ndarray) -> np.ndarray:
+    """Each word's place among the distinct ones. A small hash table stays in the cache longer."""
+    return pd.factorize(words, sort=True, size_hint=1 << 16)[0]
+
+
 def _keys(kind: int, size: int, columns: Sequence[np.ndarray]) -> np.ndarray:
     """Names that all shards agree on for things of one kind, given by columns of words."""
     keys = np.full(size, kind, np.uint64)
@@ -46,12 +51,20 @@ def _keys(kind: int, size: int, columns: Sequence[np.ndarray]) -> np.ndarray:
 
 
 class Level(NamedTuple):
-    """Each dish's restaurant and its dish in the parent, and which of both are shared."""
+    """Each dish's restaurant, in ascending order, and its dish in the parent.
+
+    The first ``shared_dishes`` dishes and the first ``shared_restaurants`` restaurants are shared.
+    """
 
     restaurant: np.ndarray
     parent: np.ndarray
-    shared_dishes: np.ndarray
-    shared_restaurants: np.ndarray
+    shared_dishes: int
+    shared_restaurants: int
+
+    def totals(self, values: np.ndarray, restaurants: int) -> np.ndarray:
+        """The sum of a value that goes by dish, for each of the first ``restaurants``."""
+        dishes = np.searchsorted(self.restaurant, restaurants)
+        return _sums(self.restaurant[:dishes], values[:dishes], restaurants)
 
 
 class Counts(NamedTuple):
@@ -69,6 +82,15 @@ class Counts(NamedTuple):
     owns_restaurant: np.ndarray
     prior: Prior
 
+    def likelihoods(self, stirling: np.ndarray) -> np.ndarray:
+        """The ``log_likelihoods`` of what the shard owns; a lone customer adds nothing to them."""
+        dishes, restaurants = self.customers > 1, self.all_customers > 1
+        dishes[: len(self.owns_dish)] &= self.owns_dish
+        restaurants[: len(self.owns_restaurant)] &= self.owns_restaurant
+        dishes, restaurants = np.flatnonzero(dishes), np.flatnonzero(restaurants)
+        chosen = map(np.take, self[:4], (dishes, dishes, restaurants, restaurants))
+        return log_likelihoods(*chosen, stirling)
+
 
 class Report(NamedTuple):
     """What a shard ``keeps`` until the next sweep, and three ``columns`` to be summed by key."""
@@ -94,22 +116,20 @@ class Shard:
         ``ngrams`` has a column of words and then their contexts, nearest word first. Contexts
         whose nearest word is below ``split_below`` are spread over several shards.
         """
-        word = pd.factorize(ngrams[0], sort=True)[0]
+        word = _numbered(ngrams[0])
         restaurant = dish = np.zeros(len(word), np.int64)
         levels, keys, first_in = [], [], np.zeros(1, np.int64)
         for depth in range(len(ngrams)):
             if depth:
-                context = pd.factorize(ngrams[depth], sort=True)[0]
-                first_in, restaurant = distinct_rows(restaurant, context)
+                first_in, restaurant = distinct_rows(restaurant, _numbered(ngrams[depth]))
             parent, (first, dish) = dish, distinct_rows(restaurant, word)
             is_shared = ngrams[1] < split_below if depth else np.ones(len(word), bool)
-            dishes = np.flatnonzero(is_shared[first] & (depth < len(ngrams) - 1))
-            restaurants = np.flatnonzero(is_shared[first_in])
-            levels.append(Level(restaurant[first], parent[first], dishes, restaurants))
-            named = ngrams[: depth + 1]
+            dishes = first[is_shared[first] & (depth < len(ngrams) - 1)]
+            restaurants, named = first_in[is_shared[first_in]], ngrams[: depth + 1]
+            levels.append(Level(restaurant[first], parent[first], len(dishes), len(restaurants)))
             keys += [
-                _keys(1, len(dishes), [column[first[dishes]] for column in named]),
-                _keys(2, len(restaurants), [column[first_in[restaurants]] for column in named[1:]]),
+                _keys(1, len(dishes), [column[dishes] for column in named]),
+                _keys(2, len(restaurants), [column[restaurants] for column in named[1:]]),
                 _keys(3, _PRIORS, [np.arange(_PRIORS) + depth * _PRIORS]),
             ]
         return cls(levels, np.concatenate(keys), _sums(dish, counts, len(first))), dish
@@ -118,16 +138,15 @@ class Shard:
         """The shard in a form that compresses well."""
         yield from (self.keys, self.occurrences)
         for level in self.levels:
-            yield from (np.bincount(level.restaurant), level.parent)
-            yield from (np.diff(shared, prepend=0) for shared in level[2:])
+            yield from (np.diff(level.restaurant, prepend=0), level.parent, np.array(level[2:]))
 
     @classmethod
     def from_arrays(cls, arrays: Iterator[np.ndarray], order: int) -> "Shard":
         """Take a shard off the front of the arrays."""
         keys, occurrences, levels = next(arrays), next(arrays), []
         for _ in range(order):
-            sizes, parent, *shared = islice(arrays, 4)
-            levels.append(Level(owners(offsets_of(sizes)), parent, *map(np.cumsum, shared)))
+            steps, parent, shared = islice(arrays, 3)
+            levels.append(Level(np.cumsum(steps, out=steps), parent, *shared))
         return cls(levels, keys, occurrences)
 
     def _sent_down(self, depth: int, tables: np.ndarray) -> np.ndarray:
@@ -138,12 +157,13 @@ class Shard:
     def _report(self, seated: Sequence[tuple[np.ndarray, ...]]) -> Report:
         """The report on each level's arrivals, customers, tables and log likelihoods."""
         keeps, parts = [], []
-        for level, (*counts, likelihoods) in zip(self.levels, seated, strict=True):
-            totals = [_sums(level.restaurant, own)[level.shared_restaurants] for own in counts[1:]]
-            units = np.rint(likelihoods.ravel() * _LIKELIHOOD_UNITS).astype(np.int64)
-            keeps += counts[1:]
+        for level, (arrivals, customers, tables, logs) in zip(self.levels, seated, strict=True):
+            totals = [level.totals(own, level.shared_restaurants) for own in (customers, tables)]
+            units = np.rint(logs.ravel() * _LIKELIHOOD_UNITS).astype(np.int64)
+            # Most customers sit alone, and those of the top level never change.
+            keeps += [customers - tables] + [customers] * (level is not self.levels[-1])
             parts += [
-                np.array([own[level.shared_dishes] for own in counts]),
+                np.array([own[: level.shared_dishes] for own in (arrivals, customers, tables)]),
                 np.array([0 * totals[0], *totals]),
                 np.array([units, 0 * units, 0 * units]),
             ]
@@ -164,17 +184,20 @@ class Shard:
 
         All shards must pass equal generators, so that they draw the same priors.
         """
-        sizes = [n for level in self.levels for n in (*map(len, level[2:]), _PRIORS)]
+        sizes = [n for level in self.levels for n in (*level[2:], _PRIORS)]
         parts, found = iter(np.split(totals, np.cumsum(sizes), axis=1)), []
         for level in self.levels:
-            own, (dishes, restaurants, priors) = list(islice(kept, 2)), islice(parts, 3)
-            overall = [_sums(level.restaurant, counts) for counts in own]
+            (dishes, restaurants, priors), joined = islice(parts, 3), next(kept)
+            customers = next(kept, self.occurrences)
+            own = [customers, np.subtract(customers, joined, out=joined)]
+            overall = [level.totals(counts, level.restaurant[-1] + 1) for counts in own]
             for column in range(2):
-                own[column][level.shared_dishes] = dishes[column + 1]
-                overall[column][level.shared_restaurants] = restaurants[column + 1]
+                own[column][: level.shared_dishes] = dishes[column + 1]
+                overall[column][: level.shared_restaurants] = restaurants[column + 1]
             drawn = draw_prior(priors[0] / _LIKELIHOOD_UNITS, rng)
             prior = drawn if priors[0].any() else FIRST_PRIOR
-            found.append(Counts(*own, *overall, dishes[0], dishes[3] > 0, restaurants[3] > 0, prior))
+            owned = dishes[3] > 0, restaurants[3] > 0
+            found.append(Counts(*own, *overall, dishes[0], *owned, prior))
         return found
 
     def predictive(self, seated: Sequence[Counts], base: float) -> list[np.ndarray]:
@@ -189,13 +212,6 @@ class Shard:
             found.append(mass)
         return found[1:]
 
-    def _likelihoods(self, depth: int, counts: Counts, stirling: np.ndarray) -> np.ndarray:
-        level = self.levels[depth]
-        dishes = level.shared_dishes[~counts.owns_dish]
-        restaurants = level.shared_restaurants[~counts.owns_restaurant]
-        of_others = (dishes, dishes, restaurants, restaurants)
-        return log_likelihoods(*map(np.delete, counts[:4], of_others), stirling)
-
     def sweep(
         self,
         before: Sequence[Counts],
@@ -214,7 +230,7 @@ class Shard:
         for depth in reversed(range(len(self.levels))):
             level, counts = self.levels[depth], before[depth]
             customers = arrivals.copy()
-            customers[level.shared_dishes] = counts.arrivals * counts.owns_dish
+            customers[: level.shared_dishes] = counts.arrivals * counts.owns_dish
             dishes, discount = np.flatnonzero(customers > 1), counts.prior.discount
             all_tables = counts.all_tables[level.restaurant[dishes]]
             weights = discount * rng.gamma(counts.prior.strength / discount + all_tables)
@@ -232,7 +248,7 @@ class Shard:
             )
             likelihoods = np.zeros(_PRIORS)
             if weigh_priors:
-                likelihoods = self._likelihoods(depth, counts, stirling)
+                likelihoods = counts.likelihoods(stirling)
             seated.insert(0, (arrivals, customers, tables, likelihoods))
             arrivals = self._sent_down(depth, tables)
         return self._report(seated)
