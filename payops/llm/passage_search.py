@@ -17,6 +17,7 @@ from payops.llm.arrays import (
     list_parts,
     offsets_of,
     owners,
+    ranges,
     runs,
     starts_run,
     struct_lists,
@@ -24,9 +25,12 @@ from payops.llm.arrays import (
 from payops.llm.chaining import Match, align, chains
 from payops.llm.words import split_words, text_batches, window_hashes
 
+# A text's word hashes are kept in pages, so that taking an excerpt does not copy all of them.
+_PAGE_WORDS = 32
+
 _SEED = pa.struct({"seed": pa.int64(), "position": pa.int32(), "is_first": pa.bool_()})
 CHAIN = pa.struct(
-    {"source_id": pa.int64(), "skipped": pa.int32(), "taken": pa.int32(), "matches": pa.binary()}
+    {"source_id": pa.int64(), "first_page": pa.int32(), "pages": pa.int32(), "matches": pa.binary()}
 )
 PASSAGE = pa.struct(
     {
@@ -49,6 +53,18 @@ def _sliding(operation: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _paged(words: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    counts = -(-np.diff(offsets) // _PAGE_WORDS)
+    starts = offsets[:-1].repeat(counts) + _PAGE_WORDS * ranges(0, counts)
+    return list_column(binary_column(words, np.append(starts, len(words))), offsets_of(counts))
+
+
+def _unpaged(texts: pa.Array) -> list[np.ndarray]:
+    data, starts = byte_parts(texts.flatten())
+    offsets = starts[offsets_of(texts.value_lengths().to_numpy())]
+    return [own.view(np.uint32) for own in each_list(data, offsets)]
+
+
 def _seed_lists(hashes: np.ndarray, positions: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Each text's seeds, with a mark on the first of equal ones."""
     text_of = owners(offsets)
@@ -93,14 +109,14 @@ class PassageSearch:
         return _seed_lists(hashes[kept], positions[kept], np.searchsorted(chosen[kept], offsets))
 
     def indexed(self) -> Column:
-        """A text's ``words``, four bytes each, and its short ``seeds``."""
-        schema = pa.struct({"words": pa.binary(), "seeds": pa.list_(_SEED)})
+        """A text's ``words``, as pages of 32-bit hashes, and its short ``seeds``."""
+        schema = pa.struct({"words": pa.list_(pa.binary()), "seeds": pa.list_(_SEED)})
 
         @F.arrow_udf(from_arrow_type(schema))
         def index(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for split in map(split_words, text_batches(columns)):
                 words = (split.hashes() >> 32).astype(np.uint32)
-                parts = [binary_column(words, split.offsets), self._winnow(words, split.offsets)]
+                parts = [_paged(words, split.offsets), self._winnow(words, split.offsets)]
                 yield pa.StructArray.from_arrays(parts, fields=list(schema))
 
         return index(F.col("text").cast("string"))
@@ -126,28 +142,27 @@ class PassageSearch:
 
         @F.arrow_udf(from_arrow_type(pa.list_(_SEED)))
         def full_seeds(words: pa.Array, shared: pa.Array, passages: pa.Array) -> pa.Array:
-            texts = [row.view(np.uint32) for row in each_list(*byte_parts(words))]
             known = each_list(*list_parts(shared)), struct_lists(passages)
-            hashes, starts = zip(*map(self._open_windows, texts, *known), strict=True)
+            hashes, starts = zip(*map(self._open_windows, _unpaged(words), *known), strict=True)
             offsets = offsets_of(np.array([len(own) for own in starts]))
             return _seed_lists(np.concatenate(hashes), np.concatenate(starts), offsets)
 
         return full_seeds("words", "shared", "passages")
 
     def _chain(self, matches: np.ndarray, seed_words: int) -> Iterator[tuple]:
-        """A document's chains, each with the part of its source that an alignment may need."""
+        """A document's chains, each with the pages of its source that an alignment may need."""
         source, x, y = matches.T
         source, x, y = matches[np.lexsort((x, x - y, source))].T
         is_apart = starts_run(source, x - y) | (np.diff(x, prepend=0) > seed_words)
         lengths = x[np.roll(is_apart, -1)] + seed_words - x[is_apart]
         merged = np.column_stack([x[is_apart], y[is_apart], lengths]).tolist()
-        source = source[is_apart]
+        source, margin = source[is_apart], 2 * self.min_words
         for of_source in runs(source):
             for chain in chains(sorted(map(Match._make, merged[of_source]))):
-                skipped = max(chain[0].y - 2 * self.min_words, 0)
-                taken = chain[-1].y + chain[-1].length + 2 * self.min_words - skipped
-                within = np.array(chain, np.int32) - np.int32([0, skipped, 0])
-                yield int(source[of_source.start]), skipped, taken, within.tobytes()
+                first = max(chain[0].y - margin, 0) // _PAGE_WORDS
+                last = (chain[-1].y + chain[-1].length + margin) // _PAGE_WORDS
+                within = np.array(chain, np.int32) - np.int32([0, first * _PAGE_WORDS, 0])
+                yield int(source[of_source.start]), first, last + 1 - first, within.tobytes()
 
     def chained(self, seed_words: int) -> Column:
         """The chains of a document's ``matches``, whose seeds have that many words."""
@@ -162,12 +177,13 @@ class PassageSearch:
     def _align(self, words: np.ndarray, excerpts: list[dict]) -> list[tuple]:
         """A document's passages. Long chains go first, and those that add nothing are skipped."""
         passages, is_covered = [], np.zeros(len(words), bool)
-        excerpts.sort(key=lambda e: (-e["taken"], e["source_id"], e["skipped"], e["matches"]))
+        excerpts.sort(key=lambda e: (-e["pages"], *map(e.get, CHAIN.names)))
         for excerpt in excerpts:
             chain = np.frombuffer(excerpt["matches"], np.int32).reshape(-1, 3).tolist()
             if all(is_covered[x : x + length].all() for x, _, length in chain):
                 continue
-            source, skipped = memoryview(excerpt["words"]).cast("I"), excerpt["skipped"]
+            source = memoryview(b"".join(excerpt["words"])).cast("I")
+            skipped = excerpt["first_page"] * _PAGE_WORDS
             found = align(chain, memoryview(words), source, self.edit_rate, self.max_gap)
             for x, x_end, y, y_end, edits in found:
                 if x_end - x >= self.min_words:
@@ -181,8 +197,8 @@ class PassageSearch:
 
         @F.arrow_udf(from_arrow_type(pa.list_(PASSAGE)))
         def aligned(words: pa.Array, excerpts: pa.Array) -> pa.Array:
-            pairs = zip(each_list(*byte_parts(words)), excerpts, strict=True)
-            found = [self._align(own.view(np.uint32), some.as_py()) for own, some in pairs]
+            pairs = zip(_unpaged(words), excerpts, strict=True)
+            found = [self._align(own, some.as_py()) for own, some in pairs]
             return pa.array(found, pa.list_(PASSAGE))
 
         return aligned("words", "excerpts")

@@ -53,11 +53,14 @@ def _chain_and_align(
         .select("doc_id", F.inline(search.chained(seed_words)))
     )
     sources = words.join(id_list(chained, "source_id"), "doc_id", "left_semi")
-    cut = F.substring("words", 4 * F.col("skipped") + 1, 4 * F.col("taken")).alias("words")
+    cut = F.slice("words", F.col("first_page") + 1, "pages").alias("words")
+    # Shuffling first has each excerpt cut out within the join, and not carried with its source.
     excerpts = (
         lookup_join(chained, sources.toDF("source_id", "words"), ["source_id"])
+        .select("doc_id", F.struct(*CHAIN.names, cut).alias("excerpt"))
+        .repartition("doc_id")
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct(*CHAIN.names, cut)).alias("excerpts"))
+        .agg(F.collect_list("excerpt").alias("excerpts"))
     )
     own = words.join(id_list(chained), "doc_id", "left_semi")
     return steps.store(excerpts.join(own, "doc_id").select("doc_id", F.inline(search.aligned())))
