@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from payops.llm.documents import valid_text
 from payops.llm.steps import working_steps
 
+_STEP_BYTES = 4096
+
 
 class Examples(NamedTuple):
     """Texts with their labels, and how many documents had label 0 and label 1 before sampling."""
@@ -24,9 +26,12 @@ class Examples(NamedTuple):
         return float(np.diff(np.log((self.population + 1) / (sampled + 1)))[0])
 
     def schedule(self, epochs: int, min_steps: int, rng: np.random.Generator) -> list[int]:
-        """The examples in the order of training: whole shuffled epochs, more of them if short."""
+        """The examples in the order of training, in whole shuffled epochs.
+
+        A small sample gets more epochs, until it has had ``min_steps`` steps' worth of text.
+        """
         size = len(self.labels)
-        epochs = max(epochs, -(-min_steps // size)) if size else 0
+        epochs = max(epochs, -(-min_steps // max(size, self.texts.nbytes // _STEP_BYTES, 1)))
         return [row for _ in range(epochs) for row in rng.permutation(size).tolist()]
 
 
