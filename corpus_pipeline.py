@@ -5,6 +5,8 @@ tables. The classifiers learn from that folder's labelled documents. All stages
 the columns that they were given, whatever other columns there are; an empty input stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from payops.llm.passages import cut_passages, find_passages
 from payops.llm.quality import fit_quality
 from payops.llm.queries import MIN_QUALITY, packed_pieces, read_labels, read_table
 from payops.llm.toxicity import ToxicityFilter
+from payops.session import build_session
 from payops.sources import files
 from payops.sources.scratch import output_folder
 
@@ -77,3 +80,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
                 files.move(spark, files.child(draft, name), finished)
         docs = spark.read.parquet(finished)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("folder", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder that receives each stage's result")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.folder, options.output)
