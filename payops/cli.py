@@ -89,7 +89,7 @@ def _add_shared_options(parser: argparse.ArgumentParser) -> None:
     target = parser.add_argument_group("where the result goes; otherwise its first rows are shown")
     target.add_argument("--to-parquet", metavar="FOLDER", help="a new folder of Parquet files")
     target.add_argument("--to-csv", metavar="FOLDER", help="a new folder of CSV files")
-    target.add_argument("--to-table", metavar="TABLE", help="replace the content of a catalog table")
+    target.add_argument("--to-table", metavar="TABLE", help="a catalog table to fill or replace")
     target.add_argument(
         "--to-database",
         nargs=2,

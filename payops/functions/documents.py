@@ -7,6 +7,7 @@ missing key and an invalid document give null. Of a repeated key the last one co
 import json
 import re
 from collections.abc import Sequence
+from functools import reduce
 from uuid import uuid4
 
 import pandas as pd
@@ -47,10 +48,15 @@ def _is_intact(envelope: Column) -> Column:
     return envelope["damage"].isNull() & is_sealed & (F.size(parts["body"]) == 1)
 
 
-def _before_value_of(keys: Sequence[str]) -> str:
-    """A pattern for one of the keys, however it is escaped, with its colon."""
+def _values_replaced(document: Column, keys: Sequence[str], value: str, new: str) -> Column:
+    """The document with ``new`` wherever the pattern ``value`` follows one of the keys."""
+    colon = r'"\s*+:\s*+'
     names = ["".join(rf"(?:{re.escape(c)}|\\u(?i:{ord(c):04x}))" for c in key) for key in keys]
-    return rf'("(?:{"|".join(names)})"\s*+:\s*+)'
+    replaced = F.regexp_replace(document, f'("(?:{"|".join(names)}){colon}){value}', f"$1{new}")
+    # A search for a literal key skips through the text, and rules out nearly every document.
+    suspects = [document.rlike(f'"{re.escape(key)}{colon}{value}') for key in keys]
+    is_suspect = reduce(Column.__or__, suspects, document.contains("\\u00"))
+    return F.when(is_suspect, replaced).otherwise(document)
 
 
 def text_fields(keys: Sequence[str]) -> str:
@@ -81,7 +87,7 @@ def numbers_quoted(document: Column, keys: Sequence[str]) -> Column:
 
     Spark would pass such a number through a double, and read 1e3 as '1000.0'.
     """
-    return F.regexp_replace(document, f"{_before_value_of(keys)}({_FRAGILE_NUMBER})", '$1"$2"')
+    return _values_replaced(document, keys, f"({_FRAGILE_NUMBER})", '"$2"')
 
 
 def only_objects(document: Column, key: str) -> Column:
@@ -90,7 +96,7 @@ def only_objects(document: Column, key: str) -> Column:
     Such a value would spoil a later one of the same key. It moves to a nameless key, so the
     document stays as valid or invalid as it was.
     """
-    return F.regexp_replace(document, _before_value_of([key]) + r"(?!\{)", '$1null,"":')
+    return _values_replaced(document, [key], r"(?!\{)", 'null,"":')
 
 
 def may_hold(document: Column, text: str) -> Column:
