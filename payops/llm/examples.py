@@ -64,11 +64,10 @@ def sample_examples(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
         fitting = drawn.select("draw", (so_far <= max_bytes // 2).alias("fits")).where("fits")
         sample = drawn.join(F.broadcast(fitting), "draw", "left_semi").toArrow()
     sample = sample.sort_by([("draw", "ascending"), ("text", "ascending")])
-    return Examples(
-        sample["text"].combine_chunks(),
-        sample["label"].to_numpy(),
-        np.array([population.get(label, 0) for label in (0, 1)]),
-    )
+    texts, drawn_labels = sample["text"].combine_chunks(), sample["label"].to_numpy()
+    del sample
+    pa.default_memory_pool().release_unused()
+    return Examples(texts, drawn_labels, np.array([population.get(label, 0) for label in (0, 1)]))
 
 
 def logistic(log_odds: np.ndarray | float) -> np.ndarray:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payops.llm.arrays import byte_parts, each_list, struct_lists
+from payops.llm.batches import batch_function
 from payops.llm.documents import id_list, identified
 from payops.llm.passage_search import CHAIN, PASSAGE, PassageSearch
 from payops.llm.steps import Steps, lasting, working_steps
@@ -126,7 +127,7 @@ def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     rows = identified(docs).select("doc_id", F.struct("*").alias("original"))
     passages = lasting(_by_document(passages))
     touched, text = id_list(passages), F.col("original.text").cast("string")
-    cut = F.arrow_udf(_cut_out, "text binary, removed_words long")(text, "passages").alias("cut")
+    cut = batch_function("text binary, removed_words long")(_cut_out)(text, "passages").alias("cut")
     shortened = (
         rows.join(touched, "doc_id", "left_semi")
         .join(passages, "doc_id")

@@ -13,9 +13,10 @@ import pyarrow.compute as pc
 from payops.llm.arrays import binary_column, bounded_slices, offsets_of, ranges
 
 # Enough text for most of its segments to repeat.
-BATCH_BYTES = 1 << 23
+BATCH_BYTES = 1 << 21
 
-_MEMORY_BYTES = 1 << 24
+# Looking segments up takes many times their size, so a full memory starts afresh.
+_MEMORY_BYTES = 1 << 22
 _GATHERED_IDS = 1 << 16
 
 

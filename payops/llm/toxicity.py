@@ -123,7 +123,7 @@ def _markers(keys: list[np.ndarray], labels: np.ndarray, purity: float = 0.9) ->
     if not witnesses:
         return np.zeros(0, np.uint64)
     is_toxic = np.array([label for _, label in witnesses], bool)
-    key_of, distinct = pd.factorize(np.concatenate(list(witnesses.values())))
+    key_of, distinct = pd.factorize(np.concatenate(list(witnesses.values())), size_hint=1 << 16)
     text_of = owners(np.cumsum([0, *map(len, witnesses.values())]))
     is_marker, is_open = np.zeros(len(distinct), bool), np.ones(len(is_toxic), bool)
     while 0 < (rate := is_toxic[is_open].mean()) < purity:
