@@ -13,7 +13,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from payops.llm.arrays import (
@@ -24,6 +23,7 @@ from payops.llm.arrays import (
     offsets_of,
     ranges,
 )
+from payops.llm.batches import batch_function
 from payops.llm.documents import valid_text
 from payops.llm.lattice import Lattice, Patterns
 from payops.llm.merges import Merges
@@ -110,7 +110,7 @@ class PieceModel:
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text. A null or empty text has none."""
 
-        @F.arrow_udf("array<int>")
+        @batch_function("array<int>")
         def piece_ids(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             library = SentencePieceProcessor(model_proto=self.serialised)
             memory = SegmentMemory(self._segment_encoder())
@@ -122,14 +122,13 @@ class PieceModel:
                 cuts = np.flatnonzero(is_space[1:] & ~is_space[:-1]) + 1
                 yield list_column(*memory.encode(data, offsets, cuts))
 
-        # This keeps the optimiser from encoding again for each use of the column.
-        return piece_ids.asNondeterministic()(valid_text(text))
+        return piece_ids(valid_text(text))
 
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of ids; that of a null array is empty.
 
         Control ids give nothing, and each byte that forms no character gives U+FFFD. An id that is
-        null or not in the vocabulary fails the job. As in the library, U+2581 comes back as a space.
+        null or not in the vocabulary fails the job. As in the library, U+2581 becomes a space.
         """
         (surfaces, bounds), opens_word = byte_parts(self.surfaces), self.opens_word
 
@@ -146,7 +145,7 @@ class PieceModel:
             texts = [data[start:stop].decode(errors="replace-each-byte") for start, stop in spans]
             return pa.array(texts, pa.string())
 
-        @F.arrow_udf("string")
+        @batch_function("string")
         def piece_text(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             codecs.register_error("replace-each-byte", _replace_each_byte)
             for column in columns:
