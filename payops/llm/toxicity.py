@@ -24,14 +24,22 @@ from payops.llm.batches import batch_function
 from payops.llm.documents import id_list, valid_text
 from payops.llm.examples import binary_labels, logistic, sample_examples
 from payops.llm.steps import lasting
-from payops.llm.words import PUNCTUATION, WHITE_SPACE, spaced, split_words, text_batches
+from payops.llm.words import (
+    PUNCTUATION,
+    WHITE_SPACE,
+    spaced,
+    split_words,
+    text_batches,
+    window_hashes,
+)
 from payops.operators.skew import summary_join
 
 DEFAULT_THRESHOLD = 0.7
 
-_STEM_BYTES = 5
+_STEM_BYTES, _RUN_WORDS = 5, 5
 _BUCKET_BITS, _ROWS_PER_WORD, _ROW_SIZE = 18, 4, 4
 _WORD_SIZE = _ROWS_PER_WORD * _ROW_SIZE
+_DETECTOR_GAIN, _DETECTOR_WEIGHT, _UNMARKED_LOG_ODDS = 4, 1.5, -5
 _WINDOWS_AT_ONCE = 4096
 _MIN_STEPS = 2000
 _THRESHOLD_STEPS = 100
@@ -113,18 +121,36 @@ class ToxicityModel:
         self.bias -= error
 
 
-def _markers(keys: list[np.ndarray], labels: np.ndarray, purity: float = 0.9) -> np.ndarray:
+def _witnesses(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
+    """The numbers of the texts with words, of near copies with one label only the first.
+
+    Near copies are known by their least run of words. Unrelated texts often share a least word.
+    """
+    chosen = {}
+    hashed = (
+        own
+        for keys, offsets in map(_word_keys, text_batches([texts]))
+        for own in each_list(keys[:, 0], offsets)
+    )
+    for row, (own, label) in enumerate(zip(hashed, labels, strict=True)):
+        if len(own):
+            chosen.setdefault((window_hashes(own, min(len(own), _RUN_WORDS)).min(), label), row)
+    return np.fromiter(chosen.values(), np.int64)
+
+
+def _markers(
+    keys: list[np.ndarray], is_toxic: np.ndarray, purity: float = 0.9
+) -> tuple[np.ndarray, np.ndarray]:
     """The keys, of a set per text, that more likely mark toxic texts than occur at random.
 
+    Each comes with its strength, the log ratio of its smoothed rates in toxic and in clean texts.
     Toxic texts that hold a marker are explained and set aside, which lets rarer markers stand out
-    among the rest. Near copies, known by their least key, testify only once.
+    among the rest.
     """
-    witnesses = {(own[0], label): own for own, label in zip(keys, labels, strict=True) if len(own)}
-    if not witnesses:
-        return np.zeros(0, np.uint64)
-    is_toxic = np.array([label for _, label in witnesses], bool)
-    key_of, distinct = pd.factorize(np.concatenate(list(witnesses.values())), size_hint=1 << 16)
-    text_of = owners(np.cumsum([0, *map(len, witnesses.values())]))
+    if not keys:
+        return np.zeros(0, np.uint64), np.zeros(0)
+    key_of, distinct = pd.factorize(np.concatenate(keys), size_hint=1 << 16)
+    text_of = owners(np.cumsum([0, *map(len, keys)]))
     is_marker, is_open = np.zeros(len(distinct), bool), np.ones(len(is_toxic), bool)
     while 0 < (rate := is_toxic[is_open].mean()) < purity:
         evidence = np.log(np.where(is_toxic, purity / rate, (1 - purity) / (1 - rate))) * is_open
@@ -133,27 +159,43 @@ def _markers(keys: list[np.ndarray], labels: np.ndarray, purity: float = 0.9) ->
             break
         is_marker |= stands_out
         is_open[text_of[stands_out[key_of] & is_toxic[text_of]]] = False
-    return distinct[is_marker]
+    in_toxic, in_clean = (
+        (np.bincount(key_of[side[text_of]], minlength=len(distinct))[is_marker] + 1)
+        / (side.sum() + 2)
+        for side in (is_toxic, ~is_toxic)
+    )
+    return distinct[is_marker], np.log(in_toxic / in_clean)
 
 
 def _seed_markers(model: ToxicityModel, texts: pa.Array, labels: np.ndarray) -> None:
-    """Start one filter as a detector of telling words, and one as a detector of telling stems.
+    """Start some filters as detectors of telling words, and some as detectors of telling stems.
 
     Max pooling passes a gradient to few words of a text, so from a random start the network would
-    sooner memorise long texts than find the rare words that make them toxic.
+    sooner memorise long texts than find the rare words that make them toxic. The markers are dealt
+    over the detectors, so that several weak ones add up where one alone proves nothing.
     """
+    witnesses = _witnesses(texts, labels)
+    axes = np.eye(_ROW_SIZE, dtype=np.float32)
+    directions = np.vstack([axes, -axes])[: len(model.filters) // 2]
     for kind in range(2):
         keys = [
             np.unique(own)
             for hashed, offsets in map(_word_keys, text_batches([texts]))
             for own in each_list(hashed[:, kind], offsets)
         ]
-        markers, own_rows = _markers(keys, labels), np.array([2 * kind, 2 * kind + 1])
-        if len(markers):
-            rows = _embedding_rows(np.column_stack([markers, markers]))[:, own_rows]
-            model.embeddings[rows, 0] = 1
-            model.filters[kind, own_rows * _ROW_SIZE] = 2
-            model.filter_biases[kind], model.weights[kind], model.bias = -2, 3, -3
+        markers, strengths = _markers([keys[row] for row in witnesses], labels[witnesses] == 1)
+        if not len(markers) or not len(directions):
+            continue
+        # A detector adds a marker's strength to the log odds, and only if both its rows agree.
+        lengths = (1 + strengths / (_DETECTOR_GAIN * _DETECTOR_WEIGHT)) / 2
+        vectors = directions[markers % len(directions)] * lengths[:, None]
+        rows = _embedding_rows(np.column_stack([markers, markers]))[:, 2 * kind : 2 * kind + 2]
+        model.embeddings[rows] = vectors[:, None]
+        own = slice(kind * len(directions), (kind + 1) * len(directions))
+        watched = slice(2 * kind * _ROW_SIZE, 2 * (kind + 1) * _ROW_SIZE)
+        model.filters[own, watched] = _DETECTOR_GAIN * np.tile(directions, 2)
+        model.filter_biases[own], model.weights[own] = -_DETECTOR_GAIN, _DETECTOR_WEIGHT
+        model.bias = _UNMARKED_LOG_ODDS
 
 
 def fit_toxicity(

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from payops.llm.examples import sample_examples
 from payops.llm.quality import fit_quality
 from payops.llm.queries import quality_scores, read_table, toxicity_scores
-from payops.llm.toxicity import ToxicityFilter, ToxicityModel, fit_toxicity, language_thresholds
+from payops.llm.toxicity import (
+    DEFAULT_THRESHOLD,
+    ToxicityFilter,
+    ToxicityModel,
+    fit_toxicity,
+    language_thresholds,
+)
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 
 # Made-up words that stand for insults.
@@ -81,6 +87,30 @@ def test_one_insult_is_found_anywhere_in_a_very_long_text(spark):
     assert set(kept.collect()) == set(docs.where("coalesce(doc_id, 1) % 4 != 0").collect())
 
 
+def test_texts_with_one_vocabulary_are_separate_witnesses_of_an_insult(spark):
+    rng = random.Random(0)
+    words = prose(rng, 1500)
+    texts = [" ".join(rng.sample(words, len(words))) for _ in range(200)]
+    texts = [f"{text} {INSULTS[0] * (i % 10 == 0)}" for i, text in enumerate(texts)]
+    model = fit_toxicity(*labelled(spark, texts, [int(i % 10 == 0) for i in range(150)]))
+    predicted = model.probabilities(pa.array(texts[150:])) >= DEFAULT_THRESHOLD
+    assert predicted.tolist() == [i % 10 == 0 for i in range(50)]
+
+
+def test_several_mild_words_add_up_where_one_alone_is_harmless(spark):
+    rng, mild = random.Random(0), [f"{number}grr" for number in range(30)]
+
+    def text(count):
+        words = prose(rng, 100) + rng.sample(mild, count)
+        return " ".join(rng.sample(words, len(words)))
+
+    counts = [5] * 120 + [1] * 90 + [0] * 600
+    model = fit_toxicity(*labelled(spark, list(map(text, counts)), [int(n > 1) for n in counts]))
+    for count, is_toxic in ((0, False), (1, False), (5, True)):
+        scores = model.probabilities(pa.array([text(count) for _ in range(100)]))
+        assert ((scores >= DEFAULT_THRESHOLD) == is_toxic).mean() >= 0.95
+
+
 def test_wide_filters_learn_the_order_of_harmless_words(spark):
     rng = random.Random(0)
     texts = [hidden(rng, ["lost get", "get lost"][i % 2], 8) for i in range(900)]
