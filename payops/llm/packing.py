@@ -33,8 +33,9 @@ from payops.llm.steps import lasting
 # Quanta and deficits are counted in this fraction of a token.
 CREDITS_PER_TOKEN = 1 << 16
 
-# Each queue is cut into this many parts, which tasks number independently.
-_PARTS_PER_QUEUE = 1 << 14
+# Queues are cut into parts of about equal size, which tasks number independently. Parts grow with
+# the corpus once there would be more than this many, which bounds their collected totals.
+_MIN_PART_TOKENS, _MAX_PARTS = 1 << 13, 1 << 18
 _BATCH_BYTES = 1 << 21
 _PIECES = (
     "doc_id long, source string, start long, length long, doc_tokens long, "
@@ -74,10 +75,30 @@ class Schedule:
         return position
 
 
+def part_counts(totals: np.ndarray) -> np.ndarray:
+    """Into how many parts each queue of that many tokens is cut, so that none is a hot group."""
+    part_tokens = max(_MIN_PART_TOKENS, -(-totals.sum() // _MAX_PARTS))
+    return np.maximum(-(-totals // part_tokens), 1)
+
+
+def _part_starts(queued: DataFrame, offsets: np.ndarray) -> np.ndarray:
+    """For each part, the tokens before it in its queue. ``offsets`` number the queues' parts."""
+    sums = queued.groupBy("part").agg(F.sum("doc_tokens").alias("size")).toArrow()
+    sizes = np.zeros(offsets[-1], np.int64)
+    sizes[sums["part"].to_numpy()] = sums["size"].to_numpy()
+    starts = offsets_of(sizes)
+    return starts[:-1] - starts[offsets[owners(offsets)]]
+
+
 def _cut_documents(
-    docs: pa.RecordBatch, schedule: Schedule, window: int, id_type: np.dtype
+    docs: pa.RecordBatch,
+    schedule: Schedule,
+    part_starts: np.ndarray,
+    window: int,
+    id_type: np.dtype,
 ) -> pa.RecordBatch:
-    queues, firsts, sizes = (docs[name].to_numpy() for name in ("queue", "first", "doc_tokens"))
+    queues, sizes = docs["queue"].to_numpy(), docs["doc_tokens"].to_numpy()
+    firsts = part_starts[docs["part"].to_numpy()] + docs["before"].to_numpy()
     first_cycles = schedule.cycle_of(queues, firsts)
     visits = np.minimum(schedule.cycle_of(queues, firsts + sizes - 1) - first_cycles + 1, sizes)
     doc, visit = owners(offsets_of(visits)), ranges(0, visits)
@@ -169,27 +190,21 @@ def pack(
     tokens = lasting(tokens.withColumns({"doc_tokens": size, "draw": draw}))
     queue, schedule = _queues(tokens, weights, max_queues, window * windows_per_cycle)
 
-    def tokens_before(order: str, *group: str) -> Column:
-        rows = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-        return F.sum("doc_tokens").over(rows) - F.col("doc_tokens")
+    counts = part_counts(schedule.totals)
+    offsets = offsets_of(counts)
+    first_part, parts = (F.lit(values.tolist())[F.col("queue")] for values in (offsets, counts))
+    part = first_part + F.pmod("draw", parts)
+    queued = tokens.withColumn("queue", queue).withColumn("part", part)
+    part_starts = _part_starts(queued, offsets)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in bounded_slices(byte_parts(batch["ids"])[1], _BATCH_BYTES):
-                yield _cut_documents(batch[rows], schedule, window, id_type)
+                yield _cut_documents(batch[rows], schedule, part_starts, window, id_type)
 
-    queued = tokens.withColumns({"queue": queue, "part": F.pmod("draw", F.lit(_PARTS_PER_QUEUE))})
-    parts = (
-        queued.groupBy("queue", "part")
-        .agg(F.sum("doc_tokens").alias("doc_tokens"))
-        .select("queue", "part", tokens_before("part", "queue").alias("part_first"))
-    )
-    return (
-        queued.join(F.broadcast(parts), ["queue", "part"])
-        .withColumn("first", F.col("part_first") + tokens_before("draw", "queue", "part"))
-        .select("doc_id", "source", "ids", "doc_tokens", "queue", "first")
-        .mapInArrow(cut, _PIECES)
-    )
+    so_far = Window.partitionBy("part").orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
+    before = F.sum("doc_tokens").over(so_far) - F.col("doc_tokens")
+    return queued.withColumn("before", before).drop("draw").mapInArrow(cut, _PIECES)
 
 
 def sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from payops.llm.byte_bpe import ByteBpe
-from payops.llm.packing import CREDITS_PER_TOKEN, Schedule, pack, sequences
+from payops.llm.packing import CREDITS_PER_TOKEN, Schedule, pack, part_counts, sequences
 from payops.llm.queries import tokenizer_path
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 
@@ -106,3 +106,12 @@ def test_repeated_rows_missing_ids_and_empty_tables(spark, tokenizer):
     assert Counter((piece.doc_id, piece.length) for piece in pieces) == {(1, 2): 2, (None, 1): 1}
     assert max(piece.offset + piece.length for piece in pieces) == 5
     assert pack(documents(spark, []), tokenizer).isEmpty()
+
+
+@pytest.mark.parametrize("tokens", [10**7, 10**10, 3 * 10**13])
+def test_a_hot_source_gets_more_parts_and_their_number_is_bounded(tokens):
+    totals = np.array([tokens // 3, *[tokens // 90] * 60, 1, 0])
+    counts = part_counts(totals)
+    sizes = (totals / counts)[:-2]
+    assert counts.min() == 1 and counts.sum() <= (1 << 18) + len(totals)
+    assert sizes.max() < 1.1 * sizes.min()
