@@ -4,76 +4,24 @@ The method is that of Abbas et al., "SemDeDup" (2023), except that a vector join
 nearest cells, so that a pair on the border between two cells is still compared.
 """
 
-import math
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payops.llm.arrays import list_column, list_parts, owners, ranges
+from payops.llm.arrays import list_parts
+from payops.llm.cells import CellTree
 from payops.llm.linking import label_classes, link_groups, shared_groups
 from payops.llm.steps import lasting, working_steps
 from payops.llm.vectors import is_usable, matrix_of, unit_rows
 from payops.operators.skew import lookup_join
 
-_SAMPLE_ROWS_PER_CELL = 8
-_PRODUCT_VALUES = 1 << 21
-
-
-def _nearest_cells(directions: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
-    """The ``count`` nearest centres of each direction, in the order of their numbers."""
-    cells = np.empty((len(directions), count), np.int32)
-    step = max(_PRODUCT_VALUES // len(centres), 1)
-    for start in range(0, len(directions), step):
-        cosines = directions[start : start + step] @ centres.T
-        for place in range(count):
-            nearest = cells[start : start + step, place] = cosines.argmax(axis=1)
-            cosines[np.arange(len(cosines)), nearest] = -np.inf
-    return np.sort(cells, axis=1)
-
-
-def spherical_kmeans(directions: np.ndarray, cells: int, tolerance: float = 1e-3) -> np.ndarray:
-    """Unit centres for unit rows in random order, refined until the mean cosine stops rising."""
-    centres, mean_cosine = directions[:cells].copy(), -1.0
-    while True:
-        sums = np.zeros_like(centres)
-        np.add.at(sums, _nearest_cells(directions, centres, 1)[:, 0], directions)
-        lengths = np.linalg.norm(sums, axis=1)
-        centres[lengths > 0] = unit_rows(sums[lengths > 0])
-        before, mean_cosine = mean_cosine, lengths.sum() / len(directions)
-        if mean_cosine - before < tolerance:
-            return centres
-
-
-def _directions(vectors: pa.Array, dimension: int) -> np.ndarray:
-    """Unit rows of one length: shorter vectors are padded, and longer ones wrap around."""
-    values, offsets = list_parts(vectors)
-    places = owners(offsets) * dimension + ranges(0, np.diff(offsets)) % dimension
-    matrix = np.bincount(places, values, len(vectors) * dimension).reshape(-1, dimension)
-    return unit_rows(matrix).astype(np.float32)
-
-
-def _cells(vectors: DataFrame, cell_rows: int, probes: int, sample_values: int) -> Column:
-    """Fit the centres on a sample, and give the expression for a vector's nearest cells."""
-    count, dimension, longest = vectors.agg(
-        F.count("*"), F.mode("dimension", deterministic=True), F.max("dimension")
-    ).first()
-    if not count:
-        return F.array(F.lit(0))
-    sample = vectors.orderBy("digest").limit(max(sample_values // longest, 1))
-    directions = _directions(sample.select("embedding").toArrow()["embedding"], dimension)
-    cells = math.ceil(min(count * probes / cell_rows, len(directions) / _SAMPLE_ROWS_PER_CELL))
-    centres, probes = spherical_kmeans(directions, cells), min(probes, cells)
-
-    @F.arrow_udf("array<int>")
-    def nearest(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for column in columns:
-            found = _nearest_cells(_directions(column, dimension), centres, probes)
-            yield list_column(found.ravel(), np.arange(len(column) + 1) * probes)
 
-    return nearest("embedding")
+def _cell_matrix(rows: pa.Table) -> np.ndarray:
+    """Each row's cells; a row with fewer than the others repeats its last."""
+    cells, offsets = list_parts(rows["cells"])
+    places = offsets[:-1, None] + np.arange(np.diff(offsets).max())
+    return cells[np.minimum(places, offsets[1:, None] - 1)]
 
 
 def _linked(left: pa.Table, right: pa.Table, threshold: float) -> np.ndarray:
@@ -81,11 +29,13 @@ def _linked(left: pa.Table, right: pa.Table, threshold: float) -> np.ndarray:
     first, second = (unit_rows(matrix_of(side["embedding"])) for side in (left, right))
     linked = first @ second.T >= threshold
     rows, columns = np.nonzero(linked)
-    own, other = (list_parts(side["cells"])[0].reshape(len(side), -1) for side in (left, right))
-    other, met_before = other[columns], np.zeros(len(rows), bool)
-    for cell in own[rows].T:
-        met_before |= (cell < left["cell"][0].as_py()) & (cell[:, None] == other).any(axis=1)
-    linked[rows[met_before], columns[met_before]] = False
+    others = _cell_matrix(right).T
+    for own in _cell_matrix(left).T:
+        is_lower = own[rows] < left["cell"][0].as_py()
+        some_rows, some_columns = rows[is_lower], columns[is_lower]
+        for other in others:
+            met = own[some_rows] == other[some_columns]
+            linked[some_rows[met], some_columns[met]] = False
     return linked
 
 
@@ -104,10 +54,10 @@ def duplicate_embeddings(
     (the least id that links lead to) and whether it is ``kept``, which that least one is.
 
     ``within`` names a column in which two rows must be equal, and not null, to be compared. Cells
-    are meant to hold ``cell_rows`` vectors, each of which joins its ``probes`` nearest. Their
-    centres are fitted on a sample of at most ``sample_values`` components, with eight or more
-    vectors per centre; raise it for more cells. Every row is assigned, and a cell of any size is
-    compared in full, in tiles of ``block_rows``. Only a pair that shares no cell can be missed.
+    are meant to hold ``cell_rows`` vectors, each of which joins its ``probes`` nearest. Centres are
+    fitted on samples of about ``sample_values`` components at most, and cells that remain crowded
+    are divided again. Every row is assigned, and a cell of any size is compared in full, in tiles
+    of ``block_rows``. Only a pair that shares no cell can be missed.
 
     Vectors that are null, zero or hold a null or non-finite component link with nothing, nor do
     vectors of different lengths. Rows without an id are left out, and of rows with one id that with
@@ -136,8 +86,8 @@ def duplicate_embeddings(
             )
             .withColumn("dimension", F.size(embedding))
         )
-        cells = _cells(distinct, cell_rows, probes, sample_values)
-        assigned = steps.store(distinct.drop("digest").withColumn("cells", cells))
+        tree = CellTree(threshold, cell_rows, probes, sample_values)
+        assigned = tree.assign(distinct.drop("digest"), steps)
         cell = ["scope", "dimension", "cell"]
         members = assigned.withColumn("cell", F.explode("cells"))
         links = link_groups(

@@ -3,9 +3,11 @@
 import numpy as np
 import pytest
 
-from payops.llm.embedding_dedup import duplicate_embeddings, spherical_kmeans
+from payops.llm.cells import CellTree, spherical_kmeans
+from payops.llm.embedding_dedup import duplicate_embeddings
 from payops.llm.linking import least_reachable
 from payops.llm.neighbours import Quantised, nearest_neighbours, score_bounds
+from payops.llm.steps import working_steps
 from payops.llm.vectors import unit_rows
 from tests.llm.corpus import with_clashing_columns
 
@@ -57,7 +59,7 @@ def test_odd_rows_take_no_part_in_a_search(spark):
 
 def test_kmeans_finds_separate_directions():
     noise = np.random.default_rng(0).normal(0, 0.05, (300, 3))
-    centres = spherical_kmeans(unit_rows(np.tile(np.eye(3), (100, 1)) + noise), 3)
+    centres = spherical_kmeans(unit_rows(np.tile(np.eye(3), (100, 1)) + noise), np.ones(300), 3)
     assert centres == pytest.approx(np.eye(3), abs=0.02)
 
 
@@ -82,13 +84,34 @@ def test_groups_chains_and_a_hot_cell_match_brute_force(spark, small_slices):
     assert sorted(map(tuple, found.collect())) == expected
 
 
-def test_recall_at_the_very_threshold_with_many_cells(spark):
+def test_a_third_of_the_rows_as_near_copies_lose_no_link(spark):
+    rng = np.random.default_rng(0)
+    vectors = rng.normal(size=(3000, 32))
+    vectors[::3] = vectors[0] + rng.normal(0, 0.05, (1000, 32))
+    found = duplicate_embeddings(table(spark, vectors.tolist()), cell_rows=100, block_rows=100)
+    expected = [(own, 0, own, True) if own % 3 else (own, 999, 0, not own) for own in range(3000)]
+    assert sorted(map(tuple, found.collect())) == expected
+
+
+def test_cells_stay_small_when_the_table_outgrows_the_sample(spark):
+    rows = table(spark, np.random.default_rng(0).normal(size=(4000, 64)).tolist())
+    rows = rows.selectExpr("vec_id AS id", "label AS scope", "embedding", "64 AS dimension")
+    with working_steps(spark) as steps:
+        assigned = CellTree(0.93, 50, probes=2, sample_values=100 * 64).assign(rows, steps)
+        cells = [row.cells for row in assigned.select("cells").collect()]
+    assert len(cells) == 4000
+    assert np.unique(np.concatenate(cells), return_counts=True)[1].max() <= 2 * 50
+
+
+@pytest.mark.parametrize("sample_rows", [2000, 200], ids=["one level", "two levels"])
+def test_recall_at_the_very_threshold_with_many_cells(spark, sample_rows):
     rng = np.random.default_rng(1)
     first, other = unit_rows(rng.normal(size=(1000, 64))), rng.normal(size=(1000, 64))
     across = unit_rows(other - first * (first * other).sum(axis=1, keepdims=True))
     cosines = np.where(np.arange(1000) % 4, 0.9301, 0.9299)[:, None]
     vectors = np.vstack([first, cosines * first + np.sqrt(1 - cosines**2) * across])
-    found = duplicate_embeddings(table(spark, vectors.tolist()), cell_rows=40)
+    rows = table(spark, vectors.tolist())
+    found = duplicate_embeddings(rows, cell_rows=40, sample_values=sample_rows * 64)
     found = np.array([row.n_links for row in sorted(found.collect())])
     links, _ = brute_force_groups(vectors.astype(np.float32), np.zeros(2000))
     assert links.sum() == 1500 and (found <= links).all() and found.sum() >= 0.97 * links.sum()
