@@ -4,6 +4,8 @@ The method is that of Abbas et al., "SemDeDup" (2023), except that a vector join
 nearest cells, so that a pair on the border between two cells is still compared.
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 
 from payops.llm.arrays import list_parts
 from payops.llm.cells import CellTree
-from payops.llm.linking import label_classes, link_groups, shared_groups
+from payops.llm.linking import label_classes, link_cliques, link_groups, shared_groups, with_cliques
 from payops.llm.steps import lasting, working_steps
 from payops.llm.vectors import is_usable, matrix_of, unit_rows
 from payops.operators.skew import lookup_join
@@ -39,6 +41,15 @@ def _linked(left: pa.Table, right: pa.Table, threshold: float) -> np.ndarray:
     return linked
 
 
+def _enclose(block: pa.Table, drawn: pa.Table, threshold: float) -> tuple[int, np.ndarray]:
+    """The vectors within half the linking angle of the mean of the best linked drawn ones."""
+    directions, others = (unit_rows(matrix_of(side["embedding"])) for side in (block, drawn))
+    linked = others @ others.T >= threshold
+    best = int(linked.sum(axis=1).argmax())
+    centre = unit_rows(others[linked[best]].sum(axis=0, keepdims=True))[0]
+    return drawn["id"][best].as_py(), directions @ centre > np.sqrt((1 + threshold) / 2) + 1e-9
+
+
 def duplicate_embeddings(
     rows: DataFrame,
     threshold: float = 0.93,
@@ -87,14 +98,17 @@ def duplicate_embeddings(
             .withColumn("dimension", F.size(embedding))
         )
         tree = CellTree(threshold, cell_rows, probes, sample_values)
-        assigned = tree.assign(distinct.drop("digest"), steps)
-        cell = ["scope", "dimension", "cell"]
-        members = assigned.withColumn("cell", F.explode("cells"))
-        links = link_groups(
-            shared_groups(members, cell, F.lit(1 / block_rows)),
-            cell,
-            lambda left, right: _linked(left, right, threshold),
+        cell, load = ["scope", "dimension", "cell"], F.lit(1 / block_rows)
+        assigned = with_cliques(
+            tree.assign(distinct.drop("digest"), steps),
+            F.xxhash64(scope, F.col("cells")[0]),
+            load,
+            partial(_enclose, threshold=threshold),
+            steps,
         )
+        members = shared_groups(assigned.withColumn("cell", F.explode("cells")), cell, load)
+        links = link_groups(members, cell, partial(_linked, threshold=threshold))
+        links = links.union(link_cliques(assigned))
         classes = label_classes(distinct.select("digest", "id", "copies"), links, steps)
         linked = classes.where("n_links > 0")
         component = F.coalesce("class_id", "id")

@@ -8,6 +8,7 @@ instead of once per band or per pair. A pair counts at the anchor of the first b
 
 import math
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -30,7 +31,7 @@ from payops.llm.arrays import (
     starts_run,
 )
 from payops.llm.documents import id_list, identified
-from payops.llm.linking import label_classes, link_groups, shared_groups
+from payops.llm.linking import label_classes, link_cliques, link_groups, shared_groups, with_cliques
 from payops.llm.steps import Steps, lasting, working_steps
 from payops.llm.words import spaced, split_words, text_batches, window_hashes
 from payops.operators.skew import lookup_join
@@ -157,6 +158,23 @@ def _linked(left: pa.Table, right: pa.Table, threshold: float) -> np.ndarray:
     return linked
 
 
+def _enclose(block: pa.Table, drawn: pa.Table, threshold: float) -> tuple[int, np.ndarray]:
+    """The sets within half the linking distance of the n-grams that most of the drawn ones hold."""
+    ngrams, holders = np.unique(byte_parts(drawn["ngrams"])[0].view(np.uint64), return_counts=True)
+    centre = ngrams[2 * holders > len(drawn)]
+    data, offsets = byte_parts(block["ngrams"])
+    overlaps = np.diff(offsets_of(np.isin(data.view(np.uint64), centre))[offsets // 8])
+    similarities = overlaps / (block["size"].to_numpy() + len(centre) - overlaps)
+    return xxhash.xxh3_64_intdigest(centre) >> 1, similarities > (1 + threshold) / 2 + 1e-9
+
+
+def _sets_of(docs: DataFrame, chosen: DataFrame, n: int) -> DataFrame:
+    """``id`` and ``ngrams`` of the documents that have an ``id`` in ``chosen``."""
+    return docs.join(id_list(chosen, "id"), "doc_id", "left_semi").select(
+        F.col("doc_id").alias("id"), _ngram_set(n).alias("ngrams")
+    )
+
+
 def _candidates(distinct: DataFrame, bands: int, steps: Steps) -> DataFrame:
     """The sets that share a bucket, each with its ``anchors``, one per band."""
     entries = distinct.select("id", F.posexplode("buckets").alias("band", "bucket"))
@@ -189,7 +207,8 @@ def similar_documents(
 
     No pair below the threshold is linked. A pair exactly at it is found with the chance ``recall``,
     and closer pairs with more. Buckets of any size are verified in full, in tiles whose sides have
-    about ``block_rows`` documents or ``block_ngrams`` n-grams at most.
+    about ``block_rows`` documents or ``block_ngrams`` n-grams at most. Very close copies of one text
+    are each verified against that text instead, which proves all their links at a linear cost.
 
     Words are separated by white space and A to Z are lower-cased. A text of fewer than ``n`` words
     is one n-gram. Null and blank texts link with nothing. Rows without an id are left out, and of
@@ -205,17 +224,20 @@ def similar_documents(
             .groupBy("digest", "size", "buckets")
             .agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"))
         )
-        candidates = _candidates(distinct, banding.bands, steps)
-        members = candidates.withColumn("anchor", F.explode(F.array_distinct("anchors")))
         load = F.greatest(F.lit(1 / block_rows), F.col("size") / block_ngrams)
-        sets = docs.join(id_list(candidates, "id"), "doc_id", "left_semi").select(
-            F.col("doc_id").alias("id"), _ngram_set(n).alias("ngrams")
-        )
-        links = link_groups(
-            shared_groups(members, ["anchor"], load).join(sets, "id"),
-            ["anchor"],
-            lambda left, right: _linked(left, right, threshold),
+        # Close copies have one anchor in most of their bands, which makes it the median.
+        candidates = with_cliques(
+            _candidates(distinct, banding.bands, steps),
+            F.sort_array("anchors")[banding.bands // 2],
+            load,
+            partial(_enclose, threshold=threshold),
+            steps,
+            lambda crowded: crowded.join(_sets_of(docs, crowded, n), "id"),
         )
+        members = candidates.withColumn("anchor", F.explode(F.array_distinct("anchors")))
+        members = shared_groups(members, ["anchor"], load).join(_sets_of(docs, candidates, n), "id")
+        links = link_groups(members, ["anchor"], partial(_linked, threshold=threshold))
+        links = links.union(link_cliques(candidates))
         classes = label_classes(distinct.select("digest", "id", "copies"), links, steps)
         linked = classes.where("n_links > 0")
         class_id = F.coalesce("class_id", "doc_id")

@@ -4,6 +4,9 @@ Exact copies are first reduced to one *representative* with a number of ``copies
 representatives that is too large for a task is dealt into blocks, and every two blocks make a
 *tile*. A tile gives one row per linked member: how many links it has there, and the least member
 that it reaches there. Those rows keep all that counts and connected components need.
+
+Items within half the linking distance of one point are all linked to each other, by the triangle
+inequality. They form a *clique*, whose links are counted without comparing any two of its members.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payops.llm.blocks import in_blocks, is_drawn, own_block
 from payops.llm.steps import Steps
 from payops.operators.graph import connected_components
 from payops.operators.skew import lookup_join, summary_join
@@ -22,6 +26,13 @@ from payops.operators.skew import lookup_join, summary_join
 # several groups it must say so in only one of them.
 Comparison = Callable[[pa.Table, pa.Table], np.ndarray]
 
+# A name for the centre of the second table's rows, and which of the first are in its clique.
+Enclosure = Callable[[pa.Table, pa.Table], tuple[int, np.ndarray]]
+
+# About this many members of a crowd determine its centre.
+_CENTRE_ROWS = 24
+_CLIQUES = pa.schema({"id": pa.int64(), "clique": pa.int64()})
+
 
 def least_reachable(size: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """For each of ``size`` nodes, the least node that the edges ``(first, second)`` join it to."""
@@ -48,6 +59,9 @@ def _link_tile(tile: pa.Table, compare: Comparison) -> pa.Table:
         if len(low) and len(high):
             rows, columns = np.nonzero(compare(tile.take(low), tile.take(high)))
         first, second = low[rows], high[columns]
+    cliques, is_loose = tile["clique"].fill_null(0).to_numpy(), tile["clique"].is_null().to_numpy()
+    is_new = is_loose[first] | is_loose[second] | (cliques[first] != cliques[second])
+    first, second = first[is_new], second[is_new]
     links = np.zeros(len(ids), np.int64)
     np.add.at(links, first, copies[second])
     np.add.at(links, second, copies[first])
@@ -55,37 +69,91 @@ def _link_tile(tile: pa.Table, compare: Comparison) -> pa.Table:
     return pa.table({"id": ids[linked], "links": links[linked], "root": roots[linked]})
 
 
+def _blocks(load: Column, members: Column) -> Column:
+    return F.least(F.greatest(F.ceil(load), F.lit(1)), members)
+
+
+def with_cliques(
+    items: DataFrame,
+    crowd: Column,
+    load: Column,
+    enclose: Enclosure,
+    steps: Steps,
+    with_content: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """The stored items with their ``clique``, which is null for most.
+
+    One is sought in each ``crowd`` that exceeds a block, of which an item fills the share ``load``.
+    ``with_content`` adds the columns that ``enclose`` needs and the items lack.
+    """
+    placed, size = items.withColumn("crowd", crowd), F.count("*")
+    blocks = _blocks(F.sum(load), size).alias("blocks")
+    crowds = placed.groupBy("crowd").agg(blocks, size.alias("members"))
+    crowds = steps.store(crowds.where(f"blocks > 1 AND members > {_CENTRE_ROWS}"))
+    if crowds.isEmpty():
+        return items.withColumn("clique", F.lit(None).cast("long"))
+
+    def enclosed(block: pa.Table, drawn: pa.Table) -> dict:
+        name, is_inside = enclose(block, drawn.sort_by("id"))
+        return {"id": block["id"].filter(is_inside), "clique": np.full(is_inside.sum(), name)}
+
+    members = steps.store(with_content(lookup_join(placed, crowds, ["crowd"])))
+    drawn = steps.store(members.where(is_drawn("crowd", _CENTRE_ROWS)))
+    cliques = in_blocks(members, drawn, "crowd", enclosed, _CLIQUES)
+    return steps.store(items.join(cliques, "id", "left"))
+
+
 def shared_groups(members: DataFrame, group: Sequence[str], load: Column) -> DataFrame:
-    """The stored members that are not alone in their group, with its number of ``blocks``.
+    """The stored members that have to be compared with another of their group.
 
-    ``load`` is the share of a block that a member fills.
+    Each gets its ``block``, and the number of blocks, counted from the first, that it ``meets``.
+    The group's largest clique fills the last blocks, which do not meet each other. ``load`` is the
+    share of a block that a member fills.
     """
-    blocks = F.least(F.ceil(F.sum(load)), F.count("*")).cast("int").alias("blocks")
-    sizes = members.groupBy(*group).agg(blocks, F.count("*").alias("members"))
-    return summary_join(members, sizes.where("members > 1").drop("members"), group)
+    clique, size = F.col("clique"), F.count("*").alias("members")
+    parts = members.groupBy(*group, clique).agg(F.sum(load).alias("load"), size)
+    core = F.max(F.when(clique.isNotNull(), F.struct("load", "members", clique)))
+    inside = {name: F.coalesce(core[name], F.lit(0)) for name in ("load", "members")}
+    layouts = parts.groupBy(*group).agg(
+        core["clique"].alias("core"),
+        _blocks(*inside.values()).alias("inner_blocks"),
+        _blocks(*(F.sum(name) - own for name, own in inside.items())).alias("outer_blocks"),
+        F.sum("members").alias("members"),
+    )
+    layouts = layouts.where("members > 1 AND outer_blocks > 0").drop("members")
+    in_core, inner, outer = clique == F.col("core"), F.col("inner_blocks"), F.col("outer_blocks")
+    return summary_join(members, layouts, group).select(
+        *members.columns,
+        F.when(in_core, outer + own_block(inner)).otherwise(own_block(outer)).alias("block"),
+        F.when(in_core, outer).otherwise(outer + inner).alias("meets"),
+    )
 
 
 def link_groups(members: DataFrame, group: Sequence[str], compare: Comparison) -> DataFrame:
-    """Compare members, which have ``id``, ``copies`` and ``blocks``, within their groups."""
-    dealt = members.select(
-        "*",
-        F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"),
-    )
+    """The links outside cliques among ``shared_groups``, whose rows have ``id`` and ``copies``."""
+    dealt = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("meets") - 1)))
     tiles = dealt.withColumns(
         {"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")}
     )
     return (
-        tiles.drop("blocks", "other")
+        tiles.drop("meets", "other")
         .groupBy(*group, "low_block", "high_block")
         .applyInArrow(lambda tile: _link_tile(tile, compare), "id long, links long, root long")
     )
 
 
+def link_cliques(items: DataFrame) -> DataFrame:
+    """The links within the cliques of stored items, in the form that ``link_groups`` gives."""
+    members = items.where(F.col("clique").isNotNull()).select("id", "copies", "clique")
+    totals = members.groupBy("clique").agg(F.sum("copies").alias("all"), F.min("id").alias("root"))
+    links = (F.col("all") - F.col("copies")).alias("links")
+    return lookup_join(members, totals, ["clique"]).select("id", links, "root")
+
+
 def label_classes(representatives: DataFrame, links: DataFrame, steps: Steps) -> DataFrame:
     """The representatives with ``n_links`` and ``class_id``, which hold for each of their copies.
 
-    ``links`` is the result of ``link_groups``. A class is named after its least id.
+    ``links`` unites ``link_groups`` and ``link_cliques``. A class is named after its least id.
     """
     links = steps.store(links)
     components = steps.store(

@@ -52,6 +52,16 @@ def test_links_and_classes_are_those_of_all_pairs(spark, small_slices):
     assert sorted(map(tuple, found.collect())) == all_pairs(texts)
 
 
+def test_a_crowd_of_close_and_distant_copies_has_exactly_its_links(spark):
+    rng = random.Random(1)
+    template = prose(rng, 200)
+    edits = [1] * 200 + [2, 3, 4, 5] * 10
+    texts = [" ".join(edited(rng, template, rng.sample(range(200), count))) for count in edits]
+    texts += texts[::7]
+    found = similar_documents(documents(spark, enumerate(texts)), recall=1 - 1e-9, block_rows=32)
+    assert sorted(map(tuple, found.collect())) == all_pairs(texts)
+
+
 def test_one_whole_row_of_each_class_stays(spark):
     rows = [(5, "a b"), (5, "a b"), (3, "A  b"), (3, "A  b"), (7, "c"), (7, "d"), (8, None)]
     docs = with_clashing_columns(documents(spark, [*rows, (None, "e")]))
