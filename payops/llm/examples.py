@@ -42,7 +42,10 @@ def binary_labels(labels: DataFrame) -> DataFrame:
 
 
 def sample_examples(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> Examples:
-    """Whole, distinct texts in a repeatable random order; each label gets half of each bound."""
+    """Whole, distinct texts in a repeatable random order; each label gets half of each bound.
+
+    Of rows with one id the greatest text counts.
+    """
     ids = docs.select("doc_id")
     labels = binary_labels(labels).join(ids, "doc_id", "left_semi")
     with working_steps(docs.sparkSession) as steps:
@@ -55,7 +58,9 @@ def sample_examples(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
         drawn = steps.store(
             docs.select("doc_id", "text")
             .join(F.broadcast(negative.union(positive)), "doc_id")
-            .groupBy("label", valid_text().alias("text"))
+            .groupBy("label", "draw")
+            .agg(F.max(valid_text()).alias("text"))
+            .groupBy("label", "text")
             .agg(F.min("draw").alias("draw"))
             .withColumn("bytes", F.octet_length("text"))
             .where(F.col("bytes") <= max_bytes // 2)

@@ -55,6 +55,14 @@ def test_the_sample_is_bounded_balanced_and_repeatable(spark):
     assert sample.texts == sample_examples(docs.repartition(3), labels, 100, 600).texts
 
 
+def test_an_id_with_very_many_texts_does_not_crowd_out_the_others(spark):
+    docs, labels = labelled(spark, [f"text {number}" for number in range(10)], [1] * 10)
+    flood = documents(spark, [(3, f"variant {number:04}") for number in range(2000)])
+    sample = sample_examples(docs.union(with_clashing_columns(flood)), labels, 100, 600)
+    others = {f"text {number}" for number in range(10) if number != 3}
+    assert set(sample.texts.to_pylist()) == others | {"variant 1999"}
+
+
 @pytest.mark.parametrize("fit", [fit_quality, fit_toxicity])
 def test_a_score_depends_on_the_text_alone(spark, fit):
     texts = [*ODD_TEXTS, " ".join(prose(random.Random(0), 200_000))]
