@@ -207,8 +207,8 @@ def similar_documents(
 
     No pair below the threshold is linked. A pair exactly at it is found with the chance ``recall``,
     and closer pairs with more. Buckets of any size are verified in full, in tiles whose sides have
-    about ``block_rows`` documents or ``block_ngrams`` n-grams at most. Very close copies of one text
-    are each verified against that text instead, which proves all their links at a linear cost.
+    about ``block_rows`` documents or ``block_ngrams`` n-grams at most. Very close copies of one
+    text are each verified against that text instead, which proves their links at a linear cost.
 
     Words are separated by white space and A to Z are lower-cased. A text of fewer than ``n`` words
     is one n-gram. Null and blank texts link with nothing. Rows without an id are left out, and of
