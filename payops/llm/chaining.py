@@ -5,6 +5,7 @@ Positions in the document are called x, and those in its source y.
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
+from itertools import product
 from typing import NamedTuple
 
 # What a chain pays for each word that it skips in either sequence; a matched word earns 1.
@@ -13,6 +14,9 @@ GAP_COST = 0.05
 # An alignment is given up once it is this many edits worse than it has been.
 _DROP = 7
 
+# At this rate an extension goes on for as long as at least every second word agrees.
+_LOOSE_RATE = 0.51
+
 
 class Match(NamedTuple):
     """``length`` equal words from ``x`` and from ``y`` on."""
@@ -84,13 +88,15 @@ def chains(matches: Sequence[Match]) -> Iterator[list[Match]]:
             yield chain[::-1]
 
 
-def extend(words: Sequence[int], source: Sequence[int], edit_rate: float) -> tuple[int, int, int]:
-    """The lengths and edits of the prefixes that have the most edits to spare at ``edit_rate``.
+def _extensions(
+    words: Sequence[int], source: Sequence[int], edit_rate: float
+) -> list[tuple[int, int, int]]:
+    """The lengths and edits of prefixes that have more and more edits to spare at ``edit_rate``.
 
     This follows the furthest point of each diagonal, edit by edit (Zhang et al., "A greedy
     algorithm for aligning DNA sequences", 2000), so it costs little where the two agree.
     """
-    best, most_spare = (0, 0, 0), -1.0
+    found, most_spare = [], -1.0
     starts, edits, x_limit, y_limit = {0: 0}, 0, len(words), len(source)
     while starts:
         following = {}
@@ -102,13 +108,19 @@ def extend(words: Sequence[int], source: Sequence[int], edit_rate: float) -> tup
                 x += 1
             spare = edit_rate * (x - diagonal / 2) - edits
             if spare > most_spare + 1e-9:
-                best, most_spare = (x, x - diagonal, edits), spare
+                found.append((x, x - diagonal, edits))
+                most_spare = spare
             if spare > most_spare - _DROP:
                 for other, start in ((diagonal - 1, x), (diagonal, x + 1), (diagonal + 1, x + 1)):
                     if following.get(other, -1) < start:
                         following[other] = start
         starts, edits = following, edits + 1
-    return best
+    return found
+
+
+def extend(words: Sequence[int], source: Sequence[int], edit_rate: float) -> tuple[int, int, int]:
+    """The lengths and edits of the prefixes that have the most edits to spare at ``edit_rate``."""
+    return _extensions(words, source, edit_rate)[-1]
 
 
 def align(
@@ -140,3 +152,36 @@ def align(
                 new = joined
         found.append(new)
     return found
+
+
+def widen(
+    stretches: Sequence[Alignment],
+    words: Sequence[int],
+    source: Sequence[int],
+    edit_rate: float,
+    min_words: int,
+) -> list[Alignment]:
+    """The stretches that have ``min_words``, or reach them by spending the edits they have spare.
+
+    ``align`` stops where edits crowd, although the whole passage may keep to ``edit_rate``.
+    """
+    found = [own for own in stretches if own.x_end - own.x >= min_words]
+    for x, x_end, y, y_end, edits in stretches:
+        is_short = 0 < x_end - x < min_words
+        if not is_short or any(own.x <= x and x_end <= own.x_end for own in found):
+            continue
+        # A longer passage has a part of under twice the least length that keeps to the rate too.
+        reach = 2 * min_words
+        backs = _extensions(words[:x][::-1][:reach], source[:y][::-1], _LOOSE_RATE)
+        aheads = _extensions(words[x_end:][:reach], source[y_end:], _LOOSE_RATE)
+        wider = [
+            Alignment(x - left, x_end + right, y - y_left, y_end + y_right, edits + before + after)
+            for (left, y_left, before), (right, y_right, after) in product(backs, aheads)
+            if left + x_end - x + right >= min_words
+            and 2 * (edits + before + after)
+            <= edit_rate * (left + x_end - x + right + y_left + y_end - y + y_right)
+        ]
+        if wider:
+            new = max(wider, key=lambda own: (own.x_end - own.x, -own.edits))
+            found = [own for own in found if own.x < new.x or new.x_end < own.x_end] + [new]
+    return found

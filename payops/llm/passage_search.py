@@ -1,7 +1,9 @@
 """The steps of the passage search that work on one document: seeding, chaining and aligning."""
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +16,6 @@ from payops.llm.arrays import (
     byte_parts,
     each_list,
     list_column,
-    list_parts,
     offsets_of,
     owners,
     ranges,
@@ -22,11 +23,11 @@ from payops.llm.arrays import (
     starts_run,
     struct_lists,
 )
-from payops.llm.chaining import Match, align, chains
+from payops.llm.chaining import Match, align, chains, widen
 from payops.llm.words import split_words, text_batches, window_hashes
 
 # A text's word hashes are kept in pages, so that taking an excerpt does not copy all of them.
-_PAGE_WORDS = 32
+PAGE_WORDS = 32
 
 _SEED = pa.struct({"seed": pa.int64(), "position": pa.int32(), "is_first": pa.bool_()})
 CHAIN = pa.struct(
@@ -54,15 +55,29 @@ def _sliding(operation: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _paged(words: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    counts = -(-np.diff(offsets) // _PAGE_WORDS)
-    starts = offsets[:-1].repeat(counts) + _PAGE_WORDS * ranges(0, counts)
+    counts = -(-np.diff(offsets) // PAGE_WORDS)
+    starts = offsets[:-1].repeat(counts) + PAGE_WORDS * ranges(0, counts)
     return list_column(binary_column(words, np.append(starts, len(words))), offsets_of(counts))
 
 
-def _unpaged(texts: pa.Array) -> list[np.ndarray]:
+def flat_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The word hashes of paged texts laid end to end, and the offsets of the texts."""
     data, starts = byte_parts(texts.flatten())
-    offsets = starts[offsets_of(texts.value_lengths().to_numpy())]
-    return [own.view(np.uint32) for own in each_list(data, offsets)]
+    return data.view(np.uint32), starts[offsets_of(texts.value_lengths().to_numpy())] // 4
+
+
+def _unpaged(texts: pa.Array) -> list[np.ndarray]:
+    return each_list(*flat_words(texts))
+
+
+def _within(size: int, spans: np.ndarray) -> np.ndarray:
+    """Whether each of ``size`` positions lies in one of the spans, rows of a start and a stop."""
+    starts, stops = (np.bincount(spans[:, side], minlength=size + 1) for side in (0, 1))
+    return np.cumsum(starts - stops)[:size] > 0
+
+
+def _spans(packed: pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(own, np.int32).reshape(-1, 2) for own in packed.to_pylist()]
 
 
 def _seed_lists(hashes: np.ndarray, positions: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -79,60 +94,48 @@ class PassageSearch:
     """What counts as a repeated passage, and how it is seeded.
 
     A passage has ``min_words`` or more, and differs from its source by at most ``edit_rate`` edits
-    per word, of which at most ``max_gap`` come in a row. Seeds have ``seed_words``, and the least
-    of every ``window`` consecutive ones is kept. Words are separated by white space, and A to Z are
-    lower-cased.
+    per word, of which at most ``max_gap`` come in a row. It begins and ends where the two agree in
+    most words, so unrelated words never fill up a repeat that is too short. A seed starts at every
+    word. Words are separated by white space, and A to Z are lower-cased.
     """
 
     min_words: int = 50
     edit_rate: float = 0.2
     max_gap: int = 24
-    seed_words: int = 8
-    window: int = 17
 
     def __post_init__(self):
-        if self.seed_words + self.window - 1 > self.min_words:
-            raise ValueError("a window of seeds must fit into the shortest passage")
-
-    def _winnow(self, words: np.ndarray, offsets: np.ndarray) -> pa.Array:
-        span, text_of = self.seed_words + self.window - 1, owners(offsets)
-        hashes = window_hashes(np.pad(words, (0, span - 1)), self.seed_words)
-        is_whole = np.arange(len(words)) + span <= offsets[1:][text_of]
-        least = _sliding(np.minimum, hashes, self.window) * is_whole
-        reached = _sliding(np.maximum, np.pad(least, (self.window - 1, 0)), self.window)
-        chosen = np.flatnonzero(hashes[: len(words)] == reached)
-        hashes, text_of = hashes[chosen], text_of[chosen]
-        positions = chosen - offsets[text_of]
-        # Where a text repeats itself and seeds tie, two per window's length are enough.
-        is_new = starts_run(text_of, hashes, positions // self.window)
-        kept = is_new | np.roll(is_new, -1)
-        return _seed_lists(hashes[kept], positions[kept], np.searchsorted(chosen[kept], offsets))
-
-    def indexed(self) -> Column:
-        """A text's ``words``, as pages of 32-bit hashes, and its short ``seeds``."""
-        schema = pa.struct({"words": pa.list_(pa.binary()), "seeds": pa.list_(_SEED)})
-
-        @F.arrow_udf(from_arrow_type(schema))
-        def index(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        if self.min_words < 1 or not 0 <= self.edit_rate < 1:
+            raise ValueError("a passage must have words, and fewer edits than words")
+
+    def _intact_seeds(self, seed_words: int) -> int:
+        """How many such seeds of the shortest passage are sure to escape its edits."""
+        spoilt = seed_words * self.edit_rate * self.min_words
+        return math.ceil(self.min_words - seed_words + 1 - spoilt - 1e-9)
+
+    @cached_property
+    def seed_words(self) -> int:
+        """The length of the longest seeds of which every passage shares one with its source."""
+        return max(size for size in range(1, self.min_words + 1) if self._intact_seeds(size) > 0)
+
+    def hashed(self) -> Column:
+        """A text's words, as pages of 32-bit hashes."""
+
+        @F.arrow_udf(from_arrow_type(pa.list_(pa.binary())))
+        def hashed(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for split in map(split_words, text_batches(columns)):
-                words = (split.hashes() >> 32).astype(np.uint32)
-                parts = [_paged(words, split.offsets), self._winnow(words, split.offsets)]
-                yield pa.StructArray.from_arrays(parts, fields=list(schema))
+                yield _paged((split.hashes() >> 32).astype(np.uint32), split.offsets)
 
-        return index(F.col("text").cast("string"))
+        return hashed(F.col("text").cast("string"))
 
     def _open_windows(
         self, words: np.ndarray, shared: np.ndarray, passages: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The hashes and starts of the full windows that may repeat and are not yet covered."""
-        is_shared, is_open = np.zeros(len(words), bool), np.ones(len(words), bool)
-        is_shared[shared] = True
-        for start, stop in passages[:, :2]:
-            is_open[start:stop] = False
-        is_open = _sliding(np.maximum, is_open, self.min_words)
-        windows = self.min_words - self.seed_words - self.window + 2
-        is_seeded = _sliding(np.minimum, _sliding(np.maximum, is_shared, self.window), windows)
-        starts = np.flatnonzero(is_open & is_seeded[: len(is_open)])
+        counts = shared[:, 1] - shared[:, 0] - (self.min_words - self.seed_words)
+        starts = ranges(shared[:, 0], np.maximum(counts, 0))
+        if len(starts):
+            is_open = _sliding(np.maximum, ~_within(len(words), passages), self.min_words)
+            starts = starts[is_open[starts]]
         if not len(starts):
             return np.zeros(0, np.uint64), starts
         return window_hashes(words.astype(np.uint64), self.min_words)[starts], starts
@@ -142,26 +145,37 @@ class PassageSearch:
 
         @F.arrow_udf(from_arrow_type(pa.list_(_SEED)))
         def full_seeds(words: pa.Array, shared: pa.Array, passages: pa.Array) -> pa.Array:
-            known = each_list(*list_parts(shared)), struct_lists(passages)
+            known = _spans(shared), struct_lists(passages)
             hashes, starts = zip(*map(self._open_windows, _unpaged(words), *known), strict=True)
             offsets = offsets_of(np.array([len(own) for own in starts]))
             return _seed_lists(np.concatenate(hashes), np.concatenate(starts), offsets)
 
         return full_seeds("words", "shared", "passages")
 
-    def _chain(self, matches: np.ndarray, seed_words: int) -> Iterator[tuple]:
-        """A document's chains, each with the pages of its source that an alignment may need."""
+    def chain(self, matches: np.ndarray, seed_words: int) -> Iterator[tuple]:
+        """A document's chains, each with the pages of its source that an alignment may need.
+
+        Those with fewer matched words than any passage has are chance, and are left out.
+        """
+        fewest = self._intact_seeds(self.seed_words) + self.seed_words - 1
+        if len(matches) * seed_words < fewest:
+            return
         source, x, y = matches.T
         source, x, y = matches[np.lexsort((x, x - y, source))].T
         is_apart = starts_run(source, x - y) | (np.diff(x, prepend=0) > seed_words)
         lengths = x[np.roll(is_apart, -1)] + seed_words - x[is_apart]
-        merged = np.column_stack([x[is_apart], y[is_apart], lengths]).tolist()
+        merged = np.column_stack([x[is_apart], y[is_apart], lengths])
         source, margin = source[is_apart], 2 * self.min_words
+        number = np.cumsum(starts_run(source))
+        is_enough = np.bincount(number, lengths)[number] >= fewest
+        source, merged = source[is_enough], merged[is_enough].tolist()
         for of_source in runs(source):
             for chain in chains(sorted(map(Match._make, merged[of_source]))):
-                first = max(chain[0].y - margin, 0) // _PAGE_WORDS
-                last = (chain[-1].y + chain[-1].length + margin) // _PAGE_WORDS
-                within = np.array(chain, np.int32) - np.int32([0, first * _PAGE_WORDS, 0])
+                if sum(match.length for match in chain) < fewest:
+                    continue
+                first = max(chain[0].y - margin, 0) // PAGE_WORDS
+                last = (chain[-1].y + chain[-1].length + margin) // PAGE_WORDS
+                within = np.array(chain, np.int32) - np.int32([0, first * PAGE_WORDS, 0])
                 yield int(source[of_source.start]), first, last + 1 - first, within.tobytes()
 
     def chained(self, seed_words: int) -> Column:
@@ -169,7 +183,7 @@ class PassageSearch:
 
         @F.arrow_udf(from_arrow_type(pa.list_(CHAIN)))
         def chained(matches: pa.Array) -> pa.Array:
-            found = [list(self._chain(own, seed_words)) for own in struct_lists(matches)]
+            found = [list(self.chain(own, seed_words)) for own in struct_lists(matches)]
             return pa.array(found, pa.list_(CHAIN))
 
         return chained("matches")
@@ -183,13 +197,13 @@ class PassageSearch:
             if all(is_covered[x : x + length].all() for x, _, length in chain):
                 continue
             source = memoryview(b"".join(excerpt["words"])).cast("I")
-            skipped = excerpt["first_page"] * _PAGE_WORDS
+            skipped = excerpt["first_page"] * PAGE_WORDS
             found = align(chain, memoryview(words), source, self.edit_rate, self.max_gap)
+            found = widen(found, memoryview(words), source, self.edit_rate, self.min_words)
             for x, x_end, y, y_end, edits in found:
-                if x_end - x >= self.min_words:
-                    is_covered[x:x_end] = True
-                    passage = (x, x_end, excerpt["source_id"], y + skipped, y_end + skipped, edits)
-                    passages.append(passage)
+                is_covered[x:x_end] = True
+                passage = (x, x_end, excerpt["source_id"], y + skipped, y_end + skipped, edits)
+                passages.append(passage)
         return passages
 
     def aligned(self) -> Column:

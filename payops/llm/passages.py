@@ -4,9 +4,9 @@ A seed is the hash of some consecutive words. Each occurrence of a seed is match
 occurrence only, so a passage in a million documents gives a million matches, not their square. The
 matches of two documents are chained, and each chain is aligned with an excerpt of the earlier one.
 
-The search has two passes. The first uses short, winnowed seeds (Schleimer, Wilkerson and Aiken,
-2003), which survive edits. It can miss a passage whose parts each occur first somewhere else. The
-second therefore seeds every remaining window of full length all of whose short seeds are shared.
+The search has two passes. The first has a seed at every word, so short that some survive the edits
+of any passage. It can miss a passage whose parts each occur first somewhere else. The second
+therefore seeds every remaining window of full length all of whose short seeds are shared.
 """
 
 import numpy as np
@@ -18,6 +18,7 @@ from payops.llm.arrays import byte_parts, each_list, struct_lists
 from payops.llm.batches import batch_function
 from payops.llm.documents import id_list, identified
 from payops.llm.passage_search import CHAIN, PASSAGE, PassageSearch
+from payops.llm.seed_index import match_seeds
 from payops.llm.steps import Steps, lasting, working_steps
 from payops.llm.words import split_words, text_batches
 from payops.operators.skew import lookup_join
@@ -53,6 +54,10 @@ def _chain_and_align(
         .agg(F.collect_list(match).alias("matches"))
         .select("doc_id", F.inline(search.chained(seed_words)))
     )
+    return _align(search, chained, words, steps)
+
+
+def _align(search: PassageSearch, chained: DataFrame, words: DataFrame, steps: Steps) -> DataFrame:
     sources = words.join(id_list(chained, "source_id"), "doc_id", "left_semi")
     cut = F.slice("words", F.col("first_page") + 1, "pages").alias("words")
     # Shuffling first has each excerpt cut out within the join, and not carried with its source.
@@ -78,18 +83,11 @@ def find_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> D
     """
     docs = identified(docs.select(F.col("doc_id").cast("long"), "text"))
     with working_steps(docs.sparkSession) as steps:
-        indexed = docs.select("doc_id", search.indexed().alias("index"))
-        indexed = steps.store(indexed.select("doc_id", "index.*"))
-        words = indexed.select("doc_id", "words")
-        matches = _first_occurrences(indexed.select("doc_id", F.inline("seeds")), steps)
-        found = _chain_and_align(search, matches, search.seed_words, words, steps)
-
-        shared = steps.store(
-            matches.groupBy("doc_id")
-            .agg(F.collect_list("position").alias("shared"))
-            .where(F.size("shared") >= (search.min_words - search.seed_words + 1) // search.window)
-            .join(_by_document(found), "doc_id", "left")
-        )
+        words = steps.store(docs.select("doc_id", search.hashed().alias("words")))
+        matched = match_seeds(words, search, steps)
+        found = _align(search, matched.select("doc_id", F.inline("chains")), words, steps)
+
+        shared = steps.store(matched.drop("chains").join(_by_document(found), "doc_id", "left"))
         seeds = steps.store(
             words.join(id_list(shared), "doc_id", "left_semi")
             .join(shared, "doc_id")

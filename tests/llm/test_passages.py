@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import pairwise
+from itertools import pairwise, product
 
 import pytest
 
@@ -120,6 +120,26 @@ def test_a_passage_names_its_source_and_its_edits(planted):
     assert (passage.source_id, passage.edits) == (0, edit_distance(words, source))
 
 
+def test_short_repeats_are_found_up_to_the_full_edit_rate(spark):
+    # The edits are made up for the test: spread evenly, which spoils most seeds, or at random.
+    rng, inserts = random.Random(0), []
+    for size, percent, _ in product((50, 60, 80, 100), (5, 10, 15, 20), range(5)):
+        source, count = prose(rng, size), size * percent // 100
+        places = {(number + 1) * size // (count + 1) for number in range(count)}
+        inserts += [source, [f"new{i}" if i in places else word for i, word in enumerate(source)]]
+        source = prose(rng, size)
+        repeat = edited(rng, source, rng.sample(range(4, size - 4), count - 1))
+        inserts += [source, repeat] * (len(repeat) >= 50)
+    texts = [own_words(f"a{i}") + insert + own_words(f"b{i}") for i, insert in enumerate(inserts)]
+    found = find_passages(documents(spark, enumerate(map(" ".join, texts)))).collect()
+    assert len({row.doc_id for row in found}) == len(texts) // 2
+    for doc_id, start, stop, source_id, source_start, source_stop, edits in found:
+        words, source = texts[doc_id][start:stop], texts[source_id][source_start:source_stop]
+        assert doc_id % 2 and source_id == doc_id - 1
+        assert 30 <= start <= stop - 50 and stop <= len(texts[doc_id]) - 30
+        assert edit_distance(words, source) <= edits <= (len(words) + len(source)) / 10
+
+
 def test_odd_rows_and_empty_tables(spark):
     text = " ".join(own_words("É", 50))
     rows = [*enumerate(ODD_TEXTS), (-1, text), (-1, text), (99, f" {text}\n"), (None, text)]
