@@ -1,7 +1,7 @@
 """The steps of the passage search that work on one document: seeding, chaining and aligning."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -89,6 +89,19 @@ def _seed_lists(hashes: np.ndarray, positions: np.ndarray, offsets: np.ndarray)
     return list_column(pa.StructArray.from_arrays(columns, fields=list(_SEED)), offsets)
 
 
+def _seed_column(choose: Callable[..., tuple[np.ndarray, np.ndarray]]) -> Column:
+    """The hashes and starts that ``choose`` takes from ``words``, ``shared`` and ``passages``."""
+
+    @F.arrow_udf(from_arrow_type(pa.list_(_SEED)))
+    def seeds(words: pa.Array, shared: pa.Array, passages: pa.Array) -> pa.Array:
+        known = _spans(shared), struct_lists(passages)
+        hashes, starts = zip(*map(choose, _unpaged(words), *known), strict=True)
+        offsets = offsets_of(np.array([len(own) for own in starts]))
+        return _seed_lists(np.concatenate(hashes), np.concatenate(starts), offsets)
+
+    return seeds("words", "shared", "passages")
+
+
 @dataclass(frozen=True)
 class PassageSearch:
     """What counts as a repeated passage, and how it is seeded.
@@ -142,15 +155,59 @@ class PassageSearch:
 
     def full_seeds(self) -> Column:
         """The full-length seeds of ``words``, given its ``shared`` short ones and ``passages``."""
+        return _seed_column(self._open_windows)
+
+    def _in_stretches(self, positions: np.ndarray) -> np.ndarray:
+        """Which of the sorted seeds lie in a stretch that could be a passage with no other intact.
+
+        It has ``min_words`` from its first seed to its last, and ``max_gap`` at most between two.
+        """
+        if not len(positions):
+            return np.zeros(0, bool)
+        ends, missing = positions + self.seed_words, np.diff(positions) - 1
+        # An edit spoils one seed's length of seeds at most, and a deletion earns half a word.
+        costs = np.ceil(missing / self.seed_words) * (1 - self.edit_rate / 2)
+        costs[positions[1:] - ends[:-1] > self.max_gap] = ends[-1]
+        edits = np.append(0, np.cumsum(costs))
+        best_end = np.maximum.accumulate((self.edit_rate * ends - edits)[::-1])[::-1]
+        stops = np.searchsorted(-best_end, edits - self.edit_rate * positions + 1e-3)
+        starts = np.flatnonzero(ends[stops - 1] - positions >= self.min_words)
+        return _within(len(positions), np.column_stack([starts, stops[starts]]))
+
+    def _open_seeds(
+        self, words: np.ndarray, shared: np.ndarray, passages: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes and starts of the shared seeds in stretches that may still be passages."""
+        starts = ranges(shared[:, 0], shared[:, 1] - shared[:, 0])
+        if len(passages):
+            is_open = _sliding(np.maximum, ~_within(len(words), passages), self.seed_words)
+            starts = starts[is_open[starts]]
+        starts = starts[self._in_stretches(starts)]
+        if not len(starts):
+            return np.zeros(0, np.uint64), starts
+        return window_hashes(words, self.seed_words)[starts], starts
+
+    def open_seeds(self) -> Column:
+        """Those ``shared`` seeds of ``words`` that may belong to more than its ``passages``."""
+        return _seed_column(self._open_seeds)
+
+    def _probes(self, seeds: np.ndarray) -> np.ndarray:
+        positions, holders, hashes = seeds[np.argsort(seeds[:, 0])].T
+        left, is_probe = np.arange(len(seeds)), np.zeros(len(seeds), bool)
+        while len(left := left[self._in_stretches(positions[left])]):
+            is_rare = holders[left] < 2 * holders[left].min()
+            is_probe[left[is_rare]] = True
+            left = left[~is_rare]
+        return np.unique(hashes[is_probe])
+
+    def probes(self) -> Column:
+        """The rarest of a document's ``seeds``, enough that the others alone make no passage."""
 
-        @F.arrow_udf(from_arrow_type(pa.list_(_SEED)))
-        def full_seeds(words: pa.Array, shared: pa.Array, passages: pa.Array) -> pa.Array:
-            known = _spans(shared), struct_lists(passages)
-            hashes, starts = zip(*map(self._open_windows, _unpaged(words), *known), strict=True)
-            offsets = offsets_of(np.array([len(own) for own in starts]))
-            return _seed_lists(np.concatenate(hashes), np.concatenate(starts), offsets)
+        @F.arrow_udf("array<long>")
+        def probes(seeds: pa.Array) -> pa.Array:
+            return pa.array(list(map(self._probes, struct_lists(seeds))), pa.list_(pa.int64()))
 
-        return full_seeds("words", "shared", "passages")
+        return probes("seeds")
 
     def chain(self, matches: np.ndarray, seed_words: int) -> Iterator[tuple]:
         """A document's chains, each with the pages of its source that an alignment may need.

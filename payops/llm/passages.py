@@ -1,17 +1,22 @@
 """Passages that repeat across documents, exactly or with edits, found by chaining shared seeds.
 
 A seed is the hash of some consecutive words. Each occurrence of a seed is matched with its first
-occurrence only, so a passage in a million documents gives a million matches, not their square. The
+occurrence, so a passage in a million documents gives a million matches, not their square. The
 matches of two documents are chained, and each chain is aligned with an excerpt of the earlier one.
 
-The search has two passes. The first has a seed at every word, so short that some survive the edits
-of any passage. It can miss a passage whose parts each occur first somewhere else. The second
-therefore seeds every remaining window of full length all of whose short seeds are shared.
+The first pass has a seed at every word, so short that some survive the edits of any passage. It can
+miss a passage whose parts each occur first somewhere else. The second therefore seeds every
+remaining window of full length all of whose short seeds are shared. For edited ones, the third
+matches first occurrences among only the remaining stretches that are long enough and mostly shared,
+which settles common passages. The last compares each such stretch that is still left with all
+earlier ones that hold one of its rarest seeds.
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payops.llm.arrays import byte_parts, each_list, struct_lists
@@ -39,6 +44,23 @@ def _first_occurrences(seeds: DataFrame, steps: Steps) -> DataFrame:
     return steps.store(lookup_join(seeds.drop("is_first"), shared, ["seed"]).drop("seed"))
 
 
+def _all_occurrences(search: PassageSearch, seeds: DataFrame, steps: Steps) -> DataFrame:
+    """The matches of each document with every earlier one that could share a passage with it."""
+    holders = seeds.where("is_first").groupBy("seed").count().where("count > 1")
+    seeds = steps.store(lookup_join(seeds, holders, ["seed"]))
+    firsts = seeds.where("is_first").selectExpr(
+        "seed", "doc_id AS source_id", "position AS source_position"
+    )
+    probes = steps.store(
+        seeds.groupBy("doc_id")
+        .agg(F.collect_list(F.struct("position", "count", "seed")).alias("seeds"))
+        .select("doc_id", F.explode(search.probes()).alias("seed"))
+    )
+    pairs = lookup_join(probes, firsts, ["seed"]).where("source_id < doc_id")
+    pairs = steps.store(pairs.select("doc_id", "source_id").distinct())
+    return lookup_join(pairs, seeds, ["doc_id"]).join(firsts, ["source_id", "seed"])
+
+
 def _by_document(passages: DataFrame) -> DataFrame:
     listed = F.sort_array(F.collect_list(F.struct(*PASSAGE.names)))
     return passages.groupBy("doc_id").agg(listed.alias("passages"))
@@ -87,15 +109,24 @@ def find_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> D
         matched = match_seeds(words, search, steps)
         found = _align(search, matched.select("doc_id", F.inline("chains")), words, steps)
 
-        shared = steps.store(matched.drop("chains").join(_by_document(found), "doc_id", "left"))
-        seeds = steps.store(
-            words.join(id_list(shared), "doc_id", "left_semi")
-            .join(shared, "doc_id")
-            .select("doc_id", F.inline(search.full_seeds()))
-        )
-        matches = _first_occurrences(seeds, steps)
-        missed = _chain_and_align(search, matches, search.min_words, words, steps)
-        return lasting(found.union(missed))
+        def seeded(texts: DataFrame, passages: DataFrame, **seeds: Column) -> DataFrame:
+            known = matched.drop("chains").join(_by_document(passages), "doc_id", "left")
+            lists = (column.alias(name) for name, column in seeds.items())
+            return steps.store(texts.join(known, "doc_id").select("doc_id", *lists))
+
+        lists = seeded(words, found, short=search.open_seeds(), full=search.full_seeds())
+        unsettled = id_list(lists.where(F.size("short") + F.size("full") > 0))
+        words = steps.store(words.join(unsettled, "doc_id", "left_semi"))
+        matches = _first_occurrences(lists.select("doc_id", F.inline("full")), steps)
+        found = found.union(_chain_and_align(search, matches, search.min_words, words, steps))
+        for match in (_first_occurrences, partial(_all_occurrences, search)):
+            lists = seeded(words, found, short=search.open_seeds())
+            seeds = lists.select("doc_id", F.inline("short"))
+            if seeds.isEmpty():
+                break
+            matches = match(seeds, steps)
+            found = found.union(_chain_and_align(search, matches, search.seed_words, words, steps))
+        return lasting(found)
 
 
 def _cut_out(texts: pa.Array, passages: pa.Array) -> pa.Array:

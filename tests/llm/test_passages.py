@@ -140,6 +140,20 @@ def test_short_repeats_are_found_up_to_the_full_edit_rate(spark):
         assert edit_distance(words, source) <= edits <= (len(words) + len(source)) / 10
 
 
+@pytest.mark.parametrize("layers", [0, 3])
+def test_an_edited_repeat_is_found_although_its_parts_come_earlier(spark, layers):
+    # Made up for the test: each layer puts both parts beside another line that is common too.
+    whole = own_words("whole", 60)
+    head, tail = whole[:45], whole[15:]
+    lines = [own_words(f"line{number}") for number in range(2 * layers)]
+    inserts = [head, tail, *lines]
+    inserts += [line + head for line in lines[:layers]] + [tail + line for line in lines[layers:]]
+    inserts += [whole, [*whole[:30], "changed", *whole[31:]]]
+    texts = [own_words(f"a{i}") + insert + own_words(f"b{i}") for i, insert in enumerate(inserts)]
+    found = find_passages(documents(spark, enumerate(map(" ".join, texts)))).collect()
+    assert found == [(len(texts) - 1, 30, 90, len(texts) - 2, 30, 90, 1)]
+
+
 def test_odd_rows_and_empty_tables(spark):
     text = " ".join(own_words("É", 50))
     rows = [*enumerate(ODD_TEXTS), (-1, text), (-1, text), (99, f" {text}\n"), (None, text)]
