@@ -4,8 +4,9 @@ All vectors of one length start in one cell. A task fits centres on a bounded sa
 each of its vectors then joins its few nearest. Cells that are still crowded are divided in turn, so
 their number grows with the table although no task ever holds more than a sample or a block.
 
-A group of near copies gets at most one centre. With more, its members would be scattered over
-their cells, and most of its links lost.
+A group of near copies gets one cell. With more, its members would be scattered over them, and most
+of its links lost. Copies that are linked to each other get one centre. Looser ones, which are
+linked only to their original, may get many, and those centres share a cell.
 """
 
 import math
@@ -17,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from payops.llm.arrays import list_column
+from payops.llm.arrays import list_column, offsets_of
 from payops.llm.blocks import in_blocks, is_drawn
+from payops.llm.linking import least_reachable
 from payops.llm.steps import Steps
 from payops.llm.vectors import matrix_of, unit_rows
 from payops.operators.skew import summary_join
@@ -30,7 +32,9 @@ _DRAWN_PER_CENTRE, _FEWEST_PER_CENTRE = 32, 8
 _LEAST_DIMENSION = 64
 _PRODUCT_VALUES = 1 << 21
 
-_CENTRES = pa.schema({"cell": pa.int64(), "blocks": pa.int64(), "centres": pa.binary()})
+_CENTRES = pa.schema(
+    {"cell": pa.int64(), "blocks": pa.int64(), "centres": pa.binary(), "part_of": pa.binary()}
+)
 _MOVES = pa.schema(
     {"id": pa.int64(), "cell": pa.int64(), "members": pa.int64(), "parts": pa.list_(pa.int64())}
 )
@@ -66,6 +70,19 @@ def _originals(directions: np.ndarray, threshold: float) -> tuple[np.ndarray, np
     return directions[rows[order]], weights[order]
 
 
+def _merged(centres: np.ndarray, threshold: float) -> np.ndarray:
+    """For each centre, the first that it reaches in steps of at most twice the linking angle.
+
+    Two copies of one vector are no further apart than that, and neither are means of such copies.
+    """
+    roots, step = np.arange(len(centres)), max(_PRODUCT_VALUES // len(centres), 1)
+    for start in range(0, len(centres), step):
+        cosines = centres[start : start + step] @ centres.T
+        first, second = np.nonzero(cosines >= 2 * max(threshold, 0) ** 2 - 1)
+        roots = least_reachable(len(centres), roots[start + first], roots[second])[roots]
+    return roots
+
+
 def spherical_kmeans(
     directions: np.ndarray, weights: np.ndarray, count: int, tolerance: float = 1e-3
 ) -> np.ndarray:
@@ -96,23 +113,29 @@ class CellTree:
     sample_values: int
 
     def _fit(self, sample: pa.Table, fewest: int) -> pa.Table:
-        """A cell's centres, or no row if it would have fewer than ``fewest``."""
+        """A cell's centres and the part of each, or no row for fewer than ``fewest`` parts."""
         directions, weights = _originals(_directions(sample.sort_by("draw")), self.threshold)
         wanted = sample["members"][0].as_py() * self.probes / self.cell_rows
         per_centre = max(len(sample) / wanted, _FEWEST_PER_CENTRE)
         count = math.ceil(np.minimum(weights / per_centre, 1).sum())
         if count < fewest:
             return _CENTRES.empty_table()
-        centres = spherical_kmeans(directions, weights, count).tobytes()
-        return pa.table([sample["cell"][:1], sample["blocks"][:1], [centres]], schema=_CENTRES)
+        centres = spherical_kmeans(directions, weights, count)
+        part_of = _merged(centres, self.threshold)
+        if len(np.unique(part_of)) < fewest:
+            return _CENTRES.empty_table()
+        fitted = [centres.tobytes()], [part_of.tobytes()]
+        return pa.table([sample["cell"][:1], sample["blocks"][:1], *fitted], schema=_CENTRES)
 
     def _move(self, block: pa.Table, fitted: pa.Table) -> dict:
         directions = _directions(block)
         centres = np.frombuffer(fitted["centres"][0].as_py(), np.float32)
         centres = centres.reshape(-1, directions.shape[1])
         nearest = _nearest_centres(directions, centres, min(self.probes, len(centres)))
-        parts = block["first_part"].to_numpy()[:, None] + nearest
-        lists = list_column(parts.ravel(), np.arange(len(block) + 1) * parts.shape[1])
+        part_of = np.frombuffer(fitted["part_of"][0].as_py(), np.int64)
+        parts = block["first_part"].to_numpy()[:, None] + part_of[nearest]
+        is_new = ~np.tril(parts[:, :, None] == parts[:, None, :], -1).any(axis=2)
+        lists = list_column(parts[is_new], offsets_of(is_new.sum(axis=1)))
         return {name: block[name] for name in ("id", "cell", "members")} | {"parts": lists}
 
     def _divide(

@@ -93,6 +93,23 @@ def test_a_third_of_the_rows_as_near_copies_lose_no_link(spark):
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_loose_copies_all_meet_their_original(spark):
+    rng = np.random.default_rng(0)
+    vectors = unit_rows(rng.normal(size=(3000, 256)))
+    # The original is drawn last, so that it cannot stand for its copies in the sample.
+    last = spark.range(0, 3000, 3).selectExpr("max_by(id, xxhash64(id))").first()[0]
+    original, copies = vectors[last], [own for own in range(0, 3000, 3) if own != last]
+    across = unit_rows(vectors[copies] - np.outer(vectors[copies] @ original, original))
+    cosines = rng.uniform(0.94, 0.96, (len(copies), 1))
+    vectors[copies] = cosines * original + np.sqrt(1 - cosines**2) * across
+    found = duplicate_embeddings(table(spark, vectors.tolist()), cell_rows=100).collect()
+    links, roots = brute_force_groups(vectors.astype(np.float32), np.zeros(3000))
+    assert links[last] == 999
+    assert sum(row.n_links for row in found) == links.sum()
+    expected = [(own, links[own], roots[own], roots[own] == own) for own in range(3000)]
+    assert sorted(map(tuple, found)) == expected
+
+
 def test_cells_stay_small_when_the_table_outgrows_the_sample(spark):
     rows = table(spark, np.random.default_rng(0).normal(size=(4000, 64)).tolist())
     rows = rows.selectExpr("vec_id AS id", "label AS scope", "embedding", "64 AS dimension")
