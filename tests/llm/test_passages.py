@@ -4,10 +4,13 @@ import random
 from collections import Counter
 from itertools import pairwise, product
 
+import numpy as np
 import pytest
 
 from payops.llm.chaining import GAP_COST, Match, chains, extend
+from payops.llm.passage_search import PassageSearch
 from payops.llm.passages import cut_passages, find_passages
+from payops.llm.steps import Steps
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashing_columns
 
 
@@ -154,6 +157,71 @@ def test_an_edited_repeat_is_found_although_its_parts_come_earlier(spark, layers
     assert found == [(len(texts) - 1, 30, 90, len(texts) - 2, 30, 90, 1)]
 
 
+@pytest.fixture
+def searched(spark, monkeypatch):
+    """Gives the passages among inserts, and how many pairs of documents were listed to compare."""
+    store, pairs = Steps.store, []
+
+    def counting(steps, rows):
+        stored = store(steps, rows)
+        columns = set(rows.columns)
+        if {"doc_id", "source_id"} <= columns and not columns & {"position", "pages", "edits"}:
+            pairs.append(stored.count())
+        return stored
+
+    def search(inserts):
+        texts = [own_words(f"a{i}") + own + own_words(f"b{i}") for i, own in enumerate(inserts)]
+        found = find_passages(documents(spark, enumerate(map(" ".join, texts))))
+        return sorted(found.collect()), sum(pairs)
+
+    monkeypatch.setattr(Steps, "store", counting)
+    return search
+
+
+def test_texts_with_only_a_line_in_common_are_not_paired(searched):
+    # Made up for the test: each line is in 23 texts, and no two texts have two lines in common.
+    inserts = [
+        [word for place in range(4) for word in own_words(f"{place}:{(a + place * b) % 23}", 15)]
+        for a, b in product(range(23), repeat=2)
+    ]
+    repeat = [*inserts[300][:22], "changed", *inserts[300][23:]]
+    found, pairs = searched([*inserts, repeat])
+    assert found == [(len(inserts), 30, 90, 300, 30, 90, 1)]
+    assert pairs < len(inserts)
+
+
+def hiding(parts: list[list[str]]) -> list[list[str]]:
+    """Made-up inserts that hold each of the parts early, alone and beside another common line."""
+    lines = [own_words(f"line{number}") for number in range(len(parts))]
+    return [*parts, *lines, *(line + part for line, part in zip(lines, parts, strict=True))]
+
+
+def test_many_edited_repeats_of_earlier_parts_meet_only_their_original(searched):
+    whole = own_words("whole", 60)
+    early = hiding([whole[:45], whole[15:]])
+    repeats = [[*whole[:30], f"changed{number}", *whole[31:]] for number in range(200)]
+    found, pairs = searched([*early, whole, *repeats])
+    assert found == [(len(early) + 1 + n, 30, 90, len(early), 30, 90, 1) for n in range(200)]
+    assert pairs < 5 * len(repeats)
+
+
+def test_a_crowd_whose_first_is_no_source_is_still_compared_in_full(searched):
+    # Made up for the test: the same lines in all texts, but too far apart in the early ones.
+    lines = [own_words(f"common{number}", 17) for number in range(3)]
+    apart = [
+        lines[0] + own_words(f"x{n}", 20) + lines[1] + own_words(f"y{n}", 20) + lines[2]
+        for n in range(80)
+    ]
+    close = [[*lines[0], f"x{n}", *lines[1], f"y{n}", *lines[2]] for n in range(2)]
+    assert searched([*apart, *close])[0] == [(81, 30, 83, 80, 30, 83, 2)]
+
+
+def test_chains_to_the_same_place_share_one_excerpt():
+    matches = np.array([(0, position, 0) for position in range(500)])
+    ((source_id, *_, found),) = PassageSearch().chain(matches, 50)
+    assert (source_id, len(found)) == (0, 500)
+
+
 def test_odd_rows_and_empty_tables(spark):
     text = " ".join(own_words("É", 50))
     rows = [*enumerate(ODD_TEXTS), (-1, text), (-1, text), (99, f" {text}\n"), (None, text)]
