@@ -7,7 +7,7 @@ import pyarrow as pa
 
 from payops.llm.parcels import gather
 from payops.llm.passage_search import _paged
-from payops.llm.seed_index import _seeds
+from payops.llm.seed_index import _match, _seeds
 from payops.llm.words import window_hashes
 
 
@@ -28,3 +28,20 @@ def test_a_batch_is_seeded_whole_in_a_few_times_its_size():
     assert (starts + 4 <= offsets[ids + 1]).all()
     assert (seeds == window_hashes(words, 4)[starts] >> 32).all()
     assert peak < 10 * words.nbytes
+
+
+def test_a_shard_is_matched_whole_without_holding_its_seeds_twice():
+    offsets, doc_ids = 500 * np.arange(2001), (np.arange(2000) - 1000) << 40
+    words = np.random.default_rng(0).integers(1 << 32, size=offsets[-1], dtype=np.uint32)
+    words[-500:] = words[:500]
+    sent = _seeds(pa.record_batch({"doc_id": doc_ids, "words": _paged(words, offsets)}), 4, 50)
+    tracemalloc.start()
+    try:
+        matched = _match(sent, 50)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    rows = sorted(np.column_stack(gather(matched)[1]).tolist())
+    copied = [row[1:] for row in rows if row[0] == doc_ids[-1]]
+    assert copied == [[doc_ids[0], position, position] for position in range(497)]
+    assert peak < 12 * words.nbytes

@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 
 from payops.llm.chaining import GAP_COST, Match, chains, extend
-from payops.llm.passage_search import PassageSearch
+from payops.llm.documents import id_list
+from payops.llm.passage_search import CHAIN, PAGE_WORDS, PassageSearch
 from payops.llm.passages import cut_passages, find_passages
 from payops.llm.steps import Steps
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashing_columns
@@ -222,6 +223,58 @@ def test_chains_to_the_same_place_share_one_excerpt():
     assert (source_id, len(found)) == (0, 500)
 
 
+def aligned_with(search: PassageSearch, words: list[int], source: list[int]) -> list[tuple]:
+    """The passages between two texts whose words are numbers."""
+    size = search.seed_words
+    firsts = {tuple(source[y : y + size]): y for y in range(len(source) - size, -1, -1)}
+    seeds = (tuple(words[x : x + size]) for x in range(len(words)))
+    matches = np.array([(0, x, firsts[seed]) for x, seed in enumerate(seeds) if seed in firsts])
+    excerpts = [dict(zip(CHAIN.names, own, strict=True)) for own in search.chain(matches, size)]
+    for own in excerpts:
+        paged = source[own["first_page"] * PAGE_WORDS :][: own["pages"] * PAGE_WORDS]
+        own["words"] = [np.array(paged, np.uint32).tobytes()]
+    return search._align(np.array(words, np.uint32), excerpts)
+
+
+def test_texts_with_only_a_line_in_common_are_not_aligned(monkeypatch):
+    calls, source, before, after = [], [*range(300)], range(1000, 1100), range(2000, 2100)
+    monkeypatch.setattr("payops.llm.passage_search.align", lambda *own: calls.append(own) or [])
+    aligned_with(PassageSearch(), [*before, *source[100:139], *after], source)
+    assert not calls
+    aligned_with(PassageSearch(), [*before, *source[100:140], *after], source)
+    assert len(calls) == 1
+
+
+@pytest.mark.parametrize("settings", [(50, 0.2), (50, 0.0), (10, 0.5), (1, 0.2)])
+def test_counting_words_before_aligning_loses_no_passage(monkeypatch, settings):
+    rng, search, pairs = random.Random(0), PassageSearch(*settings), []
+    for _ in range(300):
+        source, share = rng.choices(range(500), k=rng.randrange(35, 110)), rng.uniform(-0.05, 0.3)
+        words = rng.choices(range(500, 1000), k=rng.choice([0, 5, 200]))
+        for word in source:
+            new = rng.randrange(500, 1000)
+            words += rng.choice([[], [new], [word, new]]) if rng.random() < share else [word]
+        pairs.append((words + rng.choices(range(500, 1000), k=rng.choice([0, 5, 200])), source))
+    found = [aligned_with(search, *pair) for pair in pairs]
+    monkeypatch.setattr(PassageSearch, "_may_repeat", lambda *_: True)
+    assert any(found) and found == [aligned_with(search, *pair) for pair in pairs]
+
+
+def test_many_chains_to_few_sources_shuffle_no_text(spark, monkeypatch):
+    monkeypatch.setattr("payops.llm.documents.MAX_BROADCAST_IDS", 10)
+    docs = spark.range(100).selectExpr("id AS doc_id", "string(id) AS text")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        for sources in (10, 11):
+            ids = id_list(spark.range(1000).selectExpr(f"id % {sources} AS doc_id"))
+            chosen = docs.join(ids, "doc_id", "left_semi")
+            plan = chosen._jdf.queryExecution().executedPlan().toString()
+            assert ("BroadcastHashJoin" in plan) == (sources == 10)
+            assert sorted(row.doc_id for row in chosen.collect()) == [*range(sources)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_odd_rows_and_empty_tables(spark):
     text = " ".join(own_words("É", 50))
     rows = [*enumerate(ODD_TEXTS), (-1, text), (-1, text), (99, f" {text}\n"), (None, text)]
