@@ -1,11 +1,15 @@
 """What a Python worker needs for a batch."""
 
 import tracemalloc
+from collections.abc import Callable
+from unittest.mock import Mock
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
-from payops.llm.parcels import gather
+from payops.llm.language_model import _Model
+from payops.llm.parcels import gather, pack, parcels
 from payops.llm.passage_search import _paged
 from payops.llm.seed_index import _match, _seeds
 from payops.llm.words import window_hashes
@@ -45,3 +49,38 @@ def test_a_shard_is_matched_whole_without_holding_its_seeds_twice():
     copied = [row[1:] for row in rows if row[0] == doc_ids[-1]]
     assert copied == [[doc_ids[0], position, position] for position in range(497)]
     assert peak < 12 * words.nbytes
+
+
+def traced(work: Callable[[], object]) -> tuple[object, int]:
+    """The result of some work, and the most bytes that it held at once."""
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_parcels_are_joined_by_sender_without_holding_their_columns_twice():
+    counts = np.random.default_rng(0).integers(1000, size=(50, 10_000)) << np.arange(50)[:, None]
+    logs = np.log1p(counts, dtype=np.float32)
+    sent = pa.concat_tables(parcels(-n, [(0, pack(counts[n], logs[n]))]) for n in range(50))
+    (senders, columns), peak = traced(lambda: gather(sent))
+    assert (senders == np.arange(-49, 1).repeat(10_000)).all()
+    for column, values in zip(columns, (counts, logs), strict=True):
+        np.testing.assert_array_equal(column, values[::-1].ravel(), strict=True)
+    assert peak < 1.2 * (senders.nbytes + counts.nbytes + logs.nbytes)
+
+
+def test_each_block_of_ngrams_gives_its_memory_back_before_the_next(monkeypatch):
+    block, release = 200_000, Mock()
+    monkeypatch.setattr("pyspark.TaskContext.get", lambda: Mock(partitionId=lambda: 0))
+    monkeypatch.setattr("pyarrow.default_memory_pool", lambda: Mock(release_unused=release))
+    words = np.random.default_rng(0).integers(10_000, 30_000, size=(1200, 499)).astype(str)
+    texts = [" ".join(own) for own in words]
+    docs = pa.record_batch({"doc_id": range(1200), "text": texts, "trains": [True] * 1200})
+    none = np.zeros(0, np.int64)
+    model = _Model(3, 0, block, 3, 3 * block, 20_001, pd.Index(none), none, np.array([0, 1200]))
+    sent, peak = traced(lambda: pa.Table.from_batches(model.send_ngrams(iter([docs]))))
+    assert gather(sent.filter(sent["address"].to_numpy() >= 0))[1][0].sum() == 3 * block
+    assert peak < 120 * block
+    assert release.call_count == len(sent["sender"].unique()) == 3
