@@ -4,8 +4,10 @@ The addresses, user names and passwords here are made up for the tests.
 """
 
 from dataclasses import replace
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from payops.defaults import RUN_DATE
@@ -94,6 +96,28 @@ def test_a_published_table_keeps_its_constraints_and_on_failure_its_rows(spark,
     assert values(database.read(spark, own_tables), "tablename") == ["DIGITS"]
 
 
+@pytest.mark.parametrize("kind, width", [("CLOB", 40_000), ("VARCHAR(64)", 64), ("VARCHAR(8)", 8)])
+def test_reading_back_piles_up_no_warnings(spark, database, kind, width):
+    texts = [None, "", " ", *(f"{n:02}".ljust(width, "é") for n in range(40)), "a", "a "]
+    with database._transaction(spark) as sql:
+        sql.execute(f'CREATE TABLE texts ("text" {kind})')
+        insert = sql.getConnection().prepareStatement("INSERT INTO texts VALUES (?)")
+        for text in texts:
+            insert.setString(1, text)
+            insert.execute()
+    rows = spark.createDataFrame([(text,) for text in texts], "text string")
+    read = DataFrameReader.jdbc
+    with patch.object(DataFrameReader, "jdbc", autospec=True, side_effect=read) as reader:
+        assert values(database.read_back(rows, "texts", "text"), "text") == texts
+    ranges = reader.call_args.kwargs["predicates"]
+    assert len(ranges) > 1
+    with database._transaction(spark) as sql:
+        for condition in ranges:
+            result = sql.executeQuery(f"SELECT 1 FROM texts WHERE {condition}")
+            while result.next():
+                assert result.getWarnings() is None
+
+
 def test_settings_take_passwords_from_the_environment_and_never_print_them(tmp_path, monkeypatch):
     file = tmp_path / "databases.toml"
     file.write_text(SETTINGS)
