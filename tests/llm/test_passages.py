@@ -3,15 +3,20 @@
 import random
 from collections import Counter
 from itertools import pairwise, product
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from payops.llm.chaining import GAP_COST, Match, chains, extend
+from payops.llm import passage_search, seed_index
+from payops.llm.arrays import offsets_of
+from payops.llm.chaining import GAP_COST, Match, _extensions, chains, extend
 from payops.llm.documents import id_list
-from payops.llm.passage_search import CHAIN, PAGE_WORDS, PassageSearch
+from payops.llm.passage_search import CHAIN, PAGE_WORDS, PASSAGE, PassageSearch
 from payops.llm.passages import cut_passages, find_passages
 from payops.llm.steps import Steps
+from payops.llm.words import window_hashes
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashing_columns
 
 
@@ -52,6 +57,30 @@ def test_an_extension_counts_the_true_edits_and_stops_at_unrelated_text(seed):
     assert (x, y, edits) == (len(words), len(source), edit_distance(words, source))
 
 
+def test_an_exact_repeat_is_not_extended_into_unrelated_text():
+    class Counted(list):
+        reads = 0
+
+        def __getitem__(self, place):
+            self.reads += 1
+            return super().__getitem__(place)
+
+    words = Counted([*range(60), *range(100, 200)])
+    assert extend(words, [*range(60), *range(200, 300)], 0.2) == (60, 60, 0)
+    assert words.reads < 70
+
+
+@pytest.mark.parametrize("edit_rate", [0, 0.05, 0.2, 0.3, 0.51, 0.9])
+def test_stopping_at_a_dead_end_loses_no_extension(monkeypatch, edit_rate):
+    rng, pairs = random.Random(0), []
+    for _ in range(500):
+        head, tail = prose(rng, rng.randrange(20)), prose(rng, rng.randrange(80))
+        pairs.append([head + prose(rng, rng.randrange(20)) + tail for _ in range(2)])
+    found = [_extensions(*pair, edit_rate) for pair in pairs]
+    monkeypatch.setattr("payops.llm.chaining._is_dead_end", lambda *_: False)
+    assert found == [_extensions(*pair, edit_rate) for pair in pairs]
+
+
 def own_words(name: object, count: int = 30) -> list[str]:
     return [f"{name}-{number}" for number in range(count)]
 
@@ -223,6 +252,43 @@ def test_chains_to_the_same_place_share_one_excerpt():
     assert (source_id, len(found)) == (0, 500)
 
 
+def test_the_documents_of_a_shard_are_chained_together_but_stay_apart(monkeypatch):
+    # The matches of each document go on where those of the one before it end.
+    chain, positions = Mock(wraps=PassageSearch().chain), np.arange(5000)
+    monkeypatch.setattr(PassageSearch, "chain", chain)
+    sources = np.zeros(5000, int)
+    sent = seed_index._send(sources, positions // 10, sources, positions, positions)
+    rows = seed_index._documents(sent, PassageSearch()).to_pylist()
+    assert chain.call_count == 1
+    assert [row["doc_id"] for row in rows] == [*range(500)] and rows[0]["chains"] == []
+    for row in rows[1:]:
+        (excerpt,), start = row["chains"], 10 * row["doc_id"]
+        match = [start, start - PAGE_WORDS * excerpt["first_page"], 13]
+        assert row["shared"] == np.int32([start, start + 10]).tobytes()
+        assert excerpt["chains"] == [np.int32(match).tobytes()]
+
+
+@pytest.mark.parametrize("group_size", [1, 150, 10_000])
+@pytest.mark.parametrize(("method", "width"), [("_open_seeds", 4), ("_open_windows", 50)])
+def test_seeds_do_not_depend_on_the_neighbouring_texts(monkeypatch, group_size, method, width):
+    # All seeds are shared, but the first texts would make a passage only if they ran together.
+    lengths, cut = [30, 0, 30, 3, 60, 60, 130, 0], {5: 60, 6: 70}
+    offsets = offsets_of(np.array(lengths))
+    words = np.concatenate([np.arange(length, dtype=np.uint32) for length in lengths])
+    shared = pa.array([np.int32([0, length - 3] * (length > 3)).tobytes() for length in lengths])
+    passages = [[(0, cut[n], 0, 0, 0, 0)] if n in cut else None for n in range(len(lengths))]
+    monkeypatch.setattr(passage_search, "_GROUP_SIZE", group_size)
+    found = passage_search._chosen_seeds(
+        getattr(PassageSearch(), method),
+        passage_search._paged(words, offsets),
+        shared,
+        pa.array(passages, pa.list_(PASSAGE)),
+    )
+    hashes = window_hashes(np.arange(130, dtype=np.uint32), width).view(np.int64).tolist()
+    seeds = [{"seed": own, "position": n, "is_first": True} for n, own in enumerate(hashes)]
+    assert found.to_pylist() == [[], [], [], [], seeds[: 61 - width], [], seeds[71 - width :], []]
+
+
 def aligned_with(search: PassageSearch, words: list[int], source: list[int]) -> list[tuple]:
     """The passages between two texts whose words are numbers."""
     size = search.seed_words
