@@ -12,7 +12,7 @@ from payops.functions.timestamps import midnight
 from payops.jobs import job
 from payops.operators.skew import summary_join
 from payops.records.orders import PAYIN, PAYOUT, all_orders, payins, payouts, unite
-from payops.sources.scratch import materialize, output_folder
+from payops.sources.scratch import materialize, materialize_divided, output_folder
 from payops.sources.stored import StoredTable
 from payops.sources.tables import Source, Tables, open_tables
 
@@ -22,10 +22,13 @@ _ORDER = ["order_type", "order_id"]
 def _dormant_orders(tables: Tables, cutoff: date) -> DataFrame:
     """The orders, marked ``erased``, of payers whose latest order is from before the cut-off."""
     orders = all_orders(tables).where(filled("payer_id"))
-    orders = materialize(orders.select(*_ORDER, "payer_id", "created_at"))
-    payers = orders.groupBy("payer_id").agg(F.max("created_at").alias("last_at"))
-    dormant = payers.where(F.col("last_at") < midnight(cutoff)).select("payer_id")
-    theirs = summary_join(orders, dormant, ["payer_id"], "left_semi")
+    is_recent = (F.col("created_at") >= midnight(cutoff)).alias("is_recent")
+    orders = materialize_divided(orders.select(*_ORDER, "payer_id", is_recent), "is_recent")
+    payers = orders.groupBy("payer_id").agg(F.max("is_recent").alias("is_active"))
+    dormant = payers.where(~F.col("is_active")).select("payer_id")
+    # A dormant payer has only old and undated orders, so the recent ones are not read again.
+    candidates = orders.where(~holds(F.col("is_recent")))
+    theirs = summary_join(candidates, dormant, ["payer_id"], "left_semi")
     return materialize(theirs.select(*_ORDER, F.lit(True).alias("erased")))
 
 

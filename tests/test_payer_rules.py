@@ -1,5 +1,8 @@
 """The jobs about payers, each on a few rows with a result worked out by hand."""
 
+from unittest.mock import Mock
+
+from payops.operators.skew import summary_join
 from payops.plans.payers.attempts import (
     double_submitted_invoices,
     payer_attempt_velocity,
@@ -10,7 +13,7 @@ from payops.plans.payers.loyalty import first_time_payer_conversion, payer_cohor
 from payops.plans.payers.money import payer_net_flow, payer_running_balance, payout_last_payin
 from payops.plans.payers.value import payer_value_tiers
 from payops.sources.tables import ExtractedTables
-from tests.compare import values
+from tests.compare import rows_scanned, values
 from tests.tables import invoice, withdraw
 
 
@@ -121,3 +124,28 @@ def test_erasure_spares_all_else_and_changes_nothing_the_second_time(spark, tabl
     again = dormant_payer_erasure(spark, copies, output=output)
     assert values(again, *again.columns[:-1]) == values(orders, *orders.columns[:-1])
     assert values(copies.read("withdraw"), "id", "extra") == extras
+
+
+def test_erasure_does_not_read_recent_orders_again_to_find_the_erased(spark, tables, monkeypatch):
+    join = Mock(wraps=summary_join)
+    monkeypatch.setattr("payops.plans.payers.erasure.summary_join", join)
+    payins = [invoice(n) for n in range(100)]
+    payins[30] = invoice(30, payer_id="gone", created_at="2025-01-01")
+    payins[60] = invoice(60, payer_id="gone", created_at=None)
+    source = tables(invoice=payins, withdraw=[withdraw(30, created_at="2025-01-01")])
+    assert values(dormant_payer_erasure(spark, source).where("erased"), "order_id") == [30, 60]
+    candidates = join.call_args.args[0]
+    assert len(candidates.collect()) == rows_scanned(candidates) == 3
+
+
+def test_erasure_matches_orders_by_id_even_if_ids_are_null_or_repeated(report):
+    old = {"payer_id": "gone", "created_at": "2025-01-01"}
+    payins = [invoice(None, **old), invoice(1, **old), invoice(1), invoice(2), invoice(2)]
+    found = report(
+        dormant_payer_erasure,
+        "order_id payer_id erased",
+        invoice=payins,
+        withdraw=[withdraw(3, extra=None, created_at="2025-01-01")],
+    )
+    repeated = [(1, None, True)] * 2 + [(2, "ann", False)] * 2
+    assert found == [(None, "gone", False), *repeated, (3, None, False)]
