Shuffle fewer rows in stream_failure_bursts

Symptom: The alerts on 0.04 GB of invoices wrote and read 70 MB of shuffle.
Evidence: Each failure lies in two windows, and each payer's window crossed the shuffle as a row of its own, 1,893,283 in all.
Fix: Total four consecutive windows in one row of fixed width and part them after the shuffle. The alerts stay the same. The state has a new layout, so a stream with an existing checkpoint must be started once in a new output folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 437 -> 366 s, shuffle 0.85 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 268 -> 201 MB; at 6 GB of input CPU 1596 -> 1361 s, shuffle 5.06 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.59 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 537 -> 403 MB; with hot keys, at 1 GB of input CPU 404 -> 373 s, shuffle 0.75 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 268 -> 201 MB.

@@ -1,6 +1,8 @@
 """Alerts on payers who keep failing."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payops.functions.measures import filled, holds
@@ -15,6 +17,34 @@ from payops.streaming.state import StateTable
 
 _CUSTOMER = ["payer_id", "client_id"]
 
+_WINDOW, _STEP = timedelta(minutes=10), timedelta(minutes=5)
+
+# The windows of a span share one row of the shuffle and of the state. With more of them, a lone
+# failure would take more memory than it does in a row for each of its two windows.
+_WINDOWS_PER_SPAN = 4
+
+
+def _in_spans(failures: DataFrame) -> DataFrame:
+    """A row for each span with a window on the failure, and the time ``elapsed`` in that span."""
+    slide = _WINDOWS_PER_SPAN * _STEP
+    length = slide - _STEP + _WINDOW
+    span = F.window("created_at", f"{length.seconds} seconds", f"{slide.seconds} seconds")
+    elapsed = F.col("created_at") - F.col("span_start")
+    return failures.withColumn("span_start", span["start"]).withColumn("elapsed", elapsed)
+
+
+def _window_figures(number: int) -> Column:
+    """The figures of one window of a span, as an aggregate over the span's failures."""
+    start, elapsed, opens = F.col("span_start"), F.col("elapsed"), number * _STEP
+    is_within = (elapsed >= opens) & (elapsed < opens + _WINDOW)
+    return F.struct(
+        (start + opens).alias("window_start"),
+        F.count_if(is_within).alias("failures"),
+        F.count_if(is_within & ~F.col("is_issued")).alias("unissued"),
+        (start + F.min(F.when(is_within, elapsed))).alias("first_at"),
+        (start + F.max(F.when(is_within, elapsed))).alias("last_at"),
+    )
+
 
 @job
 def stream_failure_bursts(
@@ -28,19 +58,13 @@ def stream_failure_bursts(
 
     A window starts every five minutes. Late failures can raise an alert or add to one.
     """
+    invoices = payins(open_tables(spark, source).stream("invoice"))
     bursts = (
-        payins(open_tables(spark, source).stream("invoice"))
-        .where(F.col("is_failure") & filled("payer_id"))
-        .groupBy("payer_id", F.window("created_at", "10 minutes", "5 minutes"))
-        .agg(
-            F.count("*").alias("failures"),
-            F.count_if(~F.col("is_issued")).alias("unissued"),
-            F.min("created_at").alias("first_at"),
-            F.max("created_at").alias("last_at"),
-        )
-        .where(F.col("failures") >= min_failures)
-        .withColumn("window", F.col("window.start"))
-        .withColumnRenamed("window", "window_start")
+        _in_spans(invoices.where(F.col("is_failure") & filled("payer_id")))
+        .groupBy("payer_id", "span_start")
+        .agg(F.array(*map(_window_figures, range(_WINDOWS_PER_SPAN))).alias("windows"))
+        .select("payer_id", F.inline("windows"))
+        .where(F.col("failures") >= max(min_failures, 1))
     )
     key = ["payer_id", "window_start"]
     table = StoredTable(spark, output_folder(spark, output), "failure_bursts", key)

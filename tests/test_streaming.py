@@ -2,18 +2,20 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from payops.definitions import sql_definition
 from payops.jobs import all_jobs
 from payops.sources.tables import ParquetTables
 from payops.streaming.changes import stream_status_totals
-from payops.streaming.failures import stream_failure_streaks
+from payops.streaming.failures import stream_failure_bursts, stream_failure_streaks
 from payops.streaming.orders import stream_top_payers
 from payops.streaming.state import StateTable
 from tests.awkward import awkward_rows
-from tests.compare import assert_as_defined, rows_scanned, values
+from tests.compare import assert_as_defined, assert_matches_sql, rows_scanned, values
 from tests.faults import crash_before_commit
 from tests.tables import add_file, change, invoice
 
@@ -80,6 +82,30 @@ def test_a_late_success_removes_only_the_failures_that_are_not_after_it(spark, t
         assert values(stream_failure_streaks(spark, source, output=output), "failures") == streaks
 
 
+def test_neighbouring_burst_windows_share_a_row_of_the_state(spark, tables, output):
+    failures = [invoice(n, status_id=5, created_at=f"2025-09-10 12:{n:02d}") for n in range(60)]
+    alerts = stream_failure_bursts(spark, tables(invoice=failures), output=output)
+    assert values(alerts, "failures") == [5] * 2 + [10] * 11
+    state = spark.read.format("statestore").load(f"{output}/failure_bursts/checkpoint")
+    assert state.count() == 4
+
+
+def test_bursts_count_border_times_and_repeated_rows_but_no_empty_window(spark, tables):
+    # The session's zone skips an hour at the second of these times.
+    starts = [datetime(1969, 12, 31, 23, 35), datetime(2025, 3, 9, 2)]
+    borders = [start + timedelta(minutes=5 * n) for start in starts for n in range(6)]
+    times = [*borders, *(border - timedelta(microseconds=1) for border in borders[::2]), None]
+    failures = [
+        invoice(n, payer_id=payer, status_id=3, engine_id=n % 2 or None, created_at=at)
+        for payer in ("ann", "ann", "", None)
+        for n, at in enumerate(times)
+    ]
+    source = tables(invoice=failures)
+    every_window = sql_definition("stream_failure_bursts").replace(">= 5", ">= 0")
+    alerts = stream_failure_bursts(spark, source, min_failures=0)
+    assert assert_matches_sql(alerts, source, every_window) == 32
+
+
 def test_an_older_change_does_not_revive_a_deleted_invoice(spark, tables, output):
     source = tables(invoice=[invoice(1)], invoice_change=[change(2, "D", 1)])
     assert stream_status_totals(spark, source, output=output).collect() == []
